@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -19,6 +19,11 @@ def constant(value: object, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
+def label_table(spark: SparkSession, name: str, labels: Iterable[str]) -> DataFrame:
+    """A table of fixed labels, for results that have a row for each of them whatever the data holds."""
+    return spark.range(1, numPartitions=1).select(F.explode(constant(list(labels), "array<string>")).alias(name))
+
+
 def commonest(value: Column, count: Column) -> Column:
     """Aggregate over counted rows: the non-null value with the highest count, the lowest value on a tie."""
     return F.min(F.when(value.isNotNull(), F.struct((-count).alias("rank"), value.alias("value"))))["value"]

@@ -3,13 +3,11 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from blotter.functions.columns import constant
-
 
 def grid_index(position: Column, size: int | Column) -> Column:
     """The number of the ``size``-wide interval that holds ``position``; interval 0 starts at 0."""
@@ -26,19 +24,6 @@ def tile_y(latitude: Column, zoom: int) -> Column:
     return F.floor((1.0 - F.asinh(F.tan(F.radians(latitude))) / math.pi) / 2.0 * 2**zoom).cast("int")
 
 
-def nearest_centre(x: Column, y: Column, centres: Sequence[tuple[int, float, float]]) -> Column:
-    """The closest of a few ``(label, x, y)`` centres, as a struct of ``squared_feet``, ``label``, ``x`` and ``y``.
-
-    The lowest label wins a tie. Null when there are no centres.
-    """
-    candidates = constant(
-        [{"label": label, "x": centre_x, "y": centre_y} for label, centre_x, centre_y in centres],
-        "array<struct<label: int, x: double, y: double>>",
-    )
-
-    def measured(centre: Column) -> Column:
-        east, north = x - centre["x"], y - centre["y"]
-        fields = [centre[name].alias(name) for name in ("label", "x", "y")]
-        return F.struct((east * east + north * north).alias("squared_feet"), *fields)
-
-    return F.array_min(F.transform(candidates, measured))
+def distances(x: Column, y: Column, points: Iterable[Sequence[float]]) -> Column:
+    """An array with the straight-line distance to each of a few fixed points."""
+    return F.array(*[F.hypot(x - point_x, y - point_y) for point_x, point_y in points]).cast("array<double>")

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from blotter.functions.text import WHITE_SPACE
+from blotter.functions.text import strip
 
 DECIMAL_NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 
-_PADDING = "[" + "".join(f"\\u{ord(char):04x}" for char in WHITE_SPACE) + "]*+"
+_ONLY_A_NUMBER = rf"^{DECIMAL_NUMBER}\z"
 _EXACT_INTEGER_LIMIT = 2.0**53
 
 
@@ -24,9 +24,9 @@ def parse_number(text: Column) -> Column:
 
     A bare cast would also accept ``12D``, ``0x1p3``, ``NaN`` and ``inf``; those are junk here.
     """
-    return finite(F.when(text.rlike(rf"^{DECIMAL_NUMBER}\z"), text).otherwise(
-        F.regexp_extract(text, rf"^{_PADDING}({DECIMAL_NUMBER}){_PADDING}\z", 1)
-    ).try_cast("double"))
+    stripped = strip(text)
+    digits = F.when(text.rlike(_ONLY_A_NUMBER), text).when(stripped.rlike(_ONLY_A_NUMBER), stripped)
+    return finite(digits.try_cast("double"))
 
 
 def is_fractional(number: Column) -> Column:

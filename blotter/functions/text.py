@@ -7,14 +7,18 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from blotter.functions.columns import constant
+
 # Unicode white space plus the separators U+001C to U+001F.
 WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 
-# Texts that stand for "no value", as they look after stripping and title-casing.
-PLACEHOLDERS = ("", "(Null)", "Unknown", "U", "None", "Na", "N/A")
+# Texts that stand for "no value", as they look after stripping and title-casing. Empty text does too.
+PLACEHOLDERS = ("(Null)", "Unknown", "U", "None", "Na", "N/A")
+
+_WORD_BREAK = r"[^ A-Za-z\p{IsUppercase}\p{IsLowercase}\p{IsTitlecase}]++"
 
-_CASED = r"\p{IsUppercase}\p{IsLowercase}\p{IsTitlecase}"
-_WORD_BREAK = f"[^ {_CASED}]++"
+# Most values: no padding, and no letter after anything but a letter or a space. ``initcap`` alone gets these right.
+_PLAIN_WORDS = r"^(?! )[A-Za-z ]*+[-.0-9]*+(?<! )\z"
 
 
 def strip(text: Column) -> Column:
@@ -25,24 +29,36 @@ def strip(text: Column) -> Column:
 def title_case(text: Column) -> Column:
     """Capitalise each run of cased letters: ``o'var 1st AVE`` becomes ``O'Var 1St Ave``.
 
-    ``initcap`` starts a word only after a space, so every other word break borrows one for the call.
+    ``initcap`` starts a word only after a space, so every other word break is given ``_`` and a space for the
+    call. An underscore of the text itself is such a break too, and so never ends up right before a space.
     """
-    spaced = F.regexp_replace(text, _WORD_BREAK, "$0 ")
-    return F.when(text.rlike(r"^[A-Za-z ]*+[-.0-9]*+\z"), F.initcap(text)).otherwise(
-        F.regexp_replace(F.initcap(spaced), f"({_WORD_BREAK}) ", "$1")
-    )
+    spaced = F.regexp_replace(text, _WORD_BREAK, "$0_ ")
+    return F.replace(F.initcap(spaced), F.lit("_ "), F.lit(""))
+
+
+def tidy(raw: Column) -> Column:
+    """Strip and title-case, so that all spellings of one value agree."""
+    return F.when(raw.rlike(_PLAIN_WORDS), F.initcap(raw)).otherwise(title_case(strip(raw)))
+
+
+def tidy_or_null(raw: Column) -> Column:
+    """Tidied text, or null where it is empty or a placeholder."""
+    tidied = tidy(raw)
+    # Named twice in one condition, ``tidied`` is computed once, in a generated method of its own. Inlined for
+    # every field instead, it makes a method too large for the JIT compiler, and cleaning takes much longer.
+    return F.when((tidied != "") & ~tidied.isin(*PLACEHOLDERS), tidied)
+
+
+def is_placeholder(raw: Column) -> Column:
+    """Whether raw text is blank or a placeholder, in any case and padding; null for null."""
+    return F.lower(strip(raw)).isin("", *map(str.lower, PLACEHOLDERS))
 
 
 def null_if_in(text: Column, tokens: Sequence[str]) -> Column:
     """Null where the whole text is one of ``tokens``."""
-    return F.when(~text.isin(*tokens), text)
+    return F.when(~F.array_contains(constant(tokens, "array<string>"), text), text)
 
 
 def recode(text: Column, spellings: Mapping[str, str]) -> Column:
     """Replace whole values found in ``spellings``; others pass through."""
     return F.coalesce(*[F.when(text == old, new) for old, new in spellings.items()], text)
-
-
-def is_placeholder(raw: Column) -> Column:
-    """Whether raw text is a placeholder in any case and padding; null for null."""
-    return title_case(strip(raw)).isin(*PLACEHOLDERS)

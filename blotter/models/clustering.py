@@ -11,7 +11,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.functions.geo import nearest_centre
+from blotter.functions.columns import constant
+from blotter.functions.geo import distances
 from blotter.runtime import materialize
 
 MAP_CENTRES = 16
@@ -24,14 +25,11 @@ TOLERANCE = 0.001
 
 def cluster_points(incidents: DataFrame, centre_count: int = MAP_CENTRES, seed: int = 42) -> DataFrame:
     """Each incident's coordinates with its nearest centre; clusters are numbered from 1 by x, then y."""
-    centres = learn_centres(materialize(incidents.groupBy("x_coord", "y_coord").count()), centre_count, seed)
-    return incidents.withColumn("centre", _nearest(sorted(centres.tolist()))).select(
-        "incident_key",
-        "x_coord",
-        "y_coord",
-        (F.col("centre.label") + 1).alias("cluster_no"),
-        F.col("centre.x").alias("centre_x"),
-        F.col("centre.y").alias("centre_y"),
+    sites = materialize(incidents.groupBy("x_coord", "y_coord").count())
+    centres = sorted(learn_centres(sites, centre_count, seed).tolist())
+    centre = F.element_at(constant(centres, "array<array<double>>"), F.col("cluster_no"))
+    return _with_nearest(incidents, centres).select(
+        "incident_key", "x_coord", "y_coord", "cluster_no", centre[0].alias("centre_x"), centre[1].alias("centre_y")
     )
 
 
@@ -41,12 +39,15 @@ def learn_centres(sites: DataFrame, centre_count: int, seed: int) -> np.ndarray:
     if len(cells) <= centre_count:
         return cells[:, :2]
     random = np.random.default_rng(seed)
-    trials = [_fit_cells(cells[:, :2], cells[:, 2], centre_count, random) for _ in range(SEEDINGS)]
+    trials = [_fit_cells(cells, centre_count, random) for _ in range(SEEDINGS)]
     return _refine(sites, min(trials, key=lambda trial: trial[0])[1])
 
 
-def _nearest(centres: list[list[float]]) -> Column:
-    return nearest_centre(F.col("x_coord"), F.col("y_coord"), [(label, *centre) for label, centre in enumerate(centres)])
+def _with_nearest(points: DataFrame, centres: list[list[float]]) -> DataFrame:
+    """Add the distance in ``feet`` to the nearest centre, and as ``cluster_no`` its place in ``centres``, from 1."""
+    feet = F.array_min("distances")
+    measured = points.withColumn("distances", distances(F.col("x_coord"), F.col("y_coord"), centres))
+    return measured.withColumns({"feet": feet, "cluster_no": F.array_position("distances", feet).cast("int")})
 
 
 def _density_grid(sites: DataFrame, most_cells: int) -> np.ndarray:
@@ -64,8 +65,9 @@ def _density_grid(sites: DataFrame, most_cells: int) -> np.ndarray:
     return np.array(sorted(cells.collect()), dtype=float).reshape(-1, 3)
 
 
-def _fit_cells(points: np.ndarray, weights: np.ndarray, count: int, random: np.random.Generator) -> tuple[float, np.ndarray]:
+def _fit_cells(cells: np.ndarray, count: int, random: np.random.Generator) -> tuple[float, np.ndarray]:
     """The cost and the centres of one k-means++ seeding, refined on the grid cells."""
+    points, weights = cells[:, :2], cells[:, 2]
 
     def squared_feet(centres: np.ndarray) -> np.ndarray:
         return (points[:, :1] - centres[:, 0]) ** 2 + (points[:, 1:] - centres[:, 1]) ** 2
@@ -86,26 +88,21 @@ def _fit_cells(points: np.ndarray, weights: np.ndarray, count: int, random: np.r
 
 
 def _refine(sites: DataFrame, centres: np.ndarray) -> np.ndarray:
-    weight, centre = F.col("count"), F.col("centre")
+    """Lloyd passes over all sites. A centre that attracts no site moves to the site that is farthest from any."""
+    weight, feet = F.col("count").cast("double"), F.col("feet")
     while True:
-        clusters = (
-            sites.withColumn("centre", _nearest(centres.tolist()))
-            .groupBy(centre["label"].alias("label"))
-            .agg(
-                F.sum(weight).alias("weight"),
-                F.sum(weight * centre["squared_feet"]).alias("cost"),
-                F.array(*[F.sum(weight * F.col(axis).cast("double")) for axis in ("x_coord", "y_coord")]).alias("sums"),
-                F.max(F.struct(centre["squared_feet"], "x_coord", "y_coord")).alias("farthest"),
-            )
-            .collect()
+        assigned = _with_nearest(sites, centres.tolist())
+        clusters = assigned.groupBy("cluster_no").agg(
+            F.sum(weight).alias("weight"),
+            F.sum(weight * feet * feet).alias("cost"),
+            F.array(*[F.sum(weight * F.col(axis)) / F.sum(weight) for axis in ("x_coord", "y_coord")]).alias("mean"),
         )
-        means = centres.copy()
-        for cluster in clusters:
-            means[cluster.label] = np.divide(cluster.sums, cluster.weight)
-        gain = sum(cluster.weight * ((means - centres)[cluster.label] ** 2).sum() for cluster in clusters)
-        unused = set(range(len(centres))) - {cluster.label for cluster in clusters}
-        if unused:
-            means[min(unused)] = max(cluster.farthest for cluster in clusters)[1:]
-        elif gain <= TOLERANCE * sum(cluster.cost for cluster in clusters):
+        used = {cluster.cluster_no - 1: cluster for cluster in clusters.collect()}
+        means = np.array([used[place].mean if place in used else centre for place, centre in enumerate(centres)])
+        gain = sum(cluster.weight * ((means[place] - centres[place]) ** 2).sum() for place, cluster in used.items())
+        if unused := set(range(len(centres))) - set(used):
+            farthest = assigned.orderBy(feet.desc(), "x_coord", "y_coord").first()
+            means[min(unused)] = farthest.x_coord, farthest.y_coord
+        elif gain <= TOLERANCE * sum(cluster.cost for cluster in used.values()):
             return centres
         centres = means

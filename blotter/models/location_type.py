@@ -19,6 +19,10 @@ from blotter.schema import Tables
 PRIOR_WEIGHTS = {"description": 20, "month": 100, "daypart": 200}
 CLASS_PRIOR_WEIGHT = 2
 
+# A value gets a rate of its own if at least one in this many training incidents has it. No feature can have more
+# such values than that, which bounds the size of the model.
+MOST_VALUES = 200_000
+
 
 def predict_location_type(tables: Tables) -> DataFrame:
     """For each dated incident with a location: its role, stored type, ``p_inside`` and ``predicted_type``."""
@@ -33,9 +37,11 @@ def predict_location_type(tables: Tables) -> DataFrame:
     seen, inside = counts.where(F.col("feature") == "class").agg(F.sum("seen"), F.sum("inside")).first()
     overall_rate = ((inside or 0) + 1) / ((seen or 0) + 2)
 
+    common = counts.where(F.col("seen") >= (seen or 0) / MOST_VALUES)
     for feature in ("class", *PRIOR_WEIGHTS):
-        learned = counts.where(F.col("feature") == feature).select("value", "seen", "inside")
-        examples = examples.join(learned.toDF(feature, f"{feature}_seen", f"{feature}_inside"), feature, "left")
+        learned = common.where(F.col("feature") == feature).select("value", "seen", "inside")
+        rates = F.broadcast(learned.toDF(feature, f"{feature}_seen", f"{feature}_inside"))
+        examples = examples.join(rates, feature, "left")
     base = _rate("class", F.lit(overall_rate), CLASS_PRIOR_WEIGHT)
     shifts = [_logit(_rate(feature, base, weight)) - _logit(base) for feature, weight in PRIOR_WEIGHTS.items()]
     p_inside = 1 / (1 + F.exp(-sum(shifts, _logit(base))))

@@ -1,68 +1,94 @@
 """Learn precinct areas from grid coordinates.
 
 Where training incidents are plentiful, the smallest grid cell with a clear majority decides, which follows
-borders of any shape and outvotes wrongly recorded precincts. Elsewhere the nearest precinct centre does.
+borders of any shape and outvotes wrongly recorded precincts. Elsewhere the nearest precinct centre does. The
+model is a table with one precinct per occupied cell, so it grows with the city's area and not with the incidents.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.functions.columns import commonest, constant
-from blotter.functions.geo import grid_index, nearest_centre
+from blotter.functions.columns import constant
+from blotter.functions.geo import grid_index
 from blotter.models.holdout import TEST, TRAIN, in_role, with_data_role
-from blotter.runtime import materialize
+from blotter.operators.joins import join_groups
+from blotter.runtime import materialize, run_together
 
-# Cell sides in feet, smallest first; each is a multiple of the first.
-CELL_SIDES = (100, 400, 1600)
+CELL_FEET = 100
+
+# Votes are pooled over squares of this many cells a side, smallest first.
+POOL_SIDES = (1, 4, 16)
 LEAST_VOTES = 3
 LEAST_MAJORITY = 0.8
 
 # The size of the fallback model. Precincts too rare to get a centre are still predicted through their cells.
 MOST_CENTRES = 1000
 
+_CELL = ["cell_x", "cell_y"]
+_POOL = ["pool_x", "pool_y"]
+
 
 def predict_precinct(incidents: DataFrame) -> DataFrame:
     """For each dated incident with ``x_coord`` and ``y_coord``: its role, stored and predicted precinct."""
-    x, y = F.col("x_coord"), F.col("y_coord")
-    dated = incidents.where(F.col("occur_date").isNotNull()).select("incident_key", "occur_date", "precinct", x, y)
-    examples = with_data_role(materialize(dated), F.col("precinct").isNotNull())
-    smallest = CELL_SIDES[0]
-    middles = [((grid_index(axis, smallest) + 0.5) * smallest).alias(name) for name, axis in (("x_coord", x), ("y_coord", y))]
-    votes = materialize(in_role(examples, TRAIN).groupBy(*middles, "precinct").count())
-
-    majorities = materialize(_majorities(votes))
-    for side in CELL_SIDES:
-        decided = majorities.where(F.col("side") == side).select("cell_x", "cell_y", F.col("winner").alias(f"by_{side}"))
-        in_cells = examples.withColumns({"cell_x": grid_index(x, side), "cell_y": grid_index(y, side)})
-        examples = in_cells.join(decided, ["cell_x", "cell_y"], "left")
-    prediction = F.coalesce(*[f"by_{side}" for side in CELL_SIDES], nearest_centre(x, y, _centres(votes))["label"])
-    return examples.select("incident_key", "data_role", "precinct", prediction.alias("predicted_precinct"))
+    cells = {f"cell_{axis}": grid_index(F.col(f"{axis}_coord"), CELL_FEET) for axis in "xy"}
+    dated = incidents.where(F.col("occur_date").isNotNull()).withColumns(cells)
+    examples = materialize(dated.select("incident_key", "occur_date", "precinct", *_CELL))
+    examples = with_data_role(examples, F.col("precinct").isNotNull())
+    vote = F.when(F.col("data_role") == TRAIN, F.col("precinct")).alias("vote")
+    areas = _learn_areas(materialize(examples.groupBy(*_CELL, vote).count()))
+    predicted = join_groups(examples, materialize(areas), _CELL, "incidents")
+    return predicted.select("incident_key", "data_role", "precinct", "predicted_precinct")
 
 
 def holdout_accuracy(predictions: DataFrame) -> float | None:
     """The share of the test year's incidents whose stored precinct was predicted, if there is a test year."""
-    is_right = (F.col("predicted_precinct").eqNullSafe(F.col("precinct"))).cast("int")
+    is_right = F.col("predicted_precinct").eqNullSafe(F.col("precinct")).cast("int")
     return in_role(predictions, TEST).agg(F.avg(is_right)).first()[0]
 
 
+def _learn_areas(counts: DataFrame) -> DataFrame:
+    """The ``predicted_precinct`` of every cell, from its incidents counted by ``vote``, which only training casts."""
+    votes = counts.where(F.col("vote").isNotNull())
+    majorities, nearest = run_together(
+        counts.sparkSession, lambda: materialize(_majorities(votes)), lambda: _nearest_precinct(votes)
+    )
+    cells = counts.groupBy(*_CELL).agg(F.sum("count").alias("incidents"))
+    for side in POOL_SIDES:
+        decided = majorities.where(F.col("side") == side).select(*_POOL, F.col("winner").alias(f"by_{side}"))
+        cells = cells.withColumns(_pool_of(side)).join(decided, _POOL, "left")
+    prediction = F.coalesce(*[f"by_{side}" for side in POOL_SIDES], nearest)
+    return cells.select(*_CELL, "incidents", prediction.alias("predicted_precinct"))
+
+
+def _pool_of(side: int | Column) -> dict[str, Column]:
+    return {pool: grid_index(F.col(cell), side) for pool, cell in zip(_POOL, _CELL, strict=True)}
+
+
 def _majorities(votes: DataFrame) -> DataFrame:
-    side, count = F.col("side"), F.col("count")
-    cell = ("side", "cell_x", "cell_y")
+    count = F.col("count")
     return (
-        votes.withColumn("side", F.explode(constant(CELL_SIDES, "array<int>")))
-        .withColumns({"cell_x": grid_index(F.col("x_coord"), side), "cell_y": grid_index(F.col("y_coord"), side)})
-        .groupBy(*cell, "precinct")
+        votes.withColumn("side", F.explode(constant(POOL_SIDES, "array<int>")))
+        .withColumns(_pool_of(F.col("side")))
+        .groupBy("side", *_POOL, "vote")
         .agg(F.sum(count).alias("count"))
-        .groupBy(*cell)
-        .agg(commonest(F.col("precinct"), count).alias("winner"), F.max(count).alias("won"), F.sum(count).alias("cast"))
+        .groupBy("side", *_POOL)
+        .agg(F.max_by("vote", count).alias("winner"), F.max(count).alias("won"), F.sum(count).alias("cast"))
         .where((F.col("won") >= LEAST_VOTES) & (F.col("won") >= LEAST_MAJORITY * F.col("cast")))
-        .select(*cell, "winner")
+        .select("side", *_POOL, "winner")
     )
 
 
-def _centres(votes: DataFrame) -> list[tuple[int, float, float]]:
-    medians = [F.percentile(axis, 0.5, F.col("count")).alias(axis) for axis in ("x_coord", "y_coord")]
-    centres = votes.groupBy("precinct").agg(F.sum("count").alias("incidents"), *medians)
-    return centres.orderBy(F.desc("incidents"), "precinct").drop("incidents").take(MOST_CENTRES)
+def _nearest_precinct(votes: DataFrame) -> Column:
+    """The precinct whose median cell is closest to a row's cell, the lowest on a tie; null without votes."""
+    medians = [F.percentile(axis, 0.5, F.col("count")).alias(axis) for axis in _CELL]
+    centres = votes.groupBy("vote").agg(F.sum("count").alias("incidents"), *medians)
+    learned = [centre.asDict() for centre in centres.orderBy(F.desc("incidents"), "vote").take(MOST_CENTRES)]
+
+    def measured(centre: Column) -> Column:
+        distance = F.hypot(*[F.col(axis) - centre[axis] for axis in _CELL])
+        return F.struct(distance, centre["vote"].alias("precinct"))
+
+    candidates = constant(learned, "array<struct<vote: int, cell_x: double, cell_y: double>>")
+    return F.array_min(F.transform(candidates, measured))["precinct"]

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.columns import names_where
-from blotter.operators.cleaning import clean_fields
+from blotter.operators.cleaning import clean_keyed
 from blotter.operators.dedup import keep_last
 from blotter.operators.modeling import joined_rows
 from blotter.operators.runs import BUSY_ABOVE, plan_slices, value_runs
@@ -23,8 +23,8 @@ def _stored_values(tables: Tables) -> DataFrame:
 
 
 def _published_values(feed: DataFrame) -> DataFrame:
-    keyed = clean_fields(feed).where(F.col("incident_key").isNotNull())
-    return keyed.select("incident_key", "feed_seq", "published_at", F.struct(*TRACKED_FIELDS).alias("tracked"))
+    tracked = F.struct(*TRACKED_FIELDS).alias("tracked")
+    return clean_keyed(feed).select("incident_key", "feed_seq", "published_at", tracked)
 
 
 def quarterly_changes(tables: Tables, feed: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from blotter.functions.columns import constant
+from blotter.functions.columns import constant, label_table
 from blotter.functions.text import recode, title_case
 from blotter.operators.selection import LOCATION_LABELS
 
@@ -27,12 +27,12 @@ def count_by(incidents: DataFrame, *columns: str) -> DataFrame:
 
 
 def count_over_labels(incidents: DataFrame, column: str, labels: Sequence[str]) -> DataFrame:
-    """One row for each of ``labels`` with its ``sort_order``; the count is null for a label that never occurs."""
-    listed = incidents.sparkSession.range(1, numPartitions=1).select(
-        F.posexplode(constant(labels, "array<string>")).alias("place", column)
-    )
-    ordered = listed.select(column, (F.col("place") + 1).alias("sort_order"))
-    return ordered.join(count_by(incidents, column), column, "left")
+    """Counts of a column that holds only ``labels``, in their order. A label that never occurs has a null count."""
+    ones = incidents.select(column, F.lit(1).alias("incident_count"))
+    listed = ones.unionByName(label_table(incidents.sparkSession, column, labels), allowMissingColumns=True)
+    counts = listed.groupBy(column).agg(F.sum("incident_count").alias("incident_count"))
+    place = F.array_position(constant(labels, "array<string>"), F.col(column)).cast("int")
+    return counts.select(column, place.alias("sort_order"), "incident_count")
 
 
 def with_share(counts: DataFrame, *within: str) -> DataFrame:

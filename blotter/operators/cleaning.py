@@ -47,12 +47,12 @@ def read_times(records: DataFrame) -> DataFrame:
 
 def tidy_text(records: DataFrame, names: Sequence[str]) -> DataFrame:
     """Strip and title-case the named columns, so that spellings of one value agree."""
-    return _convert(_convert(records, names, text.strip), names, text.title_case)
+    return _convert(records, names, text.tidy)
 
 
 def clean_text(records: DataFrame, names: Sequence[str]) -> DataFrame:
     """Tidy the named columns, then turn placeholders such as ``UNKNOWN`` into nulls."""
-    return _convert(tidy_text(records, names), names, lambda value: text.null_if_in(value, text.PLACEHOLDERS))
+    return _convert(records, names, text.tidy_or_null)
 
 
 def clean_key(records: DataFrame) -> DataFrame:
@@ -60,6 +60,12 @@ def clean_key(records: DataFrame) -> DataFrame:
     return clean_text(records, ["incident_key"])
 
 
+def split_by_key(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The records that have a key, with that key cleaned, and the records without one, unchanged."""
+    is_keyless = F.coalesce(text.is_placeholder(F.col("incident_key")), F.lit(True))
+    return tidy_text(records.where(~is_keyless), ["incident_key"]), records.where(is_keyless)
+
+
 def read_coordinates(records: DataFrame) -> DataFrame:
     """Make the four coordinate fields doubles, or null for junk. Ranges are not checked."""
     return _convert(records, COORDINATE_FIELDS, numbers.parse_number)
@@ -99,6 +105,11 @@ def clean_fields(records: DataFrame, skip: Sequence[str] = (), strict: bool = Fa
     return recode_borough(read_precinct(read_coordinates(records), strict))
 
 
+def clean_keyed(records: DataFrame) -> DataFrame:
+    """Every record that has a key, cleaned. Repeated keys are all kept."""
+    return clean_fields(split_by_key(records)[0], skip=["incident_key"])
+
+
 def first_arrivals(records: DataFrame, arrival: Sequence[str], copies: str | None = None) -> DataFrame:
     """The first record to arrive for each cleaned key, with its other fields still raw."""
     return keep_first(clean_key(records), ["incident_key"], arrival, copies)

@@ -7,26 +7,31 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-LARGEST_GROUPS = 1000
+LARGE_GROUP_ROWS = 10_000
+MOST_BROADCAST_GROUPS = 1000
 
 
 def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], size: str) -> DataFrame:
     """Give each row the values of its group, however uneven the groups are.
 
-    ``groups`` has one row per key, with the group's row count in ``size``. The thousand largest groups
-    are broadcast, so their rows never shuffle. Each remaining group holds under a thousandth of the
-    rows and takes an ordinary join. Both inputs are read twice, so pass stored or materialized ones.
+    ``groups`` has one row per key, with the group's row count in ``size``. Up to a thousand of the largest
+    groups are broadcast, so their rows never shuffle. Every other group is small or holds under a thousandth
+    of the rows, and takes an ordinary join. Both inputs are read more than once, so pass stored ones.
     """
     keys = list(keys)
-    largest = F.broadcast(groups.orderBy(F.desc(size), *keys).limit(LARGEST_GROUPS))
+    large = groups.where(F.col(size) > LARGE_GROUP_ROWS)
+    if large.isEmpty():
+        return rows.join(groups, keys)
+    largest = F.broadcast(large.orderBy(F.desc(size), *keys).limit(MOST_BROADCAST_GROUPS))
     others = rows.join(largest, keys, "left_anti").join(groups, keys)
     return rows.join(largest, keys).unionByName(others)
 
 
-def matching_rows(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of a large table whose key occurs in a materialized batch.
+def matching_rows(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The rows of a large table whose ``key`` occurs in a stored batch; null matches null.
 
-    An outer join from the batch would shuffle the whole table. This semi join only scans it whenever
-    the batch's keys are small enough to broadcast.
+    An outer join from the batch would shuffle the whole table. This semi join only scans it whenever the
+    planner finds the batch's files small enough to broadcast their keys.
     """
-    return table.join(batch.select(*keys), list(keys), "left_semi")
+    wanted = batch.select(F.col(key).alias("_wanted"))
+    return table.join(wanted, F.col(key).eqNullSafe(F.col("_wanted")), "left_semi")

@@ -22,14 +22,20 @@ CONSTRAINTS = (
 )
 
 
+class KeyViolation(ValueError):
+    """Tables break a primary or foreign key."""
+
+
 def key_violations(tables: Tables, feed: DataFrame | None = None) -> DataFrame:
     """One ``(rule_name, violations)`` row per rule; with a raw ``feed``, also the conflicts loading it would meet."""
     return _location_rules(tables).unionByName(_incident_rules(tables.incidents, feed))
 
 
-def broken_constraints(tables: Tables) -> dict[str, int]:
-    """The violation count of each constraint that does not hold."""
-    return {rule: count for rule, count in key_violations(tables).collect() if count and rule in CONSTRAINTS}
+def require_valid_keys(tables: Tables) -> None:
+    """Raise ``KeyViolation`` unless all ``CONSTRAINTS`` hold."""
+    broken = {rule: count for rule, count in key_violations(tables).collect() if count and rule in CONSTRAINTS}
+    if broken:
+        raise KeyViolation(f"broken keys: {broken}")
 
 
 def _total(condition: Column, amount: Column) -> Column:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +11,6 @@ from pyspark.sql.types import StructType
 from blotter.functions.numbers import nearest_int, parse_number
 from blotter.operators.joins import join_groups
 from blotter.operators.numbering import number_pinned_rows
-from blotter.runtime import materialize
 from blotter.schema import INCIDENTS, LOCATIONS, PLACE_COLUMNS, Tables
 
 
@@ -49,28 +47,29 @@ def split_tables(numbered: DataFrame, carry: Sequence[str] = ()) -> Tables:
     return Tables(conform(numbered, INCIDENTS, carry), location_rows(numbered))
 
 
-def joined_rows(tables: Tables, how: str = "left") -> DataFrame:
-    """All stored columns of both tables, matched on ``location_id``."""
-    return tables.incidents.join(tables.locations, "location_id", how).select(*INCIDENTS.names, *PLACE_COLUMNS)
+def joined_rows(tables: Tables) -> DataFrame:
+    """Every incident with all stored columns of both tables, matched on ``location_id``."""
+    return tables.incidents.join(tables.locations, "location_id", "left").select(*INCIDENTS.names, *PLACE_COLUMNS)
 
 
-class Places(NamedTuple):
-    """Distinct places, and the incidents pointing at them through ``place_id``."""
+def unused_locations(tables: Tables) -> DataFrame:
+    """The locations that no incident refers to."""
+    return tables.locations.join(tables.incidents.select("location_id").distinct(), "location_id", "left_anti")
 
-    places: DataFrame
-    incidents: DataFrame
+
+def distinct_places(locations: DataFrame) -> DataFrame:
+    """One row per place, for the locations that agree in every value. It is named by their lowest id."""
+    places = locations.groupBy(*PLACE_COLUMNS).agg(
+        F.min("location_id").alias("place_id"), F.count("*").alias("location_count")
+    )
+    return places.select("place_id", *PLACE_COLUMNS, "location_count")
 
 
-def normalize_places(tables: Tables) -> Places:
-    """Merge locations that agree in every value into one place, named by their lowest ``location_id``."""
+def point_at_places(tables: Tables, places: DataFrame) -> DataFrame:
+    """The incidents with the ``place_id`` of a stored ``distinct_places`` table instead of their ``location_id``."""
     # Compared as one struct, null equals null and NaN equals NaN.
-    locations = tables.locations.select("location_id", F.struct(*PLACE_COLUMNS).alias("place"))
-    places = materialize(
-        locations.groupBy("place").agg(F.min("location_id").alias("place_id"), F.count("*").alias("location_count"))
-    )
-    place_ids = join_groups(locations, places, ["place"], "location_count").select("location_id", "place_id")
+    place = F.struct(*PLACE_COLUMNS).alias("place")
+    named = places.select(place, "place_id", "location_count")
+    place_ids = join_groups(tables.locations.select(place, "location_id"), named, ["place"], "location_count")
     columns = ["place_id" if name == "location_id" else name for name in INCIDENTS.names]
-    return Places(
-        places.select("place_id", "place.*", "location_count"),
-        tables.incidents.join(place_ids, "location_id", "left").select(*columns),
-    )
+    return tables.incidents.join(place_ids, "location_id", "left").select(*columns)

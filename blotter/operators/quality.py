@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions import dates, numbers
-from blotter.functions.columns import constant, names_where
-from blotter.functions.text import is_placeholder
+from blotter.functions.columns import label_table, names_where
+from blotter.functions.text import is_placeholder, tidy_or_null
 from blotter.operators import cleaning
 from blotter.operators.joins import join_groups
 from blotter.runtime import materialize
@@ -41,11 +41,9 @@ def profile_fields(records: DataFrame) -> DataFrame:
     field, value = F.col("field_name"), F.col("value")
     texts = records.unpivot([], list(SOURCE_FIELDS), "field_name", "value").groupBy("field_name", "value").count()
     kind = F.when(value.isNull(), "null").when(is_placeholder(value), "placeholder")
-    for name in PARSED_FIELDS:
-        kind = kind.when((field == name) & _unreadable(name, value), "unparseable")
-    every_field = records.sparkSession.range(1, numPartitions=1).select(
-        F.explode(constant(SOURCE_FIELDS, "array<string>")).alias("field_name")
-    )
+    for names in (["occur_date"], ["occur_time"], ["precinct"], COORDINATE_FIELDS):
+        kind = kind.when(field.isin(*names) & _unreadable(names[0], value), "unparseable")
+    every_field = label_table(records.sparkSession, "field_name", SOURCE_FIELDS)
     classified = texts.withColumn("kind", kind.otherwise("usable")).unionByName(every_field, allowMissingColumns=True)
     return classified.groupBy("field_name").agg(
         *[
@@ -57,32 +55,23 @@ def profile_fields(records: DataFrame) -> DataFrame:
     )
 
 
-def _with_clean_key(records: DataFrame) -> DataFrame:
-    return cleaning.clean_text(records.withColumn("clean_key", F.col("incident_key")), ["clean_key"])
-
-
 def validate_records(records: DataFrame) -> DataFrame:
     """The raw records unchanged, plus their ``clean_key`` and the ``reasons`` why cleaning would alter them.
 
-    ``reasons`` is an array of ``REASON_FIELDS`` names, and empty for a record that is fine.
+    ``reasons`` is an array of ``REASON_FIELDS`` names, and empty for a record that is fine. First arrivals are
+    joined back on ``seq``, which unlike the key never repeats.
     """
-    keys = materialize(_with_clean_key(records).select("seq", "clean_key")).where(F.col("clean_key").isNotNull())
-    repeated = materialize(
-        keys.groupBy("clean_key").agg(F.min("seq").alias("first_seq"), F.count("*").alias("copies")).where("copies > 1")
-    )
-    later_copies = (
-        join_groups(keys, repeated, ["clean_key"], "copies")
-        .where(F.col("seq") > F.col("first_seq"))
-        .select("seq", F.lit(True).alias("is_repeat"))
-    )
-    faults = {"missing_key": F.col("clean_key").isNull(), "repeated_key": F.col("is_repeat")}
+    keyed = records.withColumn("clean_key", tidy_or_null(F.col("incident_key")))
+    firsts = keyed.groupBy("clean_key").agg(F.min("seq").alias("seq")).select("seq", F.lit(True).alias("is_first"))
+    has_key = F.col("clean_key").isNotNull()
+    faults = {"missing_key": ~has_key, "repeated_key": has_key & F.col("is_first").isNull()}
     for reason, name in REASON_FIELDS.items():
         if name in ("occur_date", "occur_time"):
             faults[reason] = _unreadable(name, F.col(name))
         elif name in PARSED_FIELDS:
             faults[reason] = _unreadable(name, F.col(name)) & ~is_placeholder(F.col(name))
     reasons = F.array_remove(F.split(names_where(faults), ","), "")
-    return _with_clean_key(records.join(later_copies, "seq", "left")).withColumn("reasons", reasons).drop("is_repeat")
+    return keyed.join(firsts, "seq", "left").withColumn("reasons", reasons).drop("is_first")
 
 
 def faults_by_reason(validated: DataFrame) -> DataFrame:
@@ -97,24 +86,22 @@ def faults_by_reason(validated: DataFrame) -> DataFrame:
 
 
 def duplicate_conflicts(records: DataFrame) -> DataFrame:
-    """For each repeated key: how many different cleaned records it has, and the fields on which they disagree."""
-    fields = [name for name in SOURCE_FIELDS if name != "incident_key"]
-    variants = (
-        cleaning.clean_fields(records)
-        .where(F.col("incident_key").isNotNull())
-        .groupBy("incident_key", *fields)
-        .agg(F.count("*").alias("rows"), F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"))
+    """For each repeated key: how many different cleaned records it has, and the fields on which they disagree.
+
+    Repeated keys are found from the key column alone, so that only their records are cleaned and compared.
+    """
+    keyed = cleaning.clean_key(records)
+    copies = keyed.groupBy("incident_key").agg(
+        F.count("incident_key").alias("row_count"), F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq")
     )
-    # Wrapped in a struct, a null takes part in min and max like any other value.
-    disagree = {name: F.min(F.struct(name)) != F.max(F.struct(name)) for name in fields}
-    return (
-        variants.groupBy("incident_key")
-        .agg(
-            F.sum("rows").alias("row_count"),
-            F.min("first_seq").alias("first_seq"),
-            F.max("last_seq").alias("last_seq"),
-            F.count("*").alias("variant_count"),
-            names_where(disagree).alias("conflicting_fields"),
-        )
-        .where(F.col("row_count") > 1)
+    repeated = materialize(copies.where(F.col("row_count") > 1))
+    compared = join_groups(keyed.drop("seq"), repeated, ["incident_key"], "row_count")
+    variants = cleaning.clean_fields(compared, skip=["incident_key"]).distinct()
+    disagree = {
+        name: F.expr(f"min({name}) <> max({name}) OR count({name}) NOT IN (0, count(*))")
+        for name in SOURCE_FIELDS
+        if name != "incident_key"
+    }
+    return variants.groupBy(*copies.columns).agg(
+        F.count("*").alias("variant_count"), names_where(disagree).alias("conflicting_fields")
     )

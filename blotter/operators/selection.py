@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.dates import month_name, weekday_name
+from blotter.runtime import materialize
 from blotter.schema import YEAR_PARTITION, Tables
 
 ALL = "All"
@@ -39,6 +40,8 @@ MAP_COLUMNS = ("incident_key", "occur_date", "boro", "loc_classfctn_desc", "lati
 MAP_SAMPLE_SIZE = 5000
 MAP_SAMPLE_SEED = 42
 
+_FIRST_CANDIDATES_PER_POINT = 40
+
 
 def analysis_view(tables: Tables) -> DataFrame:
     """Every incident with its location, if it has one.
@@ -116,12 +119,28 @@ def map_points(view: DataFrame) -> DataFrame:
     return view.where(is_geocoded()).select(*MAP_COLUMNS)
 
 
-def map_sample(view: DataFrame, size: int = MAP_SAMPLE_SIZE, seed: int = MAP_SAMPLE_SEED) -> DataFrame:
-    """A uniform sample of exactly ``size`` map points, or all of them if there are fewer.
+def map_sample(
+    tables: Tables, selection: Selection = DEFAULT_SELECTION, size: int = MAP_SAMPLE_SIZE, seed: int = MAP_SAMPLE_SEED
+) -> DataFrame:
+    """A uniform sample of exactly ``size`` of the selection's map points, or all of them if there are fewer.
 
-    The points with the lowest seeded hash of their key are drawn, so row order and retries play no part.
+    The points with the lowest seeded hash of their key are drawn, so row order and retries play no part. Of a
+    large table only the incidents with a low hash are joined, and that cut is raised until it yields enough.
     """
-    return map_points(view).orderBy(F.xxhash64(F.lit(seed), "incident_key"), "incident_key").limit(size)
+    draw = F.xxhash64(F.lit(seed), "incident_key")
+
+    def lowest(incidents: DataFrame) -> DataFrame:
+        points = map_points(select_incidents(Tables(incidents, tables.locations), selection))
+        return points.orderBy(draw, "incident_key").limit(size)
+
+    candidates, total = _FIRST_CANDIDATES_PER_POINT * size, tables.incidents.count()
+    while candidates < total:
+        cut = 2**64 * candidates // total - 2**63
+        sample = materialize(lowest(materialize(tables.incidents.where(draw < cut))))
+        if sample.count() == size:
+            return sample
+        candidates *= 16
+    return lowest(tables.incidents)
 
 
 def gridded_incidents(tables: Tables) -> DataFrame:

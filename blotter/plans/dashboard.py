@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from blotter.functions.columns import label_table
 from blotter.operators import panels
 from blotter.operators.selection import (
     DEFAULT_SELECTION,
@@ -22,7 +22,7 @@ from blotter.plans.load import load_records
 from blotter.runtime import materialize, run_together
 from blotter.schema import Tables
 from blotter.sources.tables import replace_table
-from blotter.sources.warehouse import Warehouse, is_filled
+from blotter.sources.targets import Target, is_filled
 
 log = logging.getLogger(__name__)
 
@@ -41,54 +41,59 @@ class Dashboard:
 def publish_dashboard(tables: Tables, output: str, selection: Selection = DEFAULT_SELECTION) -> Dashboard:
     """Compute the dashboard and overwrite one table per part under ``output``.
 
-    The stored tables are read twice: once for all the counts, and once for the map sample.
+    All counts, of the selection and of the whole dataset, come from a single join of the stored tables.
     """
+
+    def publish(part: str, rows: DataFrame) -> DataFrame:
+        return replace_table(rows, f"{output}/{part}")
+
     spark = tables.incidents.sparkSession
-    view = analysis_view(tables)
     flags = {"selected": F.coalesce(selection.matches(), F.lit(False)), "geocoded": is_geocoded()}
     counts, sample, is_loaded = run_together(
         spark,
-        partial(materialize, panels.tally(view.withColumns(flags), by=list(flags))),
-        partial(replace_table, map_sample(view.where(selection.matches())), f"{output}/map_sample"),
-        partial(is_filled, tables.incidents),
+        lambda: materialize(panels.tally(analysis_view(tables).withColumns(flags), by=list(flags))),
+        lambda: publish("map_sample", map_sample(tables, selection)),
+        lambda: is_filled(tables.incidents),
     )
     log.info("the incident table %s loaded", "is" if is_loaded else "is not yet")
-    charts = panels.charts(counts.where("selected"))
-    parts = {
-        "report": _headlines(counts).union(charts.select("chart", "label", "incident_count")),
-        "charts": charts,
-        "filter_options": panels.filter_options(panels.roll_up(counts)),
-    }
-    written = run_together(spark, *[partial(replace_table, rows, f"{output}/{name}") for name, rows in parts.items()])
-    return Dashboard(is_loaded, map_sample=sample, **dict(zip(parts, written, strict=True)))
+    bars = panels.charts(counts.where("selected"))
+    report, charts, options = run_together(
+        spark,
+        lambda: publish("report", _headlines(counts).union(bars.select("chart", "label", "incident_count"))),
+        lambda: publish("charts", bars),
+        lambda: publish("filter_options", panels.filter_options(panels.roll_up(counts))),
+    )
+    return Dashboard(is_loaded, report, charts, options, sample)
 
 
 def load_and_publish(
-    records: DataFrame, warehouse: Warehouse, output: str, selection: Selection = DEFAULT_SELECTION
+    records: DataFrame, target: Target, output: str, selection: Selection = DEFAULT_SELECTION
 ) -> Dashboard:
-    """Load raw records unless the warehouse is loaded already, then publish the dashboard from its tables."""
-    load_records(records, warehouse)
-    return publish_dashboard(warehouse.tables(), output, selection)
+    """Load raw records unless the target is loaded already, then publish the dashboard from its tables."""
+    load_records(records, target)
+    return publish_dashboard(target.tables(), output, selection)
 
 
 def _line(panel: str, label: str | Column, amount: Column) -> Column:
     return F.struct(F.lit(panel).alias("panel"), F.lit(label).alias("label"), amount.alias("amount"))
 
 
-def _headlines(counts: DataFrame) -> DataFrame:
-    """The report rows that belong to no chart: dataset totals, the selection's totals and its two peaks."""
+def _total_lines(panel: str) -> list[Column]:
     totals = {"incidents": "incident_count", "boroughs": "borough_count", "precincts": "precinct_count"}
+    return [_line(panel, label, F.col(column)) for label, column in totals.items()]
+
 
-    def total_lines(panel: str) -> list[Column]:
-        return [_line(panel, label, F.col(column)) for label, column in totals.items()]
-
-    peak_lines = [_line(peak, F.col(peak), F.col(f"{peak}_count")) for peak in ("peak_hour", "peak_month")]
-    drawn = F.least(F.coalesce(F.sum("incident_count"), F.lit(0)), F.lit(MAP_SAMPLE_SIZE))
-    dataset = panels.kpis(panels.roll_up(counts))
-    selected = panels.kpis(panels.roll_up(counts.where("selected")))
-    mapped = counts.where("selected AND geocoded AND panel = 'borough'").agg(drawn.alias("points"))
-    return (
-        dataset.select(F.inline(F.array(*total_lines("dataset"))))
-        .union(selected.select(F.inline(F.array(*total_lines("kpi"), *peak_lines))))
-        .union(mapped.select(F.lit("kpi"), F.lit("map_points"), "points"))
+def _headlines(counts: DataFrame) -> DataFrame:
+    """The report rows that belong to no chart: totals of the dataset, the selection and the map, and two peaks."""
+    scope, selected = F.col("scope"), F.col("selected")
+    scopes = {"dataset": F.lit(True), "selection": selected, "map": selected & F.col("geocoded")}
+    within = F.array_compact(F.array(*[F.when(applies, name) for name, applies in scopes.items()]))
+    scoped = panels.roll_up(counts.withColumn("scope", F.explode(within)), by=["scope"])
+
+    peaks = [_line(peak, F.col(peak), F.col(f"{peak}_count")) for peak in ("peak_hour", "peak_month")]
+    lines = (
+        F.when(scope == "dataset", F.array(*_total_lines("dataset")))
+        .when(scope == "selection", F.array(*_total_lines("kpi"), *peaks))
+        .otherwise(F.array(_line("kpi", "map_points", F.least("incident_count", F.lit(MAP_SAMPLE_SIZE)))))
     )
+    return panels.kpis(scoped, label_table(counts.sparkSession, "scope", scopes)).select(F.inline(lines))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.operators.cleaning import clean_key, finish_cleaning
+from blotter.operators.cleaning import finish_cleaning, split_by_key
 from blotter.operators.dedup import keep_first, keep_last
 from blotter.operators.joins import matching_rows
 from blotter.operators.modeling import assign_location_ids, split_tables
@@ -23,13 +23,6 @@ def highest_location_id(tables: Tables) -> int:
     return ids.agg(F.coalesce(F.max("location_id"), F.lit(0))).first()[0]
 
 
-def _by_key(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The feed's records that have a cleaned key, and those without one, once each."""
-    records = clean_key(feed)
-    has_key = F.col("incident_key").isNotNull()
-    return records.where(has_key), records.where(~has_key).distinct()
-
-
 def _new_rows(records: DataFrame, above: int) -> Tables:
     numbered = assign_location_ids(pin(finish_cleaning(records, _ORDER)), start=above + 1)
     return split_tables(numbered, carry=_ORDER)
@@ -41,11 +34,11 @@ def append_new(feed: DataFrame, warehouse: Warehouse) -> Tables:
     Stored rows never change, and applying the same feed again adds nothing.
     """
     stored = warehouse.tables()
-    keyed, keyless = _by_key(feed)
+    keyed, keyless = split_by_key(feed)
     firsts = materialize(keep_first(keyed, _KEY, _ORDER))
-    unseen = firsts.join(matching_rows(stored.incidents, firsts, _KEY), _KEY, "left_anti")
+    unseen = firsts.join(matching_rows(stored.incidents, firsts, "incident_key"), _KEY, "left_anti")
     highest = highest_location_id(stored)
-    warehouse.append(_new_rows(unseen, highest), set_aside=keyless)
+    warehouse.append(_new_rows(unseen, highest), set_aside=keyless.distinct())
     return Tables(*[table.where(F.col("location_id") > highest) for table in warehouse.tables()])
 
 
@@ -56,11 +49,11 @@ def merge_latest(feed: DataFrame, warehouse: Warehouse) -> None:
     and batches may come in any order.
     """
     stored = warehouse.tables()
-    keyed, keyless = _by_key(feed)
+    keyed, keyless = split_by_key(feed)
     latest = keep_last(keyed, _KEY, _ORDER)
     if "feed_seq" in stored.incidents.columns:
         applied = stored.incidents.where(F.col("feed_seq").isNotNull())
         applied = applied.select("incident_key", F.col("feed_seq").alias("applied_seq"))
         is_newer = F.col("applied_seq").isNull() | (F.col("feed_seq") > F.col("applied_seq"))
         latest = latest.join(applied, _KEY, "left").where(is_newer).drop("applied_seq")
-    warehouse.merge(_new_rows(latest, highest_location_id(stored)), set_aside=keyless)
+    warehouse.merge(_new_rows(latest, highest_location_id(stored)), set_aside=keyless.distinct())

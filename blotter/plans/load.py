@@ -1,4 +1,4 @@
-"""Full loads: from raw records, or all the way from paged responses, into the warehouse."""
+"""Full loads: from raw records, or all the way from paged responses, into a warehouse or a database."""
 
 from __future__ import annotations
 
@@ -15,7 +15,7 @@ from blotter.plans.extract import ARRIVAL, extract_snapshot
 from blotter.plans.transform import Cleaning, clean_and_store
 from blotter.runtime import pin
 from blotter.sources.snapshots import write_snapshot
-from blotter.sources.warehouse import Warehouse
+from blotter.sources.targets import Target
 
 log = logging.getLogger(__name__)
 
@@ -34,43 +34,43 @@ class LoadReport:
     failed_fetches: int = 0
 
 
-def _report(warehouse: Warehouse, outcome: str, **progress: int) -> LoadReport:
-    totals = table_totals(warehouse.tables()).first().asDict() if warehouse.exists() else {}
+def _report(target: Target, outcome: str, **progress: int) -> LoadReport:
+    totals = table_totals(target.tables()).first().asDict() if target.exists() else {}
     report = LoadReport(outcome, **totals, **progress)
-    log.info("%s: %s", warehouse.root, report)
+    log.info("%s", report)
     return report
 
 
-def _store(cleaning: Cleaning, warehouse: Warehouse) -> LoadReport:
+def _store(cleaning: Cleaning, target: Target) -> LoadReport:
     keyless = cleaning.clean.where(F.col("incident_key").isNull())
-    warehouse.replace(split_tables(assign_location_ids(cleaning.clean)), set_aside=keyless)
-    return _report(warehouse, "loaded", raw_rows=cleaning.raw_rows, clean_rows=cleaning.clean_rows)
+    target.replace(split_tables(assign_location_ids(cleaning.clean)), set_aside=keyless)
+    return _report(target, "loaded", raw_rows=cleaning.raw_rows, clean_rows=cleaning.clean_rows)
 
 
 def load_records(
-    records: DataFrame, warehouse: Warehouse, arrival: Sequence[str] = ("seq",), force: bool = False
+    records: DataFrame, target: Target, arrival: Sequence[str] = ("seq",), force: bool = False
 ) -> LoadReport:
     """Clean raw records and replace both tables with them. The record without a key is set aside.
 
     Safe to start again and again: a target that is loaded is left alone, and ``records`` is not read,
     unless ``force`` asks for a refresh.
     """
-    if not force and warehouse.is_loaded():
-        return _report(warehouse, "skipped")
-    return _store(clean_and_store(records, arrival, pin), warehouse)
+    if not force and target.is_loaded():
+        return _report(target, "skipped")
+    return _store(clean_and_store(records, arrival, pin), target)
 
 
-def run_etl(fetch: Callable[[], DataFrame], warehouse: Warehouse, snapshots: str, force: bool = False) -> LoadReport:
+def run_etl(fetch: Callable[[], DataFrame], target: Target, snapshots: str, force: bool = False) -> LoadReport:
     """Extract, clean, load and audit, leaving ``raw`` and ``clean`` CSV snapshots under ``snapshots``.
 
     ``fetch`` supplies the paged responses and is not called when the target is already loaded. A source
     without records leaves the tables as they are.
     """
-    if not force and warehouse.is_loaded():
-        return _report(warehouse, "skipped")
+    if not force and target.is_loaded():
+        return _report(target, "skipped")
     extraction = extract_snapshot(fetch(), f"{snapshots}/raw")
     if extraction.row_count == 0:
-        return _report(warehouse, "no_records", failed_fetches=extraction.failed_fetch_count)
+        return _report(target, "no_records", failed_fetches=extraction.failed_fetch_count)
     cleaning = clean_and_store(extraction.snapshot, ARRIVAL, pin)
     write_snapshot(cleaning.clean, f"{snapshots}/clean")
-    return replace(_store(cleaning, warehouse), failed_fetches=extraction.failed_fetch_count)
+    return replace(_store(cleaning, target), failed_fetches=extraction.failed_fetch_count)

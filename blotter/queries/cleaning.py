@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from blotter.functions.numbers import is_fractional, parse_number
 from blotter.operators import audits, cleaning, modeling, quality
 from blotter.plans.transform import quarantine_records, write_clean_table
-from blotter.runtime import pin, scratch_folder
+from blotter.runtime import pin, scratch_folder, spread
 from blotter.schema import CALENDAR_FIELDS, COORDINATE_FIELDS, TEXT_FIELDS
 from blotter.sources.tables import read_table
 
@@ -32,12 +32,12 @@ def clean_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_title_case(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's text fields, stripped and title-cased so that spellings agree."""
-    return cleaning.tidy_text(_raw(spark, data_dir, *TEXT_FIELDS), TEXT_FIELDS)
+    return cleaning.tidy_text(spread(_raw(spark, data_dir, *TEXT_FIELDS)), TEXT_FIELDS)
 
 
 def clean_null_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's tidied text fields, with placeholders such as ``UNKNOWN`` turned into nulls."""
-    return cleaning.clean_text(_raw(spark, data_dir, *TEXT_FIELDS), TEXT_FIELDS)
+    return cleaning.clean_text(spread(_raw(spark, data_dir, *TEXT_FIELDS)), TEXT_FIELDS)
 
 
 def clean_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,7 +42,7 @@ def geocoded_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_map_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable uniform sample of 5,000 map points."""
-    return selection.map_sample(_selected(spark, data_dir))
+    return selection.map_sample(read_stored(spark, data_dir))
 
 
 def facet_values(spark: SparkSession, data_dir: str) -> DataFrame:

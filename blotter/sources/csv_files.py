@@ -100,7 +100,7 @@ def file_records(files: DataFrame) -> DataFrame:
     return (
         records.select("file_id", "record_no", *cells)
         .withColumns({name: _unquote(F.col(name)) for name in SOURCE_FIELDS})
-        .replace(list(NULL_CELLS), None, subset=list(SOURCE_FIELDS))
+        .withColumns({name: null_if_in(F.col(name), NULL_CELLS) for name in SOURCE_FIELDS})
     )
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from blotter import schema
 from blotter.functions.columns import named
+from blotter.runtime import spread
 from blotter.sources.folders import Folder
 
 INPUT_SCHEMAS = {
@@ -18,10 +19,14 @@ INPUT_SCHEMAS = {
     "selections": schema.SELECTIONS,
 }
 
+# A row of these tables is a whole page or file, so even a few megabytes are a lot to parse for one core.
+_DOCUMENT_TABLES = ("api_pages", "csv_snapshots")
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The input table stored as ``<data_dir>/<name>.parquet``, which may be a file or a folder."""
-    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    scan = spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spread(scan) if name in _DOCUMENT_TABLES else scan
 
 
 def read_stored(spark: SparkSession, data_dir: str) -> schema.Tables:

@@ -1,4 +1,4 @@
-"""The load target: the incident and location tables as Parquet, published together."""
+"""The incident and location tables as Parquet, published together."""
 
 from __future__ import annotations
 
@@ -8,31 +8,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.operators.dedup import keep_last
-from blotter.operators.keys import broken_constraints
+from blotter.operators.joins import matching_rows
+from blotter.operators.keys import require_valid_keys
 from blotter.schema import INCIDENTS, LOCATIONS, YEAR_PARTITION, Tables
+from blotter.sources.targets import Target
 from blotter.sources.versions import Version
 
-# A target counts as loaded once it holds more than this many incidents.
-LOADED_ABOVE = 100
-
 # Incidents of the last full load, those added from the feed since, and those that replace others of their key.
 _LOADED, _APPENDED, _MERGED = "incidents", "appended_incidents", "merged_incidents"
+_LOCATIONS, _QUARANTINE = "locations", "quarantine"
+_CONTENT = (_LOADED, _APPENDED, _MERGED, _LOCATIONS)
 
 
-class KeyViolation(ValueError):
-    """A write would have broken a primary or foreign key, and was not published."""
-
-
-def is_filled(incidents: DataFrame) -> bool:
-    """Whether an incident table is large enough to count as loaded. Reads only as much as it needs."""
-    return len(incidents.select(F.lit(1)).take(LOADED_ABOVE + 1)) > LOADED_ABOVE
-
-
-class Warehouse:
+class Warehouse(Target):
     """Two tables under ``root`` for one writer at a time and any number of readers.
 
-    Each change writes locations, then incidents, checks the keys and only then becomes visible.
-    ``on_written`` is told the name of each table as soon as its files are complete.
+    Each change writes locations, then incidents, checks the keys of what it wrote and only then becomes
+    visible. ``on_written`` is told the name of each table as soon as its files are complete.
     """
 
     def __init__(self, spark: SparkSession, root: str, on_written: Callable[[str], None] | None = None):
@@ -44,25 +36,19 @@ class Warehouse:
         return Version.latest(self.spark, self.root)
 
     def exists(self) -> bool:
-        """Whether any tables have been published."""
-        return "locations" in self._latest()
-
-    def is_loaded(self) -> bool:
-        """Whether the published tables are large enough to be left alone."""
-        return self.exists() and is_filled(self.tables().incidents)
+        return _LOCATIONS in self._latest()
 
     def tables(self) -> Tables:
         """The published tables, empty if there are none. Incidents taken from the feed carry their ``feed_seq``."""
         return _tables_of(self._latest())
 
     def quarantined(self) -> DataFrame:
-        """The records that the last change set aside."""
-        return self._latest().read_newest("quarantine")
+        """The records that the last load, append or merge set aside."""
+        return self._latest().read_newest(_QUARANTINE)
 
     def adopt(self, tables: Tables) -> Warehouse:
         """Replace the content with a copy of existing tables, taking their keys as they are."""
-        version = self._latest()
-        self._write(version.without(*version.tables), tables, _LOADED).commit()
+        self._write(self._latest().without(*_CONTENT), tables, _LOADED).commit()
         return self
 
     def compact(self) -> None:
@@ -70,9 +56,7 @@ class Warehouse:
         self.adopt(self.tables())
 
     def replace(self, tables: Tables, set_aside: DataFrame) -> None:
-        """Replace both tables in full."""
-        version = self._latest()
-        self._publish(version.without(*version.tables), tables, set_aside, _LOADED)
+        self._publish(self._latest().without(*_CONTENT, _QUARANTINE), tables, set_aside, _LOADED)
 
     def append(self, tables: Tables, set_aside: DataFrame) -> None:
         """Add incidents with new keys, and their locations."""
@@ -83,28 +67,22 @@ class Warehouse:
         self._publish(self._latest(), tables, set_aside, _MERGED)
 
     def _write(self, version: Version, tables: Tables, incident_table: str) -> Version:
-        version = version.append("locations", tables.locations)
+        version = version.append(_LOCATIONS, tables.locations)
         self._on_written("locations")
         by_year = tables.incidents.withColumn(YEAR_PARTITION, F.year("occur_date"))
-        version = version.append(
-            incident_table, by_year.sortWithinPartitions(YEAR_PARTITION, "occur_date"), [YEAR_PARTITION]
-        )
+        in_order = by_year.sortWithinPartitions(YEAR_PARTITION, "occur_date")
+        version = version.append(incident_table, in_order, [YEAR_PARTITION])
         self._on_written("incidents")
         return version
 
     def _publish(self, before: Version, tables: Tables, set_aside: DataFrame, incident_table: str) -> None:
-        after = self._write(before.append("quarantine", set_aside), tables, incident_table)
-        broken = broken_constraints(_tables_of(after))
-        # Faults that came with adopted tables are not this change's doing.
-        inherited = broken_constraints(_tables_of(before)) if broken else {}
-        added = {rule: count for rule, count in broken.items() if count > inherited.get(rule, 0)}
-        if added:
-            raise KeyViolation(f"nothing was published to {self.root}: {added}")
+        after = self._write(before.append(_QUARANTINE, set_aside), tables, incident_table)
+        require_valid_keys(_tables_of(after) if incident_table == _LOADED else _touched_rows(after, incident_table))
         after.commit()
 
 
 def _tables_of(version: Version) -> Tables:
-    incidents = version.read(_LOADED, INCIDENTS)
+    incidents = version.read(_LOADED, if_absent=INCIDENTS)
     if _APPENDED in version:
         incidents = incidents.unionByName(version.read(_APPENDED), allowMissingColumns=True)
     if _MERGED in version:
@@ -112,4 +90,14 @@ def _tables_of(version: Version) -> Tables:
         incidents = incidents.join(merged.select("incident_key"), "incident_key", "left_anti").unionByName(
             keep_last(merged, ["incident_key"], ["feed_seq"]), allowMissingColumns=True
         )
-    return Tables(incidents, version.read("locations", LOCATIONS))
+    return Tables(incidents, version.read(_LOCATIONS, if_absent=LOCATIONS))
+
+
+def _touched_rows(version: Version, incident_table: str) -> Tables:
+    """The rows that share a key with the newest write. No others can be in conflict with it, so none shuffles."""
+    whole, new_incidents = _tables_of(version), version.read_newest(incident_table)
+    new_ids = new_incidents.select("location_id").union(version.read_newest(_LOCATIONS).select("location_id"))
+    return Tables(
+        matching_rows(whole.incidents, new_incidents, "incident_key"),
+        matching_rows(whole.locations, new_ids, "location_id"),
+    )

@@ -33,8 +33,9 @@ class PrecinctBursts(TableJob):
 
     def update(self, tables: Version, batch: DataFrame) -> Version:
         tables = tables.append("events", batch.distinct())
+        minute = F.col("minute")
         arrived = tables.read_newest("events").select(
-            *_SLOT, F.col("minute").alias("first_minute"), F.col("minute").alias("last_minute"), F.lit(True).alias("touched")
+            *_SLOT, minute.alias("first_minute"), minute.alias("last_minute"), F.lit(True).alias("touched")
         )
         known = tables.read("slots", if_absent=arrived.schema).withColumn("touched", F.lit(False))
         tables = tables.overwrite("slots", _trace_bursts(arrived.unionByName(known.select(*arrived.columns))))
@@ -47,11 +48,12 @@ class PrecinctBursts(TableJob):
             .agg(F.max("minute").alias("burst_end"), F.count_distinct("incident_key").alias("incident_count"))
             .where(F.col("incident_count") >= LEAST_INCIDENTS)
         )
-        unchanged = tables.read("bursts", if_absent=recounted.schema).join(slots.where("NOT touched"), _BURST, "left_semi")
-        tables = tables.overwrite("bursts", recounted.unionByName(unchanged))
-        if len(tables.parts("events")) >= self.parts_before_compaction:
-            tables = tables.overwrite("events", tables.read("events").distinct())
-        return tables
+        earlier = tables.read("bursts", if_absent=recounted.schema)
+        unchanged = earlier.join(slots.where("NOT touched"), _BURST, "left_semi")
+        return tables.overwrite("bursts", recounted.unionByName(unchanged))
+
+    def compact(self, tables: Version) -> Version:
+        return tables.overwrite("events", tables.read("events").distinct())
 
     def result(self) -> DataFrame:
         bursts = self.latest().read("bursts")

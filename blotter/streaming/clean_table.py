@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.operators.cleaning import add_calendar, clean_fields, clean_key
+from blotter.operators.cleaning import add_calendar, clean_fields, split_by_key
 from blotter.operators.dedup import keep_first
 from blotter.operators.joins import matching_rows
 from blotter.runtime import materialize
 from blotter.sources.versions import Version
 from blotter.streaming.jobs import TableJob
 
-_KEY = ["incident_key"]
+_KEY, _ORDER = ["incident_key"], ["feed_seq"]
 
 
 class CleanTable(TableJob):
@@ -23,30 +23,19 @@ class CleanTable(TableJob):
     displaces one already there is marked, and readers let it win.
     """
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return clean_key(stream)
-
     def update(self, tables: Version, batch: DataFrame) -> Version:
-        is_keyless = F.col("incident_key").isNull()
-        # Keyless records are told apart by their sequence number, so that only redeliveries merge.
-        records = batch.withColumn("keyless_seq", F.when(is_keyless, F.col("feed_seq")))
-        firsts = materialize(keep_first(records, [*_KEY, "keyless_seq"], ["feed_seq"]).drop("keyless_seq"))
-        tables = tables.append("quarantine", firsts.where(is_keyless))
-
-        held = tables.read("clean", if_absent=firsts.schema)
-        held_seqs = matching_rows(held, firsts, _KEY).groupBy(_KEY).agg(F.min("feed_seq").alias("held_seq"))
-        winners = (
-            firsts.where(~is_keyless)
-            .join(held_seqs, _KEY, "left")
-            .where(F.col("held_seq").isNull() | (F.col("feed_seq") < F.col("held_seq")))
-            .select(*firsts.columns, F.col("held_seq").isNotNull().alias("displaces"))
-        )
-        tables = tables.append("clean", add_calendar(clean_fields(winners, skip=_KEY)), ["displaces"])
-        return self._compacted(tables) if len(tables.parts("clean")) >= self.parts_before_compaction else tables
-
-    def _compacted(self, tables: Version) -> Version:
-        settled = _current_rows(tables).withColumn("displaces", F.lit(False))
-        return tables.overwrite("clean", settled, ["displaces"]).overwrite("quarantine", tables.read("quarantine").distinct())
+        keyed, keyless = split_by_key(batch)
+        firsts = keep_first(keyed, _KEY, _ORDER)
+        if "clean" in tables:
+            winners = _unless_beaten(materialize(firsts), tables.read("clean"))
+        else:
+            winners = firsts.withColumn("displaces", F.lit(False))
+        clean = add_calendar(clean_fields(winners, skip=_KEY))
+        return tables.append("quarantine", keyless).append("clean", clean, ["displaces"])
+
+    def compact(self, tables: Version) -> Version:
+        tables = tables.overwrite("clean", _current_rows(tables).withColumn("displaces", F.lit(False)), ["displaces"])
+        return tables.overwrite("quarantine", tables.read("quarantine").distinct())
 
     def result(self) -> DataFrame:
         return _current_rows(self.latest())
@@ -56,8 +45,16 @@ class CleanTable(TableJob):
         return self.latest().read("quarantine").distinct()
 
 
+def _unless_beaten(firsts: DataFrame, held: DataFrame) -> DataFrame:
+    """The records whose key is not held yet, and those that ``displaces`` marks as earlier than the held one."""
+    held_seqs = matching_rows(held, firsts, "incident_key").groupBy(_KEY).agg(F.min("feed_seq").alias("held_seq"))
+    held_seq = F.col("held_seq")
+    winners = firsts.join(held_seqs, _KEY, "left").where(held_seq.isNull() | (F.col("feed_seq") < held_seq))
+    return winners.select(*firsts.columns, held_seq.isNotNull().alias("displaces"))
+
+
 def _current_rows(tables: Version) -> DataFrame:
     rows = tables.read("clean")
     late = rows.where(F.col("displaces"))
     undisputed = rows.where(~F.col("displaces")).join(late.select(*_KEY), _KEY, "left_anti")
-    return keep_first(late, _KEY, ["feed_seq"]).unionByName(undisputed).drop("displaces")
+    return keep_first(late, _KEY, _ORDER).unionByName(undisputed).drop("displaces")

@@ -44,22 +44,29 @@ class TableJob(StreamJob):
         """The job's tables as of the last finished batch."""
         return Version.latest(self.spark, self.root)
 
-    @abstractmethod
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """The streaming part of the job."""
+        """The part of the job that runs on the stream itself, before it is handed over in batches."""
+        return stream
 
     @abstractmethod
     def update(self, tables: Version, batch: DataFrame) -> Version:
         """Write what one prepared batch changes, and return the tables to commit."""
 
+    def compact(self, tables: Version) -> Version:
+        """Rewrite as one part each table that ``update`` appends to."""
+        return tables
+
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         return self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(self.apply)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Fold a prepared batch into the tables, unless an earlier attempt already did."""
         tables = self.latest()
-        if batch_id > tables.batch_id:
-            self.update(tables, batch).commit(batch_id)
-        else:
+        if batch_id <= tables.batch_id:
             # The tables have the batch, but any state upstream must still see it to move on.
             batch.write.format("noop").mode("append").save()
+            return
+        tables = self.update(tables, batch)
+        if any(len(tables.parts(table)) >= self.parts_before_compaction for table in tables.tables):
+            tables = self.compact(tables)
+        tables.commit(batch_id)

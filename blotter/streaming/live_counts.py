@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.operators.charts import count_by
-from blotter.operators.cleaning import clean_fields
+from blotter.operators.cleaning import clean_keyed
 from blotter.operators.dedup import keep_last
 from blotter.operators.joins import matching_rows
 from blotter.operators.panels import FILTER_COLUMNS
@@ -35,8 +35,7 @@ class LiveCounts(TableJob):
         return self
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        keyed = clean_fields(stream).where(F.col("incident_key").isNotNull())
-        return keyed.withColumn("year", F.year("occur_date")).select(*_KEY, *_ORDER, *FILTER_COLUMNS)
+        return clean_keyed(stream).withColumn("year", F.year("occur_date")).select(*_KEY, *_ORDER, *FILTER_COLUMNS)
 
     def update(self, tables: Version, batch: DataFrame) -> Version:
         known = tables.read("groups", if_absent=batch.schema)
@@ -44,24 +43,23 @@ class LiveCounts(TableJob):
         arrived = tables.read_newest("groups")
 
         group, newest = F.struct(*FILTER_COLUMNS), F.struct("feed_seq")
+        before = matching_rows(known, arrived, "incident_key").withColumn("was_known", F.lit(True))
         moves = (
-            matching_rows(known, arrived, _KEY)
-            .withColumn("was_known", F.lit(True))
-            .unionByName(arrived, allowMissingColumns=True)
+            before.unionByName(arrived, allowMissingColumns=True)
             .groupBy(_KEY)
-            .agg(F.max_by(group, F.when(F.col("was_known"), newest)).alias("left"), F.max_by(group, newest).alias("joined"))
+            .agg(F.max_by(group, F.when(F.col("was_known"), newest)).alias("old"), F.max_by(group, newest).alias("new"))
         )
-        changes = moves.selectExpr("stack(2, left, -1L, joined, 1L) AS (group, incident_count)")
+        changes = moves.selectExpr("stack(2, old, -1L, new, 1L) AS (group, incident_count)")
         changes = changes.select("group.*", "incident_count").dropna()
         counts = (
             changes.unionByName(tables.read("counts", if_absent=changes.schema))
             .groupBy(*FILTER_COLUMNS)
             .agg(F.sum("incident_count").alias("incident_count"))
         )
-        tables = tables.overwrite("counts", counts.where(F.col("incident_count") > 0))
-        if len(tables.parts("groups")) >= self.parts_before_compaction:
-            tables = tables.overwrite("groups", keep_last(tables.read("groups"), _KEY, _ORDER))
-        return tables
+        return tables.overwrite("counts", counts.where(F.col("incident_count") > 0))
+
+    def compact(self, tables: Version) -> Version:
+        return tables.overwrite("groups", keep_last(tables.read("groups"), _KEY, _ORDER))
 
     def result(self) -> DataFrame:
         return self.latest().read("counts")
