@@ -27,24 +27,28 @@ def _published_values(feed: DataFrame) -> DataFrame:
     return clean_keyed(feed).select("incident_key", "feed_seq", "published_at", tracked)
 
 
-def quarterly_changes(tables: Tables, feed: DataFrame) -> DataFrame:
-    """Classify each incident's last record in each quarterly release as new, changed or unchanged.
-
-    It is compared with the incident's previous release, or else with the stored incident.
-    """
+def _revisions(tables: Tables, feed: DataFrame) -> DataFrame:
+    """Each incident's last ``tracked`` values in each quarterly release, with the values it had ``before``, if any."""
     releases = _published_values(feed).withColumn("quarter_start", F.trunc(F.to_date("published_at"), "quarter"))
     # Reduced to one record per quarter first, so the window is as short as the list of releases.
     latest = keep_last(releases, ["incident_key", "quarter_start"], ["feed_seq"])
     earlier = F.lag("tracked").over(Window.partitionBy("incident_key").orderBy("quarter_start"))
-    compared = (
+    return (
         latest.withColumn("earlier", earlier)
         .join(_stored_values(tables).withColumnRenamed("tracked", "stored"), "incident_key", "left")
         .withColumn("before", F.coalesce("earlier", "stored"))
     )
+
+
+def quarterly_changes(tables: Tables, feed: DataFrame) -> DataFrame:
+    """Classify each incident's last record in each quarterly release as new, changed or unchanged.
+
+    It is compared with the incident's previous release, or else with the stored incident.
+    """
     now, before = F.col("tracked"), F.col("before")
     differs = {name: before.isNotNull() & ~now[name].eqNullSafe(before[name]) for name in TRACKED_FIELDS}
     kind = F.when(before.isNull(), "new").when(now == before, "unchanged").otherwise("changed")
-    return compared.select(
+    return _revisions(tables, feed).select(
         "quarter_start",
         "incident_key",
         "feed_seq",
@@ -53,6 +57,30 @@ def quarterly_changes(tables: Tables, feed: DataFrame) -> DataFrame:
     )
 
 
+def _charted_year(values: Column) -> Column:
+    """The year under which the dashboard's default selection counts these values; null if it does not."""
+    return F.when(values["boro"].isNotNull() & values["loc_of_occur_desc"].isNotNull(), F.year(values["occur_date"]))
+
+
+def restated_years(tables: Tables, feed: DataFrame) -> DataFrame:
+    """How each release moved the dashboard's yearly counts: incidents ``added``, ``removed`` and the new count.
+
+    The stored tables are the first release and have no ``quarter_start``. A year that a release leaves alone
+    has no row for it.
+    """
+    now, before = _charted_year(F.col("tracked")), _charted_year(F.col("before"))
+    moved = _revisions(tables, feed).select("quarter_start", now.alias("added"), before.alias("removed"))
+    moves = moved.unionByName(_stored_values(tables).select(now.alias("added")), allowMissingColumns=True)
+    steps = moves.where("NOT added <=> removed").unpivot("quarter_start", ["added", "removed"], "step", "year")
+    totals = (
+        steps.where(F.col("year").isNotNull())
+        .groupBy("year", "quarter_start")
+        .agg(*[F.count_if(F.col("step") == step).alias(step) for step in ("added", "removed")])
+    )
+    so_far = Window.partitionBy("year").orderBy("quarter_start")
+    return totals.withColumn("incident_count", F.sum(F.col("added") - F.col("removed")).over(so_far))
+
+
 def incident_history(tables: Tables, feed: DataFrame, busy_above: int = BUSY_ABOVE) -> DataFrame:
     """Every version of each incident's tracked values, valid from one publication to the next.
 

@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.functions.columns import named
+from blotter.functions.columns import named, quoted
 
 
 def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str], copies: str | None = None) -> DataFrame:
@@ -32,5 +32,5 @@ def _keep_one(
 ) -> DataFrame:
     payload = F.struct(*[named(name) for name in rows.columns if name not in keys])
     kept = rows.groupBy(*keys).agg(pick(payload, F.struct(*order)).alias("_row"), F.count("*").alias("_copies"))
-    counted = [F.col("_copies").alias(copies)] if copies else []
-    return kept.select(*keys, "_row.*", "_copies").select(*map(named, rows.columns), *counted)
+    columns = [name if name in keys else f"_row.{quoted(name)}" for name in rows.columns]
+    return kept.selectExpr(*columns, *([f"_copies AS {copies}"] if copies else []))

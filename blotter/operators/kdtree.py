@@ -41,7 +41,7 @@ class KdForest:
         return np.tile(probes, 2), np.concatenate([self._left[nodes], self._left[nodes] + 1])
 
     def cover(self, centres: np.ndarray, probes: np.ndarray, nodes: np.ndarray, radius: int) -> list[np.ndarray]:
-        """``(probes, nodes)`` pairs that hold exactly the points of ``nodes`` within ``radius`` of ``centres[probes]``."""
+        """Refine ``(probes, nodes)`` pairs until they hold just the points within ``radius`` of their centre."""
         found = [(probes[:0], nodes[:0])]
         while len(probes):
             nearest, farthest = self._squared_range(centres[probes], nodes)

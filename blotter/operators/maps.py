@@ -28,9 +28,9 @@ def tile_counts(view: DataFrame, lowest_zoom: int = 10, highest_zoom: int = 15)
     """
     latitude, longitude = F.col("latitude"), F.col("longitude")
     on_map = view.where(latitude.between(-85, 85) & (longitude >= -180) & (longitude < 180))
-    finest = on_map.groupBy(tile_x(longitude, highest_zoom).alias("x"), tile_y(latitude, highest_zoom).alias("y"), "boro")
     tiles = (
-        finest.agg(F.count("*").alias("incident_count"), F.max("occur_date").alias("last_date"))
+        on_map.groupBy(tile_x(longitude, highest_zoom).alias("x"), tile_y(latitude, highest_zoom).alias("y"), "boro")
+        .agg(F.count("*").alias("incident_count"), F.max("occur_date").alias("last_date"))
         .withColumn("zoom", F.explode(F.sequence(F.lit(lowest_zoom), F.lit(highest_zoom))))
         .withColumns({f"tile_{axis}": F.expr(f"shiftright({axis}, {highest_zoom} - zoom)") for axis in "xy"})
     )
@@ -77,7 +77,7 @@ def hotspot_regions(
 
 
 def map_bounds(view: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Per borough and axis, the 1st, 50th and 99th percentile of the coordinate, to a rank error of 1 / ``accuracy``."""
+    """Per borough and axis, the 1st, 50th and 99th percentile, to a rank error of 1 / ``accuracy``."""
     axes = ("latitude", "longitude")
     drawable = view.where(finite(F.col("latitude")).isNotNull() & finite(F.col("longitude")).isNotNull())
     quantiles = drawable.groupBy("boro").agg(
@@ -114,9 +114,9 @@ def frequent_sites(incidents: DataFrame, least_share: float = 0.0015) -> DataFra
     """
     tracked = int(15 / least_share)
     sites = incidents.select(_packed(F.col("x_coord"), F.col("y_coord")).alias("site"))
-    sketch = sites.agg(F.count("*").alias("total_count"), F.expr(f"approx_top_k(site, {tracked}, {tracked})").alias("top"))
     return (
-        sketch.select("total_count", F.inline("top"))
+        sites.selectExpr("count(*) AS total_count", f"approx_top_k(site, {tracked}, {tracked}) AS top")
+        .select("total_count", F.inline("top"))
         .where(F.col("count") >= least_share * F.col("total_count"))
         .selectExpr(
             "int(shiftright(item, 32)) AS x_coord",

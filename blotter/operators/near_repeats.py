@@ -22,6 +22,7 @@ from blotter.runtime import materialize
 NEAR_REPEAT = Reach(feet=500, days=7)
 
 _SPOT = ["x", "y", "day"]
+_SPOT_TYPES = "x bigint, y bigint, day int, weight bigint"
 
 
 def _points(incidents: DataFrame) -> DataFrame:
@@ -38,9 +39,9 @@ def count_forerunners(incidents: DataFrame, reach: Reach = NEAR_REPEAT) -> DataF
     """
     points = _points(incidents)
     spots = points.groupBy(*_SPOT).agg(F.count("*").alias("weight"), F.min("incident_key").alias("label"))
-    schema = "x bigint, y bigint, day int, weight bigint, forerunner_count bigint, nearest_key string, nearest_feet double"
+    schema = f"{_SPOT_TYPES}, forerunner_count bigint, nearest_key string, nearest_feet double"
     found = materialize(map_neighbourhoods(spots, reach, same_day=False, summarize=_forerunners, schema=schema))
-    return join_groups(points, found, _SPOT, "weight").select("incident_key", "forerunner_count", "nearest_key", "nearest_feet")
+    return join_groups(points, found, _SPOT, "weight").drop(*_SPOT, "weight")
 
 
 def _forerunners(near: Neighbourhood) -> pa.RecordBatch:
@@ -66,7 +67,9 @@ def _forerunners(near: Neighbourhood) -> pa.RecordBatch:
     )
 
 
-def chain_incidents(incidents: DataFrame, reach: Reach = NEAR_REPEAT, finish_below: int = EDGES_FOR_ONE_TASK) -> DataFrame:
+def chain_incidents(
+    incidents: DataFrame, reach: Reach = NEAR_REPEAT, finish_below: int = EDGES_FOR_ONE_TASK
+) -> DataFrame:
     """Group dated incidents into chains connected by closeness: first key, size and first and last date.
 
     Space and time are cut into cells so small that all incidents of a cell are close to each other. The

@@ -132,8 +132,9 @@ def charts(counts: DataFrame, groups: DataFrame | None = None) -> DataFrame:
         .withColumn("rank", F.row_number().over(chart.orderBy(count.desc(), *_by_value())))
         .where(top_size.isNull() | (F.col("rank") <= top_size))
     )
+    in_calendar = F.array_position(constant(MONTH_NAMES + WEEKDAY_NAMES, "array<string>"), value)
     place = (
-        F.when(panel.isin(*_FIXED_LABELS), F.array_position(constant(MONTH_NAMES + WEEKDAY_NAMES, "array<string>"), value))
+        F.when(panel.isin(*_FIXED_LABELS), in_calendar)
         .when(panel.isin(*_TOP_SIZES), count)
         .when(panel.isin("borough", "location_type"), -count)
     )

@@ -143,8 +143,12 @@ def map_sample(
     return lowest(tables.incidents)
 
 
-def gridded_incidents(tables: Tables) -> DataFrame:
-    """Incidents joined to a location with a position on the city grid; 0, 0 marks a failed lookup."""
+def is_gridded() -> Column:
+    """Has a position on the city grid; 0, 0 marks a failed lookup."""
     x, y = F.col("x_coord"), F.col("y_coord")
-    positioned = tables.locations.where(x.isNotNull() & y.isNotNull() & ((x != 0) | (y != 0)))
-    return tables.incidents.join(positioned, "location_id")
+    return x.isNotNull() & y.isNotNull() & ((x != 0) | (y != 0))
+
+
+def gridded_incidents(tables: Tables) -> DataFrame:
+    """The incidents whose location has a position on the city grid, joined to it."""
+    return tables.incidents.join(tables.locations.where(is_gridded()), "location_id")

@@ -5,14 +5,14 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.runtime import materialize, run_together
 from blotter.schema import CALENDAR_FIELDS
 from blotter.sources.fetches import fetch_outcomes, trace_pages
 from blotter.sources.json_pages import columns_for_keys, parse_responses, record_rows
-from blotter.sources.snapshots import header_of, write_snapshot
+from blotter.sources.snapshots import header_of, read_snapshot, write_snapshot
 
 log = logging.getLogger(__name__)
 
@@ -56,6 +56,11 @@ def extract_snapshot(responses: DataFrame, path: str) -> Extraction:
     return Extraction(snapshot, row_count, headers, failed, failed_count)
 
 
+def read_raw_snapshot(spark: SparkSession, path: str) -> DataFrame:
+    """A snapshot that ``extract_snapshot`` wrote, as text except for the ``ARRIVAL`` columns."""
+    return read_snapshot(spark, path).withColumns({name: F.col(name).cast("bigint") for name in ARRIVAL})
+
+
 def _distinct_keys(pages: DataFrame) -> list[str]:
     keys = pages.select(F.explode("keys").alias("key")).distinct().orderBy("key").take(MOST_COLUMNS + 1)
     if len(keys) > MOST_COLUMNS:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from blotter.operators.audits import cleaning_totals
 from blotter.operators.cleaning import clean_incidents
 from blotter.operators.quality import validate_records
+from blotter.runtime import run_together
 from blotter.sources.csv_files import file_records, with_missing_fields
 from blotter.sources.snapshots import write_snapshot
 from blotter.sources.tables import replace_table
@@ -47,7 +48,9 @@ def clean_and_store(
     return Cleaning(stored, **totals.get)
 
 
-def write_clean_table(records: DataFrame, path: str, arrival: Sequence[str] = ("seq",), strict: bool = False) -> Cleaning:
+def write_clean_table(
+    records: DataFrame, path: str, arrival: Sequence[str] = ("seq",), strict: bool = False
+) -> Cleaning:
     """Overwrite the Parquet table at ``path`` with the clean incidents of raw records."""
     return clean_and_store(records, arrival, lambda clean: replace_table(clean, path), strict)
 
@@ -62,6 +65,7 @@ class FileCleaning(NamedTuple):
 
     cleaning: Cleaning
     rejected_files: DataFrame
+    rejected_count: int
 
 
 def transform_files(files: DataFrame, path: str, strict: bool = False) -> FileCleaning:
@@ -69,9 +73,13 @@ def transform_files(files: DataFrame, path: str, strict: bool = False) -> FileCl
     checked = with_missing_fields(files)
     usable = F.size("missing_fields") == 0
     rejected = checked.where(~usable).select("file_id", "file_name", "missing_fields")
-    log.info("rejected %d files that lack required columns", rejected.count())
-    records = file_records(checked.where(usable))
-    return FileCleaning(write_clean_snapshot(records, path, ("file_id", "record_no"), strict), rejected)
+    cleaning, rejected_count = run_together(
+        files.sparkSession,
+        lambda: write_clean_snapshot(file_records(checked.where(usable)), path, ("file_id", "record_no"), strict),
+        rejected.count,
+    )
+    log.info("rejected %d files that lack required columns", rejected_count)
+    return FileCleaning(cleaning, rejected, rejected_count)
 
 
 class Validation(NamedTuple):

@@ -100,7 +100,8 @@ def top_location_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_precincts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fifteen precincts with the most incidents."""
     top = charts.top_values(_selected(spark, data_dir), "precinct", charts.TOP_PRECINCTS)
-    return top.select("precinct", charts.precinct_label(F.col("precinct")).alias("label"), "sort_order", "incident_count")
+    label = charts.precinct_label(F.col("precinct")).alias("label")
+    return top.select("precinct", label, "sort_order", "incident_count")
 
 
 def dashboard_report(spark: SparkSession, data_dir: str, chosen: Selection = DEFAULT_SELECTION) -> DataFrame:

@@ -130,7 +130,8 @@ FROM {WEEKDAYS} LEFT JOIN {_counts("day_of_week")} USING (day_of_week)
 """
 
 SHARE_INDOOR_OUTDOOR = f"""
-SELECT loc_of_occur_desc, CASE title WHEN 'Inside' THEN 'Indoors' WHEN 'Outside' THEN 'Outdoors' ELSE title END AS label,
+SELECT loc_of_occur_desc,
+       CASE title WHEN 'Inside' THEN 'Indoors' WHEN 'Outside' THEN 'Outdoors' ELSE title END AS label,
        incident_count, incident_count / sum(incident_count) OVER () AS share
 FROM (SELECT *, {titled("loc_of_occur_desc")} AS title FROM {_counts("loc_of_occur_desc")})
 """

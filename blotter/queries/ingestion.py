@@ -18,6 +18,11 @@ def audit_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
     return fetches.fetch_outcomes(fetches.trace_pages(read_table(spark, data_dir, "api_pages")))
 
 
+def audit_page_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incidents that a paging pass saw on two pages or missed, the signs of a source order that has ties."""
+    return fetches.shifted_keys(read_table(spark, data_dir, "api_pages"))
+
+
 def normalize_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every JSON key that the source has sent, its snapshot header, and how often it is present and filled."""
     return json_pages.key_census(read_table(spark, data_dir, "api_pages"))

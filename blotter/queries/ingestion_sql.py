@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from blotter.queries.cleaning_sql import cleaned, one_per_key
+from blotter.queries.cleaning_sql import clean_text, cleaned, one_per_key
 from blotter.schema import SOURCE_FIELDS
 from blotter.sources.csv_files import NULL_CELLS
 
@@ -43,6 +43,20 @@ SELECT fetch_id, CASE WHEN ended THEN 'complete' ELSE 'failed' END AS outcome,
 FROM answers LEFT JOIN progress USING (fetch_id)
 """
 
+AUDIT_PAGE_EDGES = f"""
+WITH keys AS (
+    SELECT fetch_id, page_no, {clean_text("raw_key")} AS incident_key,
+           response_id IN (SELECT min(response_id) FROM {_RESPONSES} WHERE records IS NOT NULL
+                           GROUP BY fetch_id, page_no) AS is_kept
+    FROM (SELECT *, record ->> 'incident_key' AS raw_key FROM {RESPONSE_RECORDS})
+)
+SELECT fetch_id, incident_key,
+       CASE WHEN bool_or(is_kept) THEN 'on_several_pages' ELSE 'only_in_a_later_answer' END AS finding,
+       min(page_no) AS first_page_no, max(page_no) AS last_page_no
+FROM keys WHERE incident_key IS NOT NULL
+GROUP BY fetch_id, incident_key HAVING count(DISTINCT page_no) FILTER (is_kept) <> 1
+"""
+
 NORMALIZE_HEADERS = f"""
 SELECT key AS source_key,
        CASE upper(key) WHEN 'LATITUDE' THEN 'Latitude' WHEN 'LONGITUDE' THEN 'Longitude' ELSE upper(key) END

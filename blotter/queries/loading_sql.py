@@ -72,12 +72,14 @@ _CHANGED_FIELDS = ", ".join(
     for name in TRACKED_FIELDS
 )
 
-QUARTERLY_CHANGES = f"""
-WITH releases AS (
+_RELEASES = f"""
     SELECT CAST(date_trunc('quarter', published_at) AS DATE) AS quarter_start, incident_key, feed_seq, {_TRACKED}
     FROM {KEYED_FEED} QUALIFY feed_seq = max(feed_seq) OVER (PARTITION BY incident_key, quarter_start)
     UNION ALL SELECT NULL, incident_key, NULL, {_TRACKED} FROM {STORED}
-), compared AS (
+"""
+
+QUARTERLY_CHANGES = f"""
+WITH releases AS ({_RELEASES}), compared AS (
     SELECT *, row_number() OVER by_release - 1 AS earlier, concat_ws(',', {_CHANGED_FIELDS}) AS changed_fields
     FROM releases WINDOW by_release AS (PARTITION BY incident_key ORDER BY quarter_start NULLS FIRST)
 )
@@ -87,6 +89,25 @@ SELECT quarter_start, incident_key, feed_seq,
 FROM compared WHERE quarter_start IS NOT NULL
 """
 
+RESTATED_YEAR_COUNTS = f"""
+WITH releases AS ({_RELEASES}), counted AS (
+    SELECT incident_key, quarter_start,
+           CASE WHEN boro IS NOT NULL AND loc_of_occur_desc IS NOT NULL THEN year(occur_date) END AS now,
+           lag(now) OVER (PARTITION BY incident_key ORDER BY quarter_start NULLS FIRST) AS was,
+           lead(quarter_start) OVER (PARTITION BY incident_key ORDER BY quarter_start NULLS FIRST) AS replaced_at
+    FROM releases
+), moves AS (
+    SELECT CAST(year AS INTEGER) AS year, quarter_start, count(*) FILTER (year = now) AS added,
+           count(*) FILTER (year = was) AS removed, coalesce(quarter_start, DATE '-infinity') AS as_of
+    FROM (SELECT *, unnest([now, was]) AS year FROM counted WHERE now IS DISTINCT FROM was)
+    WHERE year IS NOT NULL GROUP BY year, quarter_start
+)
+SELECT * EXCLUDE (as_of),
+       (SELECT count(*) FROM counted
+        WHERE now = year AND (counted.quarter_start > as_of OR replaced_at <= as_of) IS NOT TRUE) AS incident_count
+FROM moves
+"""
+
 INCIDENT_HISTORY = f"""
 WITH records AS (
     SELECT incident_key, feed_seq, published_at, {_TRACKED} FROM {KEYED_FEED}

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from blotter.models import location_type, precincts
 from blotter.models.clustering import cluster_points
+from blotter.models.coordinates import repair_coordinates
 from blotter.models.forecast import forecast_months
 from blotter.operators.selection import analysis_view, gridded_incidents
-from blotter.sources.tables import read_stored
+from blotter.sources.tables import read_stored, read_table
 
 log = logging.getLogger(__name__)
 
@@ -37,3 +38,8 @@ def forecast_monthly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def cluster_map_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each incident with the nearest of sixteen learned centres, the markers of a zoomed-out map."""
     return cluster_points(gridded_incidents(read_stored(spark, data_dir)))
+
+
+def repair_map_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each location's latitude and longitude, with swapped ones put right and lost ones recovered from the grid."""
+    return repair_coordinates(read_table(spark, data_dir, "locations"))

@@ -106,7 +106,8 @@ def file_records(files: DataFrame) -> DataFrame:
 
 def with_missing_fields(files: DataFrame) -> DataFrame:
     """Add ``missing_fields``: the required fields that a file's header lacks. Only the header is parsed."""
-    return files.withColumn("missing_fields", F.array_except(constant(REQUIRED_FIELDS, "array<string>"), _field_names()))
+    required = constant(REQUIRED_FIELDS, "array<string>")
+    return files.withColumn("missing_fields", F.array_except(required, _field_names()))
 
 
 def column_types(files: DataFrame) -> DataFrame:

@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blotter.operators.cleaning import clean_key
 from blotter.operators.joins import join_groups
 from blotter.runtime import materialize
-from blotter.sources.json_pages import parse_responses
+from blotter.sources.json_pages import parse_responses, record_rows
 
 
 def _pages(responses: DataFrame) -> DataFrame:
@@ -25,7 +26,7 @@ def _pages(responses: DataFrame) -> DataFrame:
         (F.size(records) < F.greatest("page_limit", F.lit(1))).alias("is_last"),
         keys.alias("keys"),
     )
-    answers = parse_responses(responses).select("fetch_id", "page_no", F.when(records.isNotNull(), answer).alias("answer"))
+    answers = parse_responses(responses).withColumn("answer", F.when(records.isNotNull(), answer))
     pages = answers.groupBy("fetch_id", "page_no").agg(
         F.min("answer").alias("answer"),
         F.count("*").alias("responses"),
@@ -72,3 +73,28 @@ def fetch_outcomes(traced: DataFrame) -> DataFrame:
         F.sum("responses").alias("response_count"),
         F.sum("bad_responses").alias("bad_responses"),
     )
+
+
+def shifted_keys(responses: DataFrame) -> DataFrame:
+    """The incident keys that suggest that the source's order shifted between the requests of a fetch.
+
+    Such a key is ``on_several_pages``, or ``only_in_a_later_answer`` to some page, in which case extraction
+    never sees it. The page numbers span all good answers of the fetch that hold the key.
+    """
+    good_id = F.when(F.col("records").isNotNull(), F.col("response_id"))
+    answers = parse_responses(responses).withColumn("response_id", good_id)
+    key_only = {"incident_key": "incident_key"}
+    listed = record_rows(answers, ["fetch_id", "page_no", "response_id"], key_only, keep_empty=True)
+    keys = materialize(clean_key(listed.drop("record_no")))
+    firsts = keys.groupBy("fetch_id", "page_no").agg(F.min("response_id").alias("first_id"))
+    kept_page = F.when(F.col("response_id") == F.col("first_id"), F.col("page_no"))
+    finding = F.when(F.count(kept_page) == 0, "only_in_a_later_answer").when(
+        F.min(kept_page) < F.max(kept_page), "on_several_pages"
+    )
+    return (
+        keys.where(F.col("incident_key").isNotNull())
+        .join(firsts, ["fetch_id", "page_no"])
+        .groupBy("fetch_id", "incident_key")
+        .agg(finding.alias("finding"), F.min("page_no").alias("first_page_no"), F.max("page_no").alias("last_page_no"))
+        .where(F.col("finding").isNotNull())
+    )

@@ -21,6 +21,10 @@ class Folder:
     def _matches(self, pattern: str):
         return self._files.globStatus(self._child(pattern)) or []
 
+    def paths(self, pattern: str) -> list[str]:
+        """The full paths of the entries matching a glob pattern."""
+        return [match.getPath().toString() for match in self._matches(pattern)]
+
     def last_name(self, pattern: str) -> str | None:
         """The name that sorts last among the entries matching a glob pattern, if any does."""
         matches = self._matches(pattern)

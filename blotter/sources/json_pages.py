@@ -25,8 +25,9 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     # ``from_json`` stops after the first value and would overlook trailing text. So the body is parsed as
     # the first element of an array that ends with the body's own hash, which only a whole body lets through.
     seal = F.xxhash64("body").cast("string")
-    sealed = F.concat(F.lit("["), "body", F.lit(',[{"seal":"'), seal, F.lit('"}]]'))
-    parsed = F.from_json(F.when(F.col("http_status") == HTTP_OK, sealed), "array<array<map<string,string>>>", _STRICT_JSON)
+    body = F.when(F.col("http_status") == HTTP_OK, F.col("body"))
+    sealed = F.concat(F.lit("["), body, F.lit(',[{"seal":"'), seal, F.lit('"}]]'))
+    parsed = F.from_json(sealed, "array<array<map<string,string>>>", _STRICT_JSON)
     records = F.get("records", 0)
     whole = F.try_element_at(F.get(F.get("records", 1), 0), F.lit("seal")) == seal
     all_objects = F.forall(records, lambda record: record.isNotNull())
@@ -57,8 +58,11 @@ def record_rows(
     rows = _one_row_per_record(parsed, keep)
     if not keep_empty:
         rows = rows.where(F.col("record_no").isNotNull())
-    values = [F.get("values", (F.array_position("keys", key) - 1).cast("int")).alias(name) for key, name in columns.items()]
-    return rows.select(*keep, "record_no", *values)
+    return rows.select(*keep, "record_no", *[_value_of(key).alias(name) for key, name in columns.items()])
+
+
+def _value_of(key: str) -> Column:
+    return F.get("values", (F.array_position("keys", key) - 1).cast("int"))
 
 
 def key_census(responses: DataFrame) -> DataFrame:

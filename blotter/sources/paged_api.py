@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.schema import API_PAGES
 from blotter.sources.json_pages import HTTP_OK, SOURCE_COLUMNS, parse_responses, record_rows
 
 # Takes a URL, query parameters and a timeout in seconds; returns the HTTP status and the body.
@@ -105,6 +106,15 @@ def fetch_responses(spark: SparkSession, endpoint: Endpoint, fetch_id: int = 0)
     )
 
 
+def record_responses(spark: SparkSession, endpoint: Endpoint, path: str) -> DataFrame:
+    """Fetch every page once into a new Parquet table at ``path``, and return it.
+
+    Pages run to many megabytes, so each gets a file of its own and no reader ever buffers a batch of them.
+    """
+    fetch_responses(spark, endpoint).select(*API_PAGES.names).write.option("maxRecordsPerFile", 1).parquet(path)
+    return spark.read.schema(API_PAGES).parquet(path)
+
+
 def scan_endpoint(spark: SparkSession, endpoint: Endpoint, columns: dict[str, str] = SOURCE_COLUMNS) -> DataFrame:
     """All records of the endpoint as text, in arrival order by ``page_no`` and ``record_no``.
 
@@ -115,4 +125,5 @@ def scan_endpoint(spark: SparkSession, endpoint: Endpoint, columns: dict[str, st
     as_expected = records.isNotNull() & ((F.size(records) < endpoint.page_limit) == F.col("is_last"))
     failure = F.raise_error(F.format_string("page %d is damaged, or the source changed during the scan", "page_no"))
     pages = parse_responses(fetch_responses(spark, endpoint))
-    return record_rows(pages.withColumn("records", F.when(as_expected, records).otherwise(failure)), ["page_no"], columns)
+    checked = pages.withColumn("records", F.when(as_expected, records).otherwise(failure))
+    return record_rows(checked, ["page_no"], columns)

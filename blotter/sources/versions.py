@@ -2,7 +2,7 @@
 
 Every write goes to a new folder, and a numbered commit file lists the folders that make up each table.
 Readers follow the last commit, so they never see half of a change, and a stopped job leaves nothing to
-repair. Folders that no commit lists any more are left to the storage's retention rules.
+repair.
 """
 
 from __future__ import annotations
@@ -79,6 +79,12 @@ class Version:
         """Write ``rows`` and return the version in which they are all of a table."""
         return self.without(table).append(table, rows, partition_by)
 
+    def unused_folders(self) -> list[str]:
+        """The folders under ``root`` that were replaced, or left by a stopped job."""
+        used = {f"{table}/{part}" for table in self.tables for part in self.parts(table)}
+        written = Folder(self.spark, self.root).paths("*/write_id=*")
+        return [path for path in written if "/".join(path.split("/")[-2:]) not in used]
+
     def commit(self, batch_id: int | None = None) -> None:
         """Make this the latest version. Fails if another job has committed since it was read."""
         content = {"tables": self.tables, "batch_id": self.batch_id if batch_id is None else batch_id}

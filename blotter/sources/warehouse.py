@@ -51,9 +51,12 @@ class Warehouse(Target):
         self._write(self._latest().without(*_CONTENT), tables, _LOADED).commit()
         return self
 
-    def compact(self) -> None:
-        """Fold appended and merged incidents into the main table, so that reads no longer reconcile them."""
-        self.adopt(self.tables())
+    def compact(self) -> list[str]:
+        """Fold appended and merged incidents into the main table, so that reads no longer reconcile them.
+
+        Nothing is deleted. The returned folders can go once the readers of earlier versions have finished.
+        """
+        return self.adopt(self.tables())._latest().unused_folders()
 
     def replace(self, tables: Tables, set_aside: DataFrame) -> None:
         self._publish(self._latest().without(*_CONTENT, _QUARANTINE), tables, set_aside, _LOADED)

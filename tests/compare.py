@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import io
 import math
 from collections import Counter
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -34,12 +36,10 @@ def row_counts(table: pa.Table) -> Counter:
     return Counter(zip(*columns, strict=True))
 
 
-def assert_same_rows(actual: DataFrame, expected: pa.Table) -> None:
+def assert_same_rows(found: pa.Table, expected: pa.Table) -> None:
     """Same columns, same types and exactly the same rows, in any order."""
-    found = actual.toArrow()
-    assert [(field.name, field.type) for field in found.schema] == [
-        (field.name, field.type) for field in expected.schema
-    ]
+    assert found.schema.names == expected.schema.names
+    assert found.schema.types == expected.schema.types
     found_rows, expected_rows = row_counts(found), row_counts(expected)
     unexpected, missing = list(found_rows - expected_rows), list(expected_rows - found_rows)
     assert not unexpected and not missing, f"unexpected {unexpected[:3]}, missing {missing[:3]}"
@@ -49,3 +49,10 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """The rows as plain tuples, sorted with nulls first."""
     chosen = frame.select(*columns) if columns else frame
     return sorted(map(tuple, chosen.collect()), key=lambda row: [(value is not None, value) for value in row])
+
+
+def plan_of(frame: DataFrame, mode: str = "formatted") -> str:
+    """The physical plan; after an action on ``frame``, as adaptive execution left it."""
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain(mode)
+    return text.getvalue()
