@@ -65,6 +65,7 @@ _ARGUMENTS = {
     "data": {"help": "folder of input tables"},
     "--force": {"action": "store_true", "help": "reload a target that is loaded already"},
     "--strict": {"action": "store_true", "help": "fail on a fractional precinct"},
+    "--summary": {"help": "summary table of an earlier dashboard of the same data, which saves the join"},
     "--year-from": {"type": int},
     "--year-to": {"type": int},
     "--borough": {"default": ALL},
@@ -121,9 +122,10 @@ def export(spark: SparkSession, warehouse: str, database: str, quarantine: str)
     return _totals(target) | {"set_aside": orphans.count()}
 
 
-def dashboard(spark: SparkSession, target: str, output: str, **filters: int | str | None) -> dict:
+def dashboard(spark: SparkSession, target: str, output: str, summary: str | None, **filters: int | str | None) -> dict:
     """Publish the dashboard's report, charts, filter options and map sample for one selection."""
-    published = publish_dashboard(_target(spark, target).tables(), output, Selection(**filters))
+    counts = spark.read.parquet(summary) if summary else None
+    published = publish_dashboard(_target(spark, target).tables(), output, Selection(**filters), counts)
     return _figures(published) | dict(published.report.where("panel = 'kpi'").select("label", "amount").collect())
 
 
@@ -153,7 +155,7 @@ _COMMANDS: dict[Callable[..., dict], tuple[str, ...]] = {
     merge: ("feed", "warehouse"),
     compact: ("warehouse",),
     export: ("warehouse", "database", "quarantine"),
-    dashboard: ("target", "output", "--year-from", "--year-to", "--borough", "--location-label"),
+    dashboard: ("target", "output", "--summary", "--year-from", "--year-to", "--borough", "--location-label"),
     stream: ("job", "inbox", "output", "--every", "--seed"),
     query: ("name", "data", "output"),
 }

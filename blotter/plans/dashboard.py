@@ -19,7 +19,7 @@ from blotter.operators.selection import (
     map_sample,
 )
 from blotter.plans.load import load_records
-from blotter.runtime import materialize, run_together
+from blotter.runtime import run_together
 from blotter.schema import Tables
 from blotter.sources.tables import replace_table
 from blotter.sources.targets import Target, is_filled
@@ -36,26 +36,38 @@ class Dashboard:
     charts: DataFrame
     filter_options: DataFrame
     map_sample: DataFrame
+    summary: DataFrame
 
 
-def publish_dashboard(tables: Tables, output: str, selection: Selection = DEFAULT_SELECTION) -> Dashboard:
+def summarize(tables: Tables) -> DataFrame:
+    """Every panel's counts per year, borough and location type: a small table that answers any selection."""
+    view = analysis_view(tables).withColumn("geocoded", is_geocoded())
+    return panels.tally(view, by=[*panels.FILTER_COLUMNS, "geocoded"])
+
+
+def publish_dashboard(
+    tables: Tables, output: str, selection: Selection = DEFAULT_SELECTION, summary: DataFrame | None = None
+) -> Dashboard:
     """Compute the dashboard and overwrite one table per part under ``output``.
 
-    All counts, of the selection and of the whole dataset, come from a single join of the stored tables.
+    Only the summary needs the whole join of the stored tables. While those stay the same, pass the ``summary``
+    of an earlier dashboard to get another selection without it.
     """
 
     def publish(part: str, rows: DataFrame) -> DataFrame:
         return replace_table(rows, f"{output}/{part}")
 
     spark = tables.incidents.sparkSession
-    flags = {"selected": F.coalesce(selection.matches(), F.lit(False)), "geocoded": is_geocoded()}
-    counts, sample, is_loaded = run_together(
+    summary, sample, is_loaded = run_together(
         spark,
-        lambda: materialize(panels.tally(analysis_view(tables).withColumns(flags), by=list(flags))),
+        lambda: publish("summary", summarize(tables)) if summary is None else summary,
         lambda: publish("map_sample", map_sample(tables, selection)),
         lambda: is_filled(tables.incidents),
     )
     log.info("the incident table %s loaded", "is" if is_loaded else "is not yet")
+    # A selection takes whole years, so any day can stand for its year.
+    dated = summary.withColumn("occur_date", F.expr("make_date(year, 1, 1)"))
+    counts = dated.withColumn("selected", selection.matches())
     bars = panels.charts(counts.where("selected"))
     report, charts, options = run_together(
         spark,
@@ -63,7 +75,7 @@ def publish_dashboard(tables: Tables, output: str, selection: Selection = DEFAUL
         lambda: publish("charts", bars),
         lambda: publish("filter_options", panels.filter_options(panels.roll_up(counts))),
     )
-    return Dashboard(is_loaded, report, charts, options, sample)
+    return Dashboard(is_loaded, report, charts, options, sample, summary)
 
 
 def load_and_publish(

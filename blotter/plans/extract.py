@@ -22,6 +22,10 @@ ARRIVAL = ("fetch_id", "page_no", "record_no")
 # Keys become columns, so a source that invents keys without end has to be stopped.
 MOST_COLUMNS = 10_000
 
+# Up to this many pages are picked by broadcasting their ids, which spares their bodies a shuffle. At 50,000 records
+# a page, that is over 100 TB. Beyond it the bodies take an ordinary join.
+MOST_BROADCAST_PAGES = 10_000_000
+
 
 @dataclass(frozen=True)
 class Extraction:
@@ -42,14 +46,18 @@ def extract_snapshot(responses: DataFrame, path: str) -> Extraction:
     traced = trace_pages(responses)
     failed = fetch_outcomes(traced).where(F.col("outcome") == "failed")
     chosen = materialize(traced.where("complete AND is_read").select("response_id", "record_count", "keys"))
-    keys, row_count, failed_count = run_together(
+    keys, (page_count, row_count), failed_count = run_together(
         responses.sparkSession,
         lambda: _distinct_keys(chosen),
-        lambda: chosen.agg(F.sum("record_count")).first()[0] or 0,
+        chosen.selectExpr("count(*)", "coalesce(sum(record_count), 0)").first,
         failed.count,
     )
-    pages = parse_responses(responses.join(chosen.select("response_id"), "response_id", "left_semi"))
-    records = record_rows(pages, ["fetch_id", "page_no"], columns_for_keys(keys, ARRIVAL + CALENDAR_FIELDS))
+    ids = chosen.select("response_id")
+    if page_count <= MOST_BROADCAST_PAGES:
+        ids = F.broadcast(ids)
+    columns = columns_for_keys(keys, reserved=ARRIVAL + CALENDAR_FIELDS)
+    pages = parse_responses(responses.join(ids, "response_id", "left_semi"), columns)
+    records = record_rows(pages, ["fetch_id", "page_no"])
     headers = [header_of(name) for name in records.columns]
     snapshot = write_snapshot(records, path)
     log.info("extracted %d rows with columns %s; %d fetches failed", row_count, headers, failed_count)

@@ -9,7 +9,7 @@ from blotter.operators.cleaning import finish_cleaning, split_by_key
 from blotter.operators.dedup import keep_first, keep_last
 from blotter.operators.joins import matching_rows
 from blotter.operators.modeling import assign_location_ids, split_tables
-from blotter.runtime import materialize, pin
+from blotter.runtime import materialize, pin, run_together
 from blotter.schema import Tables
 from blotter.sources.warehouse import Warehouse
 
@@ -23,9 +23,12 @@ def highest_location_id(tables: Tables) -> int:
     return ids.agg(F.coalesce(F.max("location_id"), F.lit(0))).first()[0]
 
 
-def _new_rows(records: DataFrame, above: int) -> Tables:
-    numbered = assign_location_ids(pin(finish_cleaning(records, _ORDER)), start=above + 1)
-    return split_tables(numbered, carry=_ORDER)
+def _new_rows(records: DataFrame, stored: Tables) -> tuple[Tables, int]:
+    """Feed records as rows for both tables, and the highest stored ``location_id``, which theirs follow."""
+    clean, highest = run_together(
+        records.sparkSession, lambda: pin(finish_cleaning(records, _ORDER)), lambda: highest_location_id(stored)
+    )
+    return split_tables(assign_location_ids(clean, start=highest + 1), carry=_ORDER), highest
 
 
 def append_new(feed: DataFrame, warehouse: Warehouse) -> Tables:
@@ -37,8 +40,8 @@ def append_new(feed: DataFrame, warehouse: Warehouse) -> Tables:
     keyed, keyless = split_by_key(feed)
     firsts = materialize(keep_first(keyed, _KEY, _ORDER))
     unseen = firsts.join(matching_rows(stored.incidents, firsts, "incident_key"), _KEY, "left_anti")
-    highest = highest_location_id(stored)
-    warehouse.append(_new_rows(unseen, highest), set_aside=keyless.distinct())
+    added, highest = _new_rows(unseen, stored)
+    warehouse.append(added, set_aside=keyless.distinct())
     return Tables(*[table.where(F.col("location_id") > highest) for table in warehouse.tables()])
 
 
@@ -56,4 +59,5 @@ def merge_latest(feed: DataFrame, warehouse: Warehouse) -> None:
         applied = applied.select("incident_key", F.col("feed_seq").alias("applied_seq"))
         is_newer = F.col("applied_seq").isNull() | (F.col("feed_seq") > F.col("applied_seq"))
         latest = latest.join(applied, _KEY, "left").where(is_newer).drop("applied_seq")
-    warehouse.merge(_new_rows(latest, highest_location_id(stored)), set_aside=keyless.distinct())
+    winners, _ = _new_rows(latest, stored)
+    warehouse.merge(winners, set_aside=keyless.distinct())

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blotter.runtime import scratch_folder
+from blotter.runtime import scratch_folder, spread
 from blotter.sources.tables import read_stored, read_table
 from blotter.streaming.bursts import PrecinctBursts
 from blotter.streaming.clean_table import CleanTable
@@ -16,7 +16,7 @@ from blotter.streaming.replay import replay
 
 
 def _replay_feed(job: StreamJob, data_dir: str) -> DataFrame:
-    return replay(job, read_table(job.spark, data_dir, "incident_feed"), "published_at")
+    return replay(job, spread(read_table(job.spark, data_dir, "incident_feed")), "published_at")
 
 
 def stream_ingest_pages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,12 +6,13 @@ cells with regular expressions, and its cells are matched to fields through its
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.columns import constant
 from blotter.functions.numbers import DECIMAL_NUMBER
-from blotter.functions.text import null_if_in
 from blotter.schema import REQUIRED_FIELDS, SOURCE_FIELDS
 
 # Cells that spreadsheets and data frame libraries write for a missing value.
@@ -66,48 +67,50 @@ def _unquote(cell: Column) -> Column:
     return F.when(cell.startswith('"') & cell.endswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)
 
 
-def _header() -> Column:
-    return F.transform(_cells(F.regexp_extract(_content(), _RECORD, 0)), _unquote)
+def _header(line: Column) -> Column:
+    return F.transform(_cells(line), _unquote)
 
 
-def _field_names() -> Column:
-    return F.transform(_header(), lambda name: F.lower(name))
+def _lowered(names: Column) -> Column:
+    return F.transform(names, lambda name: F.lower(name))
 
 
-def _split_records(files: DataFrame, per_file: Column) -> DataFrame:
-    """``file_id``, ``record_no`` and the still quoted ``cells`` of each record, with ``layout`` computed per file."""
-    lines = files.select(
-        "file_id", per_file.alias("layout"), F.regexp_extract_all(_content(), F.lit(_RECORD), 0).alias("lines")
-    )
-    records = lines.select("file_id", "layout", F.posexplode_outer("lines").alias("line_no", "line"))
+def _split_lines(files: DataFrame) -> DataFrame:
+    """Per ``file_id``, its ``header`` and all its ``lines``, of which one with quoted line breaks is still one."""
+    lines = files.select("file_id", F.regexp_extract_all(_content(), F.lit(_RECORD), 0).alias("lines"))
+    return lines.withColumn("header", _header(F.get("lines", 0)))
+
+
+def _split_records(lines: DataFrame, carry: str) -> DataFrame:
+    """``file_id``, ``record_no`` and the still quoted ``cells`` of each record, with its file's ``carry`` column."""
+    records = lines.select("file_id", carry, F.posexplode_outer("lines").alias("line_no", "line"))
     return records.where(F.col("line_no") > 0).select(
-        "file_id", (F.col("line_no") - 1).alias("record_no"), "layout", _cells(F.col("line")).alias("cells")
+        "file_id", (F.col("line_no") - 1).alias("record_no"), carry, _cells(F.col("line")).alias("cells")
     )
 
 
+def _read_cells(records: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Unquote the named columns, and blank them where they hold one of ``NULL_CELLS``."""
+    cells, null_cells = {name: F.col(name) for name in names}, [F.lit(text) for text in NULL_CELLS]
+    unquoted = records.withColumns({name: _unquote(cell) for name, cell in cells.items()})
+    return unquoted.withColumns({name: F.when(~cell.isin(null_cells), cell) for name, cell in cells.items()})
+
+
 def file_records(files: DataFrame) -> DataFrame:
     """One row of source fields per record, with its ``file_id`` and 0-based ``record_no``.
 
     Headers match in any case. Absent columns, cells missing from a short record and ``NULL_CELLS`` are null.
     """
-
-    def places_in(names: Column) -> Column:
-        fields = constant(SOURCE_FIELDS, "array<string>")
-        return F.transform(fields, lambda name: (F.array_position(names, name) - 1).cast("int"))
-
-    records = _split_records(files.withColumn("names", _field_names()), places_in(F.col("names")))
-    cells = [F.expr(f"get(cells, layout[{place}])").alias(name) for place, name in enumerate(SOURCE_FIELDS)]
-    return (
-        records.select("file_id", "record_no", *cells)
-        .withColumns({name: _unquote(F.col(name)) for name in SOURCE_FIELDS})
-        .withColumns({name: null_if_in(F.col(name), NULL_CELLS) for name in SOURCE_FIELDS})
-    )
+    places = F.array(*[F.expr(f"int(array_position(header, '{name}') - 1)") for name in SOURCE_FIELDS])
+    lines = _split_lines(files).withColumn("header", _lowered(F.col("header"))).withColumn("places", places)
+    cells = [f"get(cells, places[{number}]) AS {name}" for number, name in enumerate(SOURCE_FIELDS)]
+    return _read_cells(_split_records(lines, "places").selectExpr("file_id", "record_no", *cells), SOURCE_FIELDS)
 
 
 def with_missing_fields(files: DataFrame) -> DataFrame:
     """Add ``missing_fields``: the required fields that a file's header lacks. Only the header is parsed."""
-    required = constant(REQUIRED_FIELDS, "array<string>")
-    return files.withColumn("missing_fields", F.array_except(required, _field_names()))
+    names = _lowered(_header(F.regexp_extract(_content(), _RECORD, 0)))
+    return files.withColumn("missing_fields", F.array_except(constant(REQUIRED_FIELDS, "array<string>"), names))
 
 
 def column_types(files: DataFrame) -> DataFrame:
@@ -115,15 +118,11 @@ def column_types(files: DataFrame) -> DataFrame:
 
     A missing value makes a column of integers double, as it does in a data frame.
     """
-    columns = _split_records(files, _header()).select(
-        "file_id", "cells", F.posexplode_outer("layout").alias("column_no", "column_name")
+    columns = _split_records(_split_lines(files), "header").select(
+        "file_id", "cells", F.posexplode_outer("header").alias("column_no", "column_name")
     )
     cell = F.col("cell")
-    cells = (
-        columns.withColumn("cell", F.get("cells", F.col("column_no")))
-        .withColumn("cell", _unquote(cell))
-        .withColumn("cell", null_if_in(cell, NULL_CELLS))
-    )
+    cells = _read_cells(columns.withColumn("cell", F.get("cells", F.col("column_no"))), ["cell"])
     width = (
         F.when(cell.rlike(r"^\s*+[+-]?[0-9]{1,18}\s*+\z"), 0)
         .when(cell.isNull() | cell.rlike(rf"^\s*+{DECIMAL_NUMBER}\s*+\z"), 1)

@@ -82,9 +82,8 @@ def shifted_keys(responses: DataFrame) -> DataFrame:
     never sees it. The page numbers span all good answers of the fetch that hold the key.
     """
     good_id = F.when(F.col("records").isNotNull(), F.col("response_id"))
-    answers = parse_responses(responses).withColumn("response_id", good_id)
-    key_only = {"incident_key": "incident_key"}
-    listed = record_rows(answers, ["fetch_id", "page_no", "response_id"], key_only, keep_empty=True)
+    answers = parse_responses(responses, {"incident_key": "incident_key"}).withColumn("response_id", good_id)
+    listed = record_rows(answers, ["fetch_id", "page_no", "response_id"], keep_empty=True)
     keys = materialize(clean_key(listed.drop("record_no")))
     firsts = keys.groupBy("fetch_id", "page_no").agg(F.min("response_id").alias("first_id"))
     kept_page = F.when(F.col("response_id") == F.col("first_id"), F.col("page_no"))

@@ -5,76 +5,72 @@ A response is good when its status is 200 and its body is one complete JSON arra
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Mapping, Sequence
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blotter.functions.columns import quoted
 from blotter.schema import SOURCE_FIELDS
 from blotter.sources.snapshots import header_column, header_of
 
 HTTP_OK = 200
+
+# The column that each JSON key is read into.
 SOURCE_COLUMNS = {name: name for name in SOURCE_FIELDS}
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damage"}
+
 
+def parse_responses(responses: DataFrame, columns: Mapping[str, str] | None = None) -> DataFrame:
+    """Add ``records``: the objects of a good response, or null for any other response.
 
-def parse_responses(responses: DataFrame) -> DataFrame:
-    """Add ``records``: the objects of a good response as maps of text, or null for any other response."""
-    # ``from_json`` stops after the first value and would overlook trailing text. So the body is parsed as
-    # the first element of an array that ends with the body's own hash, which only a whole body lets through.
+    A record is a struct of the given ``columns``, or without them a map of all its keys. Values other than
+    strings appear as their JSON text.
+    """
+    key, column = next(iter((columns or SOURCE_COLUMNS).items()))
+    # ``from_json`` stops after the first value and would overlook trailing text. So the body is followed by a
+    # second page that holds the body's own hash, and only a whole body lets the parser reach that one intact.
     seal = F.xxhash64("body").cast("string")
     body = F.when(F.col("http_status") == HTTP_OK, F.col("body"))
-    sealed = F.concat(F.lit("["), body, F.lit(',[{"seal":"'), seal, F.lit('"}]]'))
-    parsed = F.from_json(sealed, "array<array<map<string,string>>>", _STRICT_JSON)
-    records = F.get("records", 0)
-    whole = F.try_element_at(F.get(F.get("records", 1), 0), F.lit("seal")) == seal
-    all_objects = F.forall(records, lambda record: record.isNotNull())
-    return responses.withColumn("records", parsed).withColumn("records", F.when(whole & all_objects, records))
+    sealed = F.concat(F.lit('{"pages":['), body, F.lit(f',[{{{json.dumps(key)}:"'), seal, F.lit('"}]]}'))
+    parsed = F.from_json(sealed, f"pages {_pages_of(columns)}, damage string", _STRICT_JSON)
 
+    pages = F.col("records.pages").cast(_pages_of(columns and columns.values()))
+    records = F.get(pages, 0)
+    is_whole = F.col("records.damage").isNull() & (F.get(F.get(pages, 1), 0)[column] == seal)
+    all_objects = F.forall(records, lambda record: record.isNotNull())
+    return responses.withColumn("records", parsed).withColumn("records", F.when(is_whole & all_objects, records))
 
-def _one_row_per_record(parsed: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """Keys and values are reversed, so that looking a key up finds the last one of that name, as JSON readers do.
 
-    The outer form of ``explode`` is used because the plain one adds a filter that parses each body again.
-    """
-    return parsed.select(*keep, F.posexplode_outer("records").alias("record_no", "record")).select(
-        *keep,
-        "record_no",
-        F.reverse(F.map_keys("record")).alias("keys"),
-        F.reverse(F.map_values("record")).alias("values"),
-    )
+def _pages_of(names: Iterable[str] | None) -> str:
+    record = f"struct<{', '.join(f'{quoted(name)}: string' for name in names)}>" if names else "map<string, string>"
+    return f"array<array<{record}>>"
 
 
-def record_rows(
-    parsed: DataFrame, keep: Sequence[str], columns: Mapping[str, str] = SOURCE_COLUMNS, keep_empty: bool = False
-) -> DataFrame:
-    """One row per record of parsed responses: the ``keep`` columns, ``record_no``, and ``columns`` by JSON key.
+def record_rows(parsed: DataFrame, keep: Sequence[str], keep_empty: bool = False) -> DataFrame:
+    """One row per record of responses parsed into columns, after the ``keep`` columns and its ``record_no``.
 
-    Values other than strings appear as their JSON text. With ``keep_empty`` a response without records
-    gives one row with a null ``record_no``.
+    With ``keep_empty`` a response without records gives one row with a null ``record_no``.
     """
-    rows = _one_row_per_record(parsed, keep)
-    if not keep_empty:
-        rows = rows.where(F.col("record_no").isNotNull())
-    return rows.select(*keep, "record_no", *[_value_of(key).alias(name) for key, name in columns.items()])
-
-
-def _value_of(key: str) -> Column:
-    return F.get("values", (F.array_position("keys", key) - 1).cast("int"))
+    # The plain form of ``explode`` would add a filter that parses each body again.
+    rows = parsed.select(*keep, F.posexplode_outer("records").alias("record_no", "record"))
+    return rows.where(F.lit(keep_empty) | F.col("record_no").isNotNull()).select(*keep, "record_no", "record.*")
 
 
 def key_census(responses: DataFrame) -> DataFrame:
     """Every top-level key of the good responses with its snapshot header, and how often it is present and filled."""
-    entries = _one_row_per_record(parse_responses(responses), []).select(
-        "keys", "values", F.posexplode_outer("keys").alias("place", "source_key")
-    )
-    key = F.col("source_key")
+    records = parse_responses(responses).select(F.explode_outer("records").alias("record"))
+    # Reversed, so that the first match of a repeated key is the one that JSON readers keep.
+    backwards = records.selectExpr("reverse(map_keys(record)) AS keys", "reverse(map_values(record)) AS values")
+    key, place = F.col("source_key"), F.col("place")
     counted = (
-        entries.where(F.array_position("keys", key) == F.col("place") + 1)
+        backwards.select("*", F.posexplode_outer("keys").alias("place", "source_key"))
+        .where(F.array_position("keys", key) == place + 1)
         .groupBy(key)
-        .agg(F.count("*").alias("record_count"), F.count(F.get("values", F.col("place"))).alias("filled_count"))
+        .agg(F.count("*").alias("record_count"), F.count(F.get("values", place)).alias("filled_count"))
     )
     return counted.select(key, header_column(key).alias("column_name"), "record_count", "filled_count")
 

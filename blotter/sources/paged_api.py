@@ -124,6 +124,5 @@ def scan_endpoint(spark: SparkSession, endpoint: Endpoint, columns: dict[str, st
     records = F.col("records")
     as_expected = records.isNotNull() & ((F.size(records) < endpoint.page_limit) == F.col("is_last"))
     failure = F.raise_error(F.format_string("page %d is damaged, or the source changed during the scan", "page_no"))
-    pages = parse_responses(fetch_responses(spark, endpoint))
-    checked = pages.withColumn("records", F.when(as_expected, records).otherwise(failure))
-    return record_rows(checked, ["page_no"], columns)
+    pages = parse_responses(fetch_responses(spark, endpoint), columns)
+    return record_rows(pages.withColumn("records", F.when(as_expected, records).otherwise(failure)), ["page_no"])

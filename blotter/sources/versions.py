@@ -9,12 +9,14 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from blotter.runtime import run_together
 from blotter.sources.folders import Folder
 
 
@@ -79,6 +81,13 @@ class Version:
         """Write ``rows`` and return the version in which they are all of a table."""
         return self.without(table).append(table, rows, partition_by)
 
+    def together(self, *writes: Callable[[Version], Version]) -> Version:
+        """Run writes to different tables at the same time, and return the version that has them all."""
+        tables = dict(self.tables)
+        for written in run_together(self.spark, *[partial(write, self) for write in writes]):
+            tables |= {name: entry for name, entry in written.tables.items() if entry != self.tables.get(name)}
+        return replace(self, tables=tables)
+
     def unused_folders(self) -> list[str]:
         """The folders under ``root`` that were replaced, or left by a stopped job."""
         used = {f"{table}/{part}" for table in self.tables for part in self.parts(table)}

@@ -79,7 +79,10 @@ class Warehouse(Target):
         return version
 
     def _publish(self, before: Version, tables: Tables, set_aside: DataFrame, incident_table: str) -> None:
-        after = self._write(before.append(_QUARANTINE, set_aside), tables, incident_table)
+        after = before.together(
+            lambda version: version.append(_QUARANTINE, set_aside),
+            lambda version: self._write(version, tables, incident_table),
+        )
         require_valid_keys(_tables_of(after) if incident_table == _LOADED else _touched_rows(after, incident_table))
         after.commit()
 

@@ -31,7 +31,10 @@ class CleanTable(TableJob):
         else:
             winners = firsts.withColumn("displaces", F.lit(False))
         clean = add_calendar(clean_fields(winners, skip=_KEY))
-        return tables.append("quarantine", keyless).append("clean", clean, ["displaces"])
+        return tables.together(
+            lambda version: version.append("quarantine", keyless),
+            lambda version: version.append("clean", clean, ["displaces"]),
+        )
 
     def compact(self, tables: Version) -> Version:
         tables = tables.overwrite("clean", _current_rows(tables).withColumn("displaces", F.lit(False)), ["displaces"])

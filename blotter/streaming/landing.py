@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructField, StructType
 
 from blotter.schema import API_PAGES, INT, SOURCE_FIELDS, TEXT
-from blotter.sources.json_pages import parse_responses, record_rows
+from blotter.sources.json_pages import SOURCE_COLUMNS, parse_responses, record_rows
 from blotter.streaming.jobs import StreamJob
 
 _LANDED = StructType(
@@ -24,7 +24,7 @@ class PageLanding(StreamJob):
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         is_good = F.col("records").isNotNull()
-        responses = parse_responses(stream).withColumns(
+        responses = parse_responses(stream, SOURCE_COLUMNS).withColumns(
             {"outcome": F.when(is_good, "landed").otherwise("quarantined"), "body": F.when(~is_good, F.col("body"))}
         )
         rows = record_rows(responses, [*API_PAGES.names, "outcome"], keep_empty=True)

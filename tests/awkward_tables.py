@@ -95,7 +95,7 @@ def _incidents(random: Random) -> list[dict]:
 
 
 def _responses(random: Random) -> list[dict]:
-    extras = [{}, {}, {"BORO": "x"}, {"geo": {"boro": [1, None]}}, {"a.b `c": None}, {"year": "1", "precinct": 75}]
+    extras = [{}, {}, {"BORO": "x"}, {"geo": {"boro": [1, None]}}, {"a.`": None, "": 1}, {"year": 1, "precinct": 75}]
 
     def records(count: int) -> list[dict]:
         return [dict(random.sample(list(_record(random).items()), 12)) | random.choice(extras) for _ in range(count)]

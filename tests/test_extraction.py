@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import json
+
+import pytest
+
 from blotter.plans.extract import extract_snapshot, read_raw_snapshot
 from blotter.sources.fetches import fetch_outcomes, shifted_keys, trace_pages
-from blotter.sources.json_pages import columns_for_keys, key_census, parse_responses, record_rows
+from blotter.sources.json_pages import SOURCE_COLUMNS, columns_for_keys, key_census, parse_responses, record_rows
 from tests.builders import page, responses
 from tests.compare import rows_of
 
@@ -13,19 +17,21 @@ def keyed(*keys):
     return [{"incident_key": key} for key in keys]
 
 
-def test_only_a_whole_array_of_objects_is_a_good_response(spark):
-    good = ["[]", " [ {} ]\n", '[{"a":"]"},{"a":{"b":[1]}}]', '[{"seal":"0"}]']
+@pytest.mark.parametrize("columns", [None, {"a": "a"}, {"other": "other"}], ids=["map", "read", "skipped"])
+def test_only_a_whole_array_of_objects_is_a_good_response(spark, columns):
+    good = ["[]", " [ {} ]\n", '[{"a":"]"},{"a":{"b":[1]}}]', '[{"a":"0"}]']
     # Damaged on purpose for this test.
     bad = [None, "", "null", "{}", '{"a":"b"}', "[1]", '["a"]', "[null]", "[[]]", "[{},3]", '[{"a":"b"}', "[{},]"]
-    bad += ["[] x", "[][]", "[],[]", "[]]", '[],[{"seal":"0"}]]', "[{'a':'b'}]", '[{"a":NaN}]', '[{"a":"\n"}]']
+    bad += ["[] x", "[][]", "[],[]", "[]]", '[],[{"a":"0"}]]', "[{'a':'b'}]", '[{"a":NaN}]', '[{"a":"\n"}]']
+    bad += ['[""]', '[{"a":"\n}]', '[{"a":"\\x}]', '[{"a":01}]', '[{"a":[1,]}]', '[{"a":{"b":x}}]', '[{"a":1,}]']
     pages = [page(0, body) for body in good + bad] + [page(0, "[]", http_status=status) for status in (500, None)]
-    accepted = parse_responses(responses(spark, pages)).where("records IS NOT NULL")
+    accepted = parse_responses(responses(spark, pages), columns).where("records IS NOT NULL")
     assert rows_of(accepted, "response_id", "body") == list(enumerate(good))
 
 
 def test_values_keep_their_text_and_the_last_of_a_repeated_key_wins(spark):
     body = '[{"boro":"a","b\\u006fro":" b\\n","BORO":"c","precinct":75,"latitude":{"x":[true,null]},"occur_time":""}]'
-    rows = record_rows(parse_responses(responses(spark, [page(0, body)])), [])
+    rows = record_rows(parse_responses(responses(spark, [page(0, body)]), SOURCE_COLUMNS), [])
     found = rows_of(rows, "boro", "precinct", "latitude", "occur_time", "longitude")
     assert found == [(" b\n", "75", '{"x":[true,null]}', "", None)]
 
@@ -91,3 +97,20 @@ def test_keys_that_moved_between_requests_are_found(spark):
         (1, "2", "on_several_pages", 0, 1),
         (1, "3", "only_in_a_later_answer", 0, 0),
     ]
+
+
+@pytest.mark.parametrize("columns", [None, SOURCE_COLUMNS], ids=["map", "struct"])
+def test_a_body_that_is_cut_or_has_one_wrong_character_is_judged_as_python_judges_it(spark, columns):
+    def is_good(body):
+        try:
+            value = json.loads(body)
+        except ValueError:
+            return False
+        return isinstance(value, list) and all(isinstance(record, dict) for record in value)
+
+    # Damaged on purpose for this test.
+    whole = '[{"boro":"a\\"b","precinct":-7.5e1,"geo":{"x":[true,null]}}, {"incident_key":[{}],"note":""},{}]'
+    bodies = {whole[:cut] + ending for cut in range(len(whole) + 1) for ending in ("", "]", "}]", '"}]', "\n}]")}
+    bodies |= {whole[:at] + char + whole[at + 1 :] for at in range(len(whole) + 1) for char in ["", *'[]{}",:\\\n0 ']}
+    accepted = parse_responses(responses(spark, [page(0, body) for body in bodies]), columns).dropna(subset="records")
+    assert {body for (body,) in rows_of(accepted, "body")} == set(filter(is_good, bodies))

@@ -11,7 +11,7 @@ from blotter.plans.dashboard import publish_dashboard
 from blotter.plans.load import LoadReport, load_records
 from blotter.schema import INCIDENTS, SOURCE_FIELDS
 from blotter.sources.warehouse import Warehouse
-from tests.builders import day, raw_records
+from tests.builders import day, raw_records, stored
 from tests.compare import rows_of
 
 # One record per line, in the order of the source fields. A dash stands for null.
@@ -127,6 +127,13 @@ def test_filter_options_cover_the_unfiltered_data(dashboard):
     }
 
 
+def test_another_selection_is_counted_from_the_summary_alone(spark, dashboard, tmp_path):
+    other = publish_dashboard(stored(spark, []), str(tmp_path), Selection(2022, 2023, "Brooklyn"), dashboard.summary)
+    assert amounts(other, "dataset")["incidents"] == 8
+    assert amounts(other, "kpi") == {"incidents": 1, "boroughs": 1, "precincts": 0, "map_points": 1}
+    assert bars(other, "year") == [("2022", 1)]
+
+
 def test_a_selection_without_matches_has_zero_totals_and_no_peaks(loaded, tmp_path):
     empty = publish_dashboard(loaded[1], str(tmp_path), Selection(borough="Harbor", location_label="Outdoors"))
     assert amounts(empty, "dataset")["incidents"] == 8
