@@ -1,66 +1,102 @@
-"""Radius searches inside one task that count whole boxes of points instead of visiting each pair."""
+"""Radius searches inside one task that take whole boxes of points instead of visiting each pair."""
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 
 
+class Boxes(NamedTuple):
+    """Pairs of a search, given by its place among the centres searched around, and a node of the forest."""
+
+    searches: np.ndarray
+    nodes: np.ndarray
+
+    def where(self, kept: np.ndarray) -> Boxes:
+        """The pairs that a mask keeps."""
+        return Boxes(self.searches[kept], self.nodes[kept])
+
+
+def _all_of(parts: list[Boxes]) -> Boxes:
+    return Boxes(*map(np.concatenate, zip(*parts, strict=True)))
+
+
+def _ranges(first: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """``sizes[i]`` consecutive integers from each ``first[i]``, end to end."""
+    return np.arange(sizes.sum()) + np.repeat(first - (np.cumsum(sizes) - sizes), sizes)
+
+
 class KdForest:
     """One k-d tree for each group of consecutive integer points, built and searched level by level.
 
-    Node ``g`` is the root of group ``g``. Any node holds the points ``order[first[node]:end[node]]``.
+    Node ``g`` is the root of group ``g``. A node holds the points ``order[first:end]``, within its box from
+    ``low`` to ``high``, and its two children halve them along the box's longer side.
     """
 
     def __init__(self, points: np.ndarray, group_starts: np.ndarray):
-        self.order = np.arange(len(points))
+        self._order = np.arange(len(points))
         first, end = group_starts, np.append(group_starts[1:], len(points))
         levels = []
         while len(first):
             sizes = end - first
-            offsets = np.cumsum(sizes) - sizes
-            node = np.repeat(np.arange(len(first)), sizes)
-            places = np.arange(len(node)) + (first - offsets)[node]
-            members = points[self.order[places]]
+            places, node = _ranges(first, sizes), np.repeat(np.arange(len(first)), sizes)
+            members, offsets = points[self._order[places]], np.cumsum(sizes) - sizes
             low, high = np.minimum.reduceat(members, offsets), np.maximum.reduceat(members, offsets)
             levels.append((first, end, low, high))
             along_longer_side = members[np.arange(len(node)), (high - low).argmax(axis=1)[node]]
-            self.order[places] = self.order[places][np.lexsort((along_longer_side, node))]
+            self._order[places] = self._order[places][np.lexsort((along_longer_side, node))]
             first, end = first[sizes > 1], end[sizes > 1]
             middle = (first + end) // 2
             first, end = np.column_stack([first, middle]).ravel(), np.column_stack([middle, end]).ravel()
-        self.first, self.end, self._low, self._high = map(np.concatenate, zip(*levels, strict=True))
-        self._is_leaf = self.end - self.first == 1
-        self._left = len(group_starts) + 2 * (np.cumsum(~self._is_leaf) - 1)
+        self._first, self._end, self._low, self._high = map(np.concatenate, zip(*levels, strict=True))
+        self._is_leaf = self._end - self._first == 1
+        self._left_child = len(group_starts) + 2 * (np.cumsum(~self._is_leaf) - 1)
 
-    def _squared_range(self, centres: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        below, above = self._low[nodes] - centres, centres - self._high[nodes]
-        nearest, farthest = np.maximum(np.maximum(below, above), 0) ** 2, np.minimum(below, above) ** 2
-        return nearest[:, 0] + nearest[:, 1], farthest[:, 0] + farthest[:, 1]
+    def within(self, radius: int, centres: np.ndarray, boxes: Boxes) -> Boxes:
+        """Split and drop boxes until each search has exactly its points within ``radius`` of its centre."""
+        found = []
+        while True:
+            nearest, farthest = self._squared_distances(centres, boxes)
+            is_inside = farthest <= radius**2
+            found.append(boxes.where(is_inside))
+            boxes = self._halves(boxes.where(~is_inside & (nearest <= radius**2)))
+            if not len(boxes.nodes):
+                return _all_of(found)
 
-    def _children(self, probes: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        return np.tile(probes, 2), np.concatenate([self._left[nodes], self._left[nodes] + 1])
-
-    def cover(self, centres: np.ndarray, probes: np.ndarray, nodes: np.ndarray, radius: int) -> list[np.ndarray]:
-        """Refine ``(probes, nodes)`` pairs until they hold just the points within ``radius`` of their centre."""
-        found = [(probes[:0], nodes[:0])]
-        while len(probes):
-            nearest, farthest = self._squared_range(centres[probes], nodes)
-            inside = farthest <= radius**2
-            found.append((probes[inside], nodes[inside]))
-            on_the_edge = ~inside & (nearest <= radius**2)
-            probes, nodes = self._children(probes[on_the_edge], nodes[on_the_edge])
-        return [np.concatenate(part) for part in zip(*found, strict=True)]
-
-    def closest(self, centres: np.ndarray, probes: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """``(probes, points)`` pairs naming each probe's closest point in its ``nodes``, several on a tie."""
+    def closest(self, centres: np.ndarray, boxes: Boxes) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of a search and the point of its boxes that is closest to its centre; several on a tie."""
         bound = np.full(len(centres), np.iinfo(np.int64).max)
         while True:
-            nearest, farthest = self._squared_range(centres[probes], nodes)
-            np.minimum.at(bound, probes, farthest)
-            possible = nearest <= bound[probes]
-            probes, nodes = probes[possible], nodes[possible]
-            leaf = self._is_leaf[nodes]
-            if leaf.all():
-                return probes, self.order[self.first[nodes]]
-            deeper_probes, deeper_nodes = self._children(probes[~leaf], nodes[~leaf])
-            probes, nodes = np.append(probes[leaf], deeper_probes), np.append(nodes[leaf], deeper_nodes)
+            nearest, farthest = self._squared_distances(centres, boxes)
+            np.minimum.at(bound, boxes.searches, farthest)
+            boxes = boxes.where(nearest <= bound[boxes.searches])
+            is_leaf = self._is_leaf[boxes.nodes]
+            if is_leaf.all():
+                return boxes.searches, self.first_points(boxes.nodes)
+            boxes = _all_of([boxes.where(is_leaf), self._halves(boxes.where(~is_leaf))])
+
+    def node_totals(self, weights: np.ndarray) -> np.ndarray:
+        """For every node, the sum of its points' weights."""
+        running = np.append(0, np.cumsum(weights[self._order]))
+        return running[self._end] - running[self._first]
+
+    def first_points(self, nodes: np.ndarray) -> np.ndarray:
+        """One point of each node."""
+        return self._order[self._first[nodes]]
+
+    def paths(self, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of points that string together all the points of each node."""
+        places = _ranges(self._first[nodes], self._end[nodes] - self._first[nodes] - 1)
+        return self._order[places], self._order[places + 1]
+
+    def _squared_distances(self, centres: np.ndarray, boxes: Boxes) -> tuple[np.ndarray, np.ndarray]:
+        """From each search's centre to the nearest and to the farthest position in its box."""
+        centre = centres.take(boxes.searches, axis=0)
+        below, above = self._low.take(boxes.nodes, axis=0) - centre, centre - self._high.take(boxes.nodes, axis=0)
+        nearest, farthest = np.maximum(np.maximum(below, above), 0) ** 2, np.minimum(below, above) ** 2
+        return nearest[:, 0] + nearest[:, 1], farthest[:, 0] + farthest[:, 1]
+
+    def _halves(self, boxes: Boxes) -> Boxes:
+        left = self._left_child[boxes.nodes]
+        return Boxes(np.tile(boxes.searches, 2), np.concatenate([left, left + 1]))

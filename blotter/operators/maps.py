@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from blotter.functions.columns import commonest
 from blotter.functions.geo import grid_index, tile_x, tile_y
 from blotter.functions.numbers import finite
-from blotter.operators.components import EDGES_FOR_ONE_TASK, connected_components
+from blotter.operators.components import connected_components
 from blotter.operators.joins import join_groups
 from blotter.runtime import materialize
 
@@ -40,9 +40,7 @@ def tile_counts(view: DataFrame, lowest_zoom: int = 10, highest_zoom: int = 15)
     return tiles.groupBy(*tile, "boro").agg(count, last_date).groupBy(*tile).agg(count, top_boro, last_date)
 
 
-def hotspot_regions(
-    incidents: DataFrame, cell_feet: int = 500, times_mean: int = 2, finish_below: int = EDGES_FOR_ONE_TASK
-) -> DataFrame:
+def hotspot_regions(incidents: DataFrame, cell_feet: int = 500, times_mean: int = 2) -> DataFrame:
     """Dense grid cells, each with the region of touching dense cells that it belongs to.
 
     A cell is dense with at least ``times_mean`` times the mean count of occupied cells. A region is named
@@ -63,7 +61,7 @@ def hotspot_regions(
     touching = dense.select(F.col("node").alias("a"), F.explode(neighbours).alias("b")).join(
         dense.select(F.col("node").alias("b")), "b"
     )
-    members = dense.join(connected_components(touching, finish_below), "node", "left").select(
+    members = dense.join(connected_components(touching), "node", "left").select(
         cell_x, cell_y, count, F.coalesce("component", "node").alias("region")
     )
     corner = F.min(F.struct(cell_x, cell_y))

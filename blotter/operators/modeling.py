@@ -67,9 +67,9 @@ def distinct_places(locations: DataFrame) -> DataFrame:
 
 def point_at_places(tables: Tables, places: DataFrame) -> DataFrame:
     """The incidents with the ``place_id`` of a stored ``distinct_places`` table instead of their ``location_id``."""
-    # Compared as one struct, null equals null and NaN equals NaN.
-    place = F.struct(*PLACE_COLUMNS).alias("place")
-    named = places.select(place, "place_id", "location_count")
-    place_ids = join_groups(tables.locations.select(place, "location_id"), named, ["place"], "location_count")
+    # Compared as one struct, null equals null and NaN equals NaN. Its hash comes first because that sorts faster.
+    place = [F.xxhash64(*PLACE_COLUMNS).alias("hash"), F.struct(*PLACE_COLUMNS).alias("place")]
+    named = places.select(*place, "place_id", "location_count")
+    place_ids = join_groups(tables.locations.select(*place, "location_id"), named, ["hash", "place"], "location_count")
     columns = ["place_id" if name == "location_id" else name for name in INCIDENTS.names]
     return tables.incidents.join(place_ids, "location_id", "left").select(*columns)

@@ -8,21 +8,18 @@ from __future__ import annotations
 
 import math
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.geo import grid_index
-from blotter.operators.components import EDGES_FOR_ONE_TASK, connected_components
+from blotter.operators.components import connected_components
 from blotter.operators.joins import join_groups
-from blotter.operators.proximity import Neighbourhood, Reach, map_neighbourhoods
+from blotter.operators.proximity import Reach, earlier_neighbours, label_links
 from blotter.runtime import materialize
 
 NEAR_REPEAT = Reach(feet=500, days=7)
 
 _SPOT = ["x", "y", "day"]
-_SPOT_TYPES = "x bigint, y bigint, day int, weight bigint"
 
 
 def _points(incidents: DataFrame) -> DataFrame:
@@ -39,37 +36,12 @@ def count_forerunners(incidents: DataFrame, reach: Reach = NEAR_REPEAT) -> DataF
     """
     points = _points(incidents)
     spots = points.groupBy(*_SPOT).agg(F.count("*").alias("weight"), F.min("incident_key").alias("label"))
-    schema = f"{_SPOT_TYPES}, forerunner_count bigint, nearest_key string, nearest_feet double"
-    found = materialize(map_neighbourhoods(spots, reach, same_day=False, summarize=_forerunners, schema=schema))
-    return join_groups(points, found, _SPOT, "weight").drop(*_SPOT, "weight")
-
-
-def _forerunners(near: Neighbourhood) -> pa.RecordBatch:
-    centres = near.points[near.subjects]
-    counts = np.zeros(len(centres), np.int64)
-    np.add.at(counts, near.probes, near.box_weights[near.nodes])
-
-    probes, closest = near.forest.closest(centres, near.probes, near.nodes)
-    feet = np.zeros(len(centres))
-    feet[probes] = np.sqrt(((near.points[closest] - centres[probes]) ** 2).sum(axis=1))
-    first_key = np.full(len(centres), len(near.labels))
-    np.minimum.at(first_key, probes, near.label_ranks[closest])
-    return pa.record_batch(
-        {
-            "x": centres[:, 0],
-            "y": centres[:, 1],
-            "day": near.days[near.subjects],
-            "weight": near.weights[near.subjects],
-            "forerunner_count": counts,
-            "nearest_key": near.labels.take(pa.array(first_key, mask=counts == 0)),
-            "nearest_feet": pa.array(feet, mask=counts == 0),
-        }
+    return join_groups(points, materialize(earlier_neighbours(spots, reach)), _SPOT, "weight").selectExpr(
+        "incident_key", "close_weight AS forerunner_count", "nearest_label AS nearest_key", "feet AS nearest_feet"
     )
 
 
-def chain_incidents(
-    incidents: DataFrame, reach: Reach = NEAR_REPEAT, finish_below: int = EDGES_FOR_ONE_TASK
-) -> DataFrame:
+def chain_incidents(incidents: DataFrame, reach: Reach = NEAR_REPEAT) -> DataFrame:
     """Group dated incidents into chains connected by closeness: first key, size and first and last date.
 
     Space and time are cut into cells so small that all incidents of a cell are close to each other. The
@@ -80,11 +52,10 @@ def chain_incidents(
     cell = F.concat_ws(",", grid_index(x, side), grid_index(y, side), grid_index(day, reach.days + 1))
     points = _points(incidents)
     spots = points.groupBy(*_SPOT).agg(F.count("*").alias("weight")).withColumn("label", cell)
-    links = map_neighbourhoods(spots, reach, same_day=True, summarize=_cell_links, schema="a string, b string")
 
     members = materialize(
         points.withColumn("node", cell)
-        .join(connected_components(links, finish_below), "node", "left")
+        .join(connected_components(label_links(spots, reach)), "node", "left")
         .select("incident_key", "day", F.coalesce("component", "node").alias("chain"))
     )
     chains = members.groupBy("chain").agg(
@@ -94,15 +65,3 @@ def chain_incidents(
         F.date_from_unix_date(F.max(day)).alias("last_date"),
     )
     return join_groups(members, materialize(chains), ["chain"], "chain_size").drop("chain", "day")
-
-
-def _cell_links(near: Neighbourhood) -> pa.RecordBatch:
-    """Enough links to connect each subject with its boxes: one to a box's first spot, and from spot to spot inside."""
-    forest = near.forest
-    boxes = np.unique(near.nodes)
-    steps = forest.end[boxes] - forest.first[boxes] - 1
-    inside = np.arange(steps.sum()) + np.repeat(forest.first[boxes] - np.cumsum(steps) + steps, steps)
-    one = near.label_ranks[np.append(near.subjects[near.probes], forest.order[inside])]
-    other = near.label_ranks[forest.order[np.append(forest.first[near.nodes], inside + 1)]]
-    a, b = np.divmod(np.unique((one * len(near.labels) + other)[one != other]), len(near.labels))
-    return pa.record_batch({"a": near.labels.take(a), "b": near.labels.take(b)})

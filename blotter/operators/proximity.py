@@ -4,6 +4,8 @@ More data means more incidents on the same streets, so the number of close pairs
 Instead of joining, Spark cuts space and time into blocks, copies each spot to the blocks within its reach
 and sorts each block by day. A task then slides over its rows and holds only the last few days of a block,
 which whole-foot coordinates bound, and searches them by boxes.
+
+A spot is a row with a distinct ``x``, ``y`` (both bigint) and ``day``, a ``weight`` and a ``label``.
 """
 
 from __future__ import annotations
@@ -18,79 +20,83 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.geo import grid_index
-from blotter.operators.kdtree import KdForest
+from blotter.operators.joins import MOST_BROADCAST_GROUPS
+from blotter.operators.kdtree import Boxes, KdForest
 
-_BLOCK = ("block_x", "block_y", "block_t")
+_BLOCK = ["block_x", "block_y", "block_day"]
+_SHARE = [*_BLOCK, "share"]
 
 
 @dataclass(frozen=True)
 class Reach:
-    """How far apart two incidents may be and still count as close, and how much a task searches at once."""
+    """How far apart two incidents may be and still count as close. The other fields only divide the work."""
 
     feet: int = 500
     days: int = 7
+    crowded_above: int = 2000
     rows_per_window: int = 100_000
-    spots_per_search: int = 4096
+    spots_per_search: int = 1024
 
 
-@dataclass(frozen=True)
-class Neighbourhood:
-    """Some spots, called ``subjects``, and the boxes of ``forest`` that hold exactly the spots close to them.
+def earlier_neighbours(spots: DataFrame, reach: Reach) -> DataFrame:
+    """Each spot with the total weight of the close spots of earlier days, and the nearest one's label and feet.
 
-    Each ``(probes[i], nodes[i])`` pairs a place in ``subjects`` with such a box. ``points``, ``days``,
-    ``weights`` and ``label_ranks`` describe all spots held; a rank is a place in the sorted distinct ``labels``.
+    The lowest label wins a tie for nearest.
     """
+    schema = "x bigint, y bigint, day int, weight bigint, close_weight bigint, nearest_label string, feet double"
+    return _search(spots, reach, range(1, reach.days + 1), _Window.neighbour_summaries, schema)
 
-    points: np.ndarray
-    days: np.ndarray
-    weights: np.ndarray
-    labels: pa.Array
-    label_ranks: np.ndarray
-    forest: KdForest
-    box_weights: np.ndarray
-    subjects: np.ndarray
-    probes: np.ndarray
-    nodes: np.ndarray
-
-
-def map_neighbourhoods(
-    spots: DataFrame, reach: Reach, same_day: bool, summarize: Callable[[Neighbourhood], pa.RecordBatch], schema: str
-) -> DataFrame:
-    """Apply ``summarize`` so that every spot is a subject once, together with the close spots of earlier days.
-
-    ``spots`` has one row per ``x``, ``y`` (both bigint) and ``day``, with a ``weight`` and a ``label``. With
-    ``same_day``, spots of the subject's own day are close too.
-    """
-    lags = np.arange(0 if same_day else 1, reach.days + 1)
 
+def label_links(spots: DataFrame, reach: Reach) -> DataFrame:
+    """``(a, b)`` pairs of labels that connect the same labels as all close pairs of spots would."""
+    return _search(spots, reach, range(reach.days + 1), _Window.links, "a string, b string")
+
+
+def _search(spots: DataFrame, reach: Reach, days_back: range, summarize: Callable, schema: str) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for window, first_new in _sliding_windows(batches, reach):
-            yield from map(summarize, _neighbourhoods(window, first_new, reach, lags))
+        for window in _sliding_windows(batches, reach):
+            for start in range(0, len(window.subjects), reach.spots_per_search):
+                subjects = window.subjects[start : start + reach.spots_per_search]
+                yield summarize(window, subjects, window.close_boxes(subjects, reach.feet, days_back))
 
-    return _in_blocks(spots, reach).mapInArrow(search, schema)
+    return _in_blocks(spots, reach).repartition(*_SHARE).sortWithinPartitions(*_SHARE, "day").mapInArrow(search, schema)
 
 
 def _in_blocks(spots: DataFrame, reach: Reach) -> DataFrame:
+    """Each spot in every block that may find it close; ``is_subject`` marks the one copy that is searched around.
+
+    The most crowded blocks are repeated, and their subjects are dealt out among those shares.
+    """
     side, span = 4 * max(reach.feet, 1), 4 * (reach.days + 1)
-    axes = [("x", side, reach.feet, reach.feet), ("y", side, reach.feet, reach.feet), ("day", span, 0, reach.days)]
-    at_home = F.lit(True)
-    for block, (axis, size, before, after) in zip(_BLOCK, axes, strict=True):
-        position = F.col(axis)
-        touched = F.sequence(grid_index(position - before, size), grid_index(position + after, size))
-        spots = spots.withColumn(block, F.explode_outer(touched))
-        at_home &= F.col(block) == grid_index(position, size)
-    return spots.withColumn("at_home", at_home).repartition(*_BLOCK).sortWithinPartitions(*_BLOCK, "day")
+    axes = {"x": (side, reach.feet, reach.feet), "y": (side, reach.feet, reach.feet), "day": (span, 0, reach.days)}
+    copies, homes = spots, []
+    for axis, (size, before, after) in axes.items():
+        touched = F.sequence(grid_index(F.col(axis) - before, size), grid_index(F.col(axis) + after, size))
+        copies = copies.withColumn(f"block_{axis}", F.explode_outer(touched))
+        homes.append(grid_index(F.col(axis), size).alias(f"block_{axis}"))
+
+    crowded = spots.groupBy(*homes).count().where(F.col("count") > reach.crowded_above)
+    most_crowded = F.broadcast(crowded.orderBy(F.desc("count"), *_BLOCK).limit(MOST_BROADCAST_GROUPS))
+    # A search costs about the square root of the block's size, so copying that often does not outgrow it.
+    shares = F.coalesce(F.ceil(F.sqrt(F.col("count") / reach.crowded_above)), F.lit(1))
+    is_dealt = F.col("share") == F.pmod(F.hash(*axes), shares)
+    return (
+        copies.join(most_crowded, _BLOCK, "left")
+        .withColumn("share", F.explode_outer(F.sequence(F.lit(0), shares - 1)))
+        .withColumn("is_subject", is_dealt & (F.array(*_BLOCK) == F.array(*homes)))
+        .drop("count")
+    )
 
 
 def _block_days(rows: pa.Table) -> np.ndarray:
     """A rising number per row, one apart for consecutive days of a block and far apart between blocks."""
-    blocks = np.column_stack([rows[name].to_numpy() for name in _BLOCK])
+    blocks = np.column_stack([rows[name].to_numpy() for name in _SHARE])
     block_no = np.append(0, np.cumsum((blocks[1:] != blocks[:-1]).any(axis=1)))
     return (block_no << 33) + rows["day"].to_numpy()
 
 
-def _sliding_windows(batches: Iterator[pa.RecordBatch], reach: Reach) -> Iterator[tuple[pa.Table, int]]:
-    """Tables of whole days, each with the place of its first new row; rows before it are the days carried over."""
+def _sliding_windows(batches: Iterator[pa.RecordBatch], reach: Reach) -> Iterator[_Window]:
+    """Cut a task's rows into windows of whole days. Each begins with the days in reach from the one before."""
     held, size, first_new, limit = [], 0, 0, reach.rows_per_window
     for batch in batches:
         held.append(batch)
@@ -100,29 +106,54 @@ def _sliding_windows(batches: Iterator[pa.RecordBatch], reach: Reach) -> Iterato
             days = _block_days(rows)
             carried, unfinished = np.searchsorted(days, [days[-1] - reach.days, days[-1]])
             if unfinished > first_new:
-                yield rows[:unfinished], first_new
+                yield _Window(rows[:unfinished], first_new)
             held, size, first_new = rows[carried:].to_batches(), size - carried, unfinished - carried
             limit = max(reach.rows_per_window, 2 * size)
     if size:
-        yield pa.Table.from_batches(held), first_new
-
-
-def _neighbourhoods(window: pa.Table, first_new: int, reach: Reach, lags: np.ndarray) -> Iterator[Neighbourhood]:
-    block_days = _block_days(window)
-    points = np.column_stack([window["x"].to_numpy(), window["y"].to_numpy()])
-    tree_days, tree_starts = np.unique(block_days, return_index=True)
-    forest = KdForest(points, tree_starts)
-    days, weights = window["day"].to_numpy(), window["weight"].to_numpy()
-    running = np.append(0, np.cumsum(weights[forest.order]))
-    box_weights = running[forest.end] - running[forest.first]
-    labels = window["label"].unique().sort()
-    label_ranks = pc.index_in(window["label"], labels).to_numpy().astype(np.int64)
-
-    new = first_new + np.flatnonzero(window["at_home"].to_numpy()[first_new:])
-    for start in range(0, len(new), reach.spots_per_search):
-        subjects = new[start : start + reach.spots_per_search]
-        wanted = block_days[subjects, None] - lags
-        trees = np.searchsorted(tree_days, wanted)
-        exists = tree_days[trees] == wanted
-        probes, nodes = forest.cover(points[subjects], np.nonzero(exists)[0], trees[exists], reach.feet)
-        yield Neighbourhood(points, days, weights, labels, label_ranks, forest, box_weights, subjects, probes, nodes)
+        yield _Window(pa.Table.from_batches(held), first_new)
+
+
+class _Window:
+    """The rows that a task holds at one time, with a tree for each day of each block."""
+
+    def __init__(self, rows: pa.Table, first_new: int):
+        self.subjects = first_new + np.flatnonzero(rows["is_subject"].to_numpy()[first_new:])
+        self._spots = rows.select(["x", "y", "day", "weight"]).combine_chunks().to_batches()[0]
+        self._points = np.column_stack([rows["x"].to_numpy(), rows["y"].to_numpy()])
+        self._days = _block_days(rows)
+        self._tree_days, tree_starts = np.unique(self._days, return_index=True)
+        self._forest = KdForest(self._points, tree_starts)
+        self._node_weights = self._forest.node_totals(rows["weight"].to_numpy())
+        self._labels = rows["label"].unique().sort()
+        self._label_ranks = pc.index_in(rows["label"], self._labels).to_numpy().astype(np.int64)
+
+    def close_boxes(self, subjects: np.ndarray, feet: int, days_back: range) -> Boxes:
+        """The boxes that hold exactly the spots close to each subject."""
+        wanted = self._days[subjects, None] - np.array(days_back, dtype=np.int64)
+        trees = np.searchsorted(self._tree_days, wanted)
+        exists = self._tree_days[trees] == wanted
+        return self._forest.within(feet, self._points[subjects], Boxes(np.nonzero(exists)[0], trees[exists]))
+
+    def neighbour_summaries(self, subjects: np.ndarray, boxes: Boxes) -> pa.RecordBatch:
+        """The rows of ``earlier_neighbours`` for these subjects."""
+        centres, totals = self._points[subjects], np.zeros(len(subjects), np.int64)
+        np.add.at(totals, boxes.searches, self._node_weights[boxes.nodes])
+
+        searches, closest = self._forest.closest(centres, boxes)
+        feet, lowest_rank = np.full(len(subjects), np.nan), np.full(len(subjects), len(self._labels))
+        feet[searches] = np.sqrt(((self._points[closest] - centres[searches]) ** 2).sum(axis=1))
+        np.minimum.at(lowest_rank, searches, self._label_ranks[closest])
+        return (
+            self._spots.take(subjects)
+            .append_column("close_weight", pa.array(totals))
+            .append_column("nearest_label", self._labels.take(pa.array(lowest_rank, mask=np.isnan(feet))))
+            .append_column("feet", pa.array(feet, mask=np.isnan(feet)))
+        )
+
+    def links(self, subjects: np.ndarray, boxes: Boxes) -> pa.RecordBatch:
+        """Links from each subject to one spot of each of its boxes, and from spot to spot inside those boxes."""
+        path_starts, path_ends = self._forest.paths(np.unique(boxes.nodes))
+        one = self._label_ranks[np.append(subjects[boxes.searches], path_starts)]
+        other = self._label_ranks[np.append(self._forest.first_points(boxes.nodes), path_ends)]
+        a, b = np.divmod(np.unique((one * len(self._labels) + other)[one != other]), len(self._labels))
+        return pa.record_batch({"a": self._labels.take(a), "b": self._labels.take(b)})

@@ -58,13 +58,13 @@ def pin(rows: DataFrame) -> DataFrame:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Share a scan of a few small files among all cores, by its first column, before costly work on its rows.
+    """Share a scan of a few small files among all cores before costly work on its rows.
 
     A scan that has a file or a full split for every core is returned as it is, so large inputs never shuffle.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     is_small = scan.rdd.getNumPartitions() <= cores and len(scan.inputFiles()) < cores
-    return scan.repartition(cores, scan.columns[0]) if is_small else scan
+    return scan.repartition(cores) if is_small else scan
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:

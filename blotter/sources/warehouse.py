@@ -52,11 +52,14 @@ class Warehouse(Target):
         return self
 
     def compact(self) -> list[str]:
-        """Fold appended and merged incidents into the main table, so that reads no longer reconcile them.
+        """Rewrite both tables with appends and merges folded in, and without the locations that nothing uses.
 
-        Nothing is deleted. The returned folders can go once the readers of earlier versions have finished.
+        No file is deleted. The returned folders can go once the readers of earlier versions have finished.
         """
-        return self.adopt(self.tables())._latest().unused_folders()
+        incidents, locations = self.tables()
+        in_use = locations.join(incidents.select("location_id").distinct(), "location_id", "left_semi")
+        self.adopt(Tables(incidents, in_use))
+        return self._latest().unused_folders()
 
     def replace(self, tables: Tables, set_aside: DataFrame) -> None:
         self._publish(self._latest().without(*_CONTENT, _QUARANTINE), tables, set_aside, _LOADED)

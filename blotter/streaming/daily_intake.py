@@ -11,33 +11,44 @@ from blotter.streaming.jobs import TableJob
 
 LATE_AFTER_DAYS = 30
 
+_GROUP = ("published_date", "boro")
+
 
 class DailyIntake(TableJob):
     """Records per publication day and borough, with how many are undated or late.
 
-    There is no watermark, because rows are delivered months out of order and none may be dropped. The
-    state is one sequence number per record, to recognise redeliveries, and one row per day and borough.
+    There is no watermark, because rows are delivered months out of order and none may be dropped. The state
+    has one narrow row per record, to recognise redeliveries, and each batch adds its new records to the totals.
     """
 
-    output_mode = "complete"
+    output_mode = "update"
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        records = clean_fields(stream.select("feed_seq", "published_at", "occur_date", "boro"))
-        published_date = F.to_date("published_at")
-        delay = F.datediff(published_date, "occur_date")
-        return (
-            records.dropDuplicates(["feed_seq"])
-            .groupBy(published_date.alias("published_date"), "boro")
-            .agg(
-                F.count("*").alias("record_count"),
-                F.count_if(delay.isNull()).alias("undated_count"),
-                F.count_if(delay > LATE_AFTER_DAYS).alias("late_count"),
-                F.max(delay).alias("max_delay_days"),
-            )
-        )
+        published_date = F.to_date("published_at").alias("published_date")
+        delay = F.datediff(published_date, "occur_date").alias("delay")
+        return _first_deliveries(clean_fields(stream).select("feed_seq", published_date, "boro", delay))
 
     def update(self, tables: Version, batch: DataFrame) -> Version:
-        return tables.overwrite("daily", batch)
+        delay = F.col("delay")
+        counted = {"record_count": F.lit(True), "undated_count": delay.isNull(), "late_count": delay > LATE_AFTER_DAYS}
+        ones = [F.when(applies, 1).otherwise(0).alias(name) for name, applies in counted.items()]
+        arrived = batch.select(*_GROUP, *ones, delay.alias("max_delay_days"))
+        totals = (
+            arrived.unionByName(tables.read("daily", if_absent=arrived.schema))
+            .groupBy(*_GROUP)
+            .agg(*[F.sum(name).alias(name) for name in counted], F.max("max_delay_days").alias("max_delay_days"))
+        )
+        return tables.overwrite("daily", totals)
 
     def result(self) -> DataFrame:
         return self.latest().read("daily")
+
+
+def _first_deliveries(stream: DataFrame) -> DataFrame:
+    """Each distinct row once, in the batch that first delivers it. For the ``update`` output mode.
+
+    ``dropDuplicates`` would send every copy of a row to one task, whereas an aggregation merges copies before
+    the shuffle. In a stream ``current_timestamp`` names the batch, and stays the same when a batch is repeated.
+    """
+    deliveries = stream.withColumn("batch", F.current_timestamp()).groupBy(*stream.columns)
+    return deliveries.agg((F.min("batch") == F.max("batch")).alias("is_first")).where("is_first").drop("is_first")

@@ -33,7 +33,7 @@ _DATES = [
     None,
 ]
 _FEET = [None, 0, 0, -1, -500, 300, 400, 499, 500, 501, 1000, 2**31 - 1, -(2**31)]
-_DEGREES = [None, math.nan, math.inf, 0.0, 85.0, 180.0, -180.0, 407.0]
+_DEGREES = [None, math.nan, math.inf, 0.0, -0.0, 85.0, 180.0, -180.0, 407.0]
 _LOCATION_VALUES = {
     "boro": [None, "", "Brooklyn", "Brooklyn", "Brooklyn ", "brooklyn", "All", "Null", "Ａ", "\U0001d400"],
     "precinct": [None, -1, 9, 75, 114, 2**31 - 1, *range(20, 34)],

@@ -24,8 +24,8 @@ from tests.compare import rows_of, run_sql
 
 FIRST_DAY = datetime.date(1970, 1, 1)
 
-# Tiny windows and searches, so that a few hundred points cross every boundary inside a task.
-IN_SMALL_STEPS = Reach(rows_per_window=20, spots_per_search=7)
+# Tiny shares, windows and searches, so that a few hundred points cross every boundary in the work.
+IN_SMALL_STEPS = Reach(crowded_above=30, rows_per_window=20, spots_per_search=7)
 
 
 def incidents(spark, points):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -137,3 +139,9 @@ def test_repointed_incidents_keep_all_their_location_values(spark, awkward_dir,
     repointed = incidents.join(places, "place_id", "left")
     assert places.count() < tables.locations.count()
     assert_same_rows(repointed.select(columns).toArrow(), joined_rows(tables).select(columns).toArrow())
+
+
+def test_null_nan_and_both_zeros_each_name_one_place(spark, tmp_path):
+    latitudes = [None, None, math.nan, -math.nan, 0.0, -0.0]
+    _, incidents = write_places(stored(spark, [{"latitude": latitude} for latitude in latitudes]), str(tmp_path))
+    assert [place_id for _, place_id in rows_of(incidents, "incident_key", "place_id")] == [1, 1, 3, 3, 5, 5]
