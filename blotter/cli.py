@@ -98,27 +98,27 @@ def load(spark: SparkSession, source: str, target: str, snapshots: str, force: b
 
 def append(spark: SparkSession, feed: str, warehouse: str) -> dict:
     """Add the feed's incidents that are not stored yet."""
-    target = Warehouse(spark, warehouse)
+    target = _existing_warehouse(spark, warehouse)
     append_new(spark.read.schema(INCIDENT_FEED).parquet(feed), target)
     return _totals(target)
 
 
 def merge(spark: SparkSession, feed: str, warehouse: str) -> dict:
     """Add the feed's new incidents and apply its corrections."""
-    target = Warehouse(spark, warehouse)
+    target = _existing_warehouse(spark, warehouse)
     merge_latest(spark.read.schema(INCIDENT_FEED).parquet(feed), target)
     return _totals(target)
 
 
 def compact(spark: SparkSession, warehouse: str) -> dict:
     """Fold appends and merges into the main tables, and list the folders that are no longer needed."""
-    return {"unused_folders": Warehouse(spark, warehouse).compact()}
+    return {"unused_folders": _existing_warehouse(spark, warehouse).compact()}
 
 
 def export(spark: SparkSession, warehouse: str, database: str, quarantine: str) -> dict:
     """Append the warehouse's tables to a SQL database."""
     target = _database(spark, database)
-    orphans = append_to_database(Warehouse(spark, warehouse).tables(), target, quarantine)
+    orphans = append_to_database(_existing_warehouse(spark, warehouse).tables(), target, quarantine)
     return _totals(target) | {"set_aside": orphans.count()}
 
 
@@ -173,6 +173,13 @@ def _database(spark: SparkSession, url: str) -> Database:
     return Database(spark, url, {name: value for name, value in login.items() if value})
 
 
+def _existing_warehouse(spark: SparkSession, root: str) -> Warehouse:
+    warehouse = Warehouse(spark, root)
+    if not warehouse.exists():
+        raise SystemExit(f"nothing has been loaded into {root}")
+    return warehouse
+
+
 def _target(spark: SparkSession, address: str) -> Target:
     return _database(spark, address) if address.startswith("jdbc:") else Warehouse(spark, address)
 
@@ -187,6 +194,11 @@ def _figures(outcome: object) -> dict:
     return {name: value for name, value in values.items() if not isinstance(value, DataFrame)}
 
 
+def _overwrites_input(output: str, **options: object) -> bool:
+    inputs = [options[name] for name in ("source", "raw", "files", "inbox", "data") if name in options]
+    return os.path.normpath(output) in map(os.path.normpath, inputs)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="blotter", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -202,6 +214,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run the command that ``argv`` names."""
     options = vars(_parser().parse_args(argv))
     run = options.pop("run")
+    if "output" in options and _overwrites_input(**options):
+        raise SystemExit("the output folder is also an input")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("blotter").setLevel(logging.INFO)
     print(json.dumps(run(build_session(f"blotter {run.__name__}"), **options), default=str))

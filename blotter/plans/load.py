@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -41,10 +41,10 @@ def _report(target: Target, outcome: str, **progress: int) -> LoadReport:
     return report
 
 
-def _store(cleaning: Cleaning, target: Target) -> LoadReport:
+def _store(cleaning: Cleaning, target: Target, **progress: int) -> LoadReport:
     keyless = cleaning.clean.where(F.col("incident_key").isNull())
     target.replace(split_tables(assign_location_ids(cleaning.clean)), set_aside=keyless)
-    return _report(target, "loaded", raw_rows=cleaning.raw_rows, clean_rows=cleaning.clean_rows)
+    return _report(target, "loaded", raw_rows=cleaning.raw_rows, clean_rows=cleaning.clean_rows, **progress)
 
 
 def load_records(
@@ -73,4 +73,4 @@ def run_etl(fetch: Callable[[], DataFrame], target: Target, snapshots: str, forc
         return _report(target, "no_records", failed_fetches=extraction.failed_fetch_count)
     cleaning = clean_and_store(extraction.snapshot, ARRIVAL, pin)
     write_snapshot(cleaning.clean, f"{snapshots}/clean")
-    return replace(_store(cleaning, target), failed_fetches=extraction.failed_fetch_count)
+    return _store(cleaning, target, failed_fetches=extraction.failed_fetch_count)

@@ -38,5 +38,5 @@ def replace_table(rows: DataFrame, path: str, partition_by: str | None = None) -
     """Overwrite the Parquet table at ``path`` and return what was written."""
     spark = rows.sparkSession
     Folder(spark, path).require_only(f"{partition_by}=*" if partition_by else "part-*.parquet")
-    rows.write.option("partitionOverwriteMode", "static").parquet(path, mode="overwrite", partitionBy=partition_by)
+    rows.write.option("partitionOverwriteMode", "STATIC").parquet(path, mode="overwrite", partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path).select(*map(named, rows.columns))

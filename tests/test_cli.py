@@ -59,3 +59,18 @@ def test_a_ready_made_query_is_run_by_name(run):
     assert run("query audit_fetches @ @result") == {"rows": 1}
     with pytest.raises(SystemExit):
         run("query no_such_query @ @result")
+
+
+@pytest.mark.parametrize(
+    ("line", "message"),
+    [
+        ("clean @raw @raw/", "also an input"),
+        ("merge @incident_feed.parquet @mistyped", "nothing has been loaded"),
+        ("stream clean @inbox @live --seed @warehouse", "counts job only"),
+    ],
+)
+def test_a_mistaken_command_is_refused_before_it_writes(run, tmp_path, line, message):
+    before = sorted(tmp_path.rglob("*"))
+    with pytest.raises(SystemExit, match=message):
+        run(line)
+    assert sorted(tmp_path.rglob("*")) == before

@@ -56,6 +56,14 @@ def test_a_failed_or_empty_source_leaves_the_tables_alone(spark, warehouse, tmp_
     assert boroughs(warehouse) == {"1": "Queens"}
 
 
+def test_the_logged_report_counts_the_failed_fetches(spark, warehouse, tmp_path, caplog):
+    recorded = responses(spark, [page(0, plain_records(1)), page(0, None, fetch_id=2)])
+    with caplog.at_level("INFO", "blotter"):
+        report = run_etl(lambda: recorded, warehouse, str(tmp_path / "snapshots"))
+    assert (report.outcome, report.incident_count, report.failed_fetches) == ("loaded", 1, 1)
+    assert str(report) in caplog.messages
+
+
 def test_readers_see_the_old_tables_until_both_new_ones_are_written(spark, warehouse):
     seen = {}
     watched = Warehouse(spark, warehouse.root, on_written=lambda table: seen.update({table: boroughs(warehouse)}))
