@@ -1,14 +1,16 @@
 """Summarise where incidents happen by a few centres: k-means, seeded from a density grid.
 
 Spark first condenses all incidents into a few thousand weighted grid cells. Trying many seedings on those
-is cheap, and avoids the poor optimum that a single seeding often ends in. Lloyd passes over all sites then
+is cheap, and avoids the poor optimum that a single seeding often ends in. Lloyd passes over all incidents then
 run in Spark until moving the centres no longer pays; from such a start one or two are enough.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.columns import constant
@@ -16,53 +18,55 @@ from blotter.functions.geo import distances
 from blotter.runtime import materialize
 
 MAP_CENTRES = 16
-MOST_GRID_CELLS = 4096
+GRID_CELLS_PER_CENTRE = 256
 SEEDINGS = 8
 
 # Refinement stops once moving every centre to its mean would lower the cost by less than this share.
 TOLERANCE = 0.001
 
+_AXES = ("x_coord", "y_coord")
+
 
 def cluster_points(incidents: DataFrame, centre_count: int = MAP_CENTRES, seed: int = 42) -> DataFrame:
     """Each incident's coordinates with its nearest centre; clusters are numbered from 1 by x, then y."""
-    sites = materialize(incidents.groupBy("x_coord", "y_coord").count())
-    centres = sorted(learn_centres(sites, centre_count, seed).tolist())
+    points = materialize(incidents.select("incident_key", *_AXES))
+    centres = sorted(learn_centres(points, centre_count, seed).tolist())
     centre = F.element_at(constant(centres, "array<array<double>>"), F.col("cluster_no"))
-    return _with_nearest(incidents, centres).select(
-        "incident_key", "x_coord", "y_coord", "cluster_no", centre[0].alias("centre_x"), centre[1].alias("centre_y")
+    return _with_nearest(points, centres).select(
+        *points.columns, "cluster_no", centre[0].alias("centre_x"), centre[1].alias("centre_y")
     )
 
 
-def learn_centres(sites: DataFrame, centre_count: int, seed: int) -> np.ndarray:
-    """Centres for distinct ``(x_coord, y_coord, count)`` sites. Every one of them is the nearest to some site."""
-    cells = _density_grid(sites, max(MOST_GRID_CELLS, 32 * centre_count))
+def learn_centres(points: DataFrame, centre_count: int, seed: int) -> np.ndarray:
+    """That many centres, or one per distinct point if there are fewer. Each is the nearest to some point."""
+    cells = _density_grid(points, GRID_CELLS_PER_CENTRE * centre_count)
     if len(cells) <= centre_count:
         return cells[:, :2]
     random = np.random.default_rng(seed)
     trials = [_fit_cells(cells, centre_count, random) for _ in range(SEEDINGS)]
-    return _refine(sites, min(trials, key=lambda trial: trial[0])[1])
+    return _refine(points, min(trials, key=lambda trial: trial[0])[1])
 
 
 def _with_nearest(points: DataFrame, centres: list[list[float]]) -> DataFrame:
     """Add the distance in ``feet`` to the nearest centre, and as ``cluster_no`` its place in ``centres``, from 1."""
     feet = F.array_min("distances")
-    measured = points.withColumn("distances", distances(F.col("x_coord"), F.col("y_coord"), centres))
+    measured = points.withColumn("distances", distances(*map(F.col, _AXES), centres))
     return measured.withColumns({"feet": feet, "cluster_no": F.array_position("distances", feet).cast("int")})
 
 
-def _density_grid(sites: DataFrame, most_cells: int) -> np.ndarray:
-    """Mean x, mean y and weight of the occupied cells of the finest power-of-two grid with about ``most_cells``."""
-
-    def cell(shift: int | str) -> list[Column]:
-        return [F.expr(f"shiftright({axis}_coord, {shift})").alias(f"cell_{axis}") for axis in "xy"]
+def _density_grid(points: DataFrame, most_cells: int) -> np.ndarray:
+    """Mean x, mean y and weight of at most ``most_cells`` occupied cells of a grid, which is as fine as that allows.
 
-    grids = sites.withColumn("shift", F.explode(F.sequence(F.lit(0), F.lit(31))))
-    sizes = grids.groupBy("shift").agg(F.approx_count_distinct(F.xxhash64(*cell("shift"))).alias("cells"))
-    shift = sizes.where(F.col("cells") <= most_cells).agg(F.min("shift")).first()[0] or 0
-    weight = F.col("count").cast("double")
-    means = [F.sum(weight * F.col(axis)) / F.sum(weight) for axis in ("x_coord", "y_coord")]
-    cells = sites.groupBy(*cell(shift)).agg(*means, F.sum(weight)).drop("cell_x", "cell_y")
-    return np.array(sorted(cells.collect()), dtype=float).reshape(-1, 3)
+    Halving the cells' side at most quadruples their number, so each pass knows how far it may refine. Unlike a
+    grid over the points' extent, this is not made coarse by a few wild coordinates.
+    """
+    side, cell_count, cells = 2**31, 4, []
+    while side > 1 and 4 * cell_count <= most_cells:
+        side = max(side >> int(math.log2(most_cells / cell_count) / 2), 1)
+        grid = points.groupBy(*[F.floor(F.col(axis) / side) for axis in _AXES])
+        cells = [row[2:] for row in grid.agg(*map(F.avg, _AXES), F.count("*")).collect()]
+        cell_count = max(len(cells), 1)
+    return np.array(sorted(cells), dtype=float).reshape(-1, 3)
 
 
 def _fit_cells(cells: np.ndarray, count: int, random: np.random.Generator) -> tuple[float, np.ndarray]:
@@ -78,8 +82,8 @@ def _fit_cells(cells: np.ndarray, count: int, random: np.random.Generator) -> tu
         odds = weights * squared_feet(centres).min(axis=1)
     previous = np.inf
     while True:
-        distances = squared_feet(centres)
-        cost, owner = weights @ distances.min(axis=1), distances.argmin(axis=1)
+        squares = squared_feet(centres)
+        cost, owner = weights @ squares.min(axis=1), squares.argmin(axis=1)
         if cost >= (1 - TOLERANCE / 10) * previous:
             return cost, centres
         sizes = np.bincount(owner, weights, count)
@@ -87,22 +91,19 @@ def _fit_cells(cells: np.ndarray, count: int, random: np.random.Generator) -> tu
         centres[sizes > 0], previous = sums[sizes > 0] / sizes[sizes > 0, None], cost
 
 
-def _refine(sites: DataFrame, centres: np.ndarray) -> np.ndarray:
-    """Lloyd passes over all sites. A centre that attracts no site moves to the site that is farthest from any."""
-    weight, feet = F.col("count").cast("double"), F.col("feet")
+def _refine(points: DataFrame, centres: np.ndarray) -> np.ndarray:
+    """Lloyd passes over all points. A centre that attracts none moves to the point that is farthest from any."""
+    feet = F.col("feet")
     while True:
-        assigned = _with_nearest(sites, centres.tolist())
+        assigned = _with_nearest(points, centres.tolist())
         clusters = assigned.groupBy("cluster_no").agg(
-            F.sum(weight).alias("weight"),
-            F.sum(weight * feet * feet).alias("cost"),
-            F.array(*[F.sum(weight * F.col(axis)) / F.sum(weight) for axis in ("x_coord", "y_coord")]).alias("mean"),
+            F.count("*").alias("size"), F.sum(feet * feet).alias("cost"), F.array(*map(F.avg, _AXES)).alias("mean")
         )
         used = {cluster.cluster_no - 1: cluster for cluster in clusters.collect()}
         means = np.array([used[place].mean if place in used else centre for place, centre in enumerate(centres)])
-        gain = sum(cluster.weight * ((means[place] - centres[place]) ** 2).sum() for place, cluster in used.items())
+        gain = sum(cluster.size * ((means[place] - centres[place]) ** 2).sum() for place, cluster in used.items())
         if unused := set(range(len(centres))) - set(used):
-            farthest = assigned.orderBy(feet.desc(), "x_coord", "y_coord").first()
-            means[min(unused)] = farthest.x_coord, farthest.y_coord
+            means[min(unused)] = assigned.orderBy(feet.desc(), *_AXES).select(*_AXES).first()
         elif gain <= TOLERANCE * sum(cluster.cost for cluster in used.values()):
             return centres
         centres = means
