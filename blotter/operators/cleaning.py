@@ -27,12 +27,12 @@ def _convert(records: DataFrame, names: Iterable[str], conversion: Callable[[Col
 
 
 def require_fields(records: DataFrame) -> DataFrame:
-    """Name the source fields in lower case, and fail unless the key, date and time are among them."""
+    """Make the source fields text under lower-case names, and fail unless key, date and time are among them."""
     names = [name.lower() if name.lower() in SOURCE_FIELDS else name for name in records.columns]
     missing = [name for name in REQUIRED_FIELDS if name not in names]
     if missing:
         raise ValueError(f"records lack required columns: {', '.join(missing)}")
-    return records.toDF(*names)
+    return _convert(records.toDF(*names), SOURCE_FIELDS, lambda value: value.cast("string"))
 
 
 def read_dates(records: DataFrame) -> DataFrame:
@@ -94,9 +94,10 @@ def add_calendar(records: DataFrame) -> DataFrame:
 
 
 def clean_fields(records: DataFrame, skip: Sequence[str] = (), strict: bool = False) -> DataFrame:
-    """Clean every text column except those in ``skip``, without removing or adding any row or column.
+    """Apply all the field steps, without removing or adding any row or column.
 
-    Columns other than the source fields are cleaned as free text.
+    Text columns other than the source fields are cleaned as free text. ``skip`` names free-text columns to leave
+    alone, and a date that has been read already stays as it is.
     """
     raw = [name for name, kind in records.dtypes if kind == "string" and name not in skip]
     if "occur_date" in raw:

@@ -6,6 +6,13 @@ from pyspark.sql import SparkSession
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+# Settings that are fixed when the session starts. The last two shorten the many small steps of a job.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 # SQL settings, used only where the cluster has not chosen otherwise.
 SQL_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
@@ -18,8 +25,7 @@ SQL_DEFAULTS = {
 
 def build_session(name: str = "blotter", settings: dict[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. The master and ``spark.checkpoint.dir`` normally come from ``spark-submit``."""
-    builder = SparkSession.builder.appName(name).config("spark.ui.enabled", "false").config(map=settings or {})
-    spark = builder.getOrCreate()
+    spark = SparkSession.builder.appName(name).config(map=STARTUP_SETTINGS | (settings or {})).getOrCreate()
     chosen = spark.sparkContext.getConf()
     for key, value in SQL_DEFAULTS.items():
         if not chosen.contains(key):

@@ -1,8 +1,7 @@
 """Several Parquet tables that change together.
 
 Every write goes to a new folder, and a numbered commit file lists the folders that make up each table.
-Readers follow the last commit, so they never see half of a change, and a stopped job leaves nothing to
-repair.
+Readers follow the last commit, so they never see half of a change, and a stopped job leaves nothing to repair.
 """
 
 from __future__ import annotations

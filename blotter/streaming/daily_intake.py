@@ -34,7 +34,8 @@ class DailyIntake(TableJob):
         ones = [F.when(applies, 1).otherwise(0).alias(name) for name, applies in counted.items()]
         arrived = batch.select(*_GROUP, *ones, delay.alias("max_delay_days"))
         totals = (
-            arrived.unionByName(tables.read("daily", if_absent=arrived.schema))
+            tables.read("daily", if_absent=arrived.schema)
+            .unionByName(arrived)
             .groupBy(*_GROUP)
             .agg(*[F.sum(name).alias(name) for name in counted], F.max("max_delay_days").alias("max_delay_days"))
         )

@@ -7,6 +7,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from blotter.sources.folders import Folder
 from blotter.sources.versions import Version
 
 # A table that has grown by this many batches is rewritten as one.
@@ -19,11 +20,12 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self.checkpoint = f"{root}/_checkpoint"
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Process what has arrived and stop, or keep running with a batch ``every`` interval, such as ``1 minute``."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return self.writer(stream).option("checkpointLocation", f"{self.root}/_checkpoint").trigger(**trigger).start()
+        return self.writer(stream).option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
     @abstractmethod
     def writer(self, stream: DataFrame) -> DataStreamWriter:
@@ -57,6 +59,9 @@ class TableJob(StreamJob):
         return tables
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
+        # Without the checkpoint, batches would be numbered from 0 again and be taken for repeats.
+        if self.latest().batch_id >= 0 and not Folder(self.spark, self.checkpoint).paths("offsets"):
+            raise FileNotFoundError(f"{self.checkpoint} is missing; restore it, or start the job in a new folder")
         return self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(self.apply)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -35,6 +37,12 @@ def test_absent_optional_columns_are_skipped_and_extra_ones_cleaned_as_text(spar
     assert rows_of(clean) == [(1, "1", day("2020-01-02"), "03:04", "Seen By/Unit", None, 2020, 1, "Jan", "Thursday", 3)]
 
 
+def test_fields_that_a_reader_has_typed_already_are_cleaned_all_the_same(spark):
+    typed = {"incident_key": [12], "occur_date": [day("2020-01-02")], "precinct": [75.0], "latitude": [math.nan]}
+    clean = clean_incidents(frame(spark, seq=[1], occur_time=["3:04:05"], **typed))
+    assert rows_of(clean, *typed) == [("12", day("2020-01-02"), 75, None)]
+
+
 def test_key_date_and_time_are_required(spark):
     with pytest.raises(ValueError, match="occur_date, occur_time"):
         clean_incidents(frame(spark, seq=[1], incident_key=["1"]))

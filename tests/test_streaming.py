@@ -67,6 +67,13 @@ def test_shuffled_overlapping_deliveries_and_crashes_change_nothing(spark, awkwa
     assert_same_rows(job.result().toArrow(), run_sql(statement, awkward_dir))
 
 
+def test_a_job_that_has_tables_but_no_checkpoint_refuses_to_start(spark, tmp_path):
+    job, published = CleanTable(spark, str(tmp_path)), feed(spark, [{"incident_key": "1"}])
+    job.apply(published, batch_id=0)
+    with pytest.raises(FileNotFoundError, match="checkpoint"):
+        deliver(job, published)
+
+
 def test_an_earlier_publication_displaces_the_one_that_was_delivered_first(spark, tmp_path):
     job, keyless = CleanTable(spark, str(tmp_path)), {"feed_seq": 7, "incident_key": "(null)"}
     deliver(job, feed(spark, [{"feed_seq": 5, "incident_key": "tmp-1", "boro": "second"}, keyless]))
