@@ -31,6 +31,7 @@ def _keep_one(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable[..., Column], copies: str | None
 ) -> DataFrame:
     payload = F.struct(*[named(name) for name in rows.columns if name not in keys])
-    kept = rows.groupBy(*keys).agg(pick(payload, F.struct(*order)).alias("_row"), F.count("*").alias("_copies"))
+    packed = rows.select(*keys, F.struct(*order).alias("_order"), payload.alias("_row"))
+    kept = packed.groupBy(*keys).agg(pick("_row", "_order").alias("_row"), F.count("*").alias("_copies"))
     columns = [name if name in keys else f"_row.{quoted(name)}" for name in rows.columns]
     return kept.selectExpr(*columns, *([f"_copies AS {copies}"] if copies else []))
