@@ -6,6 +6,7 @@ import json
 
 import pytest
 
+from blotter.plans import extract
 from blotter.plans.extract import extract_snapshot, read_raw_snapshot
 from blotter.sources.fetches import fetch_outcomes, shifted_keys, trace_pages
 from blotter.sources.json_pages import SOURCE_COLUMNS, columns_for_keys, key_census, parse_responses, record_rows
@@ -79,6 +80,19 @@ def test_the_snapshot_has_complete_fetches_only_and_a_column_for_every_key(spark
     ]
 
 
+def test_more_pages_than_may_be_broadcast_give_the_same_records(spark, configure, monkeypatch, tmp_path):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(extract, "MOST_BROADCAST_PAGES", 1)
+    recorded = responses(spark, [page(0, keyed("1", "2")), page(0, keyed("8", "9")), page(1, keyed("3"))])
+    assert rows_of(extract_snapshot(recorded, str(tmp_path)).snapshot, "incident_key") == [("1",), ("2",), ("3",)]
+
+
+def test_too_many_keys_fail_the_extraction_rather_than_being_dropped(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(extract, "MOST_COLUMNS", 2)
+    with pytest.raises(ValueError, match="different keys"):
+        extract_snapshot(responses(spark, [page(0, [dict.fromkeys("abc")])]), str(tmp_path))
+
+
 def test_keys_that_would_clash_get_numbered_columns():
     keys = ["boro", "BORO", "Boro", "year", ""]
     columns = columns_for_keys(keys, reserved=["year"])
