@@ -2,63 +2,65 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from blotter.runtime import materialize
+from blotter.operators.joins import join_salted, salt_of
+from blotter.runtime import Steps, materialize
 
-EDGES_FOR_ONE_TASK = 500_000
+# A star of any size collapses in two passes under one order of the nodes, but only shrinks under each new one.
+_PASSES_PER_ORDER = 4
 
 
-def connected_components(edges: DataFrame, finish_below: int = EDGES_FOR_ONE_TASK) -> DataFrame:
-    """``(node, component)`` for every node of the undirected ``(a, b)`` edges; a component is named by some node.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``(node, component)`` for every node that the undirected ``(a, b)`` edges link to another.
 
-    Each pass merges every node into its neighbour with the lowest hash, which removes a constant share of
-    the nodes even along a thin chain. Once at most ``finish_below`` edges are counted, one task finishes.
+    A component is named by one of its nodes. Each pass merges every node into its neighbour with the lowest
+    hash, which removes a constant share of the nodes even along a thin chain, until no edge is left. Every
+    join is salted, so neither a hub nor the leader of a giant component gathers its rows in one task.
     """
-    merges = []
-    edges = _simplified(edges)
-    while edges.count() > finish_below:
-        leaders = _leaders(edges, seed=len(merges))
-        merges.append(leaders)
-        for end in ("a", "b"):
-            edges = edges.join(leaders.withColumnRenamed("node", end), end).drop(end).withColumnRenamed("leader", end)
-        edges = _simplified(edges)
-
-    node_type = edges.schema["a"].dataType.simpleString()
-    labels = materialize(edges.coalesce(1).mapInArrow(_label_in_memory, f"node {node_type}, component {node_type}"))
-    for leaders in reversed(merges):
-        merged = leaders.join(labels.withColumnRenamed("node", "leader"), "leader", "left")
-        labels = materialize(merged.select("node", F.coalesce("component", "leader").alias("component")))
-    return labels
+    with Steps(edges.sparkSession) as steps:
+        edges = steps.store(_simplified(edges))
+        merges = []
+        while not edges.isEmpty():
+            merges.append(steps.store(_leaders(edges, seed=len(merges) // _PASSES_PER_ORDER)))
+            contracted = steps.store(_simplified(_contracted(edges, merges[-1])))
+            steps.release(edges)
+            edges = contracted
+
+        labels = edges.select(F.col("a").alias("node"), F.col("a").alias("component")).limit(0)
+        for leaders in reversed(merges):
+            moves = leaders.where("is_first").select("node", "leader")
+            merged = join_salted(moves, labels.withColumnRenamed("node", "leader"), "leader", "node", "left")
+            labels = merged.select("node", F.coalesce("component", "leader").alias("component"))
+        return materialize(labels)
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
     proper = edges.where(F.col("a") != F.col("b"))
-    return materialize(proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    return proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
+    """Each node's leader, once for every salt among its neighbours; ``is_first`` marks one row per node."""
+
     def drawn(end: str) -> Column:
         return F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("node"))
 
-    ends = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(drawn("a"), drawn("b")).alias("best"))
-    return materialize(ends.groupBy("node").agg(F.min("best")["node"].alias("leader")))
-
-
-def _label_in_memory(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    batches = list(batches)
-    if not batches:
-        return
-    nodes = pa.concat_arrays([batch[end] for end in ("a", "b") for batch in batches]).dictionary_encode()
-    a, b = np.split(nodes.indices.to_numpy(), 2)
-    root = np.arange(len(nodes.dictionary))
-    while not np.array_equal(root[a], root[b]):
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-        while not np.array_equal(root, root[root]):
-            root = root[root]
-    yield pa.record_batch({"node": nodes.dictionary, "component": nodes.dictionary.take(root)})
+    def seen_from(end: str, other: str) -> Column:
+        return F.struct(F.col(end).alias("node"), salt_of(edges, other).alias("salt"))
+
+    both_ends = F.array(seen_from("a", "b"), seen_from("b", "a"))
+    ends = edges.select(F.inline(both_ends), F.least(drawn("a"), drawn("b")).alias("best"))
+    of_node = Window.partitionBy("node")
+    leader = F.min("best").over(of_node)["node"].alias("leader")
+    is_first = (F.col("salt") == F.min("salt").over(of_node)).alias("is_first")
+    return ends.groupBy("node", "salt").agg(F.min("best").alias("best")).select("node", "salt", leader, is_first)
+
+
+def _contracted(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+    edges = edges.withColumns({"a_salt": salt_of(edges, "b"), "b_salt": salt_of(edges, "a")})
+    for end in ("a", "b"):
+        of_end = leaders.select("node", "salt", "leader").toDF(end, f"{end}_salt", f"{end}_leader")
+        edges = edges.join(of_end, [end, f"{end}_salt"])
+    return edges.select(F.col("a_leader").alias("a"), F.col("b_leader").alias("b"))

@@ -4,13 +4,30 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 LARGE_GROUP_ROWS = 10_000
 MOST_BROADCAST_GROUPS = 1000
 
 
+def salt_of(rows: DataFrame, value: str | Column) -> Column:
+    """Deals the rows of one key over as many tasks as a shuffle has, by a ``value`` that differs between them."""
+    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return F.pmod(F.xxhash64(value), F.lit(salts)).cast("int")
+
+
+def join_salted(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str | Column, how: str = "inner") -> DataFrame:
+    """Join ``rows``, in which any ``key`` may be hot, with a ``lookup`` table of any size and one row per key.
+
+    Each lookup row is copied to the salts that its key really has, so a rare key costs one copy and the rows
+    of a hot or null key spread over all tasks. ``rows`` is read twice; ``how`` is an inner or a left kind of join.
+    """
+    salted = rows.withColumn("_salt", salt_of(rows, spread_by))
+    copies = salted.select(key, "_salt").distinct().join(lookup, key)
+    return salted.join(copies, [key, "_salt"], how).drop("_salt")
+
+
 def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], size: str) -> DataFrame:
     """Give each row the values of its group, however uneven the groups are.
 

@@ -8,6 +8,7 @@ import tempfile
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from typing import Self
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +28,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def _temporary_folder(master: str) -> str:
-    if not master.startswith("local"):
+    if master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
     folder = tempfile.mkdtemp(prefix="blotter-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)
@@ -45,10 +46,43 @@ def materialize(rows: DataFrame) -> DataFrame:
     Besides cutting lineage this tells the planner the real size, so a join broadcasts the result only
     when it is below ``spark.sql.autoBroadcastJoinThreshold`` and shuffles it otherwise.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "step")
+    return _store(rows, scratch_folder(rows.sparkSession, "step"))
+
+
+def _store(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+class Steps:
+    """Stores the intermediate results of one computation, like ``materialize``, and removes them when it ends.
+
+    Only folders that this object has created are ever removed. Whatever outlives the ``with`` block must not
+    read from them, so store the final result with ``materialize``.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folders: dict[DataFrame, str] = {}
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        for step in list(self._folders):
+            self.release(step)
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` once into the shared folder."""
+        folder = scratch_folder(self._spark, "step")
+        step = _store(rows, folder)
+        self._folders[step] = folder
+        return step
+
+    def release(self, step: DataFrame) -> None:
+        """Remove a result of ``store`` that nothing will read again."""
+        path = self._spark._jvm.org.apache.hadoop.fs.Path(self._folders.pop(step))
+        path.getFileSystem(self._spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
 
 
 def pin(rows: DataFrame) -> DataFrame:
