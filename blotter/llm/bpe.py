@@ -73,7 +73,7 @@ def _encode(texts: DataFrame, definition: str) -> DataFrame:
 def _leaves(texts: DataFrame, leaf_bytes: int) -> DataFrame:
     """Each text as a power of two of equally long parts, cut between characters."""
     count = F.pow(F.lit(2), F.ceil(F.log2(F.octet_length("text") / leaf_bytes))).cast("int")
-    sized = texts.select(document_key().alias("document"), "text", count.alias("count"))
+    sized = texts.select(document_key(texts).alias("document"), "text", count.alias("count"))
     numbered = sized.withColumn("width", F.ceil(F.length("text") / F.col("count")).cast("int")).select(
         "document", "text", "width", F.explode(F.sequence(F.lit(0), F.col("count") - 1)).alias("leaf")
     )

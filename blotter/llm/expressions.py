@@ -15,13 +15,14 @@ def or_empty(name: str) -> Column:
     return F.coalesce(F.col(name), F.lit(""))
 
 
-def document_key() -> Column:
+def document_key(docs: DataFrame) -> Column:
     """Identifies a document by ``doc_id`` and ``text``, even where ids are null or repeated.
 
     The key is never null, sorts by id with null ids last, and is shared only by repeats of one row.
     """
-    unnamed = F.col("doc_id").isNull().alias("unnamed")
-    return F.struct(unnamed, F.col("doc_id").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
+    # Typed as a stored copy reads back, so that a join with one needs no cast and its partitioning can be reused.
+    stored = f"struct<unnamed: boolean, doc_id: {docs.schema['doc_id'].dataType.simpleString()}, text_hash: bigint>"
+    return F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64("text")).cast(stored)
 
 
 def whole_row(rows: DataFrame) -> Column:

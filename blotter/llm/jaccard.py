@@ -51,7 +51,7 @@ def link_near_duplicates(
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Exactly one whole row of each component of ``link_near_duplicates``: the one with the smallest id."""
     leaders = _link(docs, width, percent, SETS_PER_BLOCK).where(F.col("key") == F.col("leader")).select("key")
-    kept = docs.select(document_key().alias("key"), whole_row(docs).alias("row")).join(leaders, "key", "left_semi")
+    kept = docs.select(document_key(docs).alias("key"), whole_row(docs).alias("row")).join(leaders, "key", "left_semi")
     repeat = F.row_number().over(Window.partitionBy("key").orderBy("key"))
     return kept.withColumn("repeat", repeat).where(F.col("repeat") == 1).select("row.*")
 
@@ -65,7 +65,7 @@ def _link(docs: DataFrame, width: int, percent: int, sets_per_block: int) -> Dat
         return link_tile(tile, percent)
 
     with Steps(docs.sparkSession) as steps:
-        texts, groups = shared_passages(docs.select(document_key().alias("key"), "text"), width, steps)
+        texts, groups = shared_passages(docs.select(document_key(docs).alias("key"), "text"), width, steps)
         sets = steps.store(_linkable_sets(texts, groups, percent))
         tiles = _tiles(sets, sets_per_block).groupBy("cell", "low", "high")
         found = steps.store(tiles.applyInArrow(link, "set_id bigint, root bigint, links bigint"))

@@ -29,10 +29,10 @@ def remove_repeated_chunks(docs: DataFrame, window: int = 2, paragraph_words: in
     the same result. An empty table gives no rows.
     """
     suspects = _suspects(docs, window, paragraph_words)
-    # Spark prunes no fields inside an array, so the two uses below read the same shuffle instead of one each.
-    wrapped = docs.select(document_key().alias("document"), F.array(whole_row(docs)).alias("rows"))
+    # Spark prunes no fields behind ``element_at``, so the two uses below read the same shuffle instead of one each.
+    wrapped = docs.select(document_key(docs).alias("document"), F.array(whole_row(docs)).alias("rows"))
     marked = wrapped.join(suspects, "document", "left")
-    row = F.col("rows")[0]
+    row = F.element_at("rows", 1)
 
     def chunks_of(lines: Column) -> Column:
         return F.transform("spans", lambda span: F.struct(span.alias("span"), _bytes_of(lines, span).alias("bytes")))
@@ -76,7 +76,7 @@ def line_chunks(text: Column, window: int = 2, paragraph_words: int = 50) -> Col
 def _suspects(docs: DataFrame, window: int, paragraph_words: int) -> DataFrame:
     """Per document, the ``spans`` of the chunks whose hash occurs more than once in the corpus."""
     with Steps(docs.sparkSession) as steps:
-        keyed = docs.select(document_key().alias("document"), "text")
+        keyed = docs.select(document_key(docs).alias("document"), "text")
         chunks = steps.store(keyed.select("document", F.inline(line_chunks(F.col("text"), window, paragraph_words))))
         repeated = chunks.groupBy("hash").count().where(F.col("count") > 1).select("hash")
         suspects = join_salted(chunks, repeated, "hash", "document")
