@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from blotter.llm.fitting import SparseRows, minimize
+from blotter.llm.fitting import SparseRows, dot, minimize
 from blotter.llm.html_blocks import Block
 
 
@@ -66,8 +66,8 @@ def fit_crf(pages: Sequence[Sequence[Block]], labels: Sequence[bool], penalty: f
         log_total, main, pairs = _marginals(scores, np.exp(transitions)[kinds], columns)
         expected = np.stack([pairs[kinds == kind].sum(axis=0) for kind in (0, 1)])
         gradient = np.append(expected - observed, features.transposed_times((main - truth)[:, None]))
-        loss = log_total - scores @ truth - (transitions * observed).sum()
-        return loss + penalty / 2 * (flat @ flat), gradient + penalty * flat
+        loss = log_total - dot(scores, truth) - (transitions * observed).sum()
+        return loss + penalty / 2 * dot(flat, flat), gradient + penalty * flat
 
     fitted = minimize(objective, 8 + len(numbers))
     return BlockModel(fitted[:8].reshape(2, 2, 2).tolist(), dict(zip(numbers, fitted[8:].tolist(), strict=True)))

@@ -16,6 +16,11 @@ def bounded_sample(labelled: DataFrame, max_rows: int) -> DataFrame:
     return labelled.dropna().distinct().orderBy(F.xxhash64(*labelled.columns)).limit(max_rows)
 
 
+def dot(one: np.ndarray, other: np.ndarray) -> float:
+    """The inner product on one thread. On a busy machine, waking the BLAS threads takes far longer than the sum."""
+    return np.einsum("i,i", one, other)
+
+
 def minimize(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], size: int, steps: int = 60) -> np.ndarray:
     """Limited-memory BFGS from zero, for a convex ``objective`` that returns its value and gradient."""
     point = np.zeros(size)
@@ -23,11 +28,11 @@ def minimize(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], size:
     history: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=8)
     for _ in range(steps):
         move = -_inverse_hessian_times(gradient, history)
-        while (trial := objective(point + move))[0] > value + 1e-4 * (gradient @ move):
+        while (trial := objective(point + move))[0] > value + 1e-4 * dot(gradient, move):
             move /= 2
         change = trial[1] - gradient
         point, (value, gradient) = point + move, trial
-        if move @ change < 1e-7:
+        if dot(move, change) < 1e-7:
             break
         history.append((move, change))
     return point
@@ -35,15 +40,15 @@ def minimize(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], size:
 
 def _inverse_hessian_times(gradient: np.ndarray, history: Sequence[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
     if not history:
-        return gradient / max(np.linalg.norm(gradient), 1)
+        return gradient / max(dot(gradient, gradient) ** 0.5, 1)
     result, factors = gradient.copy(), []
     for move, change in reversed(history):
-        factors.append(move @ result / (move @ change))
+        factors.append(dot(move, result) / dot(move, change))
         result -= factors[-1] * change
     move, change = history[-1]
-    result *= move @ change / (change @ change)
+    result *= dot(move, change) / dot(change, change)
     for move, change in history:
-        result += move * (factors.pop() - change @ result / (move @ change))
+        result += move * (factors.pop() - dot(change, result) / dot(move, change))
     return result
 
 
@@ -79,7 +84,7 @@ def fit_logistic(features: SparseRows, labels: np.ndarray, classes: int, penalty
         logs = log_softmax(features.times(weights[:-1]) + weights[-1])
         errors = np.exp(logs) - targets
         gradient = np.vstack([features.transposed_times(errors), errors.sum(axis=0)]).ravel()
-        return penalty / 2 * (flat @ flat) - (logs * targets).sum(), gradient + penalty * flat
+        return penalty / 2 * dot(flat, flat) - (logs * targets).sum(), gradient + penalty * flat
 
     fitted = minimize(objective, (features.shape[1] + 1) * classes).reshape(-1, classes)
     return fitted[:-1], fitted[-1]

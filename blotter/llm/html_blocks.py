@@ -45,11 +45,38 @@ _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _OVERLONG_NUMBER = re.compile(r"&#0*(\d{1,8})\d*")
 
+# Words and signs that are common in the short blocks around an article.
+_CLUTTER_CUE = re.compile(
+    r"[©|»]|copyright|rights reserved|cookie|privacy|subscri|newsletter|sign (?:in|up)|log ?in|advert|sponsor|share this",
+    re.IGNORECASE,
+)
+_SHORT_BLOCK = 300
+
 # Words of class names are cut to this length, so that "comment" and "comments" are one feature.
 _STEM = 6
+
+# Elements and class names that usually hold an article, and those that usually hold something else. The nearest
+# such ancestor is a feature, which lets the model carry what it learns about one name over to the others.
+_CONTENT_TAGS, _CONTENT_NAMES = "article main", "article post entry story content main text prose"
+_CLUTTER_TAGS = "nav aside footer form dialog menu"
+_CLUTTER_NAMES = """
+    nav navbar navigation menu breadcrumb pagination tabs toc masthead topbar banner branding
+    sidebar side widget related recommended popular trending complementary rail teaser
+    footer foot bottom copyright legal colophon newsletter subscribe signup search login form
+    comment discussion disqus response reply replies thread feedback
+    ad ads adsense advert sponsor promo cookie consent notice alert gdpr modal popup paywall disclaimer
+    share sharing social tags toolbar byline meta author
+"""
+
 # A block is described by this many of the tags and names around it, the innermost first.
 _CONTEXT = 48
 
+_ROLES = {
+    feature: role
+    for role, tags, names in (("content", _CONTENT_TAGS, _CONTENT_NAMES), ("clutter", _CLUTTER_TAGS, _CLUTTER_NAMES))
+    for feature in [f"in:{tag}" for tag in tags.split()] + [f"name:{name[:_STEM]}" for name in names.split()]
+}
+
 
 @dataclass(slots=True)
 class _Element:
@@ -58,6 +85,8 @@ class _Element:
     names: tuple[str, ...] = ()
     block: _Element | None = None
     container: _Element | None = None
+    role: str = ""
+    outer_role: str = ""
     is_hidden: bool = False
     is_link: bool = False
     prose: int = 0
@@ -98,6 +127,8 @@ class _OpenElements:
         parent = self.stack[-1] if self.stack else _Element("", ())
         names = _names(attributes) if attributes and tag not in ("html", "body") else ()
         element = _Element(tag, (f"in:{tag}", *names, *parent.context)[:_CONTEXT], names, parent.block, parent.container)
+        role = min(filter(None, map(_ROLES.get, element.context[: len(names) + 1])), default="")
+        element.role, element.outer_role = (role, parent.role) if role else (parent.role, parent.outer_role)
         element.is_hidden = parent.is_hidden or bool(attributes and tag not in ("html", "body") and _hides(attributes))
         element.is_link = parent.is_link or tag in ("button", "label") or (tag == "a" and "href" in attributes.lower())
         if tag in BLOCK_TAGS or not self.stack:
@@ -162,6 +193,7 @@ def leaf_blocks(page: str) -> list[Block]:
         element.container.prose += round(len(text) * (1 - link_share))
     most_prose = max((element.container.prose for _, _, element in runs), default=0) or 1
     siblings = Counter(id(element.container) for _, _, element in runs)
+    core = [place for place, (_, _, element) in enumerate(runs) if element.container.prose == most_prose] or [0]
 
     blocks, previous, headed = [], None, set()
     for place, (text, link_share, element) in enumerate(runs):
@@ -171,17 +203,21 @@ def leaf_blocks(page: str) -> list[Block]:
         features = [
             *dict.fromkeys(element.context),
             *(f"own {name}" for name in element.names),
+            *(f"container {name}" for name in container.names),
+            f"role:{element.role}",
+            f"role:{element.role} within:{element.outer_role}",
             f"tag:{element.tag}",
             f"tag:{element.tag} named:{bool(element.names)}",
             f"tag:{element.tag} in:{container.tag}",
             f"length:{min(len(text).bit_length(), 10)}",
             f"links:{round(4 * link_share)}",
             f"sentence:{text[-1] in '.!?。'}",
-            f"marks:{'©' in text or '|' in text or '»' in text}",
+            f"cue:{len(text) < _SHORT_BLOCK and bool(_CLUTTER_CUE.search(text))}",
             f"prose:{4 * container.prose // most_prose}",
             f"siblings:{min(siblings[id(container)].bit_length(), 4)}",
             f"headline:{bool(headed)} here:{id(container) in headed}",
             f"place:{5 * place // len(runs)}",
+            f"tag:{element.tag} from core:{max(min(place - core[0], 0), -3) + min(max(place - core[-1], 0), 3)}",
         ]
         blocks.append(Block(text, features, container is previous))
         previous = container

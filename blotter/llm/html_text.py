@@ -13,7 +13,7 @@ from blotter.llm.html_blocks import leaf_blocks
 BLOCK_SEPARATOR = "\n\n"
 
 
-def train_block_model(labelled: DataFrame, penalty: float = 1.0, max_pages: int = 2000) -> BlockModel:
+def train_block_model(labelled: DataFrame, penalty: float = 0.5, max_pages: int = 2000) -> BlockModel:
     """Fit to pages of ``html`` and their ``main_text``, whose blocks are separated by empty lines.
 
     ``max_pages`` bounds the sample, which leaves out rows with nulls. A block counts as main text if it equals

@@ -165,6 +165,9 @@ def example_paragraphs(seed: int = 0) -> list[tuple[str, str]]:
     # Many open licences follow a reservation of rights, which then does not make the text proprietary.
     notices += [(f"All rights reserved. {notice}", family) for notice, family in rng.sample(notices, 40)]
     plain = [prose() for _ in range(300)] + [f"{prose()} {miss}" for miss in NEAR_MISSES * 4] + list(NEAR_MISSES)
+    # No single word of a notice makes one, so each also appears alone in plain prose.
+    lone_words = " ".join(FRAMES[3:]).replace("{}", "license").split()
+    plain += [f"{prose()} {rng.choice(['a', 'the', ''])} {word} {prose()}" for word in lone_words]
     return [(in_context(notice), family) for notice, family in notices] + [(text, NO_LICENSE) for text in plain]
 
 

@@ -26,6 +26,9 @@ PARTS = {
     "tools": (None, "share social sharing tags toolbar byline meta author-box"),
 }
 
+# Phrases that often stand in the text around an article.
+CLUTTER_PHRASES = ("Copyright", "All rights reserved", "We use cookies", "Privacy policy", "Subscribe", "Sponsored")
+
 
 class _Page:
     """One page, whose parts are marked by HTML5 elements, by class names, by both, or by nothing telling."""
@@ -64,6 +67,7 @@ class _Page:
 
     def _blurb(self) -> str:
         text = self._words(3, 14) + self._maybe(0.5, ".") if self._style == "opaque" else self._prose()
+        text = self._maybe(0.3, self._rng.choice(CLUTTER_PHRASES) + " ") + text
         return self._rng.choice([text, f"<p>{text}</p>", f'<p>{text} <a href="/">{self._words(1, 3)}</a></p>'])
 
     def _heading(self) -> str:
@@ -104,6 +108,7 @@ class _Page:
         return "".join(self._clutter(part) for part, chance in chances.items() if self._rng.random() < chance)
 
     def _main(self, tag: str, text: str) -> str:
+        text = self._maybe(0.02, self._rng.choice(CLUTTER_PHRASES) + " ") + text
         self.main_blocks.append(text)
         first, _, rest = text.partition(" ")
         linked = f'<a href="/">{first}</a> {rest}' if rest and self._rng.random() < 0.15 else text
@@ -150,8 +155,10 @@ class _Page:
         top = self._some(notice=0.3, header=0.6, menu=0.7, advert=0.35)
         centre = (self._article() if rng.random() < 0.95 else "") + self._some(comments=0.4, form=0.15)
         columns = [self._some(sidebar=0.25), centre, self._some(sidebar=0.5, advert=0.2)]
-        as_table = "<table><tr>" + "".join(f"<td>{column}</td>" for column in columns) + "</tr></table>"
-        middle = rng.choices(["".join(columns), self._part("wrapper", "".join(columns)), as_table], [4, 4, 1])[0]
+        if rng.random() < 0.12:
+            last_row = f"{rng.choice([*CLUTTER_PHRASES, ''])} {self._words(2, 8)}"
+            return f"<table><tr><td>{top}<tr><td>{'<td>'.join(columns)}<tr><td>{last_row}</table>"
+        middle = rng.choice(["".join(columns), self._part("wrapper", "".join(columns))])
         return f"<html><body>{top}{middle}{self._some(form=0.15, footer=0.85, notice=0.15)}</body></html>"
 
 
