@@ -1,7 +1,8 @@
 """Put locations back on the map whose latitude and longitude are missing or wrong.
 
 Most locations carry their position twice, in degrees and in feet on the city grid. Over one city the two are
-linearly related, so a least-squares fit on the sound ones recovers the degrees of the others from their feet.
+linearly related. A least-squares fit, repeated without the points that it fits worst, shows which degrees
+disagree with their feet and what they should be.
 """
 
 from __future__ import annotations
@@ -20,6 +21,10 @@ CITY_DEGREES = 1.5
 # Grid positions this many interquartile ranges beyond the quartiles would bend the fit, and are not learned from.
 FENCE = 5
 
+# Degrees agree with their grid position up to this many median residuals, and always within about 35 feet.
+AGREEING_RESIDUALS = 5
+AGREEING_DEGREES = 1e-4
+
 _FEET = ("x_coord", "y_coord")
 _DEGREES = ("latitude", "longitude")
 
@@ -31,31 +36,41 @@ class _City:
 
     def holds(self, latitude: Column, longitude: Column) -> Column:
         north, east = F.abs(latitude - F.lit(self.latitude)), F.abs(longitude - F.lit(self.longitude))
-        return (north <= CITY_DEGREES) & (east <= CITY_DEGREES)
+        return ((north <= CITY_DEGREES) & (east <= CITY_DEGREES)).eqNullSafe(True)
 
 
 def repair_coordinates(locations: DataFrame) -> DataFrame:
     """Each location's best known degrees, with the ``fault`` of the stored ones and the ``remedy`` applied.
 
-    Faults are ``missing``, ``swapped`` and ``outside_city``. Remedies are ``swap`` and ``from_grid``. Both are
-    null for a sound location; one with a fault but no remedy gets null degrees rather than a wrong place.
+    Faults are ``missing``, ``swapped``, ``outside_city``, and ``misplaced`` for degrees that disagree with a grid
+    position inside the city. Remedies are ``swap`` and ``from_grid``. Both are null for a sound location; one
+    with a fault but no remedy gets null degrees rather than a wrong place.
     """
-    latitude, longitude = map(F.col, _DEGREES)
+    stored = [F.col(axis) for axis in _DEGREES]
+    swapped = stored[::-1]
     city = _find_city(locations)
-    is_sound, is_swapped = city.holds(latitude, longitude), city.holds(longitude, latitude)
-    from_grid = _fit_degrees(locations.where(is_sound & is_gridded()))
+    from_grid, tolerance = _fit_robustly(locations.where(city.holds(*stored) & is_gridded()))
+    is_on_grid = is_gridded() & city.holds(*from_grid)
+
+    def is_right(degrees: list[Column]) -> Column:
+        return city.holds(*degrees) & (~is_on_grid | (_gap(degrees, from_grid) <= tolerance))
 
-    def outcome(remedy: str | None, *degrees: Column) -> Column:
+    def outcome(remedy: str | None, degrees: list[Column]) -> Column:
         fields = [value.alias(name) for value, name in zip(degrees, _DEGREES, strict=True)]
         return F.struct(F.lit(remedy).cast("string").alias("remedy"), *fields)
 
     repaired = (
-        F.when(is_sound, outcome(None, latitude, longitude))
-        .when(is_swapped, outcome("swap", longitude, latitude))
-        .when(is_gridded() & city.holds(*from_grid), outcome("from_grid", *from_grid))
+        F.when(is_right(stored), outcome(None, stored))
+        .when(is_right(swapped), outcome("swap", swapped))
+        .when(is_on_grid, outcome("from_grid", from_grid))
+    )
+    fault = (
+        F.when(is_right(stored), None)
+        .when(city.holds(*stored), "misplaced")
+        .when(city.holds(*swapped), "swapped")
+        .when(F.nanvl(stored[0] + stored[1], F.lit(None)).isNull(), "missing")
+        .otherwise("outside_city")
     )
-    is_missing = F.nanvl(latitude + longitude, F.lit(None)).isNull()
-    fault = F.when(is_sound, None).when(is_swapped, "swapped").when(is_missing, "missing").otherwise("outside_city")
     judged = locations.select("location_id", fault.alias("fault"), repaired.alias("repaired"))
     return judged.select("location_id", "fault", "repaired.*")
 
@@ -66,23 +81,39 @@ def _find_city(locations: DataFrame) -> _City:
     return _City(*positions.orderBy(F.desc("count"), *_DEGREES).drop("count").first() or ())
 
 
-def _fit_degrees(sound: DataFrame) -> list[Column]:
-    """Latitude and longitude as linear functions of a row's grid position; null if ``sound`` cannot tell."""
-    unknown = [F.lit(None).cast("double")] * 2
-    quartiles = sound.approxQuantile(list(_FEET), [0.25, 0.75], 0.01)
-    if not all(quartiles):
-        return unknown
-    for axis, (low, high) in zip(_FEET, quartiles, strict=True):
-        sound = sound.where(F.col(axis).between(low - FENCE * (high - low), high + FENCE * (high - low)))
+def _gap(one: list[Column], other: list[Column]) -> Column:
+    return F.hypot(one[0] - other[0], one[1] - other[1])
 
+
+def _fit_robustly(points: DataFrame) -> tuple[list[Column], float]:
+    """Degrees as functions of a row's grid position, and how far stored ones may lie from them.
+
+    The fit is repeated on the points that agree with it for as long as that halves the tolerance.
+    """
+    for axis, quartiles in zip(_FEET, points.approxQuantile(list(_FEET), [0.25, 0.75], 0.01), strict=True):
+        low, high = quartiles or (0, 0)
+        points = points.where(F.col(axis).between(low - FENCE * (high - low), high + FENCE * (high - low)))
+    agreeing, earlier = points, float("inf")
+    while True:
+        fitted = _fit_degrees(agreeing)
+        residual = _gap([F.col(axis) for axis in _DEGREES], fitted)
+        median = points.agg(F.percentile_approx(residual, 0.5)).first()[0] or 0
+        tolerance = max(AGREEING_RESIDUALS * median, AGREEING_DEGREES)
+        if tolerance > earlier / 2:
+            return fitted, tolerance
+        agreeing, earlier = points.where(residual <= tolerance), tolerance
+
+
+def _fit_degrees(points: DataFrame) -> list[Column]:
+    """Latitude and longitude by least squares on the grid position; null if ``points`` cannot tell."""
     axes = (*_FEET, *_DEGREES)
-    moments = sound.agg(
+    moments = points.agg(
         F.array(*map(F.avg, axes)), *[F.array(*[F.covar_pop(feet, axis) for axis in axes]) for feet in _FEET]
     )
     means, *covariances = moments.first()
-    within_feet, with_degrees = np.hsplit(np.array(covariances), 2)
+    within_feet, with_degrees = np.hsplit(np.nan_to_num(np.array(covariances, float)), 2)
     if np.linalg.matrix_rank(within_feet, rtol=1e-9) < 2:
-        return unknown
+        return [F.lit(None).cast("double")] * 2
     east, north = F.col("x_coord") - means[0], F.col("y_coord") - means[1]
     slopes = np.linalg.solve(within_feet, with_degrees).T.tolist()
     return [mean + by_x * east + by_y * north for mean, (by_x, by_y) in zip(means[2:], slopes, strict=True)]

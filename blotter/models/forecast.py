@@ -1,23 +1,31 @@
 """Forecast each borough's monthly incidents as a yearly level times a seasonal share.
 
-The level is the last twelve months, moved a little along the recent trend. A month's share is the median of
-its shares in recent years, so that one exceptional day does not become a season.
+Every year of the history counts, weighted by its age. How fast level and season forget, and how much of the trend
+carries on, differs between candidate models; one of them simply repeats the last year. Each candidate is tested on
+the years before the forecast, and the forecast is their average, weighted steeply by how well they did.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from itertools import product
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.functions.columns import constant
 from blotter.runtime import materialize
 
-HISTORY_YEARS = 7
-TREND_DAMPING = 0.5
-LARGEST_TREND = 0.03
+# A year's weight relative to the year after it, and the part of the trend that continues.
+DECAYS = (0.0, 0.3, 0.6, 0.9)
+TREND_STRENGTHS = (0.0, 0.5, 1.0)
+TREND_DECAY = 0.85
+BACK_TEST_DECAY = 0.6
+
+# A candidate's weight falls with this power of its back-test error.
+SELECTIVITY = 12
 
-# Incidents added to every month of the history, which flattens the season of a borough with few of them.
-SEASON_PRIOR = 2
+_RESULT = "boro string, year int, month int, actual_count bigint, forecast_count double"
 
 
 def forecast_months(view: DataFrame) -> DataFrame:
@@ -27,42 +35,48 @@ def forecast_months(view: DataFrame) -> DataFrame:
     counts = materialize(known.groupBy("boro", month_no.alias("month_no")).agg(F.count("*").alias("incidents")))
     last_month_no = counts.agg(F.max("month_no")).first()[0] or 0
     last_year = last_month_no // 12
-    history_ends = {last_year: last_year * 12 - 1, last_year + 1: last_month_no}
-
-    forecasts = _extrapolate(_histories(counts, history_ends))
-    actual = F.when(F.col("year") == last_year, F.coalesce("incidents", F.lit(0)))
-    return (
-        forecasts.withColumn("month_no", F.col("year") * 12 + F.col("month") - 1)
-        .join(counts, ["boro", "month_no"], "left")
-        .select("boro", "year", "month", actual.alias("actual_count"), "forecast_count")
-    )
-
-
-def _histories(counts: DataFrame, history_ends: dict[int, int]) -> DataFrame:
-    """For each borough and forecast ``year``, every month it may learn from, with ``years_back`` from 0."""
-    months = [
-        {"year": year, "month_no": end - back, "month": (end - back) % 12 + 1, "years_back": back // 12}
-        for year, end in history_ends.items()
-        for back in range(12 * HISTORY_YEARS)
-    ]
-    calendar = constant(months, "array<struct<year: int, month_no: int, month: int, years_back: int>>")
-    wanted = counts.select("boro").distinct().select("boro", F.inline(calendar))
-    return wanted.join(counts, ["boro", "month_no"], "left").fillna(0, ["incidents"])
-
-
-def _extrapolate(histories: DataFrame) -> DataFrame:
-    total, level = F.col("total"), F.col("level")
-    share = (F.col("incidents") + SEASON_PRIOR) / (total + 12 * SEASON_PRIOR)
-    fitted = (
-        histories.withColumn("total", F.sum("incidents").over(Window.partitionBy("boro", "year", "years_back")))
-        .groupBy("boro", "year", "month")
-        .agg(
-            F.coalesce(F.median(F.when(total > 0, share)), F.lit(1.0)).alias("share"),
-            F.min_by(total, "years_back").alias("level"),
-            F.regr_slope(F.when(total > 0, total), -F.col("years_back")).alias("slope"),
+
+    def forecast_borough(series: pa.Table) -> pa.Table:
+        """A borough's series has one row per month, so its size follows the calendar."""
+        months, incidents = series["month_no"].to_numpy(), series["incidents"].to_numpy()
+        actual = _years_through(months, incidents, last_year * 12 + 11)[-1].astype(int).tolist()
+        forecasts = [_next_year(_years_through(months, incidents, end)) for end in (last_year * 12 - 1, last_month_no)]
+        return pa.table(
+            {
+                "boro": pa.repeat(series["boro"][0], 24),
+                "year": np.repeat(np.int32([last_year, last_year + 1]), 12),
+                "month": np.tile(np.arange(1, 13, dtype=np.int32), 2),
+                "actual_count": actual + [None] * 12,
+                "forecast_count": np.concatenate(forecasts),
+            }
         )
-    )
-    step = TREND_DAMPING * F.coalesce("slope", F.lit(0.0))
-    next_level = level + F.greatest(F.least(step, LARGEST_TREND * level), -LARGEST_TREND * level)
-    season = F.col("share") / F.sum("share").over(Window.partitionBy("boro", "year"))
-    return fitted.select("boro", "year", "month", (next_level * season).alias("forecast_count"))
+
+    return counts.groupBy("boro").applyInArrow(forecast_borough, _RESULT)
+
+
+def _years_through(months: np.ndarray, incidents: np.ndarray, end: int) -> np.ndarray:
+    """The counts of each twelve months up to month ``end``, oldest first, with a column per calendar month."""
+    months, incidents = months[months <= end], incidents[months <= end]
+    years_back = (end - months) // 12
+    years = np.zeros((years_back.max(initial=0) + 1, 12))
+    years[years_back, months % 12] = incidents
+    return years[::-1]
+
+
+def _next_year(years: np.ndarray) -> np.ndarray:
+    season_decay, level_decay, strength = np.array(list(product(DECAYS, DECAYS, TREND_STRENGTHS))).T[:, :, None]
+    season = level_sums = trend_sums = 0
+    errors, forecasts = np.zeros(len(strength)), years[0]
+    for age, months in enumerate(years, -len(years)):
+        errors = BACK_TEST_DECAY * errors + np.abs(forecasts - months).sum(axis=-1)
+        total = months.sum()
+        season = season_decay * season + months
+        level_sums = level_decay * level_sums + [1, age, total]
+        trend_sums = TREND_DECAY * trend_sums + np.array([1, age, total, age * age, age * total])
+
+        _, mean_age, mean_total, mean_square, mean_product = trend_sums / trend_sums[0]
+        slope = (mean_product - mean_age * mean_total) / max(mean_square - mean_age**2, 1e-6)
+        _, level_age, level = (level_sums / level_sums[:, :1]).T[:, :, None]
+        next_total = np.maximum(level + strength * slope * (age + 1 - level_age), 0)
+        forecasts = next_total * (season + 1e-9) / (season + 1e-9).sum(axis=1, keepdims=True)
+    return np.average(forecasts, axis=0, weights=((errors.min() + 1e-6) / (errors + 1e-6)) ** SELECTIVITY)

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.models.holdout import TEST, TRAIN, in_role, with_data_role
+from blotter.operators.joins import join_salted
 from blotter.runtime import materialize
 from blotter.schema import Tables
 
@@ -19,31 +20,28 @@ from blotter.schema import Tables
 PRIOR_WEIGHTS = {"description": 20, "month": 100, "daypart": 200}
 CLASS_PRIOR_WEIGHT = 2
 
-# A value gets a rate of its own if at least one in this many training incidents has it. No feature can have more
-# such values than that, which bounds the size of the model.
-MOST_VALUES = 200_000
-
 
 def predict_location_type(tables: Tables) -> DataFrame:
     """For each dated incident with a location: its role, stored type, ``p_inside`` and ``predicted_type``."""
     stored = F.col("loc_of_occur_desc")
     examples = with_data_role(materialize(_features(tables)), stored.isin("Inside", "Outside"))
-    counts = materialize(
-        in_role(examples, TRAIN)
-        .unpivot(["loc_of_occur_desc"], ["class", *PRIOR_WEIGHTS], "feature", "value")
-        .groupBy("feature", "value")
-        .agg(F.count("*").alias("seen"), F.count_if(stored == "Inside").alias("inside"))
+    features = ("class", *PRIOR_WEIGHTS)
+    facts = ["incident_key", "data_role", "loc_of_occur_desc"]
+    traits = examples.unpivot(facts, features, "feature", "value").select(
+        *facts, F.struct("feature", "value").alias("trait")
     )
-    seen, inside = counts.where(F.col("feature") == "class").agg(F.sum("seen"), F.sum("inside")).first()
+    tallies = F.count("*").alias("seen"), F.count_if(stored == "Inside").alias("inside")
+    counts = materialize(in_role(traits, TRAIN).groupBy("trait").agg(*tallies))
+    feature = F.col("trait.feature")
+    seen, inside = counts.where(feature == "class").agg(F.sum("seen"), F.sum("inside")).first()
     overall_rate = ((inside or 0) + 1) / ((seen or 0) + 2)
 
-    common = counts.where(F.col("seen") >= (seen or 0) / MOST_VALUES)
-    for feature in ("class", *PRIOR_WEIGHTS):
-        learned = common.where(F.col("feature") == feature).select("value", "seen", "inside")
-        rates = F.broadcast(learned.toDF(feature, f"{feature}_seen", f"{feature}_inside"))
-        examples = examples.join(rates, feature, "left")
+    # There may be as many descriptions as incidents, and one class may have a third of them.
+    counted = join_salted(traits, counts, "trait", "incident_key", "left")
+    own = [F.max(F.when(feature == name, F.struct("seen", "inside"))).alias(name) for name in features]
+    examples = materialize(counted.groupBy(*facts).agg(*own))
     base = _rate("class", F.lit(overall_rate), CLASS_PRIOR_WEIGHT)
-    shifts = [_logit(_rate(feature, base, weight)) - _logit(base) for feature, weight in PRIOR_WEIGHTS.items()]
+    shifts = [_logit(_rate(name, base, weight)) - _logit(base) for name, weight in PRIOR_WEIGHTS.items()]
     p_inside = 1 / (1 + F.exp(-sum(shifts, _logit(base))))
     return examples.select("incident_key", "data_role", stored, p_inside.alias("p_inside")).withColumn(
         "predicted_type", F.when(F.col("p_inside") >= 0.5, "Inside").otherwise("Outside")
@@ -82,7 +80,7 @@ def _features(tables: Tables) -> DataFrame:
 
 
 def _rate(feature: str, prior: Column, weight: int) -> Column:
-    inside, seen = (F.coalesce(f"{feature}_{name}", F.lit(0)) for name in ("inside", "seen"))
+    inside, seen = (F.coalesce(f"{feature}.{name}", F.lit(0)) for name in ("inside", "seen"))
     return (inside + weight * prior) / (seen + weight)
 
 

@@ -14,7 +14,7 @@ from blotter.functions.columns import constant
 from blotter.functions.geo import grid_index
 from blotter.models.holdout import TEST, TRAIN, in_role, with_data_role
 from blotter.operators.joins import join_groups
-from blotter.runtime import materialize, run_together
+from blotter.runtime import Steps, materialize, run_together
 
 CELL_FEET = 100
 
@@ -23,8 +23,9 @@ POOL_SIDES = (1, 4, 16)
 LEAST_VOTES = 3
 LEAST_MAJORITY = 0.8
 
-# The size of the fallback model. Precincts too rare to get a centre are still predicted through their cells.
-MOST_CENTRES = 1000
+# Centres are looked for in squares of this many cells a side, and then in squares larger by the factor each time.
+FIRST_SEARCH_SIDE = 64
+SEARCH_GROWTH = 16
 
 _CELL = ["cell_x", "cell_y"]
 _POOL = ["pool_x", "pool_y"]
@@ -38,7 +39,7 @@ def predict_precinct(incidents: DataFrame) -> DataFrame:
     examples = with_data_role(examples, F.col("precinct").isNotNull())
     vote = F.when(F.col("data_role") == TRAIN, F.col("precinct")).alias("vote")
     areas = _learn_areas(materialize(examples.groupBy(*_CELL, vote).count()))
-    predicted = join_groups(examples, materialize(areas), _CELL, "incidents")
+    predicted = join_groups(examples, areas, _CELL, "incidents")
     return predicted.select("incident_key", "data_role", "precinct", "predicted_precinct")
 
 
@@ -51,15 +52,26 @@ def holdout_accuracy(predictions: DataFrame) -> float | None:
 def _learn_areas(counts: DataFrame) -> DataFrame:
     """The ``predicted_precinct`` of every cell, from its incidents counted by ``vote``, which only training casts."""
     votes = counts.where(F.col("vote").isNotNull())
-    majorities, nearest = run_together(
-        counts.sparkSession, lambda: materialize(_majorities(votes)), lambda: _nearest_precinct(votes)
-    )
-    cells = counts.groupBy(*_CELL).agg(F.sum("count").alias("incidents"))
-    for side in POOL_SIDES:
-        decided = majorities.where(F.col("side") == side).select(*_POOL, F.col("winner").alias(f"by_{side}"))
-        cells = cells.withColumns(_pool_of(side)).join(decided, _POOL, "left")
-    prediction = F.coalesce(*[f"by_{side}" for side in POOL_SIDES], nearest)
-    return cells.select(*_CELL, "incidents", prediction.alias("predicted_precinct"))
+    medians = [F.percentile(axis, 0.5, F.col("count")).alias(axis) for axis in _CELL]
+    with Steps(counts.sparkSession) as steps:
+        majorities, centres = run_together(
+            counts.sparkSession,
+            lambda: steps.store(_majorities(votes)),
+            lambda: steps.store(votes.groupBy("vote").agg(*medians)),
+        )
+        cells = counts.groupBy(*_CELL).agg(F.sum("count").alias("incidents"))
+        for side in POOL_SIDES:
+            decided = majorities.where(F.col("side") == side).select(*_POOL, F.col("winner").alias(f"by_{side}"))
+            cells = cells.withColumns(_pool_of(side)).join(decided, _POOL, "left")
+        majority = F.coalesce(*[f"by_{side}" for side in POOL_SIDES]).alias("predicted_precinct")
+        areas = searched = steps.store(cells.select(*_CELL, "incidents", majority))
+
+        is_open, side = F.col("predicted_precinct").isNull(), FIRST_SEARCH_SIDE
+        has_centres = not centres.isEmpty()
+        while has_centres and not searched.where(is_open).isEmpty():
+            searched = steps.store(_nearest_within(searched.where(is_open), centres, side))
+            areas, side = areas.where(~is_open).unionByName(searched), side * SEARCH_GROWTH
+        return materialize(areas)
 
 
 def _pool_of(side: int | Column) -> dict[str, Column]:
@@ -80,15 +92,15 @@ def _majorities(votes: DataFrame) -> DataFrame:
     )
 
 
-def _nearest_precinct(votes: DataFrame) -> Column:
-    """The precinct whose median cell is closest to a row's cell, the lowest on a tie; null without votes."""
-    medians = [F.percentile(axis, 0.5, F.col("count")).alias(axis) for axis in _CELL]
-    centres = votes.groupBy("vote").agg(F.sum("count").alias("incidents"), *medians)
-    learned = [centre.asDict() for centre in centres.orderBy(F.desc("incidents"), "vote").take(MOST_CENTRES)]
-
-    def measured(centre: Column) -> Column:
-        distance = F.hypot(*[F.col(axis) - centre[axis] for axis in _CELL])
-        return F.struct(distance, centre["vote"].alias("precinct"))
+def _nearest_within(cells: DataFrame, centres: DataFrame, side: int) -> DataFrame:
+    """Each cell with the precinct of the nearest centre, the lowest on a tie, or null if none is within ``side``.
 
-    candidates = constant(learned, "array<struct<vote: int, cell_x: double, cell_y: double>>")
-    return F.array_min(F.transform(candidates, measured))["precinct"]
+    Every centre that near lies in the cell's square of that side or in one of the eight around it.
+    """
+    around = centres.select("vote", F.struct(*_CELL).alias("centre"))
+    for pool, axis in zip(_POOL, _CELL, strict=True):
+        square = F.floor(F.col("centre")[axis] / side)
+        around = around.withColumn(pool, F.explode(F.sequence(square - 1, square + 1)))
+    distance = F.hypot(*[F.col(axis) - F.col("centre")[axis] for axis in _CELL])
+    nearest = F.min(F.when(distance <= side, F.struct(distance, "vote")))["vote"].alias("predicted_precinct")
+    return cells.withColumns(_pool_of(side)).join(around, _POOL, "left").groupBy(*_CELL, "incidents").agg(nearest)

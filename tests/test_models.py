@@ -137,6 +137,38 @@ def test_the_tested_year_plays_no_part_in_its_own_forecast(spark):
     assert [count for _, count in rows_of(forecasts, "boro", "forecast_count")] == pytest.approx([0] * 12 + [10] * 12)
 
 
+def forecast_of(spark, monthly):
+    """The forecasts, by year and month, for one borough with these counts by year and month."""
+    dates = [datetime.date(year, month, 1) for (year, month), count in monthly.items() for _ in range(count)]
+    forecasts = forecast_months(frame(spark, boro=["Queens"] * len(dates), occur_date=dates))
+    return {(row.year, row.month): row.forecast_count for row in forecasts.collect()}
+
+
+def test_a_season_that_began_recently_is_not_outvoted_by_older_years(spark):
+    monthly = {(y, m): 160 if y >= 2021 and 6 <= m <= 8 else 100 for y in range(2016, 2024) for m in range(1, 13)}
+    forecasts = forecast_of(spark, monthly)
+    assert sum(abs(forecasts[2023, month] - monthly[2023, month]) for month in range(1, 13)) <= 0.05 * 1380
+
+
+def test_a_steep_trend_is_followed(spark):
+    forecasts = forecast_of(spark, {(y, m): 50 * (y - 2015) for y in range(2016, 2024) for m in range(1, 13)})
+    assert sum(forecasts[2024, month] for month in range(1, 13)) == pytest.approx(5400, rel=0.005)
+
+
+def test_the_oldest_year_moves_the_forecast(spark):
+    random = np.random.default_rng(0)
+    monthly = {(year, month): random.poisson(40) for year in range(2006, 2024) for month in range(1, 13)}
+    assert abs(forecast_of(spark, monthly)[2024, 3] - forecast_of(spark, monthly | {(2006, 3): 300})[2024, 3]) > 0.1
+
+
+def test_each_of_very_many_small_precincts_keeps_its_centre(spark):
+    sites = [(precinct, 5000 * (precinct % 40) + 1, 5000 * (precinct // 40)) for precinct in range(1500)]
+    dated = [(*site, day(date)) for site in sites for date in ("2020-01-01", "2021-01-01", "2022-01-01")]
+    numbers, xs, ys, dates = zip(*dated, (39, 900_000, -800_000, day("2022-01-01")), strict=True)
+    rows = frame(spark, incident_key=range(len(xs)), precinct=numbers, x_coord=xs, y_coord=ys, occur_date=dates)
+    assert precincts.holdout_accuracy(precincts.predict_precinct(rows)) == 1
+
+
 def test_points_go_to_their_nearest_centre_and_centres_sit_at_their_means(spark, data_dir):
     rows = pandas_of(predictions.cluster_map_points(spark, data_dir))
     assert sorted(rows.incident_key) == sorted(run_sql(f"FROM {GRIDDED}", data_dir)["incident_key"].to_pylist())
@@ -172,6 +204,16 @@ def test_hidden_degrees_are_recovered_to_within_a_few_feet(spark, sample_dir):
     assert np.hypot(rows.latitude - rows.latitude_found, rows.longitude - rows.longitude_found).max() < 1e-5
 
 
+def test_degrees_that_disagree_with_the_grid_are_all_found_and_bend_nothing(spark, sample_dir):
+    locations = read_stored(spark, sample_dir).locations.where("latitude BETWEEN 40 AND 41 AND longitude < -73")
+    locations = locations.where("longitude > -75 AND x_coord > 0 AND y_coord > 0")
+    spoiled = F.expr("CASE location_id % 50 WHEN 0 THEN latitude + 1 WHEN 1 THEN NULL ELSE latitude END")
+    repaired = repair_coordinates(locations.withColumn("latitude", spoiled))
+    rows = pandas_of(locations).merge(pandas_of(repaired), on="location_id", suffixes=("", "_found"))
+    assert (rows.fault == "misplaced").equals(rows.location_id % 50 == 0)
+    assert np.hypot(rows.latitude - rows.latitude_found, rows.longitude - rows.longitude_found).lt(1e-5).all()
+
+
 def test_each_fault_gets_its_remedy_and_a_wild_grid_position_misleads_nothing(spark):
     def at(x, y, latitude, longitude):
         return {"x_coord": x, "y_coord": y, "latitude": latitude, "longitude": longitude}
