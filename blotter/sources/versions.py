@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, field, replace
 from functools import partial
 
@@ -48,22 +48,32 @@ class Version:
         """The folder names of a table, oldest first."""
         return self.tables[table]["parts"] if table in self else []
 
+    def paths(self, table: str) -> list[str]:
+        """The full paths of a table's folders."""
+        return [f"{self.root}/{table}/{part}" for part in self.parts(table)]
+
     def read(self, table: str, if_absent: StructType | None = None) -> DataFrame:
         """All rows of a table. One that was never written is an error, or empty with the schema ``if_absent``."""
-        if table not in self and if_absent is not None:
-            return self.spark.createDataFrame([], if_absent).limit(0)
-        return self._read(table, self.parts(table))
+        schema = StructType.fromJson(self.tables[table]["schema"]) if table in self else if_absent
+        if schema is None:
+            raise FileNotFoundError(f"{self.root} has no table {table}")
+        if not self.parts(table):
+            return self.spark.createDataFrame([], schema).limit(0)
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{table}")
+        return reader.parquet(*self.paths(table)).drop("write_id")
 
-    def read_newest(self, table: str) -> DataFrame:
-        """The rows that the last write added to a table."""
-        return self._read(table, self.parts(table)[-1:])
+    def read_newest(self, table: str, count: int = 1) -> DataFrame:
+        """The rows that the last ``count`` writes added to a table."""
+        return self._with_parts(table, self.parts(table)[-count:]).read(table)
 
-    def _read(self, table: str, parts: list[str]) -> DataFrame:
+    def _with_parts(self, table: str, parts: list[str]) -> Version:
         if table not in self:
-            raise FileNotFoundError(f"{self.root} has no table {table}")
-        schema, base = StructType.fromJson(self.tables[table]["schema"]), f"{self.root}/{table}"
-        reader = self.spark.read.schema(schema).option("basePath", base)
-        return reader.parquet(*[f"{base}/{part}" for part in parts]).drop("write_id")
+            return self
+        return replace(self, tables=self.tables | {table: self.tables[table] | {"parts": parts}})
+
+    def only_partitions(self, table: str, partitions: Collection[str]) -> Version:
+        """The version in which a table that ``overwrite_partitions`` wrote has just these ``column=value`` folders."""
+        return self._with_parts(table, [part for part in self.parts(table) if part.split("/")[1] in partitions])
 
     def append(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> Version:
         """Write ``rows`` and return the version that has them added to a table."""
@@ -80,6 +90,18 @@ class Version:
         """Write ``rows`` and return the version in which they are all of a table."""
         return self.without(table).append(table, rows, partition_by)
 
+    def overwrite_partitions(self, table: str, partitions: Collection[str], rows: DataFrame, column: str) -> Version:
+        """Write ``rows`` in place of a table's ``column=value`` folders ``partitions``, and keep its other ones."""
+        kept = [part for part in self.parts(table) if part.split("/")[1] not in partitions]
+        written = self.overwrite(table, rows.hint("rebalance", column), [column])
+        folders = Folder(self.spark, *written.paths(table)).paths(f"{column}=*")
+        return written._with_parts(table, kept + ["/".join(path.split("/")[-2:]) for path in folders])
+
+    def merge_newest(self, table: str, count: int, partition_by: Sequence[str] = ()) -> Version:
+        """Rewrite the last ``count`` parts of a table as one."""
+        older = self._with_parts(table, self.parts(table)[:-count])
+        return older.append(table, self.read_newest(table, count), partition_by)
+
     def together(self, *writes: Callable[[Version], Version]) -> Version:
         """Run writes to different tables at the same time, and return the version that has them all."""
         tables = dict(self.tables)
@@ -89,7 +111,7 @@ class Version:
 
     def unused_folders(self) -> list[str]:
         """The folders under ``root`` that were replaced, or left by a stopped job."""
-        used = {f"{table}/{part}" for table in self.tables for part in self.parts(table)}
+        used = {f"{table}/{part.split('/')[0]}" for table in self.tables for part in self.parts(table)}
         written = Folder(self.spark, self.root).paths("*/write_id=*")
         return [path for path in written if "/".join(path.split("/")[-2:]) not in used]
 

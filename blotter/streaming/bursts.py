@@ -2,62 +2,64 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from blotter.functions.dates import epoch_minute, minute_to_moment
 from blotter.operators.cleaning import clean_fields
+from blotter.runtime import Steps
+from blotter.schema import LONG
 from blotter.sources.versions import Version
 from blotter.streaming.jobs import TableJob
 
 LONGEST_PAUSE_MINUTES = 120
 LEAST_INCIDENTS = 2
 
+# The tables are partitioned into periods of this many slots, a little under three months.
+SLOTS_PER_PERIOD = 1024
+
 _SLOT = ["precinct", "slot"]
 _BURST = ["precinct", "burst_start"]
+_RUNS = StructType([StructField(name, LONG) for name in (*_BURST, "burst_end", "incident_count", "period")])
 
 
 class PrecinctBursts(TableJob):
     """Bursts with their first and last moment and their number of distinct incidents.
 
     A session window would drop late reports or re-emit everything, and would send a busy precinct to one
-    task. Here time is cut into slots as long as the longest pause, so a slot never straddles two bursts.
-    Bursts are traced over the slots, whose number follows the calendar, and only those that a batch touches
-    are counted again. A late report can thereby extend or merge bursts of any age.
+    task. Here time is cut into slots as long as the longest pause, so a slot never straddles two runs. A batch
+    traces again only the runs in or beside its slots, and reads and rewrites only the periods that those reach.
+    A late report can thereby extend or merge bursts of any age. A run is listed in every period that it overlaps.
     """
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        minute = epoch_minute(F.col("occur_date"), F.col("occur_time"))
+        minute = epoch_minute(F.col("occur_date"), F.col("occur_time")).cast("bigint")
         events = clean_fields(stream).select("incident_key", "precinct", minute.alias("minute")).dropna()
-        return events.withColumn("slot", F.floor(F.col("minute") / LONGEST_PAUSE_MINUTES))
+        return events.withColumn("slot", _slot("minute")).withColumn("period", _period(F.col("slot")))
 
     def update(self, tables: Version, batch: DataFrame) -> Version:
-        tables = tables.append("events", batch.distinct())
-        minute = F.col("minute")
-        arrived = tables.read_newest("events").select(
-            *_SLOT, minute.alias("first_minute"), minute.alias("last_minute"), F.lit(True).alias("touched")
-        )
-        known = tables.read("slots", if_absent=arrived.schema).withColumn("touched", F.lit(False))
-        tables = tables.overwrite("slots", _trace_bursts(arrived.unionByName(known.select(*arrived.columns))))
-
-        slots = tables.read("slots")
-        recounted = (
-            tables.read("events")
-            .join(slots.where("touched"), _SLOT)
-            .groupBy(*_BURST)
-            .agg(F.max("minute").alias("burst_end"), F.count_distinct("incident_key").alias("incident_count"))
-            .where(F.col("incident_count") >= LEAST_INCIDENTS)
-        )
-        earlier = tables.read("bursts", if_absent=recounted.schema)
-        unchanged = earlier.join(slots.where("NOT touched"), _BURST, "left_semi")
-        return tables.overwrite("bursts", recounted.unionByName(unchanged))
+        with Steps(self.spark) as steps:
+            arrived = steps.store(batch.distinct())
+            slots = arrived.select(*_SLOT).distinct()
+            beside = slots.withColumn("slot", F.explode(F.sequence(F.col("slot") - 1, F.col("slot") + 1)))
+            nearby = tables.only_partitions("runs", _periods(beside)).read("runs", if_absent=_RUNS)
+            touched = _slots_of(nearby.drop("period").distinct()).join(beside, _SLOT, "left_semi")
+            touched = steps.store(touched.select(*_BURST, "burst_end").distinct())
+            open_slots = slots.unionByName(_slots_of(touched).select(*_SLOT))
+            written, reached = _periods(slots), _periods(open_slots)
 
-    def compact(self, tables: Version) -> Version:
-        return tables.overwrite("events", tables.read("events").distinct())
+            held = tables.only_partitions("events", written).read("events", if_absent=batch.schema)
+            tables = tables.overwrite_partitions("events", written, held.unionByName(arrived).distinct(), "period")
+            events = tables.only_partitions("events", reached).read("events", if_absent=batch.schema)
+            traced = _trace_runs(events.join(open_slots, _SLOT, "left_semi"))
+            earlier = tables.only_partitions("runs", reached).read("runs", if_absent=_RUNS)
+            runs = traced.unionByName(earlier.join(touched, _BURST, "left_anti"))
+            return tables.overwrite_partitions("runs", reached, runs, "period")
 
     def result(self) -> DataFrame:
-        bursts = self.latest().read("bursts")
-        return bursts.select(
+        runs = self.latest().read("runs").where(F.col("period") == _period(_slot("burst_start")))
+        return runs.where(F.col("incident_count") >= LEAST_INCIDENTS).select(
             "precinct",
             minute_to_moment(F.col("burst_start")).alias("first_at"),
             minute_to_moment(F.col("burst_end")).alias("last_at"),
@@ -65,17 +67,33 @@ class PrecinctBursts(TableJob):
         )
 
 
-def _trace_bursts(spans: DataFrame) -> DataFrame:
-    """One row per occupied slot with the start of its burst, ``touched`` if any part of that burst is."""
-    slots = spans.groupBy(*_SLOT).agg(
-        F.min("first_minute").alias("first_minute"),
-        F.max("last_minute").alias("last_minute"),
-        F.bool_or("touched").alias("touched"),
-    )
+def _slot(minute: str) -> Column:
+    return F.floor(F.col(minute) / LONGEST_PAUSE_MINUTES)
+
+
+def _period(slot: Column) -> Column:
+    return F.floor(slot / SLOTS_PER_PERIOD)
+
+
+def _periods(slots: DataFrame) -> set[str]:
+    """The partitions that hold these slots. There are about four for each year of the calendar."""
+    return {f"period={period}" for (period,) in slots.select(_period(F.col("slot"))).distinct().collect()}
+
+
+def _slots_of(runs: DataFrame) -> DataFrame:
+    return runs.withColumn("slot", F.explode(F.sequence(_slot("burst_start"), _slot("burst_end"))))
+
+
+def _trace_runs(events: DataFrame) -> DataFrame:
+    """The runs of these events. The window runs over occupied slots, whose number follows the calendar."""
+    slots = events.groupBy(*_SLOT).agg(F.min("minute").alias("first_minute"), F.max("minute").alias("last_minute"))
     in_time = Window.partitionBy("precinct").orderBy("slot")
     pause = F.col("first_minute") - F.lag("last_minute").over(in_time)
+    opening = F.when(pause <= LONGEST_PAUSE_MINUTES, None).otherwise(F.col("first_minute"))
+    started = slots.withColumn("opening", opening).select(*_SLOT, F.max("opening").over(in_time).alias("burst_start"))
     return (
-        slots.withColumn("burst_start", F.when(pause <= LONGEST_PAUSE_MINUTES, None).otherwise(F.col("first_minute")))
-        .withColumn("burst_start", F.max("burst_start").over(in_time))
-        .withColumn("touched", F.bool_or("touched").over(Window.partitionBy(*_BURST)))
+        events.join(started, _SLOT)
+        .groupBy(*_BURST)
+        .agg(F.max("minute").alias("burst_end"), F.count_distinct("incident_key").alias("incident_count"))
+        .withColumn("period", F.explode(F.sequence(_period(_slot("burst_start")), _period(_slot("burst_end")))))
     )

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blotter.functions.columns import named
+from blotter.functions.text import tidy_or_null
 from blotter.operators.cleaning import add_calendar, clean_fields, split_by_key
 from blotter.operators.dedup import keep_first
-from blotter.operators.joins import matching_rows
-from blotter.runtime import materialize
+from blotter.runtime import Steps
 from blotter.sources.versions import Version
-from blotter.streaming.jobs import TableJob
+from blotter.streaming.jobs import TableJob, this_batch
 
 _KEY, _ORDER = ["incident_key"], ["feed_seq"]
 
@@ -18,46 +19,38 @@ _KEY, _ORDER = ["incident_key"], ["feed_seq"]
 class CleanTable(TableJob):
     """One clean row per incident: its publication with the lowest ``feed_seq``, whenever that is delivered.
 
-    A key may recur years later, so nothing can ever be forgotten. The table itself is the memory: each batch
-    looks its keys up in two of the table's columns and appends only what is new. The rare record that
+    A key may recur years later, so the state store keeps each key's first publication for good. A batch looks up
+    only its own keys there and appends only what is new, without reading the table. The rare record that
     displaces one already there is marked, and readers let it win.
     """
 
-    def update(self, tables: Version, batch: DataFrame) -> Version:
-        keyed, keyless = split_by_key(batch)
-        firsts = keep_first(keyed, _KEY, _ORDER)
-        if "clean" in tables:
-            winners = _unless_beaten(materialize(firsts), tables.read("clean"))
-        else:
-            winners = firsts.withColumn("displaces", F.lit(False))
-        clean = add_calendar(clean_fields(winners, skip=_KEY))
-        return tables.together(
-            lambda version: version.append("quarantine", keyless),
-            lambda version: version.append("clean", clean, ["displaces"]),
+    output_mode = "update"
+    growing_tables = {"clean": ("displaces",), "quarantine": ()}
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        delivery = F.struct("feed_seq", this_batch().alias("batch"), F.struct(*map(named, stream.columns)).alias("row"))
+        deliveries = stream.select(tidy_or_null(F.col("incident_key")).alias("key"), delivery.alias("delivery"))
+        # A record without a key is remembered by itself, so that it is quarantined once.
+        own_group = F.when(F.col("key").isNull(), F.col("delivery.feed_seq")).alias("keyless_seq")
+        firsts = deliveries.groupBy("key", own_group).agg(
+            F.min("delivery").alias("first"), (F.min("delivery.batch") != F.max("delivery.batch")).alias("displaces")
         )
+        return firsts.where(F.col("first.batch") == this_batch()).select("first.row.*", "displaces")
 
-    def compact(self, tables: Version) -> Version:
-        tables = tables.overwrite("clean", _current_rows(tables).withColumn("displaces", F.lit(False)), ["displaces"])
-        return tables.overwrite("quarantine", tables.read("quarantine").distinct())
+    def update(self, tables: Version, batch: DataFrame) -> Version:
+        with Steps(self.spark) as steps:
+            keyed, keyless = split_by_key(steps.store(batch))
+            return tables.together(
+                lambda version: version.append("quarantine", keyless.drop("displaces")),
+                lambda version: version.append("clean", add_calendar(clean_fields(keyed, skip=_KEY)), ["displaces"]),
+            )
 
     def result(self) -> DataFrame:
-        return _current_rows(self.latest())
+        rows = self.latest().read("clean")
+        late = rows.where(F.col("displaces"))
+        undisputed = rows.where(~F.col("displaces")).join(late.select(*_KEY), _KEY, "left_anti")
+        return keep_first(late, _KEY, _ORDER).unionByName(undisputed).drop("displaces")
 
     def quarantined(self) -> DataFrame:
         """The records without a key, once each."""
-        return self.latest().read("quarantine").distinct()
-
-
-def _unless_beaten(firsts: DataFrame, held: DataFrame) -> DataFrame:
-    """The records whose key is not held yet, and those that ``displaces`` marks as earlier than the held one."""
-    held_seqs = matching_rows(held, firsts, "incident_key").groupBy(_KEY).agg(F.min("feed_seq").alias("held_seq"))
-    held_seq = F.col("held_seq")
-    winners = firsts.join(held_seqs, _KEY, "left").where(held_seq.isNull() | (F.col("feed_seq") < held_seq))
-    return winners.select(*firsts.columns, held_seq.isNotNull().alias("displaces"))
-
-
-def _current_rows(tables: Version) -> DataFrame:
-    rows = tables.read("clean")
-    late = rows.where(F.col("displaces"))
-    undisputed = rows.where(~F.col("displaces")).join(late.select(*_KEY), _KEY, "left_anti")
-    return keep_first(late, _KEY, _ORDER).unionByName(undisputed).drop("displaces")
+        return self.latest().read("quarantine")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from blotter.operators.cleaning import clean_fields
 from blotter.sources.versions import Version
-from blotter.streaming.jobs import TableJob
+from blotter.streaming.jobs import TableJob, this_batch
 
 LATE_AFTER_DAYS = 30
 
@@ -18,7 +18,7 @@ class DailyIntake(TableJob):
     """Records per publication day and borough, with how many are undated or late.
 
     There is no watermark, because rows are delivered months out of order and none may be dropped. The state
-    has one narrow row per record, to recognise redeliveries, and each batch adds its new records to the totals.
+    store has a narrow row per ``feed_seq``, to recognise redeliveries, and a batch adds its new records to the totals.
     """
 
     output_mode = "update"
@@ -34,8 +34,7 @@ class DailyIntake(TableJob):
         ones = [F.when(applies, 1).otherwise(0).alias(name) for name, applies in counted.items()]
         arrived = batch.select(*_GROUP, *ones, delay.alias("max_delay_days"))
         totals = (
-            tables.read("daily", if_absent=arrived.schema)
-            .unionByName(arrived)
+            arrived.unionByName(tables.read("daily", if_absent=arrived.schema))
             .groupBy(*_GROUP)
             .agg(*[F.sum(name).alias(name) for name in counted], F.max("max_delay_days").alias("max_delay_days"))
         )
@@ -46,10 +45,12 @@ class DailyIntake(TableJob):
 
 
 def _first_deliveries(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, in the batch that first delivers it. For the ``update`` output mode.
+    """Each ``feed_seq`` once, in the batch that first delivers it. For the ``update`` output mode.
 
     ``dropDuplicates`` would send every copy of a row to one task, whereas an aggregation merges copies before
-    the shuffle. In a stream ``current_timestamp`` names the batch, and stays the same when a batch is repeated.
+    the shuffle.
     """
-    deliveries = stream.withColumn("batch", F.current_timestamp()).groupBy(*stream.columns)
-    return deliveries.agg((F.min("batch") == F.max("batch")).alias("is_first")).where("is_first").drop("is_first")
+    values = [F.min(name).alias(name) for name in stream.columns if name != "feed_seq"]
+    is_first = (F.min("batch") == F.max("batch")).alias("is_first")
+    deliveries = stream.withColumn("batch", this_batch()).groupBy("feed_seq").agg(*values, is_first)
+    return deliveries.where("is_first").drop("is_first")

@@ -2,17 +2,52 @@
 
 from __future__ import annotations
 
+import threading
 from abc import ABC, abstractmethod
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from blotter.sources.folders import Folder
 from blotter.sources.versions import Version
 
-# A table that has grown by this many batches is rewritten as one.
+# So many parts of a table, each made of equally many batches, are rewritten as one.
 PARTS_BEFORE_COMPACTION = 64
 
+# No key may ever expire, so state lives on disk rather than on the heap, and a batch uploads only what it changed.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_STARTING = threading.Lock()
+
+
+def this_batch() -> Column:
+    """Names the batch within a stream: its start time, which stays the same when a batch is repeated."""
+    return F.current_timestamp()
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """A query copies the session's settings as it starts, so they need to hold only for that moment."""
+    with _STARTING:
+        before = {key: spark.conf.get(key, None) for key in STATE_SETTINGS}
+        try:
+            for key, value in STATE_SETTINGS.items():
+                spark.conf.set(key, value)
+            yield
+        finally:
+            for key, value in before.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)
+
 
 class StreamJob(ABC):
     """A streaming query whose output and checkpoint live under ``root``. Starting it again resumes it."""
@@ -25,7 +60,9 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Process what has arrived and stop, or keep running with a batch ``every`` interval, such as ``1 minute``."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return self.writer(stream).option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
+        writer = self.writer(stream).option("checkpointLocation", self.checkpoint).trigger(**trigger)
+        with _state_on_disk(stream.sparkSession):
+            return writer.start()
 
     @abstractmethod
     def writer(self, stream: DataFrame) -> DataStreamWriter:
@@ -42,6 +79,9 @@ class TableJob(StreamJob):
     output_mode = "append"
     parts_before_compaction = PARTS_BEFORE_COMPACTION
 
+    # The tables that every batch appends one part to, with their partition columns.
+    growing_tables: Mapping[str, Sequence[str]] = {}
+
     def latest(self) -> Version:
         """The job's tables as of the last finished batch."""
         return Version.latest(self.spark, self.root)
@@ -54,10 +94,6 @@ class TableJob(StreamJob):
     def update(self, tables: Version, batch: DataFrame) -> Version:
         """Write what one prepared batch changes, and return the tables to commit."""
 
-    def compact(self, tables: Version) -> Version:
-        """Rewrite as one part each table that ``update`` appends to."""
-        return tables
-
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         # Without the checkpoint, batches would be numbered from 0 again and be taken for repeats.
         if self.latest().batch_id >= 0 and not Folder(self.spark, self.checkpoint).paths("offsets"):
@@ -71,7 +107,12 @@ class TableJob(StreamJob):
             # The tables have the batch, but any state upstream must still see it to move on.
             batch.write.format("noop").mode("append").save()
             return
-        tables = self.update(tables, batch)
-        if any(len(tables.parts(table)) >= self.parts_before_compaction for table in tables.tables):
-            tables = self.compact(tables)
-        tables.commit(batch_id)
+        self._compacted(self.update(tables, batch), batch_id + 1).commit(batch_id)
+
+    def _compacted(self, tables: Version, batches: int) -> Version:
+        """Merges parts the way a counter carries digits, so a row is rewritten a logarithmic number of times."""
+        while batches % self.parts_before_compaction == 0:
+            for table, partition_by in self.growing_tables.items():
+                tables = tables.merge_newest(table, self.parts_before_compaction, partition_by)
+            batches //= self.parts_before_compaction
+        return tables

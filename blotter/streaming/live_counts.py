@@ -2,54 +2,58 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.operators.charts import count_by
 from blotter.operators.cleaning import clean_keyed
-from blotter.operators.dedup import keep_last
-from blotter.operators.joins import matching_rows
 from blotter.operators.panels import FILTER_COLUMNS
 from blotter.operators.selection import analysis_view
 from blotter.schema import Tables
 from blotter.sources.versions import Version
-from blotter.streaming.jobs import TableJob
-
-_KEY, _ORDER = ["incident_key"], ["feed_seq"]
+from blotter.streaming.jobs import TableJob, this_batch
 
 
 class LiveCounts(TableJob):
     """Incidents per year, borough and location type, each counted under its latest publication.
 
-    A streaming aggregate cannot take a row back, so a narrow ``groups`` table records which group each key
-    was given. A batch looks up only its own keys there and moves the counts by the difference.
+    A streaming aggregate cannot take a row back, so the state store remembers the group of each key: one small
+    entry for every batch that published it. A batch looks up only its own keys there and moves the counts by the
+    difference. The stored incidents enter the state with the first batch.
     """
 
+    output_mode = "update"
+
     def seed(self, stored: Tables) -> LiveCounts:
         """Start from the stored incidents. Does nothing once the job has tables."""
         tables = self.latest()
         if "counts" not in tables:
-            groups = analysis_view(stored).select(*_KEY, F.lit(None).cast("bigint").alias("feed_seq"), *FILTER_COLUMNS)
-            tables = tables.append("groups", groups)
-            tables.append("counts", count_by(tables.read("groups"), *FILTER_COLUMNS)).commit()
+            tables = tables.append("seed", analysis_view(stored).select("incident_key", *FILTER_COLUMNS))
+            tables.append("counts", count_by(tables.read("seed"), *FILTER_COLUMNS)).commit()
         return self
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return clean_keyed(stream).withColumn("year", F.year("occur_date")).select(*_KEY, *_ORDER, *FILTER_COLUMNS)
+        published = clean_keyed(stream).withColumn("year", F.year("occur_date"))
+        latest = _latest_in_batch(published.select("incident_key", "feed_seq", *FILTER_COLUMNS))
+        entries, tables = latest.withColumn("batch", this_batch()), self.latest()
+        if "seed" in tables:
+            seed = self.spark.readStream.schema(tables.read("seed").schema)
+            entries = entries.unionByName(seed.parquet(*tables.paths("seed")), allowMissingColumns=True)
+        entry = F.struct("feed_seq", "batch", F.struct(*FILTER_COLUMNS).alias("group"))
+        known = entries.groupBy("incident_key").agg(F.collect_list(entry).alias("entries"))
+
+        def is_earlier(held: Column) -> Column:
+            return ~held["batch"].eqNullSafe(this_batch())
+
+        old, new = F.array_max(F.filter("entries", is_earlier))["group"], F.array_max("entries")["group"]
+        return known.select(old.alias("old"), new.alias("new")).where("NOT old <=> new")
 
     def update(self, tables: Version, batch: DataFrame) -> Version:
-        known = tables.read("groups", if_absent=batch.schema)
-        tables = tables.append("groups", keep_last(batch, _KEY, _ORDER))
-        arrived = tables.read_newest("groups")
-
-        group, newest = F.struct(*FILTER_COLUMNS), F.struct("feed_seq")
-        before = matching_rows(known, arrived, "incident_key").withColumn("was_known", F.lit(True))
-        moves = (
-            before.unionByName(arrived, allowMissingColumns=True)
-            .groupBy(_KEY)
-            .agg(F.max_by(group, F.when(F.col("was_known"), newest)).alias("old"), F.max_by(group, newest).alias("new"))
-        )
-        changes = moves.selectExpr("stack(2, old, -1L, new, 1L) AS (group, incident_count)")
+        changes = batch.selectExpr("stack(2, old, -1L, new, 1L) AS (group, incident_count)")
         changes = changes.select("group.*", "incident_count").dropna()
         counts = (
             changes.unionByName(tables.read("counts", if_absent=changes.schema))
@@ -58,8 +62,21 @@ class LiveCounts(TableJob):
         )
         return tables.overwrite("counts", counts.where(F.col("incident_count") > 0))
 
-    def compact(self, tables: Version) -> Version:
-        return tables.overwrite("groups", keep_last(tables.read("groups"), _KEY, _ORDER))
-
     def result(self) -> DataFrame:
         return self.latest().read("counts")
+
+
+def _latest_in_batch(stream: DataFrame) -> DataFrame:
+    """Each key's highest ``feed_seq`` in the batch, reduced before the shuffle as well as after it.
+
+    A stream allows no second aggregation, so this keeps a busy key from filling the state with all its records.
+    """
+
+    def latest_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if batches := list(batches):
+            rows = pa.Table.from_batches(batches).sort_by([("feed_seq", "descending")])
+            keys = rows["incident_key"].combine_chunks()
+            yield from rows.take(pc.index_in(keys.unique(), keys)).to_batches()
+
+    reduced = stream.mapInArrow(latest_in_task, stream.schema)
+    return reduced.repartition("incident_key").mapInArrow(latest_in_task, stream.schema)

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from contextlib import contextmanager
-from datetime import datetime
+from datetime import datetime, timedelta
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -12,6 +14,7 @@ from pyspark.sql import functions as F
 from blotter.queries import streams_sql
 from blotter.sources.tables import read_stored, read_table
 from blotter.sources.versions import Version
+from blotter.streaming import bursts
 from blotter.streaming.bursts import PrecinctBursts
 from blotter.streaming.clean_table import CleanTable
 from blotter.streaming.daily_intake import DailyIntake
@@ -26,7 +29,9 @@ def deliver(job, rows):
     """Drop ``rows`` in the job's inbox and run it until it has caught up."""
     inbox = f"{job.root}/inbox"
     rows.coalesce(1).write.mode("append").parquet(inbox)
-    job.start(read_inbox(job.spark, inbox, rows.schema)).awaitTermination()
+    query = job.start(read_inbox(job.spark, inbox, rows.schema))
+    query.awaitTermination()
+    return query
 
 
 @contextmanager
@@ -67,9 +72,46 @@ def test_shuffled_overlapping_deliveries_and_crashes_change_nothing(spark, awkwa
     assert_same_rows(job.result().toArrow(), run_sql(statement, awkward_dir))
 
 
+def cost_of_a_small_batch(job, history):
+    """The table rows read and written, and the state rows changed, by five records after ``history`` older ones."""
+
+    def records(numbers):
+        usual = {"occur_time": "1:00:00", "precinct": "75", "boro": "QUEENS", "loc_of_occur_desc": "INSIDE"}
+        dates = {number: day("2024-06-01") - timedelta(200 * (number >= 20) + number % 3) for number in numbers}
+        rows = [usual | {"feed_seq": n + 9, "incident_key": str(n), "occur_date": str(dates[n])} for n in numbers]
+        return feed(job.spark, rows)
+
+    def rows_in(folders):
+        return sum(pq.read_metadata(part).num_rows for folder in folders for part in Path(folder).rglob("*.parquet"))
+
+    deliver(job, records(range(history)))
+    before, read, paths = set(Path(job.root).glob("*/write_id=*")), [], Version.paths
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Version, "paths", lambda *asked: read.extend(paths(*asked)) or paths(*asked))
+        states = deliver(job, records(range(-3, 2))).lastProgress.stateOperators
+    assert all("rocksdbGetCount" in state.customMetrics for state in states)
+    written = set(Path(job.root).glob("*/write_id=*")) - before
+    return rows_in(read), rows_in(written), [state.numRowsUpdated for state in states]
+
+
+@pytest.mark.parametrize("job_type", [CleanTable, LiveCounts, DailyIntake, PrecinctBursts])
+def test_a_small_batch_costs_the_same_after_ten_times_the_history(spark, tmp_path, job_type):
+    short, long = (cost_of_a_small_batch(job_type(spark, f"{tmp_path}/{size}"), size) for size in (100, 1000))
+    assert short == long
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+
+
+def test_a_burst_across_the_border_of_two_periods_grows_from_either_side(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(bursts, "SLOTS_PER_PERIOD", 2)
+    job, usual = PrecinctBursts(spark, str(tmp_path)), {"occur_date": "1969-12-31", "precinct": "75"}
+    for hours in (range(4, 20, 2), [2], [20]):
+        deliver(job, feed(spark, [usual | {"incident_key": str(hour), "occur_time": f"{hour}:00:00"} for hour in hours]))
+    assert rows_of(job.result()) == [(75, datetime(1969, 12, 31, 2), datetime(1969, 12, 31, 20), 10)]
+
+
 def test_a_job_that_has_tables_but_no_checkpoint_refuses_to_start(spark, tmp_path):
     job, published = CleanTable(spark, str(tmp_path)), feed(spark, [{"incident_key": "1"}])
-    job.apply(published, batch_id=0)
+    job.apply(published.withColumn("displaces", F.lit(False)), batch_id=0)
     with pytest.raises(FileNotFoundError, match="checkpoint"):
         deliver(job, published)
 
