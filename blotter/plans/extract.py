@@ -8,24 +8,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.runtime import materialize, run_together
-from blotter.schema import CALENDAR_FIELDS
-from blotter.sources.fetches import fetch_outcomes, trace_pages
-from blotter.sources.json_pages import columns_for_keys, parse_responses, record_rows
-from blotter.sources.snapshots import header_of, read_snapshot, write_snapshot
+from blotter.runtime import Steps, run_together
+from blotter.schema import CALENDAR_FIELDS, SOURCE_FIELDS
+from blotter.sources.fetches import fetch_outcomes, trace_parsed_pages
+from blotter.sources.json_pages import columns_for_keys, keyed_record_rows, parse_responses
+from blotter.sources.snapshots import OTHER_FIELDS, commonest_names, header_of, read_snapshot, write_snapshot
 
 log = logging.getLogger(__name__)
 
 # The snapshot columns that keep the arrival order.
 ARRIVAL = ("fetch_id", "page_no", "record_no")
 
-# Keys become columns, so a source that invents keys without end has to be stopped.
-MOST_COLUMNS = 10_000
-
-# Up to this many pages are picked by broadcasting their ids, which spares their bodies a shuffle. At 50,000 records
-# a page, that is over 100 TB. Beyond it the bodies take an ordinary join.
-MOST_BROADCAST_PAGES = 10_000_000
-
 
 @dataclass(frozen=True)
 class Extraction:
@@ -41,25 +34,25 @@ class Extraction:
 def extract_snapshot(responses: DataFrame, path: str) -> Extraction:
     """Overwrite the raw snapshot at ``path`` with the records of all complete fetches.
 
-    The snapshot has the ``ARRIVAL`` columns, the source fields, and a column for every other key seen.
+    The snapshot has the ``ARRIVAL`` columns, the source fields, and a column for every other key seen. Beyond
+    ``MOST_EXTRA_COLUMNS`` of those, the rarest share the column ``OTHER_FIELDS``. Each body is parsed once.
     """
-    traced = trace_pages(responses)
-    failed = fetch_outcomes(traced).where(F.col("outcome") == "failed")
-    chosen = materialize(traced.where("complete AND is_read").select("response_id", "record_count", "keys"))
-    keys, (page_count, row_count), failed_count = run_together(
-        responses.sparkSession,
-        lambda: _distinct_keys(chosen),
-        chosen.selectExpr("count(*)", "coalesce(sum(record_count), 0)").first,
-        failed.count,
-    )
-    ids = chosen.select("response_id")
-    if page_count <= MOST_BROADCAST_PAGES:
-        ids = F.broadcast(ids)
-    columns = columns_for_keys(keys, reserved=ARRIVAL + CALENDAR_FIELDS)
-    pages = parse_responses(responses.join(ids, "response_id", "left_semi"), columns)
-    records = record_rows(pages, ["fetch_id", "page_no"])
-    headers = [header_of(name) for name in records.columns]
-    snapshot = write_snapshot(records, path)
+    with Steps(responses.sparkSession) as steps:
+        parsed = steps.store(parse_responses(responses).drop("body"))
+        traced = trace_parsed_pages(parsed)
+        failed = fetch_outcomes(traced).where(F.col("outcome") == "failed")
+        chosen = traced.where("complete AND is_read")
+        extra_keys = chosen.select(F.explode("keys").alias("name")).where(~F.col("name").isin(*SOURCE_FIELDS))
+        (keys, has_others), (row_count,), failed_count = run_together(
+            responses.sparkSession,
+            lambda: commonest_names(extra_keys),
+            chosen.selectExpr("coalesce(sum(record_count), 0)").first,
+            failed.count,
+        )
+        columns = columns_for_keys(keys, reserved=(*ARRIVAL, *CALENDAR_FIELDS, OTHER_FIELDS))
+        pages = parsed.join(chosen.select("response_id"), "response_id", "left_semi")
+        snapshot = write_snapshot(keyed_record_rows(pages, ["fetch_id", "page_no"], columns, has_others), path)
+    headers = [header_of(name) for name in snapshot.columns]
     log.info("extracted %d rows with columns %s; %d fetches failed", row_count, headers, failed_count)
     return Extraction(snapshot, row_count, headers, failed, failed_count)
 
@@ -67,10 +60,3 @@ def extract_snapshot(responses: DataFrame, path: str) -> Extraction:
 def read_raw_snapshot(spark: SparkSession, path: str) -> DataFrame:
     """A snapshot that ``extract_snapshot`` wrote, as text except for the ``ARRIVAL`` columns."""
     return read_snapshot(spark, path).withColumns({name: F.col(name).cast("bigint") for name in ARRIVAL})
-
-
-def _distinct_keys(pages: DataFrame) -> list[str]:
-    keys = pages.select(F.explode("keys").alias("key")).distinct().orderBy("key").take(MOST_COLUMNS + 1)
-    if len(keys) > MOST_COLUMNS:
-        raise ValueError(f"the records have more than {MOST_COLUMNS} different keys, too many for one table")
-    return [key for (key,) in keys]

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from blotter.operators.cleaning import clean_key
 from blotter.operators.joins import join_groups
 from blotter.runtime import materialize
-from blotter.sources.json_pages import parse_responses, record_rows
+from blotter.sources.json_pages import KEY_COLUMN, parse_responses, record_rows
 
 
-def _pages(responses: DataFrame) -> DataFrame:
+def _pages(parsed: DataFrame) -> DataFrame:
     """One row per page that was asked for, without bodies. ``response_id`` is null if no response was good."""
     records = F.col("records")
     keys = F.array_distinct(F.flatten(F.transform(records, lambda record: F.map_keys(record))))
@@ -26,7 +26,7 @@ def _pages(responses: DataFrame) -> DataFrame:
         (F.size(records) < F.greatest("page_limit", F.lit(1))).alias("is_last"),
         keys.alias("keys"),
     )
-    answers = parse_responses(responses).withColumn("answer", F.when(records.isNotNull(), answer))
+    answers = parsed.withColumn("answer", F.when(records.isNotNull(), answer))
     pages = answers.groupBy("fetch_id", "page_no").agg(
         F.min("answer").alias("answer"),
         F.count("*").alias("responses"),
@@ -56,7 +56,12 @@ def _endings(pages: DataFrame) -> DataFrame:
 
 def trace_pages(responses: DataFrame) -> DataFrame:
     """Each page with its fetch's ending, and whether the fetch got as far as reading it (``is_read``)."""
-    pages = materialize(_pages(responses))
+    return trace_parsed_pages(parse_responses(responses))
+
+
+def trace_parsed_pages(parsed: DataFrame) -> DataFrame:
+    """``trace_pages`` for responses that have been parsed into maps already."""
+    pages = materialize(_pages(parsed))
     traced = join_groups(pages, materialize(_endings(pages)), ["fetch_id"], "span")
     reached = F.col("page_no").between(0, F.col("stop_page_no"))
     return traced.withColumn("is_read", reached & F.col("response_id").isNotNull())
@@ -82,7 +87,7 @@ def shifted_keys(responses: DataFrame) -> DataFrame:
     never sees it. The page numbers span all good answers of the fetch that hold the key.
     """
     good_id = F.when(F.col("records").isNotNull(), F.col("response_id"))
-    answers = parse_responses(responses, {"incident_key": "incident_key"}).withColumn("response_id", good_id)
+    answers = parse_responses(responses, KEY_COLUMN).withColumn("response_id", good_id)
     listed = record_rows(answers, ["fetch_id", "page_no", "response_id"], keep_empty=True)
     keys = materialize(clean_key(listed.drop("record_no")))
     firsts = keys.groupBy("fetch_id", "page_no").agg(F.min("response_id").alias("first_id"))

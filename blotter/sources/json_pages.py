@@ -9,17 +9,25 @@ import json
 from collections.abc import Iterable, Mapping, Sequence
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.functions.columns import quoted
+from blotter.functions.columns import named, quoted
 from blotter.schema import SOURCE_FIELDS
-from blotter.sources.snapshots import header_column, header_of
+from blotter.sources.snapshots import header_column, header_of, other_fields
 
 HTTP_OK = 200
 
 # The column that each JSON key is read into.
 SOURCE_COLUMNS = {name: name for name in SOURCE_FIELDS}
+KEY_COLUMN = {"incident_key": "incident_key"}
+
+# ``from_json`` sends a number through a double, which can change its spelling and its value. So in a body that may
+# hold such a number, every number is first made a string with this mark in front, which comes off again afterwards.
+_NUMBER_MARK = "number-7c1f4e0ab35d4a69-"
+_MAY_BE_RESPELLED = r'"\s*+:\s*+(?:-?[0-9]++[.eE]|-0|\[)'
+_UP_TO_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^-"0-9]++)*+)'
+_NUMBER = r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?=\s*+[,}\]])"
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damage"}
 
@@ -27,14 +35,16 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
 def parse_responses(responses: DataFrame, columns: Mapping[str, str] | None = None) -> DataFrame:
     """Add ``records``: the objects of a good response, or null for any other response.
 
-    A record is a struct of the given ``columns``, or without them a map of all its keys. Values other than
-    strings appear as their JSON text.
+    A record is a struct of the given ``columns``, or without them a map of all its keys. Read the values through
+    ``record_rows`` or ``keyed_record_rows``, where those other than strings appear as their JSON text.
     """
     key, column = next(iter((columns or SOURCE_COLUMNS).items()))
     # ``from_json`` stops after the first value and would overlook trailing text. So the body is followed by a
     # second page that holds the body's own hash, and only a whole body lets the parser reach that one intact.
     seal = F.xxhash64("body").cast("string")
-    body = F.when(F.col("http_status") == HTTP_OK, F.col("body"))
+    marked = F.regexp_replace("body", _UP_TO_NUMBER + _NUMBER, f'$1"{_NUMBER_MARK}$2"')
+    exact = F.when(F.col("body").rlike(_MAY_BE_RESPELLED), marked).otherwise(F.col("body"))
+    body = F.when(F.col("http_status") == HTTP_OK, exact)
     sealed = F.concat(F.lit('{"pages":['), body, F.lit(f',[{{{json.dumps(key)}:"'), seal, F.lit('"}]]}'))
     parsed = F.from_json(sealed, f"pages {_pages_of(columns)}, damage string", _STRICT_JSON)
 
@@ -57,14 +67,38 @@ def record_rows(parsed: DataFrame, keep: Sequence[str], keep_empty: bool = False
     """
     # The plain form of ``explode`` would add a filter that parses each body again.
     rows = parsed.select(*keep, F.posexplode_outer("records").alias("record_no", "record"))
-    return rows.where(F.lit(keep_empty) | F.col("record_no").isNotNull()).select(*keep, "record_no", "record.*")
+    names = rows.schema["record"].dataType.names
+    values = [_unmarked(F.col("record")[name]).alias(name) for name in names]
+    return rows.where(F.lit(keep_empty) | F.col("record_no").isNotNull()).select(*keep, "record_no", *values)
+
+
+def keyed_record_rows(
+    parsed: DataFrame, keep: Sequence[str], columns: Mapping[str, str], with_others: bool = False
+) -> DataFrame:
+    """``record_rows`` for responses parsed into maps. ``with_others`` adds a column for the keys not in ``columns``."""
+    rows = parsed.select(*keep, F.posexplode("records").alias("record_no", "record"))
+    keys, values = F.col("keys"), F.col("values")
+    fields = [F.get(values, F.array_position(keys, key).cast("int") - 1).alias(name) for key, name in columns.items()]
+    if with_others:
+        fields.append(other_fields(keys, F.transform(values, _unmarked), columns))
+    picked = rows.select(*keep, "record_no", *_entries_backwards()).select(*keep, "record_no", *fields)
+    return picked.withColumns({name: _unmarked(named(name)) for name in columns.values()})
+
+
+def _entries_backwards() -> tuple[Column, Column]:
+    """The keys and values of ``record``, so that the first match of a repeated key is the one JSON readers keep."""
+    return F.reverse(F.map_keys("record")).alias("keys"), F.reverse(F.map_values("record")).alias("values")
+
+
+def _unmarked(value: Column) -> Column:
+    plain = F.regexp_replace(value, f'^{_NUMBER_MARK}|"{_NUMBER_MARK}([^"]*+)"', "$1")
+    return F.when(value.contains(_NUMBER_MARK), plain).otherwise(value)
 
 
 def key_census(responses: DataFrame) -> DataFrame:
     """Every top-level key of the good responses with its snapshot header, and how often it is present and filled."""
     records = parse_responses(responses).select(F.explode_outer("records").alias("record"))
-    # Reversed, so that the first match of a repeated key is the one that JSON readers keep.
-    backwards = records.selectExpr("reverse(map_keys(record)) AS keys", "reverse(map_values(record)) AS values")
+    backwards = records.select(*_entries_backwards())
     key, place = F.col("source_key"), F.col("place")
     counted = (
         backwards.select("*", F.posexplode_outer("keys").alias("place", "source_key"))

@@ -8,6 +8,7 @@ import urllib.parse
 import urllib.request
 from bisect import bisect_left
 from collections.abc import Callable, Iterator
+from contextlib import suppress
 from dataclasses import dataclass, field
 
 import pyarrow as pa
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.schema import API_PAGES
-from blotter.sources.json_pages import HTTP_OK, SOURCE_COLUMNS, parse_responses, record_rows
+from blotter.sources.json_pages import HTTP_OK, KEY_COLUMN, SOURCE_COLUMNS, parse_responses, record_rows
 
 # Takes a URL, query parameters and a timeout in seconds; returns the HTTP status and the body.
 Transport = Callable[[str, dict[str, object], float], tuple[int, str]]
@@ -65,14 +66,21 @@ class Endpoint:
             raise FetchError(f"{self.url} at offset {offset}: {problem}")
         return body
 
+    def _count(self, body: str) -> int:
+        with suppress(ValueError):
+            if isinstance(records := json.loads(body), list):
+                return len(records)
+        raise FetchError(f"{self.url} sent a damaged answer, or one that is not a JSON array")
+
+    def ends_with(self, offset: int, body: str) -> bool:
+        """Whether no record follows those in ``body``. One does if the source caps its answers below the limit."""
+        return self._count(self.request(offset + self._count(body), 1)) == 0
+
     def last_page_no(self) -> int:
         """The first page that is not full, found with a logarithmic number of one-record requests."""
 
         def is_short(page_no: int) -> bool:
-            answer = json.loads(self.request((page_no + 1) * self.page_limit - 1, 1))
-            if not isinstance(answer, list):
-                raise FetchError(f"{self.url} did not answer with a JSON array")
-            return not answer
+            return self._count(self.request((page_no + 1) * self.page_limit - 1, 1)) == 0
 
         low, high = 0, 0
         while not is_short(high):
@@ -80,49 +88,52 @@ class Endpoint:
         return bisect_left(range(high), True, lo=low, key=is_short)
 
 
-def fetch_responses(spark: SparkSession, endpoint: Endpoint, fetch_id: int = 0) -> DataFrame:
-    """One response per page, shaped like recorded ones, plus ``is_last`` for the page expected to be short.
+def fetch_pages(spark: SparkSession, endpoint: Endpoint, columns: dict[str, str], fetch_id: int = 0) -> DataFrame:
+    """One response per page, shaped like recorded ones, with its ``records`` parsed into ``columns``.
 
-    Every action on the result asks the endpoint again, so store it before using it more than once.
+    The fetch fails rather than lose records: on an HTTP error, a timeout, a body that is cut off, a source that
+    answers with fewer records than it has, or one whose number of pages changes meanwhile. Every action on the
+    result asks the endpoint again, so store it before using it more than once.
     """
     last = endpoint.last_page_no()
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for page_no in batch.column("id").to_pylist():
-                body = endpoint.request(page_no * endpoint.page_limit, endpoint.page_limit)
-                yield pa.record_batch({"response_id": [page_no], "body": [body]})
+                offset = page_no * endpoint.page_limit
+                body = endpoint.request(offset, endpoint.page_limit)
+                is_last = page_no == last and endpoint.ends_with(offset, body)
+                yield pa.record_batch({"response_id": [page_no], "body": [body], "is_last": [is_last]})
 
     pages = spark.range(last + 1, numPartitions=min(last + 1, endpoint.connections))
-    return pages.mapInArrow(fetch, "response_id bigint, body string").withColumns(
+    responses = pages.mapInArrow(fetch, "response_id bigint, body string, is_last boolean").withColumns(
         {
             "fetch_id": F.lit(fetch_id).cast("bigint"),
             "page_no": F.col("response_id").cast("int"),
             "page_limit": F.lit(endpoint.page_limit),
             "fetched_at": F.localtimestamp(),
             "http_status": F.lit(HTTP_OK),
-            "is_last": F.col("response_id") == last,
         }
     )
+    size = F.when(F.col("records").isNotNull(), F.size("records"))
+    is_whole = F.when(F.col("page_no") < last, size == endpoint.page_limit).otherwise(
+        F.col("is_last") & (size < endpoint.page_limit)
+    )
+    failure = F.raise_error(F.format_string("page %d is damaged or short, or the source changed meanwhile", "page_no"))
+    guarded = {name: F.when(is_whole, F.col(name)).otherwise(failure) for name in ("body", "records")}
+    return parse_responses(responses, columns).withColumns(guarded)
 
 
 def record_responses(spark: SparkSession, endpoint: Endpoint, path: str) -> DataFrame:
-    """Fetch every page once into a new Parquet table at ``path``, and return it.
+    """Fetch every page once into a new Parquet table at ``path``, and return it. Fails as ``fetch_pages`` does.
 
     Pages run to many megabytes, so each gets a file of its own and no reader ever buffers a batch of them.
     """
-    fetch_responses(spark, endpoint).select(*API_PAGES.names).write.option("maxRecordsPerFile", 1).parquet(path)
+    pages = fetch_pages(spark, endpoint, KEY_COLUMN).select(*API_PAGES.names)
+    pages.write.option("maxRecordsPerFile", 1).parquet(path)
     return spark.read.schema(API_PAGES).parquet(path)
 
 
 def scan_endpoint(spark: SparkSession, endpoint: Endpoint, columns: dict[str, str] = SOURCE_COLUMNS) -> DataFrame:
-    """All records of the endpoint as text, in arrival order by ``page_no`` and ``record_no``.
-
-    The scan fails rather than lose records: on an HTTP error, a timeout, a body that is cut off, or a
-    source whose number of pages changes meanwhile.
-    """
-    records = F.col("records")
-    as_expected = records.isNotNull() & ((F.size(records) < endpoint.page_limit) == F.col("is_last"))
-    failure = F.raise_error(F.format_string("page %d is damaged, or the source changed during the scan", "page_no"))
-    pages = parse_responses(fetch_responses(spark, endpoint), columns)
-    return record_rows(pages.withColumn("records", F.when(as_expected, records).otherwise(failure)), ["page_no"])
+    """All records of the endpoint as text, ordered by ``page_no`` and ``record_no``. Fails as ``fetch_pages`` does."""
+    return record_rows(fetch_pages(spark, endpoint, columns), ["page_no"])

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -15,6 +17,10 @@ MIXED_CASE_HEADERS = {"LATITUDE": "Latitude", "LONGITUDE": "Longitude"}
 # Cells may hold line breaks, which makes a file unsplittable, so files are kept to a task's worth of rows.
 RECORDS_PER_FILE = 1_000_000
 
+# A source may invent field names without end. The commonest get a column each, and the rest share the last one.
+MOST_EXTRA_COLUMNS = 1000
+OTHER_FIELDS = "_OTHER_FIELDS"
+
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
@@ -28,6 +34,19 @@ def header_column(name: Column) -> Column:
     return recode(F.upper(name), MIXED_CASE_HEADERS)
 
 
+def commonest_names(uses: DataFrame) -> tuple[list[str], bool]:
+    """The values of ``name`` that get a column of their own, sorted, and whether any others are left over."""
+    ranked = uses.groupBy("name").count().orderBy(F.desc("count"), "name").take(MOST_EXTRA_COLUMNS + 1)
+    return sorted(name for name, _ in ranked[:MOST_EXTRA_COLUMNS]), len(ranked) > MOST_EXTRA_COLUMNS
+
+
+def other_fields(names: Column, values: Column, with_column: Iterable[str]) -> Column:
+    """The filled fields of a record that have no column, as a JSON array of ``[name, value]``; null if none."""
+    pairs = F.zip_with(names, values, lambda name, value: F.array(name, value))
+    others = F.filter(pairs, lambda pair: ~pair[0].isin(*with_column) & pair[1].isNotNull())
+    return F.nullif(F.to_json(others), F.lit("[]")).alias(OTHER_FIELDS)
+
+
 def write_snapshot(rows: DataFrame, path: str) -> DataFrame:
     """Overwrite the snapshot at ``path`` and return it as read back, under the same column names and types.
 

@@ -6,11 +6,12 @@ import json
 
 import pytest
 
-from blotter.plans import extract
 from blotter.plans.extract import extract_snapshot, read_raw_snapshot
+from blotter.queries.catalog import QUERIES
+from blotter.sources import snapshots
 from blotter.sources.fetches import fetch_outcomes, shifted_keys, trace_pages
 from blotter.sources.json_pages import SOURCE_COLUMNS, columns_for_keys, key_census, parse_responses, record_rows
-from tests.builders import page, responses
+from tests.builders import page, responses, write_tables
 from tests.compare import rows_of
 
 
@@ -80,17 +81,32 @@ def test_the_snapshot_has_complete_fetches_only_and_a_column_for_every_key(spark
     ]
 
 
-def test_more_pages_than_may_be_broadcast_give_the_same_records(spark, configure, monkeypatch, tmp_path):
+def test_more_pages_than_may_be_broadcast_give_the_same_records(spark, configure, tmp_path):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    monkeypatch.setattr(extract, "MOST_BROADCAST_PAGES", 1)
     recorded = responses(spark, [page(0, keyed("1", "2")), page(0, keyed("8", "9")), page(1, keyed("3"))])
     assert rows_of(extract_snapshot(recorded, str(tmp_path)).snapshot, "incident_key") == [("1",), ("2",), ("3",)]
 
 
-def test_too_many_keys_fail_the_extraction_rather_than_being_dropped(spark, monkeypatch, tmp_path):
-    monkeypatch.setattr(extract, "MOST_COLUMNS", 2)
-    with pytest.raises(ValueError, match="different keys"):
-        extract_snapshot(responses(spark, [page(0, [dict.fromkeys("abc")])]), str(tmp_path))
+def test_the_rarest_of_too_many_keys_share_a_column_rather_than_being_dropped(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(snapshots, "MOST_EXTRA_COLUMNS", 1)
+    recorded = responses(spark, [page(0, [{"a": "1", "b": 2.5, "z": "3"}, {}]), page(1, [{"z": "4", "boro": "x"}])])
+    snapshot = extract_snapshot(recorded, str(tmp_path)).snapshot
+    assert rows_of(snapshot, "Z", snapshots.OTHER_FIELDS) == [(None, None), ("3", '[["b","2.5"],["a","1"]]'), ("4", None)]
+
+
+@pytest.mark.parametrize("name", ["extract_raw_snapshot", "stream_ingest_pages"])
+def test_numbers_keep_their_spelling(spark, tmp_path, name):
+    written = {
+        "incident_key": "212345678.0",
+        "latitude": "40.810",
+        "longitude": "-73.92000000000000123",
+        "x_coord_cd": "1e400",
+        "y_coord_cd": "-0",
+        "location_desc": '{"at":[1.50,"2.50"]}',
+    }
+    body = "[{" + ", ".join(f'"{key}" : {text} ' for key, text in written.items()) + ',"boro":"\\": 1.50,"}]'
+    folder = write_tables(tmp_path, {"api_pages": [page(0, body, response_id=1)]})
+    assert rows_of(QUERIES[name](spark, folder), *written, "boro") == [(*written.values(), '": 1.50,')]
 
 
 def test_keys_that_would_clash_get_numbered_columns():

@@ -12,7 +12,10 @@ import pytest
 from pyspark.errors import PySparkException
 
 from blotter.plans.extract import extract_snapshot
+from blotter.plans.load import load_records, run_etl
 from blotter.sources.paged_api import Endpoint, FetchError, http_get, record_responses, scan_endpoint
+from blotter.sources.warehouse import Warehouse
+from tests.builders import raw_records
 from tests.compare import rows_of
 
 URL = "https://example.invalid/incidents.json"
@@ -83,6 +86,24 @@ def test_recorded_responses_can_be_extracted(spark, tmp_path):
     assert (extraction.row_count, extraction.failed_fetch_count) == (6, 0)
 
 
+def live_load(spark, warehouse, folder, transport):
+    endpoint = Endpoint(URL, page_limit=4, transport=transport)
+    return run_etl(lambda: record_responses(spark, endpoint, f"{folder}/responses"), warehouse, str(folder), force=True)
+
+
+def test_a_live_load_publishes_a_whole_source_and_never_a_truncated_one(spark, tmp_path):
+    def capped(count):
+        return lambda url, asked, timeout: serving(count)(url, asked | {"$limit": min(asked["$limit"], 2)}, timeout)
+
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    load_records(raw_records(spark, [{"incident_key": "old"}]), warehouse)
+    for number, truncating in enumerate([serving(10, {4: (200, '[{"incident_key":"4"}]')}), capped(10), capped(3)]):
+        with pytest.raises(PySparkException, match="damaged or short"):
+            live_load(spark, warehouse, tmp_path / str(number), truncating)
+    assert rows_of(warehouse.tables().incidents, "incident_key") == [("Old",)]
+    assert live_load(spark, warehouse, tmp_path / "whole", serving(10)).incident_count == 10
+
+
 def test_the_http_transport_encodes_parameters_and_reports_error_statuses(monkeypatch):
     def refuse(address, timeout):
         assert (address, timeout) == (f"{URL}?%24order=occur_date+ASC", 30)
