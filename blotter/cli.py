@@ -22,12 +22,11 @@ from blotter.plans.export import append_to_database
 from blotter.plans.extract import ARRIVAL, extract_snapshot, read_raw_snapshot
 from blotter.plans.increments import append_new, merge_latest
 from blotter.plans.load import run_etl
-from blotter.plans.transform import transform_files, write_clean_snapshot
+from blotter.plans.transform import transform_folder, write_clean_snapshot
 from blotter.queries.catalog import QUERIES
 from blotter.runtime import scratch_folder
 from blotter.schema import API_PAGES, INCIDENT_FEED
 from blotter.session import build_session
-from blotter.sources.csv_files import read_files
 from blotter.sources.database import Database
 from blotter.sources.paged_api import Endpoint, record_responses
 from blotter.sources.tables import replace_table
@@ -87,7 +86,7 @@ def clean(spark: SparkSession, raw: str, output: str, strict: bool) -> dict:
 
 def transform(spark: SparkSession, files: str, output: str, strict: bool) -> dict:
     """Clean and deduplicate CSV files of differing layouts into a clean CSV snapshot."""
-    outcome = transform_files(read_files(spark, files), output, strict)
+    outcome = transform_folder(spark, files, output, strict)
     return _figures(outcome.cleaning) | {"rejected_files": outcome.rejected_count}
 
 

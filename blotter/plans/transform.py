@@ -6,21 +6,27 @@ import datetime
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.operators.audits import cleaning_totals
 from blotter.operators.cleaning import clean_incidents
 from blotter.operators.quality import validate_records
-from blotter.runtime import run_together
-from blotter.sources.csv_files import file_records, with_missing_fields
-from blotter.sources.snapshots import write_snapshot
+from blotter.runtime import Steps, materialize
+from blotter.schema import CALENDAR_FIELDS, SOURCE_FIELDS
+from blotter.sources.csv_files import file_records, folder_headers, folder_records, with_header
+from blotter.sources.snapshots import commonest_names, write_snapshot
 from blotter.sources.tables import replace_table
 
 log = logging.getLogger(__name__)
 
+# The columns that keep the arrival order of records from files, and all those that every clean snapshot of files has.
+FILE_ARRIVAL = ("file_id", "record_no")
+KNOWN_FILE_COLUMNS = (*FILE_ARRIVAL, *SOURCE_FIELDS, *CALENDAR_FIELDS)
+
 
 @dataclass(frozen=True)
 class Cleaning:
@@ -61,25 +67,44 @@ def write_clean_snapshot(records: DataFrame, path: str, arrival: Sequence[str],
 
 
 class FileCleaning(NamedTuple):
-    """The outcome of cleaning CSV files, and the files that were left out with the fields they lack."""
+    """The outcome of cleaning CSV files, the files left out with the fields they lack, and the extra columns kept."""
 
     cleaning: Cleaning
     rejected_files: DataFrame
     rejected_count: int
+    extra_columns: list[str]
 
 
 def transform_files(files: DataFrame, path: str, strict: bool = False) -> FileCleaning:
-    """Clean raw CSV files of any layouts into one snapshot, rejecting files without a key, date or time column."""
-    checked = with_missing_fields(files)
+    """Clean a table of raw CSV files of any layouts into one snapshot.
+
+    Files without a key, date or time column are rejected. Columns beyond the source fields are cleaned as text
+    and kept under their names in upper case; beyond ``MOST_EXTRA_COLUMNS`` of them, the rarest share a column.
+    """
+    checked = with_header(files)
+    usable = checked.where(F.size("missing_fields") == 0)
+    return _transform(materialize(checked.drop("content")), partial(file_records, usable), path, strict)
+
+
+def transform_folder(spark: SparkSession, folder: str, path: str, strict: bool = False) -> FileCleaning:
+    """``transform_files`` for the files under ``folder``. Each is either read or reported as rejected."""
+    headers = materialize(folder_headers(spark, folder))
+    with Steps(spark) as steps:
+        return _transform(headers, partial(folder_records, folder, headers, steps), path, strict)
+
+
+def _transform(
+    headers: DataFrame, read_records: Callable[[Sequence[str], bool], DataFrame], path: str, strict: bool
+) -> FileCleaning:
     usable = F.size("missing_fields") == 0
-    rejected = checked.where(~usable).select("file_id", "file_name", "missing_fields")
-    cleaning, rejected_count = run_together(
-        files.sparkSession,
-        lambda: write_clean_snapshot(file_records(checked.where(usable)), path, ("file_id", "record_no"), strict),
-        rejected.count,
-    )
-    log.info("rejected %d files that lack required columns", rejected_count)
-    return FileCleaning(cleaning, rejected, rejected_count)
+    names = headers.where(usable & F.col("has_records")).select(F.explode("header").alias("name"))
+    is_known = F.col("name").isin("", *map(str.upper, KNOWN_FILE_COLUMNS))
+    extras, has_others = commonest_names(names.withColumn("name", F.upper("name")).where(~is_known))
+    cleaning = write_clean_snapshot(read_records(extras, has_others), path, FILE_ARRIVAL, strict)
+    rejected = headers.where(~usable).select("file_id", "file_name", "missing_fields")
+    rejected_count = rejected.count()
+    log.info("kept the extra columns %s; rejected %d files that lack required columns", extras, rejected_count)
+    return FileCleaning(cleaning, rejected, rejected_count, extras)
 
 
 class Validation(NamedTuple):

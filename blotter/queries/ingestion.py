@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from blotter.functions.columns import named
 from blotter.plans.extract import ARRIVAL, extract_snapshot
-from blotter.plans.transform import transform_files
+from blotter.plans.transform import FILE_ARRIVAL, KNOWN_FILE_COLUMNS, transform_files
 from blotter.runtime import scratch_folder
 from blotter.schema import SOURCE_FIELDS
 from blotter.sources import csv_files, fetches, json_pages
@@ -52,5 +54,14 @@ def write_csv_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def transform_csv_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean and deduplicate the raw CSV files into one clean CSV snapshot, and return it."""
-    return transform_files(read_table(spark, data_dir, "csv_snapshots"), scratch_folder(spark, "clean")).cleaning.clean
+    """Clean and deduplicate the raw CSV files into one clean CSV snapshot, and return its known columns."""
+    outcome = transform_files(read_table(spark, data_dir, "csv_snapshots"), scratch_folder(spark, "clean"))
+    return outcome.cleaning.clean.select(*KNOWN_FILE_COLUMNS)
+
+
+def transform_extra_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the same snapshot, and return each incident's cleaned value in every column beyond the known ones."""
+    outcome = transform_files(read_table(spark, data_dir, "csv_snapshots"), scratch_folder(spark, "clean"))
+    cells = F.create_map(*[part for name in outcome.extra_columns for part in (F.lit(name), named(name))])
+    rows = outcome.cleaning.clean.select(*FILE_ARRIVAL, "incident_key", F.explode(cells.cast("map<string,string>")))
+    return rows.selectExpr(*FILE_ARRIVAL, "key AS column_name", "incident_key", "value AS cell_value")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from blotter.queries.cleaning_sql import clean_text, cleaned, one_per_key
-from blotter.schema import SOURCE_FIELDS
+from blotter.schema import CALENDAR_FIELDS, SOURCE_FIELDS
 from blotter.sources.csv_files import NULL_CELLS
 
 _RESPONSES = """(
@@ -118,4 +118,25 @@ TRANSFORM_CSV_SNAPSHOT = f"""
 SELECT * FROM {one_per_key(cleaned(_ACCEPTED_RECORDS, "file_id, record_no"), "file_id, record_no")}
 """
 
+TRANSFORM_EXTRA_COLUMNS = f"""
+WITH accepted AS MATERIALIZED (
+    SELECT file_id, record_no, cells, list_transform(header, lambda name: upper(name)) AS header
+    FROM {_FILE_RECORDS} WHERE list_has_all(names, ['incident_key', 'occur_date', 'occur_time'])
+), extras AS (
+    SELECT DISTINCT column_name FROM (SELECT unnest(header) AS column_name FROM accepted)
+    WHERE lower(column_name) NOT IN {("", "file_id", "record_no", *SOURCE_FIELDS, *CALENDAR_FIELDS)}
+)
+SELECT file_id, record_no, column_name, incident_key, {clean_text("raw_cell")} AS cell_value
+FROM (SELECT *, cells[list_position(header, column_name)] AS raw_cell
+      FROM ({TRANSFORM_CSV_SNAPSHOT}) JOIN accepted USING (file_id, record_no), extras)
+"""
+
+RECEIVED_RECORDS = f"""(
+    SELECT response_id, record_no, fetch_id, page_no, {clean_text("raw_key")} AS incident_key,
+           CASE WHEN response_id NOT IN (SELECT min(response_id) FROM {_RESPONSES} WHERE records IS NOT NULL
+                                         GROUP BY fetch_id, page_no) THEN 'repeated_page'
+                WHEN fetch_id NOT IN (SELECT fetch_id FROM {_PAGES_READ} WHERE is_short) THEN 'failed_fetch'
+                WHEN response_id NOT IN (SELECT response_id FROM {_PAGES_READ}) THEN 'unread_page' END AS page_fate
+    FROM (SELECT *, record ->> 'incident_key' AS raw_key FROM {RESPONSE_RECORDS}))"""
+
 WRITE_CSV_SNAPSHOT = "SELECT seq, nullif(COLUMNS(* EXCLUDE (seq)), '') FROM raw_incidents"

@@ -1,7 +1,7 @@
-"""CSV files whose layouts differ, held one file per row as ``(file_id, file_name, content)``.
+"""CSV files whose layouts differ, so that each file's cells are matched to fields through its own header.
 
-Spark's CSV reader binds every file of a scan to one column order. Here each file is cut into records and
-cells with regular expressions, and its cells are matched to fields through its own header.
+Files in a folder stream through Spark's CSV reader as unnamed cells. Files held in a table, one per row as
+``(file_id, file_name, content)``, are out of that reader's reach and are cut up with regular expressions.
 """
 
 from __future__ import annotations
@@ -11,9 +11,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.functions.columns import constant
+from blotter.functions.columns import constant, named
 from blotter.functions.numbers import DECIMAL_NUMBER
+from blotter.operators.joins import join_groups
+from blotter.runtime import Steps
 from blotter.schema import REQUIRED_FIELDS, SOURCE_FIELDS
+from blotter.sources.snapshots import other_fields
 
 # Cells that spreadsheets and data frame libraries write for a missing value.
 NULL_CELLS = (
@@ -47,12 +50,6 @@ _CELL_AND_COMMA = rf"({_QUOTED}[^,]*+),"
 _TYPES_BY_WIDTH = ("bigint", "double", "string")
 
 
-def read_files(spark: SparkSession, path: str) -> DataFrame:
-    """The CSV files under ``path``, one per row. They count as having arrived in the order of their paths."""
-    files = spark.read.text(path, wholetext=True, pathGlobFilter="*.csv")
-    return files.selectExpr("_metadata.file_path AS file_id", "_metadata.file_name AS file_name", "value AS content")
-
-
 def _content() -> Column:
     return F.ltrim("content", F.lit("\N{BYTE ORDER MARK}"))
 
@@ -81,36 +78,107 @@ def _split_lines(files: DataFrame) -> DataFrame:
     return lines.withColumn("header", _header(F.get("lines", 0)))
 
 
-def _split_records(lines: DataFrame, carry: str) -> DataFrame:
-    """``file_id``, ``record_no`` and the still quoted ``cells`` of each record, with its file's ``carry`` column."""
-    records = lines.select("file_id", carry, F.posexplode_outer("lines").alias("line_no", "line"))
+def _split_records(lines: DataFrame, *carry: str) -> DataFrame:
+    """``file_id``, ``record_no`` and the still quoted ``cells`` of each record, with its file's ``carry`` columns."""
+    records = lines.select("file_id", *carry, F.posexplode_outer("lines").alias("line_no", "line"))
     return records.where(F.col("line_no") > 0).select(
-        "file_id", (F.col("line_no") - 1).alias("record_no"), carry, _cells(F.col("line")).alias("cells")
+        "file_id", (F.col("line_no") - 1).alias("record_no"), *carry, _cells(F.col("line")).alias("cells")
     )
 
 
+def _blank_null_cells(records: DataFrame, names: Sequence[str]) -> DataFrame:
+    null_cells = [F.lit(text) for text in NULL_CELLS]
+    return records.withColumns({name: F.when(~named(name).isin(null_cells), named(name)) for name in names})
+
+
 def _read_cells(records: DataFrame, names: Sequence[str]) -> DataFrame:
     """Unquote the named columns, and blank them where they hold one of ``NULL_CELLS``."""
-    cells, null_cells = {name: F.col(name) for name in names}, [F.lit(text) for text in NULL_CELLS]
-    unquoted = records.withColumns({name: _unquote(cell) for name, cell in cells.items()})
-    return unquoted.withColumns({name: F.when(~cell.isin(null_cells), cell) for name, cell in cells.items()})
+    return _blank_null_cells(records.withColumns({name: _unquote(named(name)) for name in names}), names)
+
 
+def _with_places(files: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Upper-case each file's ``header``, and add the ``places`` at which it has the named columns, or -1."""
+    wanted = constant([name.upper() for name in names], "array<string>")
+    places = F.transform(wanted, lambda name: F.array_position("header", name).cast("int") - 1)
+    return files.withColumn("header", F.transform("header", lambda name: F.upper(name))).withColumn("places", places)
 
-def file_records(files: DataFrame) -> DataFrame:
-    """One row of source fields per record, with its ``file_id`` and 0-based ``record_no``.
+
+def _bind_cells(records: DataFrame, names: Sequence[str], other_cells: Column | None) -> DataFrame:
+    fields = [F.expr(f"get(cells, places[{number}])").alias(name) for number, name in enumerate(names)]
+    if other_cells is not None:
+        fields.append(other_fields(F.col("header"), other_cells, [name.upper() for name in names]))
+    return records.select("file_id", "record_no", *fields)
+
+
+def file_records(files: DataFrame, extras: Sequence[str] = (), with_others: bool = False) -> DataFrame:
+    """One row of source fields and ``extras`` per record, with its ``file_id`` and 0-based ``record_no``.
 
     Headers match in any case. Absent columns, cells missing from a short record and ``NULL_CELLS`` are null.
+    ``with_others`` adds one column for all the remaining cells.
     """
-    places = F.array(*[F.expr(f"int(array_position(header, '{name}') - 1)") for name in SOURCE_FIELDS])
-    lines = _split_lines(files).withColumn("header", _lowered(F.col("header"))).withColumn("places", places)
-    cells = [f"get(cells, places[{number}]) AS {name}" for number, name in enumerate(SOURCE_FIELDS)]
-    return _read_cells(_split_records(lines, "places").selectExpr("file_id", "record_no", *cells), SOURCE_FIELDS)
+    names = (*SOURCE_FIELDS, *extras)
+    records = _split_records(_with_places(_split_lines(files), names), "header", "places")
+    return _read_cells(_bind_cells(records, names, F.transform("cells", _unquote) if with_others else None), names)
+
+
+def with_header(files: DataFrame) -> DataFrame:
+    """Add each file's ``header``, its ``missing_fields`` among the required ones, and whether it ``has_records``."""
+    line = F.regexp_extract(_content(), _RECORD, 0)
+    blank = F.lit(" \r\n")
+    has_records = F.octet_length(F.btrim(_content(), blank)) > F.octet_length(F.btrim(line, blank))
+    missing = F.array_except(constant(REQUIRED_FIELDS, "array<string>"), _lowered(_header(line)))
+    return files.withColumns({"header": _header(line), "missing_fields": missing, "has_records": has_records})
 
 
-def with_missing_fields(files: DataFrame) -> DataFrame:
-    """Add ``missing_fields``: the required fields that a file's header lacks. Only the header is parsed."""
-    names = _lowered(_header(F.regexp_extract(_content(), _RECORD, 0)))
-    return files.withColumn("missing_fields", F.array_except(constant(REQUIRED_FIELDS, "array<string>"), names))
+def folder_headers(spark: SparkSession, path: str) -> DataFrame:
+    """The columns of ``with_header`` for every file under ``path``, whatever its name or compression.
+
+    A file's ``file_id`` is its path, so files count as having arrived in the order of their paths. As everywhere
+    in Spark, empty files and those whose name starts with a dot or an underscore are passed over.
+    """
+    lines = spark.read.text(path, recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("file_id"),
+        F.col("_metadata.file_name").alias("file_name"),
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
+        F.when(F.trim("value") != "", F.col("value")).alias("line"),
+    )
+    first_line = F.min_by("line", F.when(F.col("line").isNotNull(), F.col("place")))
+    files = lines.groupBy("file_id", "file_name").agg(
+        F.coalesce(first_line, F.lit("")).alias("content"), F.count("line").alias("lines")
+    )
+    return with_header(files).withColumn("has_records", F.col("lines") > 1).drop("content", "lines")
+
+
+def folder_records(
+    path: str, headers: DataFrame, steps: Steps, extras: Sequence[str] = (), with_others: bool = False
+) -> DataFrame:
+    """``file_records`` for the files under ``path`` whose stored ``folder_headers`` lack no required field.
+
+    The files stream record by record into a Parquet table in ``steps``, so one may have any size, and all later
+    work on it is shared among tasks. In a file with CRLF line ends, those inside quoted cells become LF.
+    """
+    is_usable = F.size("missing_fields") == 0
+    width = headers.where(is_usable).agg(F.max(F.size("header"))).first()[0] or 1
+    # At most the paths that Spark has listed on the driver already.
+    rejected = [file_id for (file_id,) in headers.where(~is_usable).select("file_id").collect()]
+    columns = [f"cell_{number}" for number in range(width)]
+    reader = headers.sparkSession.read.schema(", ".join(f"{name} string" for name in columns))
+    rows = reader.csv(path, escape='"', multiLine=True, recursiveFileLookup=True)
+
+    file_id = F.col("_metadata.file_path")
+    is_blank = (F.trim(columns[0]) == "") & (F.size(F.array_compact(F.array(*columns))) == 1)
+    lines = rows.where(~file_id.isin(rejected)).where(~is_blank.eqNullSafe(True))
+    place = F.monotonically_increasing_id().alias("place")
+    cells = steps.store(lines.select(file_id.alias("file_id"), place, F.array(*columns).alias("cells")))
+
+    names = (*SOURCE_FIELDS, *extras)
+    starts = cells.groupBy("file_id").agg(F.min("place").alias("header_place"), F.count("*").alias("lines"))
+    layouts = steps.store(_with_places(starts.join(headers.select("file_id", "header"), "file_id"), names))
+    numbered = join_groups(cells, layouts, ["file_id"], "lines").withColumn(
+        "record_no", F.col("place") - F.col("header_place") - 1
+    )
+    records = _bind_cells(numbered.where(F.col("record_no") >= 0), names, F.col("cells") if with_others else None)
+    return _blank_null_cells(records, names)
 
 
 def column_types(files: DataFrame) -> DataFrame:

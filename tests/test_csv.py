@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import csv
+import gzip
 import io
 from itertools import product
 
 import pytest
 
-from blotter.plans.transform import transform_files
+from blotter.plans.transform import transform_files, transform_folder
 from blotter.schema import CSV_SNAPSHOTS
+from blotter.sources import snapshots
 from blotter.sources.csv_files import column_types, file_records
 from blotter.sources.snapshots import write_snapshot
+from blotter.sources.tables import read_table
 from tests.builders import frame, table
 from tests.compare import rows_of
 
@@ -69,6 +72,48 @@ def test_files_without_a_required_column_are_rejected_and_reported(spark, tmp_pa
     assert (outcome.cleaning.raw_rows, outcome.rejected_count) == (2, 1)
 
 
+HEADER = "INCIDENT_KEY,OCCUR_DATE,OCCUR_TIME"
+FOLDER = {
+    "a.csv": f'\ufeff{HEADER},weapon\n1,,,"bat, ""wooden""\nand old"\n\n  \n2\n',
+    "b [new].CSV": "Unit.No,OCCUR_TIME,occur_date,INCIDENT_KEY,WEAPON,year\r\n007,,,3,NULL,1999\r\n8,,,2,knife,\r\n",
+    "c.csv.gz": f"{HEADER},weapon\n4,,, unknown \n",
+    "d.csv": f"{HEADER},never filled\n",
+    "notes.txt": "These files came by post.\n",
+}
+
+
+def write_folder(folder, contents):
+    folder.mkdir()
+    for name, text in contents.items():
+        (folder / name).write_bytes(gzip.compress(text.encode()) if name.endswith(".gz") else text.encode())
+    return str(folder)
+
+
+def test_every_file_of_a_folder_is_read_or_rejected_and_extra_columns_reach_the_snapshot(spark, tmp_path):
+    outcomes = (
+        transform_folder(spark, write_folder(tmp_path / "in", FOLDER), str(tmp_path / "from_folder")),
+        transform_files(files(spark, *FOLDER.values()), str(tmp_path / "from_table")),
+    )
+    expected = [("1", 0, None, 'Bat, "Wooden"\nAnd Old'), ("2", 1, None, None), ("3", 0, "007", None), ("4", 0, None, None)]
+    for outcome in outcomes:
+        assert (outcome.extra_columns, outcome.cleaning.raw_rows) == (["UNIT.NO", "WEAPON"], 5)
+        assert rows_of(outcome.cleaning.clean, "incident_key", "record_no", "`UNIT.NO`", "WEAPON") == expected
+    assert rows_of(outcomes[0].rejected_files, "file_name") == [("notes.txt",)]
+
+
+def test_the_sample_files_clean_alike_from_a_folder_and_from_a_table(spark, sample_dir, tmp_path):
+    held = read_table(spark, sample_dir, "csv_snapshots")
+    folder = write_folder(tmp_path / "in", {f"{row.file_id:09}.csv": row.content for row in held.collect()})
+    streamed, cut = transform_folder(spark, folder, str(tmp_path / "a")), transform_files(held, str(tmp_path / "b"))
+    assert rows_of(streamed.cleaning.clean.drop("file_id")) == rows_of(cut.cleaning.clean.drop("file_id"))
+
+
+def test_the_rarest_of_too_many_extra_columns_share_one(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(snapshots, "MOST_EXTRA_COLUMNS", 1)
+    clean = transform_files(files(spark, f'{HEADER},a,b\n1,,,x,"Y"\n'), str(tmp_path)).cleaning.clean
+    assert rows_of(clean, "A", snapshots.OTHER_FIELDS) == [("X", '[["B","Y"]]')]
+
+
 def test_a_snapshot_loses_nothing_but_empty_text(spark, tmp_path):
     texts = [*TRICKY_TEXTS, "NULL", "nan", "007", "\t東京\u00a0", "\ufeffa", "a\x00b", "\x00", "x" * 50_000, None]
     rows = frame(spark, boro=[*texts, ""], seq=range(len(texts) + 1), latitude=[*texts, ""])
