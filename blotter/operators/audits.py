@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from blotter.functions.columns import commonest
 from blotter.functions.dates import calendar_fields
 from blotter.operators.charts import with_share
+from blotter.operators.joins import left_join_nullable
 from blotter.runtime import materialize
 from blotter.schema import Tables
 
@@ -72,7 +73,7 @@ def selection_losses(tables: Tables) -> DataFrame:
         .when(F.col("loc_of_occur_desc").isNull(), "no_location_type")
         .otherwise("selected")
     )
-    joined = tables.incidents.join(tables.locations.withColumn("located", F.lit(True)), "location_id", "left")
+    joined = left_join_nullable(tables.incidents, tables.locations.withColumn("located", F.lit(True)), "location_id")
     statuses = joined.select(F.year("occur_date").alias("year"), status.alias("status"))
     return with_share(statuses.groupBy("year", "status").agg(F.count("*").alias("incident_count")), "year")
 

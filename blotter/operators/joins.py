@@ -44,6 +44,12 @@ def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], size: s
     return rows.join(largest, keys).unionByName(others)
 
 
+def left_join_nullable(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """A left join in which the rows without a ``key`` go round the shuffle, instead of all to one task."""
+    joined = rows.where(F.col(key).isNotNull()).join(lookup, key, "left")
+    return joined.unionByName(rows.where(F.col(key).isNull()), allowMissingColumns=True)
+
+
 def matching_rows(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """The rows of a large table whose ``key`` occurs in a stored batch; null matches null.
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,8 @@ from blotter.operators.components import connected_components
 from blotter.operators.joins import join_groups
 from blotter.runtime import materialize
 
+FEET_PER_MILE = 5280
+
 # Steps to the cells east, north-east, south-east and north. Their mirror images are found from the other side.
 _NEIGHBOUR_STEPS = ((1, 0), (1, 1), (1, -1), (0, 1))
 
@@ -40,6 +44,29 @@ def tile_counts(view: DataFrame, lowest_zoom: int = 10, highest_zoom: int = 15)
     return tiles.groupBy(*tile, "boro").agg(count, last_date).groupBy(*tile).agg(count, top_boro, last_date)
 
 
+def density_surface(incidents: DataFrame, step_feet: int = 250, radius_feet: int = 1000) -> DataFrame:
+    """Incidents per square mile at every grid point that one is nearer to than the radius, by a quartic kernel.
+
+    Incidents are counted per site first, and sites are gathered by area, so each task sums the contributions to a
+    grid point before they shuffle.
+    """
+    x, y = F.col("x_coord").cast("bigint"), F.col("y_coord").cast("bigint")
+    area = [grid_index(axis, 2 * radius_feet) for axis in (x, y)]
+    reached = incidents.groupBy("x_coord", "y_coord").count().repartition(*area)
+    for name, axis in (("grid_x", x), ("grid_y", y)):
+        first = F.floor((axis - radius_feet) / step_feet) * step_feet
+        reached = reached.withColumn(name, F.explode(F.sequence(first, axis + radius_feet, F.lit(step_feet))))
+    east, north = x - F.col("grid_x"), y - F.col("grid_y")
+    closeness = (radius_feet**2 - east * east - north * north).cast("double")
+    scale = 3 * FEET_PER_MILE**2 / (math.pi * radius_feet**6)
+    return (
+        reached.where(closeness > 0)
+        .groupBy("grid_x", "grid_y")
+        .agg(F.sum("count").alias("incident_count"), F.sum(F.col("count") * closeness * closeness).alias("density"))
+        .withColumn("density", F.col("density") * scale)
+    )
+
+
 def hotspot_regions(incidents: DataFrame, cell_feet: int = 500, times_mean: int = 2) -> DataFrame:
     """Dense grid cells, each with the region of touching dense cells that it belongs to.
 

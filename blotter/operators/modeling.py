@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from blotter.functions.numbers import nearest_int, parse_number
-from blotter.operators.joins import join_groups
+from blotter.operators.joins import join_groups, left_join_nullable
 from blotter.operators.numbering import number_pinned_rows
 from blotter.schema import INCIDENTS, LOCATIONS, PLACE_COLUMNS, Tables
 
@@ -29,7 +29,7 @@ def assign_location_ids(pinned: DataFrame, start: int = 1) -> DataFrame:
     return number_pinned_rows(pinned.where(F.col("incident_key").isNotNull()), "location_id", start)
 
 
-def location_rows(numbered: DataFrame) -> DataFrame:
+def location_rows(numbered: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """One stored location per numbered clean incident, with codes and grid coordinates made integers."""
     integers = {
         "precinct": ("precinct", F.col("precinct")),
@@ -39,7 +39,7 @@ def location_rows(numbered: DataFrame) -> DataFrame:
     }
     present = set(numbered.columns)
     typed = {name: nearest_int(value) for name, (source, value) in integers.items() if source in present}
-    return conform(numbered.withColumns(typed), LOCATIONS)
+    return conform(numbered.withColumns(typed), LOCATIONS, carry)
 
 
 def split_tables(numbered: DataFrame, carry: Sequence[str] = ()) -> Tables:
@@ -49,7 +49,7 @@ def split_tables(numbered: DataFrame, carry: Sequence[str] = ()) -> Tables:
 
 def joined_rows(tables: Tables) -> DataFrame:
     """Every incident with all stored columns of both tables, matched on ``location_id``."""
-    return tables.incidents.join(tables.locations, "location_id", "left").select(*INCIDENTS.names, *PLACE_COLUMNS)
+    return left_join_nullable(*tables, "location_id").select(*INCIDENTS.names, *PLACE_COLUMNS)
 
 
 def unused_locations(tables: Tables) -> DataFrame:
@@ -72,4 +72,4 @@ def point_at_places(tables: Tables, places: DataFrame) -> DataFrame:
     named = places.select(*place, "place_id", "location_count")
     place_ids = join_groups(tables.locations.select(*place, "location_id"), named, ["hash", "place"], "location_count")
     columns = ["place_id" if name == "location_id" else name for name in INCIDENTS.names]
-    return tables.incidents.join(place_ids, "location_id", "left").select(*columns)
+    return left_join_nullable(tables.incidents, place_ids, "location_id").select(*columns)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.geo import grid_index
 from blotter.operators.components import connected_components
-from blotter.operators.joins import join_groups
+from blotter.operators.joins import join_groups, join_salted
 from blotter.operators.proximity import Reach, earlier_neighbours, label_links
 from blotter.runtime import materialize
 
@@ -35,7 +35,7 @@ def count_forerunners(incidents: DataFrame, reach: Reach = NEAR_REPEAT) -> DataF
     The first key in code point order wins a tie for nearest.
     """
     points = _points(incidents)
-    spots = points.groupBy(*_SPOT).agg(F.count("*").alias("weight"), F.min("incident_key").alias("label"))
+    spots = materialize(points.groupBy(*_SPOT).agg(F.count("*").alias("weight"), F.min("incident_key").alias("label")))
     return join_groups(points, materialize(earlier_neighbours(spots, reach)), _SPOT, "weight").selectExpr(
         "incident_key", "close_weight AS forerunner_count", "nearest_label AS nearest_key", "feet AS nearest_feet"
     )
@@ -53,11 +53,9 @@ def chain_incidents(incidents: DataFrame, reach: Reach = NEAR_REPEAT) -> DataFra
     points = _points(incidents)
     spots = points.groupBy(*_SPOT).agg(F.count("*").alias("weight")).withColumn("label", cell)
 
-    members = materialize(
-        points.withColumn("node", cell)
-        .join(connected_components(label_links(spots, reach)), "node", "left")
-        .select("incident_key", "day", F.coalesce("component", "node").alias("chain"))
-    )
+    components = connected_components(label_links(spots, reach))
+    labelled = join_salted(points.withColumn("node", cell), components, "node", "incident_key", "left")
+    members = materialize(labelled.select("incident_key", "day", F.coalesce("component", "node").alias("chain")))
     chains = members.groupBy("chain").agg(
         F.min("incident_key").alias("chain_key"),
         F.count("*").alias("chain_size"),

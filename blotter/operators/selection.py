@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.dates import month_name, weekday_name
-from blotter.runtime import materialize
+from blotter.operators.joins import left_join_nullable
 from blotter.schema import YEAR_PARTITION, Tables
 
 ALL = "All"
@@ -40,15 +40,13 @@ MAP_COLUMNS = ("incident_key", "occur_date", "boro", "loc_classfctn_desc", "lati
 MAP_SAMPLE_SIZE = 5000
 MAP_SAMPLE_SEED = 42
 
-_FIRST_CANDIDATES_PER_POINT = 40
-
 
 def analysis_view(tables: Tables) -> DataFrame:
     """Every incident with its location, if it has one.
 
     Year, month name and weekday are recomputed from the date, because stored ones may be stale; month
     and hour stay as stored. Neither side is small, so the join is left to the planner. It becomes an
-    inner join under any selection, and adaptive execution splits an overused or null ``location_id``.
+    inner join under any selection, and adaptive execution splits an overused ``location_id``.
     """
     date = F.col("occur_date")
     partitioned = YEAR_PARTITION in tables.incidents.columns
@@ -57,7 +55,7 @@ def analysis_view(tables: Tables) -> DataFrame:
         "month_name": month_name(date),
         "day_of_week": weekday_name(date),
     }
-    joined = tables.incidents.join(tables.locations, "location_id", "left")
+    joined = left_join_nullable(*tables, "location_id")
     return joined.withColumns(calendar).select(*VIEW_INCIDENT_COLUMNS, *VIEW_LOCATION_COLUMNS)
 
 
@@ -120,27 +118,23 @@ def map_points(view: DataFrame) -> DataFrame:
 
 
 def map_sample(
-    tables: Tables, selection: Selection = DEFAULT_SELECTION, size: int = MAP_SAMPLE_SIZE, seed: int = MAP_SAMPLE_SEED
+    tables: Tables,
+    selection: Selection = DEFAULT_SELECTION,
+    size: int = MAP_SAMPLE_SIZE,
+    seed: int = MAP_SAMPLE_SEED,
+    at_least: int = 0,
 ) -> DataFrame:
     """A uniform sample of exactly ``size`` of the selection's map points, or all of them if there are fewer.
 
-    The points with the lowest seeded hash of their key are drawn, so row order and retries play no part. Of a
-    large table only the incidents with a low hash are joined, and that cut is raised until it yields enough.
+    The points with the lowest seeded hash of their key are drawn, so row order and retries play no part. If the
+    selection is known to have ``at_least`` so many points, only the incidents with a hash low enough to be drawn
+    are joined. That cut expects twice the size and 100 more, and falls short less than once in 10^30 samples.
     """
     draw = F.xxhash64(F.lit(seed), "incident_key")
-
-    def lowest(incidents: DataFrame) -> DataFrame:
-        points = map_points(select_incidents(Tables(incidents, tables.locations), selection))
-        return points.orderBy(draw, "incident_key").limit(size)
-
-    candidates, total = _FIRST_CANDIDATES_PER_POINT * size, tables.incidents.count()
-    while candidates < total:
-        cut = 2**64 * candidates // total - 2**63
-        sample = materialize(lowest(materialize(tables.incidents.where(draw < cut))))
-        if sample.count() == size:
-            return sample
-        candidates *= 16
-    return lowest(tables.incidents)
+    expected = 2 * size + 100
+    cut = 2**64 * expected // max(at_least, expected) - 2**63 - 1
+    points = map_points(select_incidents(Tables(tables.incidents.where(draw <= cut), tables.locations), selection))
+    return points.orderBy(draw, "incident_key").limit(size)
 
 
 def is_gridded() -> Column:

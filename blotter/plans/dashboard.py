@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import logging
 from dataclasses import dataclass
 
@@ -18,6 +19,7 @@ from blotter.operators.selection import (
     is_geocoded,
     map_sample,
 )
+from blotter.plans.increments import tables_as_of
 from blotter.plans.load import load_records
 from blotter.runtime import run_together
 from blotter.schema import Tables
@@ -58,10 +60,9 @@ def publish_dashboard(
         return replace_table(rows, f"{output}/{part}")
 
     spark = tables.incidents.sparkSession
-    summary, sample, is_loaded = run_together(
+    summary, is_loaded = run_together(
         spark,
         lambda: publish("summary", summarize(tables)) if summary is None else summary,
-        lambda: publish("map_sample", map_sample(tables, selection)),
         lambda: is_filled(tables.incidents),
     )
     log.info("the incident table %s loaded", "is" if is_loaded else "is not yet")
@@ -69,8 +70,9 @@ def publish_dashboard(
     dated = summary.withColumn("occur_date", F.expr("make_date(year, 1, 1)"))
     counts = dated.withColumn("selected", selection.matches())
     bars = panels.charts(counts.where("selected"))
-    report, charts, options = run_together(
+    sample, report, charts, options = run_together(
         spark,
+        lambda: publish("map_sample", map_sample(tables, selection, at_least=_map_point_count(counts))),
         lambda: publish("report", _headlines(counts).union(bars.select("chart", "label", "incident_count"))),
         lambda: publish("charts", bars),
         lambda: publish("filter_options", panels.filter_options(panels.roll_up(counts))),
@@ -78,6 +80,13 @@ def publish_dashboard(
     return Dashboard(is_loaded, report, charts, options, sample, summary)
 
 
+def publish_as_of(
+    stored: Tables, feed: DataFrame, as_of: datetime.datetime, output: str, selection: Selection = DEFAULT_SELECTION
+) -> Dashboard:
+    """Publish the whole dashboard as it stood when the feed had been published up to ``as_of``."""
+    return publish_dashboard(tables_as_of(stored, feed, as_of), output, selection)
+
+
 def load_and_publish(
     records: DataFrame, target: Target, output: str, selection: Selection = DEFAULT_SELECTION
 ) -> Dashboard:
@@ -86,6 +95,12 @@ def load_and_publish(
     return publish_dashboard(target.tables(), output, selection)
 
 
+def _map_point_count(counts: DataFrame) -> int:
+    """How many selected incidents can be drawn. Each has a year, and so is counted once in that panel."""
+    drawable = counts.where("selected AND geocoded AND panel = 'year'")
+    return drawable.agg(F.sum("incident_count")).first()[0] or 0
+
+
 def _line(panel: str, label: str | Column, amount: Column) -> Column:
     return F.struct(F.lit(panel).alias("panel"), F.lit(label).alias("label"), amount.alias("amount"))
 

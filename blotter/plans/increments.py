@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from blotter.operators.dedup import keep_first, keep_last
 from blotter.operators.joins import matching_rows
 from blotter.operators.modeling import assign_location_ids, split_tables
 from blotter.runtime import materialize, pin, run_together
-from blotter.schema import Tables
+from blotter.schema import INCIDENTS, LOCATIONS, Tables
 from blotter.sources.warehouse import Warehouse
 
 _KEY = ["incident_key"]
@@ -31,6 +33,17 @@ def _new_rows(records: DataFrame, stored: Tables) -> tuple[Tables, int]:
     return split_tables(assign_location_ids(clean, start=highest + 1), carry=_ORDER), highest
 
 
+def tables_as_of(stored: Tables, feed: DataFrame, as_of: datetime.datetime) -> Tables:
+    """The tables as they would be with everything published up to ``as_of`` merged in. ``stored`` is not changed."""
+    keyed, _ = split_by_key(feed.where(F.col("published_at") <= F.lit(as_of.isoformat()).cast("timestamp_ntz")))
+    winners, _ = _new_rows(keep_last(keyed, _KEY, _ORDER), stored)
+    untouched = stored.incidents.join(winners.incidents, _KEY, "left_anti")
+    return Tables(
+        untouched.select(*INCIDENTS.names).union(winners.incidents.select(*INCIDENTS.names)),
+        stored.locations.select(*LOCATIONS.names).union(winners.locations),
+    )
+
+
 def append_new(feed: DataFrame, warehouse: Warehouse) -> Tables:
     """Add the first publication of every incident that is not stored yet, and return the added rows.
 

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from blotter.operators.changes import TRACKED_FIELDS
+from blotter.operators.drift import WATCHED_FIELDS
 from blotter.queries.cleaning_sql import SURVIVORS, cleaned, number, one_per_key
 from blotter.queries.dashboard_sql import STORED, report_of
-from blotter.queries.ingestion_sql import EXTRACT_RAW_SNAPSHOT
+from blotter.queries.ingestion_sql import EXTRACT_RAW_SNAPSHOT, RECEIVED_RECORDS
 from blotter.schema import PLACE_COLUMNS
 
 CLEAN_FEED = cleaned("(SELECT DISTINCT * FROM incident_feed)", "feed_seq, published_at")
@@ -15,12 +16,12 @@ _TRACKED = ", ".join(TRACKED_FIELDS)
 _PAGE_ORDER = "fetch_id, page_no, record_no"
 
 
-def _stored_form(clean: str, arrival: str, above: str = "0") -> str:
+def _stored_form(clean: str, arrival: str, above: str = "0", carry: str = "") -> str:
     def integer(value: str) -> str:
         return f"TRY_CAST(round({value}) AS INTEGER)"
 
     return f"""(
-        SELECT incident_key, occur_date, occur_time,
+        SELECT {carry} incident_key, occur_date, occur_time,
                {above} + row_number() OVER (ORDER BY occur_date NULLS LAST, {arrival}) AS location_id,
                year, month, month_name, day_of_week, hour, boro, {integer("precinct")} AS precinct,
                {integer(number("jurisdiction_code"))} AS jurisdiction_code,
@@ -37,6 +38,17 @@ _EXTRACTED = one_per_key(cleaned(f"({EXTRACT_RAW_SNAPSHOT})", _PAGE_ORDER), _PAG
 
 ETL_FULL_LOAD = f"SELECT * FROM {_stored_form(_EXTRACTED, _PAGE_ORDER)}"
 
+RECONCILE_RECEIVED_RECORDS = f"""
+WITH received AS MATERIALIZED {RECEIVED_RECORDS},
+     kept AS {one_per_key("(SELECT * FROM received WHERE page_fate IS NULL)", _PAGE_ORDER)}
+SELECT own.response_id, own.record_no, own.fetch_id, own.incident_key,
+       CASE WHEN own.page_fate IS NOT NULL THEN own.page_fate WHEN own.incident_key IS NULL THEN 'keyless'
+            WHEN own.response_id = kept.response_id AND own.record_no = kept.record_no THEN 'loaded'
+            ELSE 'duplicate' END AS fate,
+       kept.response_id AS kept_response_id, kept.record_no AS kept_record_no
+FROM received own LEFT JOIN kept ON own.incident_key = kept.incident_key
+"""
+
 ETL_RESTART_AFTER_STOP = f"""
 SELECT incident_key, occur_date, occur_time, location_id, boro, precinct, x_coord, y_coord,
        count(*) OVER () AS location_rows
@@ -67,6 +79,45 @@ SELECT * EXCLUDE (location_id) FROM winners
 UNION ALL BY NAME SELECT * EXCLUDE (location_id) FROM {STORED} ANTI JOIN winners USING (incident_key)
 """
 
+
+def _report_as_of(moment: str) -> str:
+    published = f"(SELECT * FROM {KEYED_FEED} WHERE published_at <= {moment})"
+    merged = f"""(
+        WITH winners AS MATERIALIZED {_stored_form(one_per_key(published, "feed_seq DESC"), "feed_seq")}
+        SELECT * FROM winners UNION ALL BY NAME SELECT * FROM {STORED} ANTI JOIN winners USING (incident_key))"""
+    return f"SELECT {moment} AS as_of, * FROM ({report_of(merged)})"
+
+
+DASHBOARD_AS_OF = " UNION ALL ".join(_report_as_of(f"TIMESTAMP '{year}-01-01 06:00:00'") for year in (2024, 2025, 2026))
+
+_LAST_OF_QUARTER = f"""(
+    SELECT *, CAST(date_trunc('quarter', published_at) AS DATE) AS quarter_start
+    FROM {KEYED_FEED} QUALIFY feed_seq = max(feed_seq) OVER (PARTITION BY incident_key, quarter_start))"""
+_WATCHED_VALUES = f"""unnest({list(WATCHED_FIELDS)}) AS field_name,
+    unnest([{", ".join(f"CAST({name} AS VARCHAR)" for name in WATCHED_FIELDS)}]) AS value"""
+
+AUDIT_RELEASE_DRIFT = f"""
+WITH released AS MATERIALIZED (
+    SELECT quarter_start, {_WATCHED_VALUES} FROM {_stored_form(_LAST_OF_QUARTER, "feed_seq", carry="quarter_start,")}
+), baseline AS (
+    SELECT {_WATCHED_VALUES} FROM (SELECT * REPLACE (dayname(occur_date) AS day_of_week) FROM {STORED})
+), counted AS (
+    SELECT quarter_start, field_name, value, sum(side) AS now, sum(1 - side) AS was
+    FROM (SELECT *, 1 AS side FROM released
+          UNION ALL SELECT *, 0 FROM (SELECT DISTINCT quarter_start FROM released), baseline)
+    GROUP BY ALL
+), sized AS (
+    SELECT *, sum(now) OVER field AS all_now, nullif(sum(was) OVER field, 0) AS all_was
+    FROM counted WINDOW field AS (PARTITION BY quarter_start, field_name)
+)
+SELECT quarter_start, field_name, CAST(all_now AS BIGINT) AS record_count,
+       coalesce(sum(now) FILTER (value IS NULL), 0) / all_now AS null_share,
+       coalesce(sum(was) FILTER (value IS NULL), 0) / all_was AS baseline_null_share,
+       count(value) FILTER (was = 0) AS unseen_values,
+       sum(abs(now * all_was - was * all_now)) / (2 * all_now * all_was) AS distance
+FROM sized GROUP BY quarter_start, field_name, all_now, all_was
+"""
+
 _CHANGED_FIELDS = ", ".join(
     f"CASE WHEN earlier > 0 AND {name} IS DISTINCT FROM lag({name}) OVER by_release THEN '{name}' END"
     for name in TRACKED_FIELDS

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.operators import maps, near_repeats
-from blotter.operators.selection import gridded_incidents, select_incidents
+from blotter.operators.selection import DEFAULT_SELECTION, gridded_incidents, select_incidents
 from blotter.runtime import scratch_folder
 from blotter.sources.tables import read_stored, replace_table
 
@@ -16,6 +16,11 @@ def map_tile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return replace_table(tiles, scratch_folder(spark, "tiles"))
 
 
+def map_density_surface(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A smooth heat map of the selected incidents per square mile, on a grid of 250 feet."""
+    return maps.density_surface(gridded_incidents(read_stored(spark, data_dir)).where(DEFAULT_SELECTION.matches()))
+
+
 def hotspot_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dense 500-foot cells, merged with the dense cells they touch into regions of any shape."""
     return maps.hotspot_regions(gridded_incidents(read_stored(spark, data_dir)))

@@ -22,6 +22,19 @@ SELECT zoom, tile_x, tile_y, CAST(sum(incidents) AS BIGINT) AS incident_count,
 FROM boroughs GROUP BY zoom, tile_x, tile_y
 """
 
+MAP_DENSITY_SURFACE = f"""
+WITH reached AS (
+    SELECT (CAST(floor(x_coord / 250) AS BIGINT) + east) * 250 AS grid_x,
+           (CAST(floor(y_coord / 250) AS BIGINT) + north) * 250 AS grid_y,
+           (x_coord - grid_x) ** 2 + (y_coord - grid_y) ** 2 AS squared_feet
+    FROM {GRIDDED}, range(-4, 5) eastwards(east), range(-4, 5) northwards(north)
+    WHERE occur_date IS NOT NULL AND boro IS NOT NULL AND loc_of_occur_desc IS NOT NULL
+)
+SELECT grid_x, grid_y, count(*) AS incident_count,
+       sum((1000 ** 2 - squared_feet) ** 2) * (3 * 5280 ** 2 / (pi() * 1000 ** 6)) AS density
+FROM reached WHERE squared_feet < 1000 ** 2 GROUP BY grid_x, grid_y
+"""
+
 HOTSPOT_REGIONS = f"""
 WITH RECURSIVE dense AS (
     SELECT CAST(floor(x_coord / 500) AS INTEGER) AS cell_x, CAST(floor(y_coord / 500) AS INTEGER) AS cell_y,

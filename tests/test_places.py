@@ -19,6 +19,8 @@ from blotter.operators.proximity import Reach
 from blotter.queries import places
 from blotter.queries.dashboard_sql import SELECTED
 from blotter.queries.places_sql import GRIDDED
+from blotter.runtime import shared_folder
+from blotter.sources.folders import Folder
 from tests.builders import frame
 from tests.compare import rows_of, run_sql
 
@@ -57,13 +59,37 @@ def merged(edges):
     return set(groups.values())
 
 
-@pytest.mark.parametrize("finish_below", [20, 10**6])
-def test_components_of_a_path_a_star_and_random_edges(spark, finish_below):
+def test_components_of_a_path_a_star_and_random_edges(spark):
     random = Random(3)
     edges = [*pairwise(random.sample(range(150), 150)), *[(200, leaf) for leaf in range(201, 400)]]
     edges += [tuple(random.sample(range(500, 560), 2)) for _ in range(30)]
     a, b = zip(*edges, *edges, strict=True)
-    assert groups_of(connected_components(frame(spark, a=a, b=b), finish_below).collect()) == merged(edges)
+    assert groups_of(connected_components(frame(spark, a=a, b=b)).collect()) == merged(edges)
+
+
+def test_components_leave_only_their_result_in_the_shared_folder(spark):
+    shared = Folder(spark, shared_folder(spark))
+    before = set(shared.paths("*"))
+    connected_components(frame(spark, a=range(8), b=range(1, 9)))
+    assert len(set(shared.paths("*")) - before) == 1
+
+
+def test_a_long_chain_and_a_giant_component_are_found_whole(spark):
+    line = [(f"line {step:03}", 500 * step, 100_000, 0) for step in range(120)]
+    giant = [(f"giant {x:02} {y:02}", 500 * x, 500 * y, 0) for x in range(25) for y in range(25)]
+    points = incidents(spark, line + giant)
+    chains = chain_incidents(points).groupBy("chain_key", "chain_size").count()
+    assert rows_of(chains) == [("giant 00 00", 625, 625), ("line 000", 120, 120)]
+    regions = maps.hotspot_regions(points, times_mean=1).groupBy("region_x", "region_y", "region_cells").count()
+    assert rows_of(regions) == [(0, 0, 625, 625), (0, 200, 120, 120)]
+
+
+def test_the_density_of_one_site_peaks_there_and_ends_just_inside_the_radius(spark):
+    surface = {row[:2]: row[2:] for row in rows_of(maps.density_surface(frame(spark, x_coord=[-250] * 2, y_coord=[0] * 2)))}
+    peak = 2 * 3 * 5280**2 / (math.pi * 1000**2)
+    assert surface[-250, 0] == pytest.approx((2, peak)) and surface[250, 0] == pytest.approx((2, peak * 0.75**2))
+    assert len(surface) == 45 and (750, 0) not in surface
+    assert sum(density for _, density in surface.values()) * (250 / 5280) ** 2 == pytest.approx(2, rel=0.01)
 
 
 @pytest.mark.parametrize(("feet", "days"), [(2500, 40), (400, 5)])

@@ -102,6 +102,25 @@ def test_a_group_with_a_third_of_the_rows_gets_its_values_without_gathering(spar
     assert largest_share(joined) < 0.1
 
 
+@pytest.mark.parametrize("hot_key", ["0", "NULL"])
+def test_a_salted_join_spreads_a_key_with_a_third_of_the_rows(spark, configure, hot_key):
+    configure(NO_BROADCAST | NO_COALESCING | {"spark.sql.shuffle.partitions": "24"})
+    rows = spark.range(9000, numPartitions=4).withColumn("key", F.expr(f"if(id % 3 = 0, {hot_key}, id)"))
+    lookup = spark.range(0, 9000, 2).selectExpr("id AS key", "-id AS value")
+    joined = joins.join_salted(rows, lookup, "key", "id", "left")
+    assert rows_of(joined) == rows_of(rows.join(lookup, "key", "left"))
+    assert largest_share(joined) < 0.12
+
+
+def test_rows_without_a_key_go_round_a_left_join(spark, configure):
+    configure(NO_BROADCAST | NO_COALESCING)
+    rows = spark.range(9000, numPartitions=8).withColumn("key", F.expr("if(id % 3 = 0, NULL, id)"))
+    lookup = spark.range(0, 9000, 2).selectExpr("id AS key", "-id AS value")
+    joined = joins.left_join_nullable(rows, lookup, "key")
+    assert rows_of(joined) == rows_of(rows.join(lookup, "key", "left"))
+    assert largest_share(joined) < 0.12
+
+
 def test_rows_are_numbered_without_gaps_and_without_gathering_a_busy_day(spark, configure):
     configure(NO_COALESCING)
     rows = spark.range(9000, numPartitions=5).withColumn("day", F.expr("if(id % 3 = 0, 50, id % 100)"))

@@ -68,7 +68,8 @@ def test_sampling_from_few_candidates_draws_the_same_points_in_any_row_order(spa
     tables = read_stored(spark, sample_dir)
     shuffled = Tables(*[table.repartition(5).sortWithinPartitions(F.rand(1)) for table in tables])
     from_everything = selection.map_sample(tables, chosen, size=5000).limit(10)
-    assert rows_of(selection.map_sample(shuffled, chosen, size=10)) == rows_of(from_everything)
+    eligible = selection.map_points(selection.select_incidents(tables, chosen)).count()
+    assert rows_of(selection.map_sample(shuffled, chosen, size=10, at_least=eligible)) == rows_of(from_everything)
 
 
 def test_another_seed_draws_other_points(spark, sample_dir):
