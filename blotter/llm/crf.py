@@ -51,7 +51,8 @@ def fit_crf(pages: Sequence[Sequence[Block]], labels: Sequence[bool], penalty: f
     seen = Counter(feature for page in pages for feature in {own for block in page for own in block.features})
     numbers = {feature: number for number, feature in enumerate(sorted(name for name in seen if seen[name] > 1))}
     blocks = [block for page in pages for block in page]
-    features = SparseRows([[numbers[own] for own in block.features if own in numbers] for block in blocks], len(numbers))
+    numbered = [[numbers[own] for own in block.features if own in numbers] for block in blocks]
+    features = SparseRows(numbered, len(numbers))
     kinds, truth = np.array([block.continues for block in blocks], np.intp), np.array(labels, np.intp)
     places = np.array([place for page in pages for place in range(len(page))], np.intp)
     later = np.flatnonzero(places)
@@ -73,7 +74,9 @@ def fit_crf(pages: Sequence[Sequence[Block]], labels: Sequence[bool], penalty: f
     return BlockModel(fitted[:8].reshape(2, 2, 2).tolist(), dict(zip(numbers, fitted[8:].tolist(), strict=True)))
 
 
-def _marginals(scores: np.ndarray, steps: np.ndarray, columns: list[np.ndarray]) -> tuple[float, np.ndarray, np.ndarray]:
+def _marginals(
+    scores: np.ndarray, steps: np.ndarray, columns: list[np.ndarray]
+) -> tuple[float, np.ndarray, np.ndarray]:
     """Forward-backward: the log of the partition function, and the probabilities of main labels and label pairs."""
     spread = np.logaddexp(0, scores)
     emitted = np.exp(np.column_stack([-spread, scores - spread]))
@@ -84,6 +87,7 @@ def _marginals(scores: np.ndarray, steps: np.ndarray, columns: list[np.ndarray])
         scales[rows] = pairs[rows].sum(axis=(1, 2))
         forward[rows] = pairs[rows].sum(axis=1) / scales[rows, None]
     for rows in reversed(columns):
-        backward[rows - 1] = (steps[rows] * (emitted[rows] * backward[rows])[:, None, :]).sum(axis=2) / scales[rows, None]
+        onwards = (emitted[rows] * backward[rows])[:, None, :]
+        backward[rows - 1] = (steps[rows] * onwards).sum(axis=2) / scales[rows, None]
     pairs *= (backward / scales[:, None])[:, None, :]
     return spread.sum() + np.log(scales).sum(), forward[:, 1] * backward[:, 1], pairs

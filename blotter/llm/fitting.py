@@ -75,7 +75,9 @@ class SparseRows:
         return np.column_stack([np.bincount(self._features, own[self._rows], self.shape[1]) for own in errors.T])
 
 
-def fit_logistic(features: SparseRows, labels: np.ndarray, classes: int, penalty: float) -> tuple[np.ndarray, np.ndarray]:
+def fit_logistic(
+    features: SparseRows, labels: np.ndarray, classes: int, penalty: float
+) -> tuple[np.ndarray, np.ndarray]:
     """The weights (feature by class) and biases of a multinomial logistic regression with an L2 ``penalty``."""
     targets = np.eye(classes)[labels]
 

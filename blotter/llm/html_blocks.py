@@ -47,7 +47,8 @@ _OVERLONG_NUMBER = re.compile(r"&#0*(\d{1,8})\d*")
 
 # Words and signs that are common in the short blocks around an article.
 _CLUTTER_CUE = re.compile(
-    r"[©|»]|copyright|rights reserved|cookie|privacy|subscri|newsletter|sign (?:in|up)|log ?in|advert|sponsor|share this",
+    r"[©|»]|copyright|rights reserved|cookie|privacy"
+    r"|subscri|newsletter|sign (?:in|up)|log ?in|advert|sponsor|share this",
     re.IGNORECASE,
 )
 _SHORT_BLOCK = 300
@@ -126,7 +127,8 @@ class _OpenElements:
     def start(self, tag: str, attributes: str) -> None:
         parent = self.stack[-1] if self.stack else _Element("", ())
         names = _names(attributes) if attributes and tag not in ("html", "body") else ()
-        element = _Element(tag, (f"in:{tag}", *names, *parent.context)[:_CONTEXT], names, parent.block, parent.container)
+        context = (f"in:{tag}", *names, *parent.context)[:_CONTEXT]
+        element = _Element(tag, context, names, parent.block, parent.container)
         role = min(filter(None, map(_ROLES.get, element.context[: len(names) + 1])), default="")
         element.role, element.outer_role = (role, parent.role) if role else (parent.role, parent.outer_role)
         element.is_hidden = parent.is_hidden or bool(attributes and tag not in ("html", "body") and _hides(attributes))

@@ -93,7 +93,8 @@ def train_license_model(
     temperature = max(_TEMPERATURES, key=lambda tried: log_softmax(held_out / tried)[range(len(rows)), labels].sum())
     weights, biases = fit_logistic(SparseRows(features, len(grams)), labels, len(classes), penalty)
 
-    texts = text_table(labelled.sparkSession, ("family", "text"), [(f, text) for f in templates for text in templates[f]])
+    listed = [(family, text) for family in templates for text in templates[family]]
+    texts = text_table(labelled.sparkSession, ("family", "text"), listed)
     split = texts.select("family", F.array_distinct(_grams(F.col("text")))).collect()
     by_class = [[own for family, own in split if family == name and own] for name in classes]
     return LicenseModel(classes, grams, weights / temperature, biases / temperature, by_class)

@@ -77,7 +77,8 @@ def _pieces(encoded: DataFrame, max_length: int, end_id: int) -> DataFrame:
     sized = ended.withColumn("doc_tokens", F.floor(F.octet_length("ids") / ID_TYPE.itemsize))
 
     tokens = F.col("doc_tokens")
-    whole = F.transform(positions(F.floor(tokens / max_length)), lambda index: F.array(index * max_length, F.lit(max_length)))
+    indices = positions(F.floor(tokens / max_length))
+    whole = F.transform(indices, lambda index: F.array(index * max_length, F.lit(max_length)))
     powers = F.lit([2**bit for bit in range(max_length.bit_length() - 1)]).cast("array<bigint>")
     digits = F.filter(powers, lambda length: tokens.bitwiseAND(length) > 0)
     rest = F.transform(digits, lambda length: F.array(tokens - tokens % (2 * length), length))

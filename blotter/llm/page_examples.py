@@ -42,7 +42,8 @@ class _Page:
     def _words(self, fewest: int, most: int) -> str:
         letters = "etaoinshrdlu"
         count = self._rng.randint(fewest, most)
-        return " ".join("".join(self._rng.choices(letters, k=self._rng.randint(2, 8))) for _ in range(count)).capitalize()
+        words = ("".join(self._rng.choices(letters, k=self._rng.randint(2, 8))) for _ in range(count))
+        return " ".join(words).capitalize()
 
     def _prose(self) -> str:
         fewest, most = self._rng.choice([(1, 4), (5, 20), (15, 50), (30, 110)])
@@ -76,7 +77,8 @@ class _Page:
 
     def _comments(self) -> str:
         tag = self._rng.choice(["div", "div", "li", "article"])
-        named = self._maybe(0.6 * (self._style != "opaque"), f' class="{self._rng.choice(PARTS["comment"][1].split())}"')
+        name = self._rng.choice(PARTS["comment"][1].split())
+        named = self._maybe(0.6 * (self._style != "opaque"), f' class="{name}"')
         author = self._rng.choice(["", "<b>{}</b>", "<h4>{}</h4>", '<div><a href="/">{}</a></div>'])
         return "".join(
             f"<{tag}{named}>{author.format(self._words(1, 2))}<p>{self._prose()}</p></{tag}>"
@@ -92,9 +94,11 @@ class _Page:
                 inner = f"<{tag}>{self._words(1, 3)}</{tag}>{self._maybe(0.4, self._blurb())}"
                 inner += self._maybe(0.6, self._clutter("menu"))
             case "sidebar":
-                inner = self._heading() + self._rng.choice([self._links(8), self._blurb() + self._blurb(), self._blurb()])
+                heading = self._heading()
+                inner = heading + self._rng.choice([self._links(8), self._blurb() + self._blurb(), self._blurb()])
             case "footer":
-                inner = self._maybe(0.5, self._links(2)) + self._rng.choice([self._blurb(), f"&copy; {self._words(2, 14)}"])
+                links = self._maybe(0.5, self._links(2))
+                inner = links + self._rng.choice([self._blurb(), f"&copy; {self._words(2, 14)}"])
             case "form":
                 controls = f"<label>{self._words(1, 3)}</label><input><button>{self._words(1, 2)}</button>"
                 inner = self._heading() + self._maybe(0.7, self._blurb()) + controls
@@ -120,9 +124,11 @@ class _Page:
         match rng.choices(["paragraph", "heading", "list", "quote", "code", "table"], [24, 3, 2, 2, 1, 1])[0]:
             case "heading":
                 opening = self._main(rng.choice(["h2", "h3", "h4"]), self._words(1, 7))
-                return rng.choice(["{}", "{}", "<section>{}</section>"]).format(opening + self._main("p", self._prose()))
+                frame = rng.choice(["{}", "{}", "<section>{}</section>"])
+                return frame.format(opening + self._main("p", self._prose()))
             case "list":
-                items = (self._main("li", rng.choice([self._words(1, 8), self._prose()])) for _ in range(rng.randint(2, 4)))
+                count = rng.randint(2, 4)
+                items = (self._main("li", rng.choice([self._words(1, 8), self._prose()])) for _ in range(count))
                 return rng.choice(["<ul>{}</ul>", "<ol>{}</ol>"]).format("".join(items))
             case "quote" if rng.random() < 0.5:
                 return f"<blockquote>{self._main('p', self._prose())}</blockquote>"

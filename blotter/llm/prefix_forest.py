@@ -49,7 +49,8 @@ def nearest_neighbours(
             return _ANSWERS.empty_table()
         forest = Forest(indexed["vec_id"].to_numpy(), _matrix(indexed), trees, seed)
         query_ids = asked["vec_id"].to_numpy()
-        found = [forest.search(query, own_id, k, recall) for own_id, query in zip(query_ids, _matrix(asked), strict=True)]
+        questions = zip(query_ids, _matrix(asked), strict=True)
+        found = [forest.search(query, own_id, k, recall) for own_id, query in questions]
         ids, scores = zip(*found, strict=True)
         columns = np.repeat(query_ids, list(map(len, ids))), np.concatenate(ids), np.concatenate(scores)
         return pa.table(list(columns), schema=_ANSWERS)

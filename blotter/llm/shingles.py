@@ -11,7 +11,6 @@ the slice hold. A shingle therefore crosses the shuffle once per slice, however
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa

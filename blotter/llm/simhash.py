@@ -86,9 +86,11 @@ def hamming_neighbours(rows: DataFrame, radius: int = 3, blocks: int = 6, tile_s
         raise ValueError(f"blocks must be more than the radius and at most {BITS}")
     tables = constant(_block_tables(radius, blocks), "array<struct<key: bigint, skipped: array<bigint>>>")
     own = F.col("fingerprint")
-    slots = F.transform(tables, lambda table, at: F.struct(at.alias("table"), own.bitwiseAND(table["key"]).alias("key")))
-    entries = rows.select(own).dropna().distinct().select(own, F.explode(slots).alias("slot"))
 
+    def slot(table: Column, number: Column) -> Column:
+        return F.struct(number.alias("table"), own.bitwiseAND(table["key"]).alias("key"))
+
+    entries = rows.select(own).dropna().distinct().select(own, F.explode(F.transform(tables, slot)).alias("slot"))
     tiles = tiled(entries, "slot", "fingerprint", F.lit(1), tile_size).groupBy("slot", "low", "high")
     sides = tiles.agg(
         F.collect_list(F.when(~F.col("is_high"), own)).alias("lows"),

@@ -48,7 +48,8 @@ def example_urls(count: int = 3000, seed: int = 0) -> list[tuple[str, str]]:
     for _ in range(count):
         tell = rng.choices([None, "host", "path"], [6, 3, 1])[0]
         name = _name(rng, BLOCKED_WORDS if tell == "host" else ALLOWED_WORDS)
-        steps = [*rng.sample(SECTIONS, rng.randrange(3)), rng.choice([str(rng.randrange(10**5)), _name(rng, ALLOWED_WORDS)])]
+        sections = rng.sample(SECTIONS, rng.randrange(3))
+        steps = [*sections, rng.choice([str(rng.randrange(10**5)), _name(rng, ALLOWED_WORDS)])]
         if tell == "path":
             steps[-1] = "-".join(rng.sample(BLOCKED_WORDS, 2))
         path = "/" if tell != "path" and rng.random() < 0.1 else f"/{'/'.join(steps)}{rng.choice(ENDINGS)}"

@@ -86,4 +86,5 @@ def test_digests_of_the_sample_corpus(spark, sample_dir, tokenizer):
         ids = packed(tokenizer, row["text"])
         return row["doc_id"], len(ids) // 4, *(hashlib.sha256(data).hexdigest() for data in (ids, row["text"].encode()))
 
-    assert rows_of(queries.token_digests(spark, sample_dir)) == sorted(map(digests, stored_rows(sample_dir, "documents")))
+    expected = sorted(map(digests, stored_rows(sample_dir, "documents")))
+    assert rows_of(queries.token_digests(spark, sample_dir)) == expected

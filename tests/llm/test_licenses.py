@@ -48,7 +48,8 @@ def test_held_out_paragraphs_are_right_as_often_as_their_probability_says(spark,
     found = scan_licenses(documents(spark, enumerate(text for text, _ in unseen)), model).collect()
     is_right = {row.doc_id: row.license == unseen[row.doc_id][1] for row in found}
     assert np.mean(list(is_right.values())) > 0.95
-    claimed, right = np.mean([(row.findings[0].probability, is_right[row.doc_id]) for row in found if row.findings], axis=0)
+    flagged = [(row.findings[0].probability, is_right[row.doc_id]) for row in found if row.findings]
+    claimed, right = np.mean(flagged, axis=0)
     assert claimed == pytest.approx(right, abs=0.05)
 
 
@@ -60,10 +61,12 @@ def test_a_family_without_a_matching_template_is_unknown(spark, model):
 def test_odd_rows_and_notices_anywhere_in_a_text(spark, model):
     several = f"{prose(30, 1)}.\n{MIT}\r\n\r\n{prose(60_000, 2)}.\nAll rights reserved.\n{MIT}"
     rows = [(None, MIT), (1, None), (2, ""), (2, ""), (3, several)]
-    result = scan_licenses(with_clashing(documents(spark, rows), "license", "findings"), model).orderBy("doc_id").collect()
+    docs = with_clashing(documents(spark, rows), "license", "findings")
+    result = scan_licenses(docs, model).orderBy("doc_id").collect()
     assert [row.families for row in result] == ["mit", "", "", "", "mit,proprietary"]
     assert [row.license for row in result[:4]] == ["mit", "none", "none", "none"]
-    assert [(found.paragraph, found.family) for found in result[4].findings] == [(1, "mit"), (4, "proprietary"), (5, "mit")]
+    expected = [(1, "mit"), (4, "proprietary"), (5, "mit")]
+    assert [(found.paragraph, found.family) for found in result[4].findings] == expected
     assert scan_licenses(documents(spark, []), model).collect() == []
 
 
@@ -73,7 +76,8 @@ def test_a_model_without_examples_finds_nothing(spark):
 
 
 def test_exactly_the_sample_documents_with_a_notice_are_flagged(spark, sample_dir):
-    signs = {"apache": "Apache", "cc-by-nc": "BY-NC", "gpl": "General Public", "mit": "MIT L", "proprietary": "rights res"}
+    signs = {"apache": "Apache", "cc-by-nc": "BY-NC", "gpl": "General Public", "mit": "MIT L"}
+    signs["proprietary"] = "rights res"
     found = dict(rows_of(queries.document_licenses(spark, sample_dir), "doc_id", "families"))
     rows = stored_rows(sample_dir, "documents")
     right = [found[row["doc_id"]] == ",".join(name for name in signs if signs[name] in row["text"]) for row in rows]

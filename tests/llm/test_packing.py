@@ -22,7 +22,8 @@ def counting(spark, lengths):
 
 def test_documents_are_cut_into_full_sequences_and_binary_digits(spark):
     pieces = pack_ids(counting(spark, [20, 7, 0]), max_length=8, end_id=99, batch_tokens=8)
-    found = [(*place, np.frombuffer(ids, ID_TYPE).tolist()) for *place, ids in rows_of(pieces, "doc_id", "start", "ids")]
+    rows = rows_of(pieces, "doc_id", "start", "ids")
+    found = [(*place, np.frombuffer(ids, ID_TYPE).tolist()) for *place, ids in rows]
     assert found == [
         (0, 0, [1, 2, 3, 4, 5, 6, 7, 8]),
         (0, 8, [9, 10, 11, 12, 13, 14, 15, 16]),

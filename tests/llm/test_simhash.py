@@ -11,7 +11,15 @@ import xxhash
 from blotter.llm import queries
 from blotter.llm.simhash import HEAVIEST_TERM, hamming_neighbours, near_duplicate_classes, simhash
 from tests.compare import rows_of
-from tests.llm.builders import assert_native, documents, prose, rows_table, smallest_reachable, stored_rows, with_clashing
+from tests.llm.builders import (
+    assert_native,
+    documents,
+    prose,
+    rows_table,
+    smallest_reachable,
+    stored_rows,
+    with_clashing,
+)
 
 PRINTS = "doc_id bigint, fingerprint bigint"
 
@@ -42,7 +50,8 @@ def clustered_fingerprints():
 
 
 def test_fingerprints_equal_plain_votes_on_odd_rows(spark):
-    rows = [(None, "no id"), (1, None), (2, ""), (3, " \n"), (4, "tied vote"), (5, "Ünï  CODE ünï"), (6, prose(20_000, 1))]
+    long = prose(20_000, 1)
+    rows = [(None, "no id"), (1, None), (2, ""), (3, " \n"), (4, "tied vote"), (5, "Ünï  CODE ünï"), (6, long)]
     result = simhash(with_clashing(documents(spark, [*rows, rows[4]]), "term", "hash", "fingerprint", "key_0"))
     assert rows_of(result) == [(doc_id, plain_simhash(text)) for doc_id, text in rows]
     assert_native(result)
