@@ -94,7 +94,8 @@ def test_every_file_of_a_folder_is_read_or_rejected_and_extra_columns_reach_the_
         transform_folder(spark, write_folder(tmp_path / "in", FOLDER), str(tmp_path / "from_folder")),
         transform_files(files(spark, *FOLDER.values()), str(tmp_path / "from_table")),
     )
-    expected = [("1", 0, None, 'Bat, "Wooden"\nAnd Old'), ("2", 1, None, None), ("3", 0, "007", None), ("4", 0, None, None)]
+    bat = 'Bat, "Wooden"\nAnd Old'
+    expected = [("1", 0, None, bat), ("2", 1, None, None), ("3", 0, "007", None), ("4", 0, None, None)]
     for outcome in outcomes:
         assert (outcome.extra_columns, outcome.cleaning.raw_rows) == (["UNIT.NO", "WEAPON"], 5)
         assert rows_of(outcome.cleaning.clean, "incident_key", "record_no", "`UNIT.NO`", "WEAPON") == expected

@@ -91,7 +91,8 @@ def test_the_rarest_of_too_many_keys_share_a_column_rather_than_being_dropped(sp
     monkeypatch.setattr(snapshots, "MOST_EXTRA_COLUMNS", 1)
     recorded = responses(spark, [page(0, [{"a": "1", "b": 2.5, "z": "3"}, {}]), page(1, [{"z": "4", "boro": "x"}])])
     snapshot = extract_snapshot(recorded, str(tmp_path)).snapshot
-    assert rows_of(snapshot, "Z", snapshots.OTHER_FIELDS) == [(None, None), ("3", '[["b","2.5"],["a","1"]]'), ("4", None)]
+    others = '[["b","2.5"],["a","1"]]'
+    assert rows_of(snapshot, "Z", snapshots.OTHER_FIELDS) == [(None, None), ("3", others), ("4", None)]
 
 
 @pytest.mark.parametrize("name", ["extract_raw_snapshot", "stream_ingest_pages"])

@@ -11,7 +11,7 @@ from blotter.queries.catalog import QUERIES
 from tests.builders import day, frame, page, responses, write_tables
 from tests.compare import rows_of
 
-LOCATION_COLUMNS = ("location_id", "boro", "precinct", "loc_of_occur_desc", "loc_classfctn_desc", "latitude", "longitude")
+LOCATION_COLUMNS = "location_id boro precinct loc_of_occur_desc loc_classfctn_desc latitude longitude".split()
 LOCATIONS = [
     (1, "Queens", 100, "Inside", "Street", 0.0, 0.0),
     (2, "Brooklyn", 9, "Outside", None, 0.0, 0.0),
@@ -156,7 +156,8 @@ def test_saved_settings_include_their_end_years_and_may_match_nothing(query):
 
 def test_points_on_a_tile_border_go_east_and_south_and_the_east_edge_is_off_the_map(query):
     tiles = query("map_tile_counts")
-    assert tiles[:2] == [(10, 0, 512, 1, "Brooklyn", day("2020-01-08")), (10, 512, 512, 4, "Brooklyn", day("2021-12-31"))]
+    west_edge = (10, 0, 512, 1, "Brooklyn", day("2020-01-08"))
+    assert tiles[:2] == [west_edge, (10, 512, 512, 4, "Brooklyn", day("2021-12-31"))]
     assert len(tiles) == 12 and tiles[-1][:4] == (15, 16384, 16384, 4)
 
 

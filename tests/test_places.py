@@ -85,7 +85,8 @@ def test_a_long_chain_and_a_giant_component_are_found_whole(spark):
 
 
 def test_the_density_of_one_site_peaks_there_and_ends_just_inside_the_radius(spark):
-    surface = {row[:2]: row[2:] for row in rows_of(maps.density_surface(frame(spark, x_coord=[-250] * 2, y_coord=[0] * 2)))}
+    site = frame(spark, x_coord=[-250] * 2, y_coord=[0] * 2)
+    surface = {row[:2]: row[2:] for row in rows_of(maps.density_surface(site))}
     peak = 2 * 3 * 5280**2 / (math.pi * 1000**2)
     assert surface[-250, 0] == pytest.approx((2, peak)) and surface[250, 0] == pytest.approx((2, peak * 0.75**2))
     assert len(surface) == 45 and (750, 0) not in surface

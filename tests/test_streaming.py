@@ -105,7 +105,8 @@ def test_a_burst_across_the_border_of_two_periods_grows_from_either_side(spark,
     monkeypatch.setattr(bursts, "SLOTS_PER_PERIOD", 2)
     job, usual = PrecinctBursts(spark, str(tmp_path)), {"occur_date": "1969-12-31", "precinct": "75"}
     for hours in (range(4, 20, 2), [2], [20]):
-        deliver(job, feed(spark, [usual | {"incident_key": str(hour), "occur_time": f"{hour}:00:00"} for hour in hours]))
+        reports = [usual | {"incident_key": str(hour), "occur_time": f"{hour}:00:00"} for hour in hours]
+        deliver(job, feed(spark, reports))
     assert rows_of(job.result()) == [(75, datetime(1969, 12, 31, 2), datetime(1969, 12, 31, 20), 10)]
 
 
