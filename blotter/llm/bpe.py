@@ -72,13 +72,11 @@ def _encode(texts: DataFrame, definition: str) -> DataFrame:
 
 def _leaves(texts: DataFrame, leaf_bytes: int) -> DataFrame:
     """Each text as a power of two of equally long parts, cut between characters."""
-    count = F.pow(F.lit(2), F.ceil(F.log2(F.octet_length("text") / leaf_bytes))).cast("int")
-    sized = texts.select(document_key(texts).alias("document"), "text", count.alias("count"))
-    numbered = sized.withColumn("width", F.ceil(F.length("text") / F.col("count")).cast("int")).select(
-        "document", "text", "width", F.explode(F.sequence(F.lit(0), F.col("count") - 1)).alias("leaf")
-    )
-    part = F.col("text").substr(F.col("leaf") * F.col("width") + 1, F.col("width"))
-    return numbered.select("document", "leaf", part.alias("text"))
+    count = F.pow(F.lit(2), F.ceil(F.log2(F.octet_length("text") / leaf_bytes)))
+    # One pass over the text; a substring for each leaf would count characters from its start every time.
+    leaf = F.format_string("(?s).{1,%d}+", F.ceil(F.length("text") / count))
+    parts = F.posexplode(F.regexp_extract_all("text", leaf, 0)).alias("leaf", "text")
+    return texts.select(document_key(texts).alias("document"), "text").select("document", parts)
 
 
 def _concatenate(leaves: DataFrame, definition: str) -> DataFrame:

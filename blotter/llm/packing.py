@@ -8,7 +8,7 @@ a bucket, and a training batch takes a fixed number of tokens from one bucket.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.llm.bpe import encode_documents
@@ -75,18 +75,19 @@ def _pieces(encoded: DataFrame, max_length: int, end_id: int) -> DataFrame:
     ids = F.concat(F.coalesce("ids", F.lit(b"")), F.lit(np.array(end_id, ID_TYPE).tobytes()))
     ended = encoded.select("doc_id", ids.alias("ids"))
     sized = ended.withColumn("doc_tokens", F.floor(F.octet_length("ids") / ID_TYPE.itemsize))
-
     tokens = F.col("doc_tokens")
+
+    # Cut before the explode, which would otherwise copy all of a document's ids for each of its pieces.
+    def piece(start: Column, length: Column) -> Column:
+        own = F.col("ids").substr(start * ID_TYPE.itemsize + 1, length * ID_TYPE.itemsize)
+        return F.struct(start.alias("start"), length.cast("bigint").alias("length"), own.alias("ids"))
+
     indices = positions(F.floor(tokens / max_length))
-    whole = F.transform(indices, lambda index: F.array(index * max_length, F.lit(max_length)))
+    whole = F.transform(indices, lambda index: piece(index * max_length, F.lit(max_length)))
     powers = F.lit([2**bit for bit in range(max_length.bit_length() - 1)]).cast("array<bigint>")
     digits = F.filter(powers, lambda length: tokens.bitwiseAND(length) > 0)
-    rest = F.transform(digits, lambda length: F.array(tokens - tokens % (2 * length), length))
-    spans = sized.select("*", F.explode(F.concat(whole, rest)).alias("span"))
-
-    start, length = F.col("span")[0], F.col("span")[1]
-    piece = F.col("ids").substr(start * ID_TYPE.itemsize + 1, length * ID_TYPE.itemsize)
-    return spans.select("doc_id", start.alias("start"), length.alias("length"), piece.alias("ids"), "doc_tokens")
+    rest = F.transform(digits, lambda length: piece(tokens - tokens % (2 * length), length))
+    return sized.select("doc_id", F.inline(F.concat(whole, rest)), "doc_tokens")
 
 
 def _runs(pieces: DataFrame) -> DataFrame:
