@@ -42,6 +42,7 @@ _NAMING = re.compile(r"""\s(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|[^\
 _QUOTED = re.compile(r""""[^"]*"|'[^']*'""")
 _HIDDEN_FLAG = re.compile(r"\shidden(?:[\s=/]|$)", re.IGNORECASE)
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_STATE_NAME = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _OVERLONG_NUMBER = re.compile(r"&#0*(\d{1,8})\d*")
 
@@ -59,11 +60,11 @@ _STEM = 6
 # Elements and class names that usually hold an article, and those that usually hold something else. The nearest
 # such ancestor is a feature, which lets the model carry what it learns about one name over to the others.
 _CONTENT_TAGS, _CONTENT_NAMES = "article main", "article post entry story content main text prose"
-_CLUTTER_TAGS = "nav aside footer form dialog menu"
+_CLUTTER_TAGS = "nav aside footer dialog menu"
 _CLUTTER_NAMES = """
     nav navbar navigation menu breadcrumb pagination tabs toc masthead topbar banner branding
     sidebar side widget related recommended popular trending complementary rail teaser
-    footer foot bottom copyright legal colophon newsletter subscribe signup search login form
+    footer foot bottom copyright legal colophon newsletter subscribe signup search login
     comment discussion disqus response reply replies thread feedback
     ad ads adsense advert sponsor promo cookie consent notice alert gdpr modal popup paywall disclaimer
     share sharing social tags toolbar byline meta author
@@ -77,6 +78,8 @@ _ROLES = {
     for role, tags, names in (("content", _CONTENT_TAGS, _CONTENT_NAMES), ("clutter", _CLUTTER_TAGS, _CLUTTER_NAMES))
     for feature in [f"in:{tag}" for tag in tags.split()] + [f"name:{name[:_STEM]}" for name in names.split()]
 }
+# Some frameworks wrap a whole page in a form, so that is a role of its own.
+_ROLES["in:form"] = "form"
 
 
 @dataclass(slots=True)
@@ -146,7 +149,8 @@ def _hides(attributes: str) -> bool:
 
 
 def _names(attributes: str) -> tuple[str, ...]:
-    words = _NAME_WORD.findall(" ".join(_NAMING.findall(attributes)))
+    """The words of an element's names. Those like ``has-sidebar`` do not say what it is, and are left out."""
+    words = _NAME_WORD.findall(_STATE_NAME.sub("", " ".join(_NAMING.findall(attributes))))
     return tuple(dict.fromkeys(f"name:{word[:_STEM].lower()}" for word in words))[:8]
 
 
@@ -195,19 +199,23 @@ def leaf_blocks(page: str) -> list[Block]:
         element.container.prose += round(len(text) * (1 - link_share))
     most_prose = max((element.container.prose for _, _, element in runs), default=0) or 1
     siblings = Counter(id(element.container) for _, _, element in runs)
+    # The blocks of the container with the most text outside links.
     core = [place for place, (_, _, element) in enumerate(runs) if element.container.prose == most_prose] or [0]
+    has_article = any("in:article" in element.context and element.role == "content" for _, _, element in runs)
 
     blocks, previous, headed = [], None, set()
     for place, (text, link_share, element) in enumerate(runs):
         container = element.container
         if element.tag == "h1":
             headed.add(id(container))
+        from_core = max(min(place - core[0], 0), -3) + min(max(place - core[-1], 0), 3)
         features = [
             *dict.fromkeys(element.context),
             *(f"own {name}" for name in element.names),
             *(f"container {name}" for name in container.names),
             f"role:{element.role}",
             f"role:{element.role} within:{element.outer_role}",
+            f"page has article:{has_article} inside:{'in:article' in element.context} role:{element.role}",
             f"tag:{element.tag}",
             f"tag:{element.tag} named:{bool(element.names)}",
             f"tag:{element.tag} in:{container.tag}",
@@ -219,7 +227,8 @@ def leaf_blocks(page: str) -> list[Block]:
             f"siblings:{min(siblings[id(container)].bit_length(), 4)}",
             f"headline:{bool(headed)} here:{id(container) in headed}",
             f"place:{5 * place // len(runs)}",
-            f"tag:{element.tag} from core:{max(min(place - core[0], 0), -3) + min(max(place - core[-1], 0), 3)}",
+            f"from core:{from_core} tag:{element.tag}",
+            f"from core:{from_core} role:{element.role}",
         ]
         blocks.append(Block(text, features, container is previous))
         previous = container

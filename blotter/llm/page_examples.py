@@ -31,11 +31,15 @@ CLUTTER_PHRASES = ("Copyright", "All rights reserved", "We use cookies", "Privac
 
 
 class _Page:
-    """One page, whose parts are marked by HTML5 elements, by class names, by both, or by nothing telling."""
+    """One page, whose parts are marked by HTML5 elements, by class names, by both, or by nothing telling.
+
+    In the style ``unnamed``, only the parts that have an HTML5 element are marked.
+    """
 
     def __init__(self, rng: random.Random):
         self._rng = rng
-        self._style = rng.choice(["elements", "elements", "names", "names", "both", "both", "opaque"])
+        self._style = rng.choice(["elements", "elements", "names", "names", "both", "unnamed", "opaque", "opaque"])
+        self._has_names = self._style not in ("unnamed", "opaque")
         self._paragraph_tag = rng.choice(["p"] * 7 + ["div"])
         self.main_blocks: list[str] = []
 
@@ -54,11 +58,13 @@ class _Page:
 
     def _part(self, part: str, inner: str) -> str:
         element, names = PARTS[part]
-        if self._style == "opaque":
-            return f'<div class="{self._words(1, 1)}">{inner}</div>'
-        if element and self._style == "elements":
+        if element and self._style in ("elements", "unnamed"):
             return f"<{element}>{inner}</{element}>"
-        tag = element if element and self._style == "both" else self._rng.choice(["div", "div", "div", "section"])
+        if not self._has_names:
+            tag = "form" if part == "form" else "div"
+            return f"<{tag}{self._maybe(0.7, f' class={self._words(1, 1)}')}>{inner}</{tag}>"
+        tags = ["div", "div", "div", "section"] + ["p"] * 3 * ("<" not in inner)
+        tag = element if element and self._style == "both" else self._rng.choice(tags)
         return f'<{tag} {self._rng.choice(["class", "id"])}="{self._rng.choice(names.split())}">{inner}</{tag}>'
 
     def _links(self, longest: int) -> str:
@@ -76,9 +82,9 @@ class _Page:
         return self._maybe(0.6, f"<h{level}>{self._words(1, 3)}</h{level}>")
 
     def _comments(self) -> str:
-        tag = self._rng.choice(["div", "div", "li", "article"])
+        tag = self._rng.choice(["div", "div", "li", "article" if self._has_names else "div"])
         name = self._rng.choice(PARTS["comment"][1].split())
-        named = self._maybe(0.6 * (self._style != "opaque"), f' class="{name}"')
+        named = self._maybe(0.6 * self._has_names, f' class="{name}"')
         author = self._rng.choice(["", "<b>{}</b>", "<h4>{}</h4>", '<div><a href="/">{}</a></div>'])
         return "".join(
             f"<{tag}{named}>{author.format(self._words(1, 2))}<p>{self._prose()}</p></{tag}>"
@@ -142,17 +148,17 @@ class _Page:
 
     def _article(self) -> str:
         rng = self._rng
-        is_marked = self._style != "opaque"
+        is_marked, has_names = self._style != "opaque", self._has_names
         top = ""
         if rng.random() < 0.85:
             top = self._main(rng.choice(["h1", "h1", "h1", "h2"]), self._words(1, 12) + self._maybe(0.3, "."))
-            top = rng.choice(["{}", "{}", "{}", "<header>{}</header>"]).format(top + self._some(tools=0.3 * is_marked))
+            top = rng.choice(["{}", "{}", "{}", "<header>{}</header>"]).format(top + self._some(tools=0.3 * has_names))
         body = self._main(self._paragraph_tag, self._prose() if is_marked else self._words(30, 110) + ".")
         for _ in range(rng.choice([0, 1, 2, 4, 6, 9, 14]) if is_marked else rng.randint(3, 12)):
-            body += self._some(advert=0.08, sidebar=0.04, form=0.02, notice=0.02) if is_marked else ""
+            body += self._some(advert=0.1 * has_names, notice=0.03 * has_names, sidebar=0.04 * is_marked, form=0.02)
             body += self._passage()
         body = self._part("body", body) if rng.random() < 0.35 else body
-        after = self._some(tools=0.25, footer=0.1, comments=0.12) if is_marked else ""
+        after = self._some(tools=0.25 * has_names, footer=0.1 * is_marked, comments=0.12 * has_names)
         return self._part("article", top + body + after)
 
     def markup(self) -> str:
@@ -165,7 +171,8 @@ class _Page:
             last_row = f"{rng.choice([*CLUTTER_PHRASES, ''])} {self._words(2, 8)}"
             return f"<table><tr><td>{top}<tr><td>{'<td>'.join(columns)}<tr><td>{last_row}</table>"
         middle = rng.choice(["".join(columns), self._part("wrapper", "".join(columns))])
-        return f"<html><body>{top}{middle}{self._some(form=0.15, footer=0.85, notice=0.15)}</body></html>"
+        body = top + middle + self._some(form=0.15, footer=0.85, notice=0.15)
+        return f"<html><body>{self._maybe(0.08, '<form>')}{body}</body></html>"
 
 
 def example_pages(count: int = 600, seed: int = 0) -> list[tuple[str, str]]:
