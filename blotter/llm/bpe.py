@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.llm.arrays import cut_bytes, slices
+from blotter.llm.arrays import slices
 from blotter.llm.expressions import document_key, or_empty
 from blotter.llm.vocabulary import ID_TYPE, Spellings, Vocabulary, read_definition
 
@@ -110,8 +110,8 @@ def join_tree(leaves: list[np.ndarray], vocabulary: Vocabulary, spellings: Spell
             start -= 1
         while stop < len(right) and spellings.continues_character(right[stop]):
             stop += 1
-        data, offsets = spellings.spell(np.concatenate([left[start:], right[:stop]]))
-        window = np.frombuffer(vocabulary.encode(cut_bytes(data, offsets[[0, -1]]))[0].as_py(), ID_TYPE)
+        data, _ = spellings.spell(np.concatenate([left[start:], right[:stop]]))
+        window = vocabulary.encode_one(data.tobytes().decode())
         left_agrees = start == 0 or np.array_equal(window[:_MARGIN], left[start : start + _MARGIN])
         right_agrees = stop == len(right) or np.array_equal(window[-_MARGIN:], right[stop - _MARGIN : stop])
         if left_agrees and right_agrees:

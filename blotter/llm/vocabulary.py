@@ -8,12 +8,12 @@ from __future__ import annotations
 
 import json
 import os
-import struct
-from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from blotter.llm.arrays import cut_bytes, flat_bytes
@@ -21,7 +21,9 @@ from blotter.llm.arrays import cut_bytes, flat_bytes
 ID_TYPE = np.dtype("<u4")
 DEFAULT_FILE = "byte_bpe_50k.json"
 LONGEST_SPECIAL_TOKEN = 24
-_REMEMBERED_WORDS = 2**17
+
+# Runs of letters of up to this many bytes are merged side by side. Everything else goes to the library.
+_LONGEST_PLAIN_WORD = 32
 
 # Byte-level vocabularies spell a printable byte as itself, and the other bytes as U+0100 and up, in order.
 _UNPRINTABLE = [byte for byte in range(256) if not chr(byte).isprintable() or chr(byte) == " "]
@@ -55,14 +57,16 @@ def read_definition(path: str | None = None) -> str:
 def _word_starts(data: np.ndarray) -> np.ndarray:
     """Marks the offsets of UTF-8 ``data`` at which the tokenizer splits whatever surrounds them.
 
-    These lie before a space or line break that follows a visible character of one or two bytes, and
-    before sentence punctuation that follows an ASCII letter.
+    These lie before a space or line break that follows a visible character of one or two bytes, between such
+    a line break and an ASCII letter, and before sentence punctuation that follows an ASCII letter.
     """
     is_visible = (data > 0x20) & (data < 0x7F)
     is_visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
-    is_blank = (data == ord(" ")) | (data == ord("\n"))
+    is_letter, is_break = _IS_LETTER.take(data), data == ord("\n")
+    is_blank = is_break | (data == ord(" "))
     starts = np.zeros(len(data) + 1, bool)
-    starts[1:-1] = (is_visible[:-1] & is_blank[1:]) | (_IS_LETTER[data[:-1]] & _IS_STOP[data[1:]])
+    starts[1:-1] = (is_visible[:-1] & is_blank[1:]) | (is_letter[:-1] & _IS_STOP.take(data[1:]))
+    starts[2:-1] |= is_visible[:-2] & is_break[1:-1] & is_letter[2:]
     return starts
 
 
@@ -73,8 +77,12 @@ class Vocabulary:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._merge = self._tokenizer.model.tokenize
-        self._word_ids = lru_cache(_REMEMBERED_WORDS)(self._encode_word)
+        model = json.loads(definition)["model"]
+        numbers = model["vocab"]
+        merges = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
+        self._byte_ids = np.array([numbers[chr(_TO_SYMBOLS.get(byte, byte))] for byte in range(256)])
+        self._pairs = pd.Index([numbers[left] << 32 | numbers[right] for left, right in merges])
+        self._merged = np.array([numbers[left + right] for left, right in merges])
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The packed ids of each text, without added special tokens. Null counts as empty."""
@@ -83,17 +91,48 @@ class Vocabulary:
         is_start[offsets] = True
         starts = np.flatnonzero(is_start)
         words = cut_bytes(data, starts).dictionary_encode()
-        known = pa.array(list(map(self._word_ids, words.dictionary.to_numpy(zero_copy_only=False))), pa.binary())
-        ids, word_offsets = flat_bytes(known.take(words.indices))
+        ids, word_offsets = flat_bytes(self._encode_words(words.dictionary.cast(pa.string())).take(words.indices))
         return cut_bytes(ids, word_offsets[np.searchsorted(starts, offsets)])
 
-    def _encode_word(self, word: bytes) -> bytes:
-        text = word.decode()
-        if text.removeprefix(" ").isalpha():
-            ids = [token.id for token in self._merge(word.decode("latin-1").translate(_TO_SYMBOLS))]
-        else:
-            ids = self._tokenizer.encode(text, add_special_tokens=False).ids
-        return struct.pack(f"<{len(ids)}I", *ids)
+    def encode_one(self, text: str) -> np.ndarray:
+        """The ids of one text, which is quicker than ``encode`` when it is short."""
+        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE)
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Words with equally many symbols form a matrix, and one merge moves each on to the next narrower one."""
+        data, offsets = flat_bytes(words)
+        is_letters = pc.match_substring_regex(words, r"^ ?\p{L}+$").to_numpy(zero_copy_only=False)
+        lengths = np.where(is_letters & (np.diff(offsets) <= _LONGEST_PLAIN_WORD), np.diff(offsets), 0)
+        done = [np.flatnonzero(lengths == 0)]
+        ids = [pa.array([self.encode_one(word).tobytes() for word in words.take(done[0]).to_pylist()], pa.binary())]
+
+        rows, symbols = done[0][:0], np.zeros((0, lengths.max(initial=0)), np.int64)
+        for width in range(symbols.shape[1], 0, -1):
+            entering = np.flatnonzero(lengths == width)
+            rows = np.append(rows, entering)
+            symbols = np.vstack([symbols, self._byte_ids[data[offsets[entering, None] + np.arange(width)]]])
+            is_merged, narrower = self._merge_once(symbols)
+            finished = symbols[~is_merged].astype(ID_TYPE)
+            done.append(rows[~is_merged])
+            ids.append(cut_bytes(finished.ravel(), np.arange(len(finished) + 1) * width * ID_TYPE.itemsize))
+            rows, symbols = rows[is_merged], narrower
+        return pa.concat_arrays(ids).take(np.argsort(np.concatenate(done)))
+
+    def _merge_once(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which rows have a pair to merge, and those rows with their first pair of the lowest rank merged."""
+        count, gaps = len(symbols), symbols.shape[1] - 1
+        pairs = (symbols[:, :-1] << 32 | symbols[:, 1:]).ravel()
+        # Read as unsigned, the -1 of an unknown pair ranks last.
+        ranks = self._pairs.get_indexer(pairs).view(np.uintp).reshape(count, gaps)
+        lowest = ranks.min(axis=1, initial=len(self._merged))
+        is_merged = lowest < len(self._merged)
+        symbols, ranks, lowest = symbols[is_merged], ranks[is_merged], lowest[is_merged]
+        if not len(symbols):
+            return is_merged, symbols[:, 1:]
+        places = ranks.argmin(axis=1)
+        narrower = np.where(np.arange(gaps) < places[:, None], symbols[:, :-1], symbols[:, 1:])
+        narrower[np.arange(len(places)), places] = self._merged[lowest]
+        return is_merged, narrower
 
 
 class Spellings:
