@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import threading
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from blotter.runtime import configured
 from blotter.sources.folders import Folder
 from blotter.sources.versions import Version
 
@@ -32,23 +32,6 @@ def this_batch() -> Column:
     return F.current_timestamp()
 
 
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """A query copies the session's settings as it starts, so they need to hold only for that moment."""
-    with _STARTING:
-        before = {key: spark.conf.get(key, None) for key in STATE_SETTINGS}
-        try:
-            for key, value in STATE_SETTINGS.items():
-                spark.conf.set(key, value)
-            yield
-        finally:
-            for key, value in before.items():
-                if value is None:
-                    spark.conf.unset(key)
-                else:
-                    spark.conf.set(key, value)
-
-
 class StreamJob(ABC):
     """A streaming query whose output and checkpoint live under ``root``. Starting it again resumes it."""
 
@@ -61,7 +44,8 @@ class StreamJob(ABC):
         """Process what has arrived and stop, or keep running with a batch ``every`` interval, such as ``1 minute``."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.writer(stream).option("checkpointLocation", self.checkpoint).trigger(**trigger)
-        with _state_on_disk(stream.sparkSession):
+        # A query copies the session's settings as it starts, so they need to hold only for that moment.
+        with _STARTING, configured(stream.sparkSession, STATE_SETTINGS):
             return writer.start()
 
     @abstractmethod
