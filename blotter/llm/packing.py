@@ -11,10 +11,11 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from blotter.llm.arrays import SLICE_BYTES
 from blotter.llm.bpe import encode_documents
-from blotter.llm.expressions import positions
+from blotter.llm.expressions import bind, positions
 from blotter.llm.vocabulary import ID_TYPE
-from blotter.runtime import materialize
+from blotter.runtime import configured, materialize
 
 # Numbering takes one row per task and bucket. More rows than this are joined by a shuffle instead.
 _MOST_BROADCAST_RUNS = 5_000_000
@@ -28,7 +29,9 @@ def pack_documents(
     batch_tokens: int = 2**19,
 ) -> DataFrame:
     """Encode each ``text`` of ``docs`` and pack it as ``pack_ids`` does. A null text counts as empty."""
-    return pack_ids(encode_documents(docs, tokenizer_path), max_length, end_id, batch_tokens)
+    # Sorting the pieces fills the heap, so the texts go to Python in slices instead of batches held on both sides.
+    with configured(docs.sparkSession, {"spark.sql.execution.arrow.maxBytesPerBatch": str(SLICE_BYTES)}):
+        return pack_ids(encode_documents(docs, tokenizer_path), max_length, end_id, batch_tokens)
 
 
 def pack_ids(encoded: DataFrame, max_length: int = 1024, end_id: int = 0, batch_tokens: int = 2**19) -> DataFrame:
@@ -72,22 +75,22 @@ def write_buckets(sequences: DataFrame, path: str) -> None:
 
 
 def _pieces(encoded: DataFrame, max_length: int, end_id: int) -> DataFrame:
-    ids = F.concat(F.coalesce("ids", F.lit(b"")), F.lit(np.array(end_id, ID_TYPE).tobytes()))
-    ended = encoded.select("doc_id", ids.alias("ids"))
-    sized = ended.withColumn("doc_tokens", F.floor(F.octet_length("ids") / ID_TYPE.itemsize))
-    tokens = F.col("doc_tokens")
-
-    # Cut before the explode, which would otherwise copy all of a document's ids for each of its pieces.
-    def piece(start: Column, length: Column) -> Column:
-        own = F.col("ids").substr(start * ID_TYPE.itemsize + 1, length * ID_TYPE.itemsize)
-        return F.struct(start.alias("start"), length.cast("bigint").alias("length"), own.alias("ids"))
-
-    indices = positions(F.floor(tokens / max_length))
-    whole = F.transform(indices, lambda index: piece(index * max_length, F.lit(max_length)))
-    powers = F.lit([2**bit for bit in range(max_length.bit_length() - 1)]).cast("array<bigint>")
-    digits = F.filter(powers, lambda length: tokens.bitwiseAND(length) > 0)
-    rest = F.transform(digits, lambda length: piece(tokens - tokens % (2 * length), length))
-    return sized.select("doc_id", F.inline(F.concat(whole, rest)), "doc_tokens")
+    def of_document(ids: Column) -> Column:
+        tokens = F.floor(F.octet_length(ids) / ID_TYPE.itemsize)
+
+        def piece(start: Column, length: Column) -> Column:
+            own = ids.substr(start * ID_TYPE.itemsize + 1, length * ID_TYPE.itemsize).alias("ids")
+            return F.struct(start.alias("start"), length.alias("length"), own, tokens.alias("doc_tokens"))
+
+        longest = F.lit(max_length).cast("bigint")
+        whole = F.transform(positions(F.floor(tokens / longest)), lambda index: piece(index * longest, longest))
+        powers = F.lit([2**bit for bit in range(max_length.bit_length() - 1)]).cast("array<bigint>")
+        digits = F.filter(powers, lambda length: tokens.bitwiseAND(length) > 0)
+        return F.concat(whole, F.transform(digits, lambda length: piece(tokens - tokens % (2 * length), length)))
+
+    # Cut before the rows multiply, which would otherwise copy all of a document's ids for each of its pieces.
+    ended = F.concat(F.coalesce("ids", F.lit(b"")), F.lit(np.array(end_id, ID_TYPE).tobytes()))
+    return encoded.select("doc_id", F.inline(bind(ended, of_document)))
 
 
 def _runs(pieces: DataFrame) -> DataFrame:
