@@ -16,10 +16,10 @@ from blotter.llm.urls import ALLOW, BLOCK
 BLOCKED_WORDS = """
     casino poker slots jackpot roulette blackjack bets betting lotto gamble wager bingo spins
     pills viagra cialis steroids xanax tramadol rxmeds
-    porn xxx escort nude camgirls hookup erotic sexchat
+    adult porn xxx escort nude camgirls hookup erotic sexchat
     ads adserver advert track tracker clicks banner popup affiliate
-    payday quickcash getrich giveaway prizes sweepstakes replica airdrop
-    verifyaccount securelogin walletunlock
+    spam scam payday quickcash getrich giveaway prizes sweepstakes replica airdrop
+    phishing malware verifyaccount securelogin walletunlock
     warez keygen cracked torrent pirate
 """.split()
 
