@@ -77,9 +77,10 @@ def judge_urls(pages: DataFrame, model: UrlModel, rules: Sequence[Rule] = (), th
 
     longest_first = [rule._asdict() for rule in sorted(rules, key=lambda rule: -len(rule.host + rule.path))]
     table = constant(longest_first, "array<struct<verdict: string, host: string, path: string>>")
-    scored = pages.select("page_id", *_host_and_path()).withColumns(
-        {"fitting": F.get(F.filter(table, fits), 0), "block_probability": model.block_probability(host, path)}
-    )
+    probability = model.block_probability(host, path).alias("block_probability")
+    # A generator, because Spark runs a projection of in-memory rows before it has folded the model into a constant.
+    evidence = F.inline(F.array(F.struct(F.get(F.filter(table, fits), 0).alias("fitting"), probability)))
+    scored = pages.select("page_id", *_host_and_path()).select("*", evidence)
     predicted = F.when(F.col("block_probability") > threshold, BLOCK).otherwise(ALLOW)
     return scored.select(
         "page_id",
