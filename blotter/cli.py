@@ -7,6 +7,7 @@ BLOTTER_DB_PASSWORD for databases.
 from __future__ import annotations
 
 import argparse
+import datetime
 import json
 import logging
 import os
@@ -17,11 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from blotter.operators.audits import table_totals
 from blotter.operators.selection import ALL, Selection
-from blotter.plans.dashboard import publish_dashboard
+from blotter.plans.dashboard import Dashboard, publish_as_of, publish_dashboard
 from blotter.plans.export import append_to_database
 from blotter.plans.extract import ARRIVAL, extract_snapshot, read_raw_snapshot
 from blotter.plans.increments import append_new, merge_latest
 from blotter.plans.load import run_etl
+from blotter.plans.reconcile import reconcile_load
 from blotter.plans.transform import transform_folder, write_clean_snapshot
 from blotter.queries.catalog import QUERIES
 from blotter.runtime import scratch_folder
@@ -49,6 +51,8 @@ _STREAM_JOBS = {
 
 _ARGUMENTS = {
     "source": {"help": "http(s) address of the paged JSON source, or a Parquet table of its recorded responses"},
+    "responses": {"help": "Parquet table of the recorded responses that were loaded"},
+    "as_of": {"type": datetime.datetime.fromisoformat, "help": "publication time, such as 2025-01-01T06:00"},
     "raw": {"help": "raw snapshot folder written by extract"},
     "files": {"help": "folder of raw CSV files"},
     "feed": {"help": "Parquet table of published records"},
@@ -95,6 +99,12 @@ def load(spark: SparkSession, source: str, target: str, snapshots: str, force: b
     return _figures(run_etl(lambda: _responses(spark, source), _target(spark, target), snapshots, force))
 
 
+def reconcile(spark: SparkSession, responses: str, target: str, output: str) -> dict:
+    """Account for every record that a load received, and fail if the target holds other incidents."""
+    recorded = spark.read.schema(API_PAGES).parquet(responses)
+    return _figures(reconcile_load(recorded, _target(spark, target).tables().incidents, output))
+
+
 def append(spark: SparkSession, feed: str, warehouse: str) -> dict:
     """Add the feed's incidents that are not stored yet."""
     target = _existing_warehouse(spark, warehouse)
@@ -124,8 +134,15 @@ def export(spark: SparkSession, warehouse: str, database: str, quarantine: str)
 def dashboard(spark: SparkSession, target: str, output: str, summary: str | None, **filters: int | str | None) -> dict:
     """Publish the dashboard's report, charts, filter options and map sample for one selection."""
     counts = spark.read.parquet(summary) if summary else None
-    published = publish_dashboard(_target(spark, target).tables(), output, Selection(**filters), counts)
-    return _figures(published) | dict(published.report.where("panel = 'kpi'").select("label", "amount").collect())
+    return _headlines(publish_dashboard(_target(spark, target).tables(), output, Selection(**filters), counts))
+
+
+def rewind(
+    spark: SparkSession, target: str, feed: str, as_of: datetime.datetime, output: str, **filters: int | str | None
+) -> dict:
+    """Publish the dashboard as it stood at a publication time, from tables that the feed has not been merged into."""
+    published = spark.read.schema(INCIDENT_FEED).parquet(feed)
+    return _headlines(publish_as_of(_target(spark, target).tables(), published, as_of, output, Selection(**filters)))
 
 
 def stream(spark: SparkSession, job: str, inbox: str, output: str, every: str | None, seed: str | None) -> dict:
@@ -150,11 +167,13 @@ _COMMANDS: dict[Callable[..., dict], tuple[str, ...]] = {
     clean: ("raw", "output", "--strict"),
     transform: ("files", "output", "--strict"),
     load: ("source", "target", "snapshots", "--force"),
+    reconcile: ("responses", "target", "output"),
     append: ("feed", "warehouse"),
     merge: ("feed", "warehouse"),
     compact: ("warehouse",),
     export: ("warehouse", "database", "quarantine"),
     dashboard: ("target", "output", "--summary", "--year-from", "--year-to", "--borough", "--location-label"),
+    rewind: ("target", "feed", "as_of", "output", "--year-from", "--year-to", "--borough", "--location-label"),
     stream: ("job", "inbox", "output", "--every", "--seed"),
     query: ("name", "data", "output"),
 }
@@ -187,6 +206,10 @@ def _totals(target: Target) -> dict:
     return table_totals(target.tables()).first().asDict()
 
 
+def _headlines(published: Dashboard) -> dict:
+    return _figures(published) | dict(published.report.where("panel = 'kpi'").select("label", "amount").collect())
+
+
 def _figures(outcome: object) -> dict:
     """The fields of a job's outcome, without the tables among them."""
     values = {field.name: getattr(outcome, field.name) for field in fields(outcome)}

@@ -45,7 +45,7 @@ def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], size: s
 
 
 def left_join_nullable(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
-    """A left join in which the rows without a ``key`` go round the shuffle, instead of all to one task."""
+    """A left join in which the rows without a ``key`` bypass the shuffle, instead of all going to one task."""
     joined = rows.where(F.col(key).isNotNull()).join(lookup, key, "left")
     return joined.unionByName(rows.where(F.col(key).isNull()), allowMissingColumns=True)
 

@@ -159,7 +159,7 @@ def folder_records(
     """
     is_usable = F.size("missing_fields") == 0
     width = headers.where(is_usable).agg(F.max(F.size("header"))).first()[0] or 1
-    # At most the paths that Spark has listed on the driver already.
+    # At most as many paths as Spark holds anyway to plan the scan.
     rejected = [file_id for (file_id,) in headers.where(~is_usable).select("file_id").collect()]
     columns = [f"cell_{number}" for number in range(width)]
     reader = headers.sparkSession.read.schema(", ".join(f"{name} string" for name in columns))

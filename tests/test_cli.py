@@ -32,6 +32,8 @@ def test_load_update_export_and_report(spark, run, tmp_path):
     load = "load @api_pages.parquet @warehouse @snapshots"
     assert [run(load)["outcome"], run(load)["outcome"]] == ["loaded", "skipped"]
     assert sorted(folder.name for folder in (tmp_path / "snapshots").iterdir()) == ["clean", "raw"]
+    assert run("reconcile @api_pages.parquet @warehouse @account")["fates"] == {"loaded": 120, "duplicate": 5}
+    assert run("rewind @warehouse @incident_feed.parquet 2024-01-01T00:00 @past --borough Queens")["incidents"] == 100
 
     spark.read.parquet(str(tmp_path / "incident_feed.parquet")).write.parquet(str(tmp_path / "inbox"))
     run("stream counts @inbox @live --seed @warehouse")

@@ -112,7 +112,7 @@ def test_a_salted_join_spreads_a_key_with_a_third_of_the_rows(spark, configure,
     assert largest_share(joined) < 0.12
 
 
-def test_rows_without_a_key_go_round_a_left_join(spark, configure):
+def test_rows_without_a_key_bypass_a_left_join(spark, configure):
     configure(NO_BROADCAST | NO_COALESCING)
     rows = spark.range(9000, numPartitions=8).withColumn("key", F.expr("if(id % 3 = 0, NULL, id)"))
     lookup = spark.range(0, 9000, 2).selectExpr("id AS key", "-id AS value")
