@@ -49,7 +49,8 @@ def families(seed):
 
 
 @pytest.mark.parametrize(("width", "percent", "block"), [(5, 80, 1500), (5, 80, 25), (2, 93, 60), (1, 100, 60)])
-def test_links_and_components_equal_brute_force(spark, width, percent, block):
+def test_links_and_components_equal_brute_force(spark, configure, width, percent, block):
+    configure({"spark.sql.execution.arrow.maxBytesPerBatch": "6000"})
     rows = families(block + width)
     found = link_near_duplicates(documents(spark, rows).repartition(5), width, percent, block)
     assert rows_of(found) == brute_force(rows, width, percent)
