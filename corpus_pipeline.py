@@ -10,15 +10,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.llm import jaccard, language, line_dedup, packing
+from blotter.llm.arrays import SLICE_BYTES
 from blotter.llm.tables import DOCUMENT_COLUMNS, read_corpus
 from blotter.runtime import Steps, materialize
 
 
+def _use_small_batches(spark: SparkSession) -> None:
+    """Spark holds each batch of texts both in the JVM and in Python, and by default one has tens of megabytes."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", SLICE_BYTES)
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and drop those that are in none of them.
 
     Texts that are null or have no letter go too. A null ``lang`` is filled in; other nulls and repeated rows stay.
     """
+    _use_small_batches(spark)
     docs = docs.select(*DOCUMENT_COLUMNS)
     return language.keep_known_languages(docs, language.train_languages(docs))
 
@@ -38,6 +45,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Texts without words link to nothing and stay. Of repeated rows one stays, and null ids rank last.
     """
+    _use_small_batches(spark)
     return jaccard.drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS))
 
 
