@@ -2,11 +2,14 @@
 
 A rolling hash runs over the hashes of a text's lines, and a chunk ends wherever it has a local minimum. A boundary
 thus depends on a few neighbouring lines and not on where they stand, so a passage falls into the same chunks in
-every text that holds it, apart from those at its two edges.
+every text that holds it, apart from those at its two edges. Overlapping windows of lines find the edges of the
+passages that are long enough to matter.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,72 +18,121 @@ from blotter.operators.joins import join_salted
 from blotter.runtime import Steps, materialize
 
 
-def remove_repeated_chunks(docs: DataFrame, window: int = 2, paragraph_words: int = 50) -> DataFrame:
+def remove_repeated_chunks(docs: DataFrame, window: int = 2, passage_words: int = 50) -> DataFrame:
     """``docs`` with every chunk cut from ``text`` that the corpus has had before, and ``removed_lines`` added.
 
-    A chunk has two lines or more, three on average, and the rolling hash spans ``window`` lines. A line of more
-    than ``paragraph_words`` words is a paragraph that would fill several lines, and also counts as a chunk by
-    itself. Shorter single lines and blank chunks always stay. Equal hashes only nominate chunks; one goes when
-    its bytes equal those of an earlier one, by ``doc_id`` (nulls last) and then by line. So the first copy of
-    every line survives. ``removed_lines`` lists the numbers of the cut lines, from 0.
+    A chunk has two lines or more, three on average, and the rolling hash spans ``window`` lines. A repeated run
+    of whole lines with more than ``passage_words`` words goes too, wherever the boundaries fall and even if it is
+    one line. Other single lines and blank chunks always stay. Equal hashes only nominate chunks and the lines of
+    such runs; each goes when its bytes equal those of an earlier one, by ``doc_id`` (nulls last) and then by line.
+    So the first copy of every line survives. ``removed_lines`` lists the numbers of the cut lines, from 0.
 
     Every row is returned with all its columns, and an existing ``removed_lines`` is replaced. A null text stays
     null and a text that loses all its lines becomes empty. Rows equal in id and text are one document and get
     the same result. An empty table gives no rows.
     """
-    suspects = _suspects(docs, window, paragraph_words)
+    suspects = _suspects(docs, window, passage_words)
     # Spark prunes no fields behind ``element_at``, so the two uses below read the same shuffle instead of one each.
     wrapped = docs.select(document_key(docs).alias("document"), F.array(whole_row(docs)).alias("rows"))
     marked = wrapped.join(suspects, "document", "left")
     row = F.element_at("rows", 1)
 
     def chunks_of(lines: Column) -> Column:
-        return F.transform("spans", lambda span: F.struct(span.alias("span"), _bytes_of(lines, span).alias("bytes")))
+        return F.transform(
+            "spans", lambda span: F.struct(span.alias("span"), _bytes_of(lines, _unpacked(span)).alias("bytes"))
+        )
 
     chunks = F.when(F.col("spans").isNotNull(), bind(_lines(row["text"]), chunks_of))
     copies = marked.select("document", F.inline(chunks))
     firsts = copies.groupBy("bytes").agg(F.min(F.struct("document", "span")).alias("first")).select("first.*")
-    kept = firsts.groupBy("document").agg(F.collect_list("span").alias("kept"))
+    spared = suspects.select("document", F.explode("spared").alias("span"))
+    kept = firsts.unionByName(spared).groupBy("document").agg(F.collect_list("span").alias("kept"))
 
     repeats = F.array_except(F.coalesce("spans", F.array()), F.coalesce("kept", F.array()))
-    numbers = F.flatten(F.transform(repeats, lambda span: F.sequence(span["start"], span["stop"] - 1)))
-    decided = marked.join(kept, "document", "left").select("rows", F.sort_array(F.array_distinct(numbers)).alias("cut"))
+    decided = marked.join(kept, "document", "left").select("rows", F.sort_array(_line_numbers(repeats)).alias("cut"))
     text = F.when(F.size("cut") == 0, row["text"]).otherwise(_without_lines(row["text"], F.col("cut")))
     changed = row.withField("text", text).withField("removed_lines", F.col("cut"))
     return decided.select(changed.alias("row")).select("row.*")
 
 
-def line_chunks(text: Column, window: int = 2, paragraph_words: int = 50) -> Column:
+def line_chunks(text: Column, window: int = 2) -> Column:
     """The removable chunks of a text: structs of a ``hash`` and a ``span`` of lines from ``start`` up to ``stop``."""
 
-    def of_lines(lines: Column) -> Column:
-        def is_paragraph(number: Column) -> Column:
-            return F.size(F.array_remove(F.split(lines[number], " "), "")) > paragraph_words
-
+    def spans_of(lines: Column, hashes: Column) -> Column:
         def is_run(span: Column) -> Column:
             return (span["stop"] - span["start"] > 1) & F.exists(_part(lines, span), lambda line: line.rlike(r"(?U)\S"))
 
-        def of_hashes(hashes: Column) -> Column:
-            runs = F.filter(bind(_rolling(hashes, window), _between_minima), is_run)
-            paragraphs = F.transform(F.filter(positions(F.size(lines)), is_paragraph), lambda at: _span(at, at + 1))
-            return F.transform(
-                F.concat(runs, paragraphs),
-                lambda span: F.struct(_chunk_hash(_part(hashes, span)).alias("hash"), span.alias("span")),
-            )
+        return F.filter(bind(_rolling(hashes, window), _between_minima), is_run)
+
+    return _hashed_spans(text, spans_of)
+
+
+def passage_windows(text: Column, words: int = 50) -> Column:
+    """The shortest runs of over ``words`` words that begin or end at each line, in the form of ``line_chunks``.
+
+    Those that lie inside a longer run of lines depend on nothing outside it, and cover all its words.
+    """
 
-        return bind(F.transform(lines, lambda line: F.xxhash64(line)), of_hashes)
+    def between_line_ends(line_of_word: Column) -> Column:
+        def opens_line(word: Column) -> Column:
+            return ~F.get(line_of_word, word - 1).eqNullSafe(F.get(line_of_word, word))
+
+        possible = positions(F.size(line_of_word) - words)
+        firsts = F.filter(possible, lambda at: opens_line(at) | opens_line(at + (words + 1)))
+        spans = F.transform(firsts, lambda at: _packed(line_of_word[at], line_of_word[at + words] + 1))
+        return F.transform(F.array_distinct(spans), _unpacked)
+
+    def per_word(line: Column, number: Column) -> Column:
+        return F.array_repeat(number, F.size(F.array_remove(F.split(line, " "), "")))
+
+    return _hashed_spans(text, lambda lines, _: bind(F.flatten(F.transform(lines, per_word)), between_line_ends))
+
+
+def _hashed_spans(text: Column, spans_of: Callable[[Column, Column], Column]) -> Column:
+    """Each span that ``spans_of`` finds in the lines of a text and their hashes, with its ``hash``."""
+
+    def hashed(lines: Column, hashes: Column) -> Column:
+        return F.transform(
+            spans_of(lines, hashes),
+            lambda span: F.struct(_chunk_hash(_part(hashes, span)).alias("hash"), span.alias("span")),
+        )
+
+    def of_lines(lines: Column) -> Column:
+        return bind(F.transform(lines, lambda line: F.xxhash64(line)), lambda hashes: hashed(lines, hashes))
 
     return bind(_lines(text), of_lines)
 
 
-def _suspects(docs: DataFrame, window: int, paragraph_words: int) -> DataFrame:
-    """Per document, the ``spans`` of the chunks whose hash occurs more than once in the corpus."""
+def _suspects(docs: DataFrame, window: int, passage_words: int) -> DataFrame:
+    """Per document, the packed ``spans`` to compare by bytes, and those of them that are ``spared`` in any case.
+
+    They are the chunks whose hash occurs more than once in the corpus, and the single lines of such windows, so
+    that overlaps are compared once. A line is spared if all its windows are the first of their hash.
+    """
+    kinds = F.array(line_chunks(F.col("text"), window), passage_windows(F.col("text"), passage_words))
+    by_kind = docs.select(document_key(docs).alias("document"), "text").select("document", F.posexplode(kinds))
+    found = by_kind.select("document", (F.col("pos") == 1).alias("is_window"), F.inline_outer("col"))
+    packed = found.where(F.col("span").isNotNull()).withColumns(
+        {"hash": F.xxhash64("hash", "is_window"), "span": _packed(F.col("span.start"), F.col("span.stop"))}
+    )
+
+    def spans_where(condition: Column) -> Column:
+        return F.collect_set(F.when(condition, F.col("span")))
+
+    def singly(numbers: Column) -> Column:
+        return F.transform(numbers, lambda number: _packed(number, number + 1))
+
     with Steps(docs.sparkSession) as steps:
-        keyed = docs.select(document_key(docs).alias("document"), "text")
-        chunks = steps.store(keyed.select("document", F.inline(line_chunks(F.col("text"), window, paragraph_words))))
-        repeated = chunks.groupBy("hash").count().where(F.col("count") > 1).select("hash")
-        suspects = join_salted(chunks, repeated, "hash", "document")
-        return materialize(suspects.groupBy("document").agg(F.collect_set("span").alias("spans")))
+        hashed = steps.store(packed)
+        repeated = hashed.groupBy("hash").count().where(F.col("count") > 1).select("hash")
+        suspects = steps.store(join_salted(hashed, repeated, "hash", "document"))
+        firsts = suspects.where("is_window").groupBy("hash").agg(F.min(F.struct("document", "span")).alias("first"))
+        marked = suspects.unionByName(firsts.select("first.*", F.lit(True).alias("is_first")), allowMissingColumns=True)
+        windows = spans_where(F.col("is_window"))
+        in_later_window = _line_numbers(F.array_except(windows, spans_where(F.col("is_first"))))
+        spans = F.concat(spans_where(~F.col("is_window")), singly(_line_numbers(windows)))
+        spared = singly(F.array_except(_line_numbers(windows), in_later_window))
+        return materialize(marked.groupBy("document").agg(spans.alias("spans"), spared.alias("spared")))
 
 
 def _rolling(hashes: Column, window: int) -> Column:
@@ -127,6 +179,24 @@ def _span(start: Column, stop: Column) -> Column:
     return F.struct(start.alias("start"), stop.alias("stop"))
 
 
+def _packed(start: Column, stop: Column) -> Column:
+    """A span as one integer that sorts alike. Spark's set functions hash integers, but compare all pairs of structs.
+
+    The low half is the length: the JVM hashes by XOR of the halves, in which a start and a near stop would cancel.
+    """
+    return F.shiftleft(start.cast("bigint"), 32) + (stop - start)
+
+
+def _unpacked(span: Column) -> Column:
+    start = F.shiftright(span, 32).cast("int")
+    return _span(start, start + span.bitwiseAND(2**32 - 1).cast("int"))
+
+
+def _line_numbers(packed_spans: Column) -> Column:
+    spans = F.transform(packed_spans, _unpacked)
+    return F.array_distinct(F.flatten(F.transform(spans, lambda span: F.sequence(span["start"], span["stop"] - 1))))
+
+
 def _part(items: Column, span: Column) -> Column:
     return F.slice(items, span["start"] + 1, span["stop"] - span["start"])
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import random
+from itertools import accumulate
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -23,15 +26,26 @@ def cleaned_texts(docs):
     return dict(rows_of(remove_repeated_chunks(docs), "doc_id", "text"))
 
 
+def shortest_long_runs(own):
+    """From each line that has words, the fewest lines onwards and backwards that hold more than 50."""
+    counts = [len([word for word in line.split(" ") if word]) for line in own]
+    for first in filter(counts.__getitem__, range(len(own))):
+        for walk in (range(first, len(own)), range(first, -1, -1)):
+            totals = zip(walk, accumulate(counts[number] for number in walk))
+            if (last := next((number for number, total in totals if total > 50), None)) is not None:
+                yield min(first, last), max(first, last) + 1
+
+
 def sequential_result(docs):
-    """Reads the chunks in corpus order and remembers the bytes of each."""
-    seen, result = set(), {}
+    """Reads the chunks and the long runs in corpus order and remembers the bytes of each."""
+    seen_chunks, seen_runs, result = set(), set(), {}
     for doc_id, text, chunks in docs.select("doc_id", "text", line_chunks(F.col("text"))).orderBy("doc_id").collect():
         own, cut = text.split("\n"), set()
-        for start, stop in sorted(chunk.span for chunk in chunks):
-            if tuple(own[start:stop]) in seen:
-                cut.update(range(start, stop))
-            seen.add(tuple(own[start:stop]))
+        for seen, spans in ((seen_chunks, {chunk.span for chunk in chunks}), (seen_runs, {*shortest_long_runs(own)})):
+            for start, stop in sorted(spans):
+                if tuple(own[start:stop]) in seen:
+                    cut.update(range(start, stop))
+                seen.add(tuple(own[start:stop]))
         result[doc_id] = "\n".join(line for number, line in enumerate(own) if number not in cut)
     return result
 
@@ -42,7 +56,32 @@ def test_a_passage_is_found_at_every_shift_and_nothing_else_goes(spark):
     for shift, text in cleaned_texts(docs).items():
         assert [line for line in text.split("\n") if line not in PASSAGE] == sum(own[shift], [])
         left = [line for line in text.split("\n") if line in PASSAGE]
-        assert left == PASSAGE if shift == 0 else not set(left) & set(PASSAGE[7:-7])
+        assert left == (PASSAGE if shift == 0 else [])
+
+
+def test_every_passage_of_over_fifty_words_goes_whole_however_its_lines_fall(spark):
+    shapes = [(25, 26), (1, 50), (50, 1), (17, 17, 17), (2, 80, 3), (10, 0, 30, 0, 11), (1,) * 51]
+    rows, expected = [], {}
+    for shape in shapes:
+        passage = [prose(count, (shape, number)) for number, count in enumerate(shape)]
+        for shift in range(6):
+            head, tail = lines(shift, (shape, shift)), lines(5 - shift, (shift, shape))
+            expected[len(rows)] = "\n".join(head + tail if shift else passage + tail)
+            rows.append((len(rows), "\n".join(head + passage + tail)))
+    assert cleaned_texts(documents(spark, rows)) == expected
+
+
+def test_the_first_copy_of_a_passage_keeps_a_line_that_another_passage_has_too(spark):
+    one, other = (f"{prose(30, (name, 1))}\nread more\n{prose(30, (name, 2))}" for name in "ab")
+    texts = cleaned_texts(documents(spark, enumerate([one, one, other, other])))
+    assert texts == {0: one, 1: "", 2: other, 3: ""}
+
+
+def test_texts_drawn_from_few_lines_equal_a_sequential_pass(spark):
+    rng = random.Random(4)
+    stock = [prose(count, count) for count in (0, 1, 2, 9, 17, 25, 26, 49, 50, 51)]
+    docs = documents(spark, [(n, "\n".join(rng.choices(stock, k=rng.randint(1, 14)))) for n in range(200)])
+    assert cleaned_texts(docs) == sequential_result(docs)
 
 
 @pytest.mark.parametrize("window", [1, 2, 4])
@@ -53,9 +92,10 @@ def test_chunks_tile_a_text_and_have_several_lines(spark, window):
         assert all(2 <= stop - start <= 12 for start, stop in spans)
 
 
-def test_equal_hashes_do_not_remove_different_bytes(spark, monkeypatch):
+@pytest.mark.parametrize("count", [9, 30])
+def test_equal_hashes_do_not_remove_different_bytes(spark, monkeypatch, count):
     monkeypatch.setattr(line_dedup, "_chunk_hash", lambda _: F.lit(7).cast("bigint"))
-    one, other = "\n".join(lines(9, 1)), "\n".join(lines(9, 2))
+    one, other = "\n".join(lines(count, 1)), "\n".join(lines(count, 2))
     assert cleaned_texts(documents(spark, [(1, one), (2, other), (3, one)])) == {1: one, 2: other, 3: ""}
 
 
