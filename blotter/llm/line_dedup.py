@@ -73,19 +73,25 @@ def passage_windows(text: Column, words: int = 50) -> Column:
     Those that lie inside a longer run of lines depend on nothing outside it, and cover all its words.
     """
 
-    def between_line_ends(line_of_word: Column) -> Column:
-        def opens_line(word: Column) -> Column:
-            return ~F.get(line_of_word, word - 1).eqNullSafe(F.get(line_of_word, word))
+    def number_per_word(line: Column, number: Column) -> Column:
+        return F.array_repeat(number, F.least(F.size(F.array_remove(F.split(line, " "), "")), F.lit(words + 1)))
 
-        possible = positions(F.size(line_of_word) - words)
-        firsts = F.filter(possible, lambda at: opens_line(at) | opens_line(at + (words + 1)))
-        spans = F.transform(firsts, lambda at: _packed(line_of_word[at], line_of_word[at + words] + 1))
-        return F.transform(F.array_distinct(spans), _unpacked)
+    def onwards(numbered: Column) -> Column:
+        def from_line(own: Column, at: Column) -> Column:
+            # Each line here has a word, so no window needs more further lines than its first one lacks words.
+            last = F.get(F.flatten(F.slice(numbered, at + 1, words + 2 - F.size(own))), words)
+            return F.sort_array(F.array(own[0], last))
 
-    def per_word(line: Column, number: Column) -> Column:
-        return F.array_repeat(number, F.size(F.array_remove(F.split(line, " "), "")))
+        complete = F.filter(F.transform(numbered, from_line), lambda ends: ends[0].isNotNull())
+        return F.transform(complete, lambda ends: _packed(ends[0], ends[1] + 1))
 
-    return _hashed_spans(text, lambda lines, _: bind(F.flatten(F.transform(lines, per_word)), between_line_ends))
+    def both_ways(numbered: Column) -> Column:
+        return F.transform(F.array_union(onwards(numbered), bind(F.reverse(numbered), onwards)), _unpacked)
+
+    def spans_of(lines: Column, _: Column) -> Column:
+        return bind(F.filter(F.transform(lines, number_per_word), lambda own: F.size(own) > 0), both_ways)
+
+    return _hashed_spans(text, spans_of)
 
 
 def _hashed_spans(text: Column, spans_of: Callable[[Column, Column], Column]) -> Column:
@@ -180,7 +186,7 @@ def _span(start: Column, stop: Column) -> Column:
 
 
 def _packed(start: Column, stop: Column) -> Column:
-    """A span as one integer that sorts alike. Spark's set functions hash integers, but compare all pairs of structs.
+    """A span as one integer that sorts alike. Spark's set functions hash integers but compare structs pairwise.
 
     The low half is the length: the JVM hashes by XOR of the halves, in which a start and a near stop would cancel.
     """
