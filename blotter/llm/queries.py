@@ -22,8 +22,9 @@ URL_RULES = (
 
 
 def fingerprint_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's SimHash and its class of documents connected by at most three differing bits."""
-    return simhash.near_duplicate_classes(materialize(simhash.simhash(read_corpus(spark, data_dir, "documents"))))
+    """Each document's SimHash and its class, connected by up to three differing bits, or six for similar texts."""
+    docs = read_corpus(spark, data_dir, "documents")
+    return simhash.confirmed_classes(materialize(simhash.simhash(docs)), docs)
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,12 +8,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 from itertools import combinations, pairwise
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.columns import constant, named
-from blotter.llm.expressions import bind, or_empty
+from blotter.llm.expressions import bind, or_empty, positions
 from blotter.llm.tiles import tiled
 from blotter.operators.components import connected_components
 from blotter.operators.joins import join_salted
@@ -30,6 +31,12 @@ _BOTH_HALVES = 1 << _HALF | 1
 # How many of a fingerprint's nearest neighbours are tried as a way round each of its links.
 _DETOURS = 24
 
+# A text with more shingles than this counts as several towards the size of a tile.
+_SHINGLES_PER_SET = 1000
+
+# Ids are hashed to this many marks, which bounds the broadcast that keeps unneeded texts out of a shuffle.
+_ID_MARKS = 2**20
+
 
 def simhash(docs: DataFrame, keys: Sequence[str] = ("doc_id",)) -> DataFrame:
     """The columns ``keys`` and a bigint ``fingerprint`` of the whole ``text``, once per distinct key.
@@ -131,18 +138,119 @@ def near_duplicate_classes(fingerprints: DataFrame, radius: int = 3, blocks: int
     A class is everything connected by steps of at most ``radius`` bits, and is named by its smallest ``doc_id``.
     ``n_neighbours`` counts the other distinct fingerprints within the radius. Copies are searched for once.
     A null fingerprint is a class of its own, and a class without any id has a null ``class_id``.
+
+    About half of all near copies lie more than three bits apart, and a wider radius also links unrelated texts.
+    Where the texts are at hand, use ``confirmed_classes``.
     """
     rows = fingerprints.select("doc_id", "fingerprint")
     with Steps(rows.sparkSession) as steps:
         distinct = steps.store(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
         near = steps.store(hamming_neighbours(distinct, radius, blocks))
-        edges = near.select(F.col("fingerprint").alias("a"), F.explode(_needed_links()).alias("b"))
-        components = connected_components(edges).withColumnRenamed("node", "fingerprint")
-        counts = near.select("fingerprint", F.size("neighbours").alias("n_neighbours"))
-        joined = distinct.join(counts, "fingerprint", "left").join(components, "fingerprint", "left")
-        members = steps.store(joined.withColumn("component", F.coalesce("component", "fingerprint")))
-        names = members.groupBy("component").agg(F.min("first_id").alias("class_id"))
-        classes = materialize(join_salted(members, names, "component", "fingerprint"))
+        return _classes(rows, distinct, near, radius, steps)
+
+
+def confirmed_classes(
+    fingerprints: DataFrame,
+    docs: DataFrame,
+    radius: int = 6,
+    blocks: int = 8,
+    sure_radius: int = 3,
+    width: int = 5,
+    percent: int = 80,
+    tile_size: int = 1000,
+) -> DataFrame:
+    """Like ``near_duplicate_classes``, with a wider search whose finds are checked against the texts in ``docs``.
+
+    Fingerprints within ``sure_radius`` bits link. Others within ``radius`` bits link if any text of the one and
+    any of the other have a Jaccard similarity of ``percent`` on shingles of ``width`` words, as ``jaccard`` defines
+    it. ``n_neighbours`` counts the linked fingerprints. Near copies beyond the radius share a class only by way
+    of others; ``jaccard.link_near_duplicates`` finds them all. ``tile_size`` only sizes the tasks.
+    """
+    if width < 1 or not 0 < percent <= 100:
+        raise ValueError("width must be positive and percent between 1 and 100")
+    rows, own = fingerprints.select("doc_id", "fingerprint"), F.col("fingerprint")
+    sure = F.filter("neighbours", lambda other: distance(own, other) <= sure_radius)
+    with Steps(rows.sparkSession) as steps:
+        distinct = steps.store(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
+        near = steps.store(hamming_neighbours(distinct, radius, blocks, tile_size))
+        doubtful = near.select(own, F.array_except("neighbours", sure).alias("others")).where(F.size("others") > 0)
+        sets = steps.store(_shingle_sets(docs, rows.join(doubtful, "fingerprint", "left_semi"), width))
+        confirmed = _similar_sets(sets, doubtful, sure_radius, radius, percent, tile_size)
+        found = near.select(own, sure.alias("found")).unionByName(confirmed).where(F.size("found") > 0)
+        linked = found.groupBy(own).agg(F.array_distinct(F.flatten(F.collect_list("found"))).alias("neighbours"))
+        return _classes(rows, distinct, steps.store(linked), sure_radius, steps)
+
+
+def _shingle_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
+    """``(fingerprint, set_id, shingles, load)`` for each distinct text with words among the ``wanted`` documents."""
+    mark = F.pmod(F.xxhash64(F.col("doc_id").cast("string")), F.lit(_ID_MARKS)).alias("mark")
+    marks = F.broadcast(wanted.select(mark).distinct())
+    likely = docs.select(F.col("doc_id").alias("id"), "text", mark).join(marks, "mark", "left_semi")
+    texts = likely.join(wanted, F.col("id").eqNullSafe(F.col("doc_id"))).select("fingerprint", "text").distinct()
+
+    def hashed_runs(words: Column) -> Column:
+        starts = positions(F.greatest(F.size(words) - width + 1, F.lit(1)))
+        return F.array_distinct(F.transform(starts, lambda start: F.xxhash64(F.slice(words, start + 1, width))))
+
+    words = F.array_remove(F.split(F.translate("text", ascii_uppercase, ascii_lowercase), r"\s+"), "")
+    sets = texts.where(F.col("text").rlike(r"\S")).select(
+        "fingerprint", F.xxhash64("text").alias("set_id"), bind(words, hashed_runs).alias("shingles")
+    )
+    return sets.withColumn("load", F.greatest(F.size("shingles") / _SHINGLES_PER_SET, F.lit(1.0)))
+
+
+def _similar_sets(
+    sets: DataFrame, doubtful: DataFrame, sure_radius: int, radius: int, percent: int, tile_size: int
+) -> DataFrame:
+    """Rows of ``(fingerprint, found)`` that list those of its doubtful ``others`` which have a similar set.
+
+    Fingerprints are hashed into lots, and a pair is checked in the cell of its two lots. A set travels once for
+    each lot that it has others in, however many they are. Crowded cells are cut into tiles.
+    """
+    lots = int(2 * (sets.agg(F.sum("load")).first()[0] or 0) / tile_size) + 1
+
+    def cell_of(*ends: Column) -> Column:
+        both = [F.pmod(F.xxhash64(end), F.lit(lots)) for end in ends]
+        return F.least(*both) * lots + F.greatest(*both)
+
+    key = ["fingerprint", "set_id"]
+    cells = F.array_distinct(F.transform("others", lambda other: cell_of(F.col("fingerprint"), other)))
+    routes = sets.select(*key, "load").join(doubtful.select("fingerprint", cells.alias("cells")), "fingerprint")
+    visits = routes.select(*key, "load", F.explode("cells").alias("cell"))
+    tiles = tiled(visits, "cell", "set_id", F.col("load"), tile_size).join(sets.drop("load"), key)
+    member = F.struct("fingerprint", "shingles")
+    sides = tiles.groupBy("cell", "low", "high").agg(
+        F.collect_list(F.when(~F.col("is_high"), member)).alias("lows"),
+        F.collect_list(F.when(F.col("is_high"), member)).alias("highs"),
+    )
+
+    def meet(probes: str, others: str) -> Column:
+        def with_similar(probe: Column) -> Column:
+            def is_similar(other: Column) -> Column:
+                ends = probe["fingerprint"], other["fingerprint"]
+                is_due = (distance(*ends) <= radius) & (distance(*ends) > sure_radius)
+                shared = F.size(F.array_intersect(probe["shingles"], other["shingles"])).cast("bigint")
+                sizes = F.size(probe["shingles"]).cast("bigint") + F.size(other["shingles"])
+                return is_due & (cell_of(*ends) == F.col("cell")) & ((100 + percent) * shared >= percent * sizes)
+
+            found = F.array_distinct(F.filter(others, is_similar)["fingerprint"])
+            return F.struct(probe["fingerprint"].alias("fingerprint"), found.alias("found"))
+
+        return F.filter(F.transform(probes, with_similar), lambda probe: F.size(probe["found"]) > 0)
+
+    across = F.concat(meet("lows", "highs"), meet("highs", "lows"))
+    return sides.select(F.inline(F.when(F.col("low") == F.col("high"), meet("lows", "lows")).otherwise(across)))
+
+
+def _classes(rows: DataFrame, distinct: DataFrame, near: DataFrame, sure_radius: int, steps: Steps) -> DataFrame:
+    """The class of each row under the links in ``near``, which include all pairs within ``sure_radius`` bits."""
+    edges = near.select(F.col("fingerprint").alias("a"), F.explode(_needed_links(sure_radius)).alias("b"))
+    components = connected_components(edges).withColumnRenamed("node", "fingerprint")
+    counts = near.select("fingerprint", F.size("neighbours").alias("n_neighbours"))
+    joined = distinct.join(counts, "fingerprint", "left").join(components, "fingerprint", "left")
+    members = steps.store(joined.withColumn("component", F.coalesce("component", "fingerprint")))
+    names = members.groupBy("component").agg(F.min("first_id").alias("class_id"))
+    classes = materialize(join_salted(members, names, "component", "fingerprint"))
     return join_salted(rows, classes, "fingerprint", "doc_id", "left").select(
         "doc_id",
         "fingerprint",
@@ -151,11 +259,12 @@ def near_duplicate_classes(fingerprints: DataFrame, radius: int = 3, blocks: int
     )
 
 
-def _needed_links() -> Column:
+def _needed_links(sure_radius: int) -> Column:
     """The neighbours that are not also reached by two shorter links, which keeps dense classes sparse.
 
     Links are ordered by distance and then by their ends. The last link of a triangle in that order is in no
-    minimum spanning tree, so leaving it out never disconnects anything.
+    minimum spanning tree, so leaving it out never disconnects anything. Two neighbours are only known to link
+    to each other if they lie within ``sure_radius`` bits.
     """
     own = F.col("fingerprint")
 
@@ -166,7 +275,11 @@ def _needed_links() -> Column:
     def needed(nearest: Column) -> Column:
         def has_detour(other: Column) -> Column:
             def is_shorter(link: Column) -> Column:
-                return F.exists(nearest, lambda by: (by["length"] < link) & (length(by["end"], other) < link))
+                def leads_round(by: Column) -> Column:
+                    is_linked = distance(by["end"], other) <= sure_radius
+                    return is_linked & (by["length"] < link) & (length(by["end"], other) < link)
+
+                return F.exists(nearest, leads_round)
 
             return bind(length(own, other), is_shorter)
 

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import random
 from collections import defaultdict
+from itertools import permutations
 
 import pytest
 import xxhash
 
 from blotter.llm import queries
-from blotter.llm.simhash import HEAVIEST_TERM, hamming_neighbours, near_duplicate_classes, simhash
+from blotter.llm.simhash import HEAVIEST_TERM, confirmed_classes, hamming_neighbours, near_duplicate_classes, simhash
 from tests.compare import rows_of
 from tests.llm.builders import (
     assert_native,
@@ -19,6 +20,7 @@ from tests.llm.builders import (
     smallest_reachable,
     stored_rows,
     with_clashing,
+    words,
 )
 
 PRINTS = "doc_id bigint, fingerprint bigint"
@@ -41,6 +43,12 @@ def plain_simhash(text):
     return signed(sum(1 << bit for bit, vote in enumerate(votes) if vote > 0))
 
 
+def are_near_copies(*texts):
+    split = [(text or "").lower().split() for text in texts]
+    one, other = ({tuple(own[at : at + 5]) for at in range(max(len(own) - 4, 1))} for own in split)
+    return all(split) and 5 * len(one & other) >= 4 * len(one | other)
+
+
 def clustered_fingerprints():
     rng, found = random.Random(0), []
     for members, movable in [(200, 12), (60, 64), (5, 64), (1, 64)]:
@@ -74,6 +82,40 @@ def test_classes_are_the_components_of_all_links(spark):
     assert found == smallest_reachable(prints, links) | {None: 0, 999: 999}
 
 
+@pytest.mark.parametrize("tile_size", [1000, 6])
+def test_wide_links_count_exactly_where_any_two_of_their_texts_are_similar(spark, tile_size):
+    rng, prints = random.Random(1), dict(enumerate(clustered_fingerprints()))
+    # Texts of 44 and 36 words have 40 and 32 shingles, which is a tie.
+    choices = [" ".join(words(count, seed)) for seed in range(6) for count in (44, 36, 35)]
+    texts = {key: rng.choice([*choices, f" {choices[0].upper()}\n", "two words", "", None]) for key in prints}
+    near = [(a, b) for a, b in permutations(prints, 2) if apart(prints[a], prints[b]) <= 6]
+    links = [(a, b) for a, b in near if apart(prints[a], prints[b]) <= 3 or are_near_copies(texts[a], texts[b])]
+    linked, classes = defaultdict(set), smallest_reachable(prints, links)
+    for a, b in links:
+        linked[prints[a]] |= {prints[b]} - {prints[a]}
+    rows = rows_table(spark, PRINTS, [*prints.items(), (999, None)])
+    docs = with_clashing(documents(spark, texts.items()), "fingerprint", "id", "mark")
+    found = rows_of(confirmed_classes(rows, docs, tile_size=tile_size), "doc_id", "class_id", "n_neighbours")
+    assert found == [*((key, classes[key], len(linked[own])) for key, own in prints.items()), (999, 999, 0)]
+
+
+def test_a_rejected_link_is_no_way_round_a_confirmed_one(spark):
+    whole = words(44, 0)
+    docs = documents(spark, [(None, " ".join(whole)), (1, " ".join(whole[:36])), (2, " ".join(whole[8:]))])
+    rows = rows_table(spark, PRINTS, [(None, 0b1111110), (1, 0b0001111), (2, 0)])
+    found = rows_of(confirmed_classes(rows, docs), "doc_id", "class_id", "n_neighbours")
+    assert found == [(None, 1, 2), (1, 1, 1), (2, 1, 1)]
+
+
+def test_nine_in_ten_near_copies_share_a_class(spark, tmp_path):
+    pairs = [(prose(200, seed), f"{prose(197, seed)} {prose(3, -seed)}") for seed in range(1, 101)]
+    assert all(are_near_copies(*pair) for pair in pairs)
+    documents(spark, enumerate(sum(pairs, ()))).write.parquet(str(tmp_path / "documents.parquet"))
+    classes = dict(rows_of(queries.fingerprint_classes(spark, str(tmp_path)), "doc_id", "class_id"))
+    assert all(class_id // 2 == doc_id // 2 for doc_id, class_id in classes.items())
+    assert sum(class_id != doc_id for doc_id, class_id in classes.items()) >= 0.9 * len(pairs)
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert near_duplicate_classes(simhash(documents(spark, []))).collect() == []
 
