@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -14,13 +14,26 @@ from pyspark.sql import functions as F
 from blotter.llm import ppm
 from blotter.llm.arrays import slices, spans
 from blotter.llm.expressions import or_empty, whole_row
+from blotter.runtime import Steps
 
 UNDETERMINED = "und"
 
 # One model per label is broadcast. More labels than this mean that the column holds something else.
 MOST_LANGUAGES = 500
 
-_GUESS = pa.struct({"lang_pred": pa.string(), "score": pa.float64(), "bits_per_byte": pa.float64()})
+# A language's limit is this many times its usual bits a byte. Other languages in its script cost about twice as many.
+LIMIT_MARGIN = 1.5
+
+_HELD_OUT_EVERY = 4
+_LEAST_HELD_OUT = 5
+_PLAIN_BITS_PER_BYTE = 8.0
+
+# Allowed once per text beyond the limit, since one rare word decides the rate of a short text.
+_SPARE_BITS = 16
+
+_GUESS = pa.struct(
+    {"lang_pred": pa.string(), "score": pa.float64(), "bits_per_byte": pa.float64(), "is_foreign": pa.bool_()}
+)
 
 
 def _has_letter(text: Column) -> Column:
@@ -29,31 +42,40 @@ def _has_letter(text: Column) -> Column:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A frozen context tree for each language."""
+    """A frozen context tree for each language, and the most bits a byte that its own texts should need."""
 
     trees: dict[str, ppm.ContextTree]
+    limits: dict[str, float] = field(default_factory=dict)
 
     def guess(self, spark: SparkSession, text: Column) -> Column:
-        """A struct of ``lang_pred``, ``score`` and ``bits_per_byte`` for the whole of ``text``.
+        """A struct of ``lang_pred``, ``score``, ``bits_per_byte`` and ``is_foreign`` for the whole of ``text``.
 
         ``score`` is the language's posterior probability under equal priors; a tie goes to the first name.
         A text that is null or has no letter is ``und``, with score 0 and null bits, and so is every text if
-        no language was learned.
+        no language was learned. ``is_foreign`` marks a text that exceeds the ``limits``.
         """
         names = np.array(sorted(self.trees), object)
         trees = spark.sparkContext.broadcast([self.trees[name] for name in names])
+        limits = np.array([self.limits.get(name, _PLAIN_BITS_PER_BYTE) for name in names]) if self.limits else None
 
-        @F.arrow_udf("lang_pred string, score double, bits_per_byte double")
+        @F.arrow_udf("lang_pred string, score double, bits_per_byte double, is_foreign boolean")
         def best_language(texts: pa.Array) -> pa.Array:
             if not len(names) or not len(texts):
                 return pa.repeat(pa.scalar({"lang_pred": UNDETERMINED, "score": 0.0}, _GUESS), len(texts))
             bits = np.concatenate([ppm.code_lengths(trees.value, texts[span]) for span in spans(texts)])
             sizes = pc.binary_length(texts).fill_null(0).to_numpy()
             shortest = bits.min(axis=1)
+            is_foreign = np.zeros(len(texts), bool)
+            if limits is not None:
+                costly = np.flatnonzero(shortest > limits[bits.argmin(axis=1)] * sizes + _SPARE_BITS)
+                doubtful = texts.take(costly)
+                for span in spans(doubtful):
+                    is_foreign[costly[span]] = _excess_of_words(trees.value, limits, doubtful[span]) > _SPARE_BITS
             fields = (
                 pa.array(np.where(sizes > 0, names[bits.argmin(axis=1)], UNDETERMINED), pa.string()),
                 pa.array((sizes > 0) / np.exp2(shortest[:, None] - bits).sum(axis=1)),
                 pa.array(shortest / np.maximum(sizes, 1), mask=sizes == 0),
+                pa.array(is_foreign),
             )
             return pa.StructArray.from_arrays(fields, fields=list(_GUESS))
 
@@ -61,16 +83,44 @@ class LanguageModel:
         return best_language.asNondeterministic()(F.when(_has_letter(text), text))
 
 
-def train_languages(labelled: DataFrame, order: int = 4, bytes_per_language: int = 4_000_000) -> LanguageModel:
+def _excess_of_words(trees: list[ppm.ContextTree], limits: np.ndarray, texts: pa.Array) -> np.ndarray:
+    """The bits by which each text's lower-cased words exceed the limits, with every sentence in its best language.
+
+    Numbers, keys, symbols, capitals and a change of language all make a text costly without making it foreign.
+    """
+    sentences = pc.split_pattern_regex(texts, r"\n|\. ")
+    words = pc.replace_substring_regex(pc.utf8_lower(sentences.flatten()), r"[\pL\pN]*\pN[\pL\pN]*", " ")
+    words = pc.utf8_trim_whitespace(pc.replace_substring_regex(words, r"[^\pL\pM]+", " "))
+    # A language may be written with or without a capital at the start of a sentence.
+    bits = np.minimum(ppm.code_lengths(trees, words), ppm.code_lengths(trees, pc.utf8_capitalize(words)))
+    excess = bits.min(axis=1) - limits[bits.argmin(axis=1)] * pc.binary_length(words).to_numpy()
+    return np.bincount(pc.list_parent_indices(sentences).to_numpy(), excess, len(texts))
+
+
+def train_languages(
+    labelled: DataFrame, order: int = 4, bytes_per_language: int = 4_000_000, with_limits: bool = True
+) -> LanguageModel:
     """Learn contexts of up to ``order`` bytes from the ``text`` of the rows that have a ``lang`` and a letter.
 
     ``bytes_per_language`` bounds the training sample, and with it the broadcast model: each language takes its
     distinct texts in the order of their hashes, whole, until they fill that many bytes. The sample depends
     on neither ids, row order nor repeated rows.
+
+    ``with_limits`` also measures the limits that ``keep_known_languages`` needs. A language with under twenty
+    texts in the sample has too few to hold out, and gets none.
     """
     if not 0 <= order <= ppm.LARGEST_ORDER:
         raise ValueError(f"order must be between 0 and {ppm.LARGEST_ORDER}")
+    usable = labelled.select("lang", "text").where(F.col("lang").isNotNull() & _has_letter(F.col("text")))
+    sample = _sample(usable, bytes_per_language)
+    if not with_limits:
+        return LanguageModel(_grow_trees(sample, order))
+    with Steps(labelled.sparkSession) as steps:
+        sample = steps.store(sample)
+        return LanguageModel(_grow_trees(sample, order), _held_out_limits(sample, order))
+
 
+def _grow_trees(sample: DataFrame, order: int) -> dict[str, ppm.ContextTree]:
     def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             for lang in pc.unique(batch["lang"]):
@@ -78,14 +128,31 @@ def train_languages(labelled: DataFrame, order: int = 4, bytes_per_language: int
                     gram, count = pc.value_counts(grams[ppm.is_text(grams)]).flatten()
                     yield pa.record_batch({"lang": pa.repeat(lang, len(gram)), "gram": gram, "count": count})
 
-    usable = labelled.select("lang", "text").where(F.col("lang").isNotNull() & _has_letter(F.col("text")))
-    partial = _sample(usable, bytes_per_language).mapInArrow(count_grams, "lang string, gram bigint, count bigint")
+    partial = sample.mapInArrow(count_grams, "lang string, gram bigint, count bigint")
     counts = partial.groupBy("lang", "gram").agg(F.sum("count").alias("count")).toArrow()
     trees = {}
     for lang in pc.unique(counts["lang"]):
         own = counts.filter(pc.equal(counts["lang"], lang))
         trees[lang.as_py()] = ppm.grow_tree(own["gram"].to_numpy(), own["count"].to_numpy(), order)
-    return LanguageModel(trees)
+    return trees
+
+
+def _held_out_limits(sample: DataFrame, order: int) -> dict[str, float]:
+    """Each language's limit, from the median bits a byte of some of its texts under a tree grown from the others."""
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text"))
+    split = sample.withColumn("is_held_out", place % _HELD_OUT_EVERY == 0)
+    trees = sample.sparkSession.sparkContext.broadcast(_grow_trees(split.where(~F.col("is_held_out")), order))
+
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            for lang in pc.unique(batch["lang"]):
+                texts = batch["text"].filter(pc.equal(batch["lang"], lang))
+                rates = ppm.code_lengths([trees.value[lang.as_py()]], texts)[:, 0] / pc.binary_length(texts).to_numpy()
+                yield pa.record_batch({"lang": pa.repeat(lang, len(rates)), "rate": rates})
+
+    rates = split.where("is_held_out").mapInArrow(code, "lang string, rate double")
+    usual = rates.groupBy("lang").agg(F.median("rate"), F.count("*")).collect()
+    return {lang: LIMIT_MARGIN * rate for lang, rate, count in usual if count >= _LEAST_HELD_OUT}
 
 
 def _sample(usable: DataFrame, budget: int) -> DataFrame:
@@ -118,22 +185,26 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     rows repeat, an empty table gives no rows, and other columns are ignored.
     """
     guessed = docs.select("doc_id", model.guess(docs.sparkSession, F.col("text")).alias("guess"))
-    return guessed.select("doc_id", "guess.*")
+    return guessed.select("doc_id", "guess.lang_pred", "guess.score", "guess.bits_per_byte")
 
 
 def keep_known_languages(
-    docs: DataFrame, model: LanguageModel, min_score: float = 0.5, max_bits_per_byte: float = 8.0
+    docs: DataFrame, model: LanguageModel, min_score: float = 0.5, max_bits_per_byte: float = _PLAIN_BITS_PER_BYTE
 ) -> DataFrame:
     """The rows of ``docs`` that are in a learned language, with all their columns and a null ``lang`` filled in.
 
     A text is rejected if it is null or has no letter, if no language reaches ``min_score``, or if even the best
     model needs more than ``max_bits_per_byte``, by default more than storing the bytes plainly. A model without
     languages has nothing to judge by and rejects only texts without letters.
+
+    The score only compares the learned languages, so a text is also rejected if it exceeds the model's limits,
+    unless its own ``lang`` confirms the predicted one.
     """
     guess = model.guess(docs.sparkSession, F.col("text"))
     guessed = docs.where(_has_letter(or_empty("text"))).select(whole_row(docs).alias("row"), guess.alias("guess"))
     if model.trees:
         is_likely = F.col("guess.score") >= min_score
-        guessed = guessed.where(is_likely & (F.col("guess.bits_per_byte") <= max_bits_per_byte))
+        is_known = ~F.col("guess.is_foreign") | F.col("row.lang").eqNullSafe(F.col("guess.lang_pred"))
+        guessed = guessed.where(is_likely & is_known & (F.col("guess.bits_per_byte") <= max_bits_per_byte))
     lang = F.coalesce("row.lang", F.nullif("guess.lang_pred", F.lit(UNDETERMINED)))
     return guessed.select(F.col("row").withField("lang", lang).alias("row")).select("row.*")

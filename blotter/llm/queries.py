@@ -38,7 +38,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted language of every document. A quarter of them is held out of training, to measure accuracy on."""
     docs = read_corpus(spark, data_dir, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
-    guesses = language.identify_languages(docs, language.train_languages(docs.where(~held_out)))
+    guesses = language.identify_languages(docs, language.train_languages(docs.where(~held_out), with_limits=False))
     return guesses.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "bits_per_byte")
 
 

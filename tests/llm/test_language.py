@@ -99,6 +99,32 @@ def test_the_filter_rejects_what_no_model_explains(spark, model):
     assert rows_of(kept, "doc_id", "lang", "guess") == [(1, "aa", "extra"), (4, "old", "extra")]
 
 
+def test_an_unlearned_language_in_the_same_letters_goes_and_untidy_texts_stay(spark, model):
+    rng = random.Random(0)
+    foreign = " ".join("".join(rng.choices("ka ta ra ma na an ar".split(), k=2)) for _ in range(60))
+    # The key and the shouted text are made up for this test.
+    untidy = [speak("aa", 5, 50) + ' = "3f9a0c77e1b24d58"', speak("zz", 30, 51).upper().replace(" ", "!! ")]
+    texts = [foreign, *untidy, f"{speak('aa', 30, 52)}\n{speak('zz', 30, 53)}", speak("aa", 60, 54), "ich"]
+    docs = rows_table(spark, LABELLED, [(doc_id, text, None) for doc_id, text in enumerate(texts)])
+    _, _, score, bits_per_byte = rows_of(identify_languages(docs, model))[0]
+    assert score > 0.99 and bits_per_byte < 8
+    assert (0,) not in rows_of(keep_known_languages(docs, model), "doc_id")
+    marks = docs.select("doc_id", model.guess(spark, docs.text)["is_foreign"].alias("is_foreign"))
+    assert [doc_id for doc_id, is_foreign in rows_of(marks) if is_foreign] == [0]
+
+
+def test_a_language_of_the_sample_corpus_that_is_left_out_of_training_goes(spark, sample_dir):
+    rows = stored_rows(sample_dir, "documents")
+    spanish = {row["doc_id"] for row in rows if row["lang"] == "es"}
+    others = {row["doc_id"] for row in rows[::2]} - spanish
+    hidden = spanish | others
+    labels = [(row["doc_id"], row["text"], None if row["doc_id"] in hidden else row["lang"]) for row in rows]
+    docs = rows_table(spark, LABELLED, labels)
+    kept = {doc_id for (doc_id,) in rows_of(keep_known_languages(docs, train_languages(docs)), "doc_id")}
+    assert len(kept & spanish) < 0.05 * len(spanish)
+    assert len(kept & others) > 0.99 * len(others)
+
+
 def test_the_training_sample_is_bounded(spark):
     small = train_languages(rows_table(spark, LABELLED, TRAINING), bytes_per_language=2000)
     longest = max(len(text.encode()) for _, text, _ in TRAINING)
