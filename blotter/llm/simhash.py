@@ -17,7 +17,7 @@ from blotter.functions.columns import constant, named
 from blotter.llm.expressions import bind, or_empty, positions
 from blotter.llm.tiles import tiled
 from blotter.operators.components import connected_components
-from blotter.operators.joins import join_salted
+from blotter.operators.joins import join_salted, shuffled
 from blotter.runtime import Steps, materialize
 
 BITS = 64
@@ -174,7 +174,7 @@ def confirmed_classes(
         distinct = steps.store(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
         near = steps.store(hamming_neighbours(distinct, radius, blocks, tile_size))
         doubtful = near.select(own, F.array_except("neighbours", sure).alias("others")).where(F.size("others") > 0)
-        sets = steps.store(_shingle_sets(docs, rows.join(doubtful, "fingerprint", "left_semi"), width))
+        sets = steps.store(_shingle_sets(docs, shuffled(rows).join(doubtful, "fingerprint", "left_semi"), width))
         confirmed = _similar_sets(sets, doubtful, sure_radius, radius, percent, tile_size)
         found = near.select(own, sure.alias("found")).unionByName(confirmed).where(F.size("found") > 0)
         linked = found.groupBy(own).agg(F.array_distinct(F.flatten(F.collect_list("found"))).alias("neighbours"))
@@ -186,7 +186,8 @@ def _shingle_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
     mark = F.pmod(F.xxhash64(F.col("doc_id").cast("string")), F.lit(_ID_MARKS)).alias("mark")
     marks = F.broadcast(wanted.select(mark).distinct())
     likely = docs.select(F.col("doc_id").alias("id"), "text", mark).join(marks, "mark", "left_semi")
-    texts = likely.join(wanted, F.col("id").eqNullSafe(F.col("doc_id"))).select("fingerprint", "text").distinct()
+    is_wanted = F.col("id").eqNullSafe(F.col("doc_id"))
+    texts = likely.join(shuffled(wanted), is_wanted).select("fingerprint", "text").distinct()
 
     def hashed_runs(words: Column) -> Column:
         starts = positions(F.greatest(F.size(words) - width + 1, F.lit(1)))
@@ -215,9 +216,9 @@ def _similar_sets(
 
     key = ["fingerprint", "set_id"]
     cells = F.array_distinct(F.transform("others", lambda other: cell_of(F.col("fingerprint"), other)))
-    routes = sets.select(*key, "load").join(doubtful.select("fingerprint", cells.alias("cells")), "fingerprint")
+    routes = shuffled(sets.select(*key, "load")).join(doubtful.select("fingerprint", cells.alias("cells")), "fingerprint")
     visits = routes.select(*key, "load", F.explode("cells").alias("cell"))
-    tiles = tiled(visits, "cell", "set_id", F.col("load"), tile_size).join(sets.drop("load"), key)
+    tiles = tiled(visits, "cell", "set_id", F.col("load"), tile_size).join(shuffled(sets.drop("load")), key)
     member = F.struct("fingerprint", "shingles")
     sides = tiles.groupBy("cell", "low", "high").agg(
         F.collect_list(F.when(~F.col("is_high"), member)).alias("lows"),
@@ -247,11 +248,11 @@ def _classes(rows: DataFrame, distinct: DataFrame, near: DataFrame, sure_radius:
     edges = near.select(F.col("fingerprint").alias("a"), F.explode(_needed_links(sure_radius)).alias("b"))
     components = connected_components(edges).withColumnRenamed("node", "fingerprint")
     counts = near.select("fingerprint", F.size("neighbours").alias("n_neighbours"))
-    joined = distinct.join(counts, "fingerprint", "left").join(components, "fingerprint", "left")
+    joined = distinct.join(shuffled(counts), "fingerprint", "left").join(shuffled(components), "fingerprint", "left")
     members = steps.store(joined.withColumn("component", F.coalesce("component", "fingerprint")))
     names = members.groupBy("component").agg(F.min("first_id").alias("class_id"))
-    classes = materialize(join_salted(members, names, "component", "fingerprint"))
-    return join_salted(rows, classes, "fingerprint", "doc_id", "left").select(
+    classes = materialize(join_salted(shuffled(members), names, "component", "fingerprint"))
+    return join_salted(shuffled(rows), classes, "fingerprint", "doc_id", "left").select(
         "doc_id",
         "fingerprint",
         F.coalesce("class_id", "doc_id").alias("class_id"),

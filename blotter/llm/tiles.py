@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.operators.joins import join_salted
+from blotter.operators.joins import join_salted, shuffled
 
 
 def tiled(rows: DataFrame, group: str, member: str, load: Column, block_load: int) -> DataFrame:
@@ -14,11 +14,11 @@ def tiled(rows: DataFrame, group: str, member: str, load: Column, block_load: in
     A group is hashed into blocks whose ``load`` sums to about ``block_load``; most groups are a single block.
     The result adds the columns ``low`` and ``high``, which with ``group`` name a tile, and ``is_high``. Where
     ``low == high`` all members of the tile meet. Elsewhere those with ``is_high`` meet those without.
-    Groups of one member have no tile. ``rows`` is read three times.
+    Groups of one member have no tile. ``rows`` is read three times and never broadcast.
     """
     totals = rows.groupBy(group).agg(F.count("*").alias("members"), F.sum(load).alias("load"))
     blocks = totals.where(F.col("members") > 1).select(group, F.ceil(F.col("load") / block_load).alias("blocks"))
-    placed = join_salted(rows, blocks, group, member).select(
+    placed = join_salted(shuffled(rows), blocks, group, member).select(
         *rows.columns,
         F.pmod(F.xxhash64(group, member), F.col("blocks")).alias("own"),
         F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"),

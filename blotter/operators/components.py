@@ -5,33 +5,43 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from blotter.operators.joins import join_salted, salt_of
+from blotter.operators.joins import join_salted, salt_of, shuffled
 from blotter.runtime import Steps, materialize
 
 # A star of any size collapses in two passes under one order of the nodes, but only shrinks under each new one.
 _PASSES_PER_ORDER = 4
 
+# The leaders of this many edges take a few megabytes in memory. Their files compress too well to tell by size.
+_MOST_BROADCAST_EDGES = 50_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for every node that the undirected ``(a, b)`` edges link to another.
 
     A component is named by one of its nodes. Each pass merges every node into its neighbour with the lowest
     hash, which removes a constant share of the nodes even along a thin chain, until no edge is left. Every
-    join is salted, so neither a hub nor the leader of a giant component gathers its rows in one task.
+    join that shuffles is salted, so neither a hub nor the leader of a giant component gathers its rows in one task.
     """
     with Steps(edges.sparkSession) as steps:
         edges = steps.store(_simplified(edges))
         merges = []
-        while not edges.isEmpty():
-            merges.append(steps.store(_leaders(edges, seed=len(merges) // _PASSES_PER_ORDER)))
-            contracted = steps.store(_simplified(_contracted(edges, merges[-1])))
+        while edge_count := edges.count():
+            is_small = edge_count <= _MOST_BROADCAST_EDGES
+            leaders = steps.store(_leaders(edges, seed=len(merges) // _PASSES_PER_ORDER))
+            merges.append((leaders, is_small))
+            lookup = F.broadcast(leaders) if is_small else shuffled(leaders)
+            contracted = steps.store(_simplified(_contracted(edges, lookup)))
             steps.release(edges)
             edges = contracted
 
         labels = edges.select(F.col("a").alias("node"), F.col("a").alias("component")).limit(0)
-        for leaders in reversed(merges):
+        for leaders, is_small in reversed(merges):
             moves = leaders.where("is_first").select("node", "leader")
-            merged = join_salted(moves, labels.withColumnRenamed("node", "leader"), "leader", "node", "left")
+            later = labels.withColumnRenamed("node", "leader")
+            if is_small:
+                merged = moves.join(F.broadcast(later), "leader", "left")
+            else:
+                merged = join_salted(shuffled(moves), later, "leader", "node", "left")
             labels = merged.select("node", F.coalesce("component", "leader").alias("component"))
         return materialize(labels)
 

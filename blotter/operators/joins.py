@@ -11,6 +11,15 @@ LARGE_GROUP_ROWS = 10_000
 MOST_BROADCAST_GROUPS = 1000
 
 
+def shuffled(rows: DataFrame) -> DataFrame:
+    """Make the next join with ``rows`` shuffle both of its sides, however small the planner expects them to be.
+
+    The planner goes by the size of the compressed files and ignores the rows that ``explode`` adds, so it may
+    broadcast a table that takes a hundred times its estimate in memory.
+    """
+    return rows.hint("merge")
+
+
 def salt_of(rows: DataFrame, value: str | Column) -> Column:
     """Deals the rows of one key over as many tasks as a shuffle has, by a ``value`` that differs between them."""
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import defaultdict
 from itertools import permutations
 
 import pytest
 import xxhash
 
+from blotter import runtime
 from blotter.llm import queries
 from blotter.llm.simhash import HEAVIEST_TERM, confirmed_classes, hamming_neighbours, near_duplicate_classes, simhash
-from tests.compare import rows_of
+from tests.compare import plan_of, rows_of
 from tests.llm.builders import (
     assert_native,
     documents,
@@ -107,6 +109,28 @@ def test_a_rejected_link_is_no_way_round_a_confirmed_one(spark):
     assert found == [(None, 1, 2), (1, 1, 1), (2, 1, 1)]
 
 
+def test_the_block_tables_of_a_small_file_are_not_broadcast(spark):
+    stored = runtime.materialize(rows_table(spark, PRINTS, enumerate(clustered_fingerprints())))
+    assert "Broadcast" not in plan_of(hamming_neighbours(stored, 6, 8))
+
+
+def test_only_the_bounded_marks_are_broadcast_however_small_the_stored_steps_look(spark, monkeypatch):
+    whole, plans, store = words(44, 0), [], runtime._store
+    docs = documents(spark, [(1, " ".join(whole)), (2, " ".join(whole[:36])), (3, prose(44, 1))])
+    rows = runtime.materialize(rows_table(spark, PRINTS, [(1, 0), (2, 0b11111), (3, -1)]))
+
+    def store_and_keep_plan(step, folder):
+        plans.append(plan_of(step, "simple"))
+        return store(step, folder)
+
+    monkeypatch.setattr(runtime, "_store", store_and_keep_plan)
+    monkeypatch.setattr("blotter.operators.components._MOST_BROADCAST_EDGES", 0)
+    classes = runtime.materialize(confirmed_classes(rows, docs))
+    assert rows_of(classes, "doc_id", "class_id") == [(1, 1), (2, 1), (3, 3)]
+    (broadcast_join,) = re.findall(r"Broadcast\w+Join .*", "".join(plans))
+    assert "[mark#" in broadcast_join
+
+
 def test_nine_in_ten_near_copies_share_a_class(spark, tmp_path):
     pairs = [(prose(200, seed), f"{prose(197, seed)} {prose(3, -seed)}") for seed in range(1, 101)]
     assert all(are_near_copies(*pair) for pair in pairs)

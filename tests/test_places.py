@@ -67,6 +67,13 @@ def test_components_of_a_path_a_star_and_random_edges(spark):
     assert groups_of(connected_components(frame(spark, a=a, b=b)).collect()) == merged(edges)
 
 
+def test_components_are_whole_when_early_passes_shuffle_and_late_ones_broadcast(spark, monkeypatch):
+    monkeypatch.setattr("blotter.operators.components._MOST_BROADCAST_EDGES", 10)
+    edges = [*pairwise(range(40)), *[(100, leaf) for leaf in range(101, 130)], (200, 201)]
+    a, b = zip(*edges, strict=True)
+    assert groups_of(connected_components(frame(spark, a=a, b=b)).collect()) == merged(edges)
+
+
 def test_components_leave_only_their_result_in_the_shared_folder(spark):
     shared = Folder(spark, shared_folder(spark))
     before = set(shared.paths("*"))
