@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from blotter.functions.geo import grid_index
 from blotter.operators.components import connected_components
-from blotter.operators.joins import join_groups, join_salted
+from blotter.operators.joins import join_groups, join_salted, shuffled
 from blotter.operators.proximity import Reach, earlier_neighbours, label_links
-from blotter.runtime import materialize
+from blotter.runtime import Steps, materialize
 
 NEAR_REPEAT = Reach(feet=500, days=7)
 
@@ -44,18 +44,19 @@ def count_forerunners(incidents: DataFrame, reach: Reach = NEAR_REPEAT) -> DataF
 def chain_incidents(incidents: DataFrame, reach: Reach = NEAR_REPEAT) -> DataFrame:
     """Group dated incidents into chains connected by closeness: first key, size and first and last date.
 
-    Space and time are cut into cells so small that all incidents of a cell are close to each other. The
-    graph is then made of cells, each with a bounded number of neighbours, however dense the incidents are.
+    Space and time are cut into cells so small that all incidents of a cell are close to each other. Each
+    block of the search merges its cells into pieces of chains. The graph is then made only of the pieces that share
+    a cell across a block's border, so it stays small however dense the incidents are.
     """
     side = math.isqrt(reach.feet**2 // 2) + 1
     x, y, day = map(F.col, _SPOT)
     cell = F.concat_ws(",", grid_index(x, side), grid_index(y, side), grid_index(day, reach.days + 1))
     points = _points(incidents)
-    spots = points.groupBy(*_SPOT).agg(F.count("*").alias("weight")).withColumn("label", cell)
-
-    components = connected_components(label_links(spots, reach))
-    labelled = join_salted(points.withColumn("node", cell), components, "node", "incident_key", "left")
-    members = materialize(labelled.select("incident_key", "day", F.coalesce("component", "node").alias("chain")))
+    with Steps(incidents.sparkSession) as steps:
+        spots = steps.store(points.groupBy(*_SPOT).agg(F.count("*").alias("weight"))).withColumn("label", cell)
+        linked = _chains_of_cells(label_links(spots, reach), steps)
+        labelled = join_salted(shuffled(points.withColumn("cell", cell)), linked, "cell", "incident_key", "left")
+        members = materialize(labelled.select("incident_key", "day", F.coalesce("chain", "cell").alias("chain")))
     chains = members.groupBy("chain").agg(
         F.min("incident_key").alias("chain_key"),
         F.count("*").alias("chain_size"),
@@ -63,3 +64,12 @@ def chain_incidents(incidents: DataFrame, reach: Reach = NEAR_REPEAT) -> DataFra
         F.date_from_unix_date(F.max(day)).alias("last_date"),
     )
     return join_groups(members, materialize(chains), ["chain"], "chain_size").drop("chain", "day")
+
+
+def _chains_of_cells(links: DataFrame, steps: Steps) -> DataFrame:
+    """``(cell, chain)`` for each cell in the result of ``label_links``. A chain is named by one of its cells."""
+    grouped = links.groupBy(F.col("a").alias("cell")).agg(F.min("b").alias("node"), F.collect_set("b").alias("pieces"))
+    cells = steps.store(grouped.select("cell", "node", F.array_remove("pieces", F.col("node")).alias("others")))
+    components = connected_components(cells.select(F.col("node").alias("a"), F.explode("others").alias("b")))
+    joined = cells.join(shuffled(components), "node", "left")
+    return joined.select("cell", F.coalesce("component", "node").alias("chain"))

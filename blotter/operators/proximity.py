@@ -26,6 +26,9 @@ from blotter.operators.kdtree import Boxes, KdForest
 _BLOCK = ["block_x", "block_y", "block_day"]
 _SHARE = [*_BLOCK, "share"]
 
+# Links are sought in blocks this many times as long on each axis, so that few of them cross a block's border.
+_LINK_BLOCK_SCALE = 4
+
 
 @dataclass(frozen=True)
 class Reach:
@@ -44,30 +47,42 @@ def earlier_neighbours(spots: DataFrame, reach: Reach) -> DataFrame:
     The lowest label wins a tie for nearest.
     """
     schema = "x bigint, y bigint, day int, weight bigint, close_weight bigint, nearest_label string, feet double"
-    return _search(spots, reach, range(1, reach.days + 1), _Window.neighbour_summaries, schema)
+
+    def summaries(window: _Window) -> Iterator[pa.RecordBatch]:
+        for subjects, boxes in window.searches(reach, range(1, reach.days + 1)):
+            yield window.neighbour_summaries(subjects, boxes)
+
+    return _search(_in_blocks(spots, reach), reach, summaries, schema)
 
 
 def label_links(spots: DataFrame, reach: Reach) -> DataFrame:
-    """``(a, b)`` pairs of labels that connect the same labels as all close pairs of spots would."""
-    return _search(spots, reach, range(reach.days + 1), _Window.links, "a string, b string")
+    """``(a, b)`` pairs of labels that connect the same labels as all close pairs of spots would.
+
+    Each window pairs a linked label ``a`` with only the lowest label ``b`` that it connects it to, which may be
+    ``a`` itself. So there is at most one pair for each copy of a spot, however many spots are close to it.
+    """
 
+    def links(window: _Window) -> Iterator[pa.RecordBatch]:
+        yield window.links(window.searches(reach, range(reach.days + 1)))
 
-def _search(spots: DataFrame, reach: Reach, days_back: range, summarize: Callable, schema: str) -> DataFrame:
+    return _search(_in_blocks(spots, reach, _LINK_BLOCK_SCALE), reach, links, "a string, b string")
+
+
+def _search(blocks: DataFrame, reach: Reach, summarize: Callable, schema: str) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for window in _sliding_windows(batches, reach):
-            for start in range(0, len(window.subjects), reach.spots_per_search):
-                subjects = window.subjects[start : start + reach.spots_per_search]
-                yield summarize(window, subjects, window.close_boxes(subjects, reach.feet, days_back))
+            yield from summarize(window)
 
-    return _in_blocks(spots, reach).repartition(*_SHARE).sortWithinPartitions(*_SHARE, "day").mapInArrow(search, schema)
+    return blocks.repartition(*_SHARE).sortWithinPartitions(*_SHARE, "day").mapInArrow(search, schema)
 
 
-def _in_blocks(spots: DataFrame, reach: Reach) -> DataFrame:
+def _in_blocks(spots: DataFrame, reach: Reach, scale: int = 1) -> DataFrame:
     """Each spot in every block that may find it close; ``is_subject`` marks the one copy that is searched around.
 
     The most crowded blocks are repeated, and their subjects are dealt out among those shares.
     """
-    side, span = 4 * max(reach.feet, 1), 4 * (reach.days + 1)
+    side, span = 4 * scale * max(reach.feet, 1), 4 * scale * (reach.days + 1)
+    crowded_above = reach.crowded_above * scale**3
     axes = {"x": (side, reach.feet, reach.feet), "y": (side, reach.feet, reach.feet), "day": (span, 0, reach.days)}
     copies, homes = spots, []
     for axis, (size, before, after) in axes.items():
@@ -75,10 +90,10 @@ def _in_blocks(spots: DataFrame, reach: Reach) -> DataFrame:
         copies = copies.withColumn(f"block_{axis}", F.explode_outer(touched))
         homes.append(grid_index(F.col(axis), size).alias(f"block_{axis}"))
 
-    crowded = spots.groupBy(*homes).count().where(F.col("count") > reach.crowded_above)
+    crowded = spots.groupBy(*homes).count().where(F.col("count") > crowded_above)
     most_crowded = F.broadcast(crowded.orderBy(F.desc("count"), *_BLOCK).limit(MOST_BROADCAST_GROUPS))
     # A search costs about the square root of the block's size, so copying that often does not outgrow it.
-    shares = F.coalesce(F.ceil(F.sqrt(F.col("count") / reach.crowded_above)), F.lit(1))
+    shares = F.coalesce(F.ceil(F.sqrt(F.col("count") / crowded_above)), F.lit(1))
     is_dealt = F.col("share") == F.pmod(F.hash(*axes), shares)
     return (
         copies.join(most_crowded, _BLOCK, "left")
@@ -113,6 +128,17 @@ def _sliding_windows(batches: Iterator[pa.RecordBatch], reach: Reach) -> Iterato
         yield _Window(pa.Table.from_batches(held), first_new)
 
 
+def _merged(lowest: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Given the ``lowest`` number connected to each number, the same after linking ``one[i]`` with ``other[i]``."""
+    lowest = lowest.copy()
+    while (apart := lowest[one] != lowest[other]).any():
+        one, other = lowest[one[apart]], lowest[other[apart]]
+        np.minimum.at(lowest, np.maximum(one, other), np.minimum(one, other))
+        while not np.array_equal(lowest, onward := lowest[lowest]):
+            lowest = onward
+    return lowest
+
+
 class _Window:
     """The rows that a task holds at one time, with a tree for each day of each block."""
 
@@ -127,6 +153,12 @@ class _Window:
         self._labels = rows["label"].unique().sort()
         self._label_ranks = pc.index_in(rows["label"], self._labels).to_numpy().astype(np.int64)
 
+    def searches(self, reach: Reach, days_back: range) -> Iterator[tuple[np.ndarray, Boxes]]:
+        """A few of the subjects at a time, with their close boxes."""
+        for start in range(0, len(self.subjects), reach.spots_per_search):
+            subjects = self.subjects[start : start + reach.spots_per_search]
+            yield subjects, self.close_boxes(subjects, reach.feet, days_back)
+
     def close_boxes(self, subjects: np.ndarray, feet: int, days_back: range) -> Boxes:
         """The boxes that hold exactly the spots close to each subject."""
         wanted = self._days[subjects, None] - np.array(days_back, dtype=np.int64)
@@ -150,10 +182,16 @@ class _Window:
             .append_column("feet", pa.array(feet, mask=np.isnan(feet)))
         )
 
-    def links(self, subjects: np.ndarray, boxes: Boxes) -> pa.RecordBatch:
-        """Links from each subject to one spot of each of its boxes, and from spot to spot inside those boxes."""
-        path_starts, path_ends = self._forest.paths(np.unique(boxes.nodes))
-        one = self._label_ranks[np.append(subjects[boxes.searches], path_starts)]
-        other = self._label_ranks[np.append(self._forest.first_points(boxes.nodes), path_ends)]
-        a, b = np.divmod(np.unique((one * len(self._labels) + other)[one != other]), len(self._labels))
-        return pa.record_batch({"a": self._labels.take(a), "b": self._labels.take(b)})
+    def links(self, searches: Iterator[tuple[np.ndarray, Boxes]]) -> pa.RecordBatch:
+        """The rows of ``label_links`` for this window.
+
+        Each subject is linked to one spot of each of its boxes, and spot to spot inside those boxes.
+        """
+        lowest = np.arange(len(self._labels))
+        for subjects, boxes in searches:
+            path_starts, path_ends = self._forest.paths(np.unique(boxes.nodes))
+            one = self._label_ranks[np.append(subjects[boxes.searches], path_starts)]
+            other = self._label_ranks[np.append(self._forest.first_points(boxes.nodes), path_ends)]
+            lowest = _merged(lowest, one, other)
+        linked = np.flatnonzero(np.bincount(lowest)[lowest] > 1)
+        return pa.record_batch({"a": self._labels.take(linked), "b": self._labels.take(lowest[linked])})

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from blotter.operators import maps
 from blotter.operators.components import connected_components
 from blotter.operators.near_repeats import chain_incidents, count_forerunners
-from blotter.operators.proximity import Reach
+from blotter.operators.proximity import Reach, label_links
 from blotter.queries import places
 from blotter.queries.dashboard_sql import SELECTED
 from blotter.queries.places_sql import GRIDDED
@@ -119,6 +119,28 @@ def test_chains_equal_a_comparison_of_all_pairs(spark, configure):
     assert rows_of(chains) == sorted((key, min(chain), len(chain)) for chain in merged(links) for key in chain)
 
 
+def test_chains_are_whole_across_blocks_and_the_shares_of_crowded_ones(spark, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "13"})
+    points = scattered(1500, 1700, 10)
+    links = [(p[0], q[0]) for p in points for q in points if math.dist(p[1:3], q[1:3]) <= 200 and abs(p[3] - q[3]) <= 1]
+    chains = chain_incidents(incidents(spark, points), Reach(200, 1, crowded_above=1, rows_per_window=50))
+    expected = sorted((key, min(chain), len(chain)) for chain in merged(links) for key in chain)
+    assert rows_of(chains, "incident_key", "chain_key", "chain_size") == expected
+
+
+def test_links_do_not_multiply_with_the_neighbours_of_a_spot(spark):
+    spots = spark.range(1000).selectExpr(
+        "1000 + id % 10 * 200 AS x",
+        "1000 + id DIV 10 % 10 * 200 AS y",
+        "int(id DIV 100 * 3) AS day",
+        "1L AS weight",
+        "string(id) AS label",
+    )
+    links = rows_of(label_links(spots, Reach()))
+    assert merged(links) == {frozenset(map(str, range(1000)))}
+    assert len(links) <= 1000
+
+
 def test_a_crowd_with_billions_of_close_pairs_is_counted_exactly(spark):
     side, days = 150, 5
     crowd = spark.range(side * side * days).selectExpr(
