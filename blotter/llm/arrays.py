@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import wraps
 from itertools import pairwise
 
 import numpy as np
@@ -25,6 +26,21 @@ def slices(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.Record
     return (batch[span] for batch in batches for span in spans(batch[column]))
 
 
+def releases_memory(task: Callable[..., Iterator[pa.RecordBatch]]) -> Callable[..., Iterator[pa.RecordBatch]]:
+    """Makes a generator of batches hand the memory that it has freed back to the system when it ends.
+
+    Spark reuses its Python workers, and the allocators of Arrow and NumPy would each keep their peak in later stages.
+    """
+
+    @wraps(task)
+    def run(*arguments: object) -> Iterator[pa.RecordBatch]:
+        yield from task(*arguments)
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+
+    return run
+
+
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all strings end to end, and the offsets between them. Null counts as empty."""
     values = values.cast(pa.large_binary()).fill_null(b"")

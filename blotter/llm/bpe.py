@@ -8,16 +8,16 @@ again, and it grows until both of its edges reproduce the tokens that the two si
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.llm.arrays import slices
+from blotter.llm.arrays import releases_memory, slices
 from blotter.llm.expressions import document_key, or_empty
-from blotter.llm.vocabulary import ID_TYPE, Spellings, Vocabulary, read_definition
+from blotter.llm.vocabulary import ID_TYPE, MergeTables, Spellings, Vocabulary, merge_tables, read_definition
 
 LEAF_BYTES = 2**15
 
@@ -37,10 +37,12 @@ def encode_documents(docs: DataFrame, tokenizer_path: str | None = None, leaf_by
     table gives no rows, and other columns are ignored.
     """
     definition = read_definition(tokenizer_path)
+    # A worker keeps a broadcast between tasks. Each tokenizer that it builds and drops leaves megabytes behind.
+    tables = docs.sparkSession.sparkContext.broadcast(merge_tables(definition))
     texts = docs.select("doc_id", or_empty("text").alias("text"))
     is_long = F.octet_length("text") > leaf_bytes
-    leaves = _encode(_leaves(texts.where(is_long), leaf_bytes).repartition("document", "leaf"), definition)
-    return _encode(texts.where(~is_long), definition).unionByName(_concatenate(leaves, definition))
+    leaves = _encode(_leaves(texts.where(is_long), leaf_bytes).repartition("document", "leaf"), tables)
+    return _encode(texts.where(~is_long), tables).unionByName(_concatenate(leaves, tables, Spellings(definition)))
 
 
 def decode_documents(encoded: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
@@ -59,13 +61,13 @@ def decode_documents(encoded: DataFrame, tokenizer_path: str | None = None) -> D
     return rows.mapInArrow(decode, rows.withColumn("text", F.lit("")).schema)
 
 
-def _encode(texts: DataFrame, definition: str) -> DataFrame:
+def _encode(texts: DataFrame, tables: Broadcast[MergeTables]) -> DataFrame:
     """Replaces the column ``text`` by ``ids``."""
 
+    @releases_memory
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        load = cache(Vocabulary)
         for batch in slices(batches, "text"):
-            yield batch.drop_columns("text").append_column("ids", load(definition).encode(batch["text"]))
+            yield batch.drop_columns("text").append_column("ids", Vocabulary(tables.value).encode(batch["text"]))
 
     return texts.mapInArrow(encode, texts.drop("text").withColumn("ids", F.lit(b"")).schema)
 
@@ -79,14 +81,12 @@ def _leaves(texts: DataFrame, leaf_bytes: int) -> DataFrame:
     return texts.select(document_key(texts).alias("document"), "text").select("document", parts)
 
 
-def _concatenate(leaves: DataFrame, definition: str) -> DataFrame:
-    spellings = Spellings(definition)
-
+def _concatenate(leaves: DataFrame, tables: Broadcast[MergeTables], spellings: Spellings) -> DataFrame:
+    @releases_memory
     def concatenate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        load = cache(Vocabulary)
         for batch in batches:
             trees = ([np.frombuffer(leaf, ID_TYPE) for leaf in row.as_py()] for row in batch["leaves"])
-            ids = [join_tree(tree, load(definition), spellings).tobytes() for tree in trees]
+            ids = [join_tree(tree, Vocabulary(tables.value), spellings).tobytes() for tree in trees]
             yield batch.drop_columns("leaves").append_column("ids", pa.array(ids, pa.binary()))
 
     trees = leaves.groupBy("document").agg(

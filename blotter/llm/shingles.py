@@ -11,6 +11,7 @@ the slice hold. A shingle therefore crosses the shuffle once per slice, however
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,12 +23,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from blotter.llm.arrays import cut_bytes, ranges, run_starts, scramble, slices
+from blotter.llm.arrays import cut_bytes, ranges, releases_memory, run_starts, scramble, slices
 from blotter.runtime import Steps
 
 # The shingles of this much text are counted by one task.
 _BYTES_PER_BUCKET = 2**24
 
+# Counting takes many times the memory of the shingles, so a task goes through its bucket about this many at a time.
+_SHINGLES_PER_PASS = 2**17
+
 # Rows and groups are numbered within their task, below the task's own number.
 _PLACE_BITS = 36
 
@@ -99,6 +103,7 @@ def _struct(**fields: pa.Array | np.ndarray) -> pa.Array:
     return pa.record_batch(fields).to_struct_array()
 
 
+@releases_memory
 def _send(batches: Iterator[pa.RecordBatch], width: int, buckets: int, layout: pa.Schema) -> Iterator[pa.RecordBatch]:
     """Per slice: a row for each text, and a parcel of shingles for each bucket."""
     first_row = first_group = TaskContext.get().partitionId() << _PLACE_BITS
@@ -157,6 +162,7 @@ def _parcels(shingles: np.ndarray, group_of: np.ndarray, groups: np.ndarray, buc
     return {"bucket": pa.array(places[first_runs] >> 32, pa.int32()), "parcel": parcel}
 
 
+@releases_memory
 def _count(batches: Iterator[pa.RecordBatch], layout: pa.Schema) -> Iterator[pa.RecordBatch]:
     """Passes the texts on, and tells each group how many of this bucket's shingles it has in each passage."""
     shingles, runs = bytearray(), bytearray()
@@ -170,9 +176,23 @@ def _count(batches: Iterator[pa.RecordBatch], layout: pa.Schema) -> Iterator[pa.
 
 
 def _shares(shingles: np.ndarray, runs: np.ndarray) -> pa.Table:
-    group, first_row, holders, length = runs.reshape(-1, 4).T
+    """Counts one range of hashes after another. Equal shingles lie in the same range, so the weights just add up."""
+    runs = runs.reshape(-1, 4)
+    run_of = np.repeat(np.arange(len(runs), dtype=np.int32), runs[:, 3])
+    passes = len(shingles) // _SHINGLES_PER_PASS + 1
+    parts = []
+    for low, high in pairwise(2**64 * part // passes for part in range(passes + 1)):
+        inside = np.flatnonzero((shingles >= low) & (shingles <= high - 1))
+        parts.append(_shares_in_range(shingles[inside], run_of[inside], runs))
+    keys = parts[0].column_names[:-1]
+    summed = pa.concat_tables(parts).group_by(keys, use_threads=False).aggregate([("weight", "sum")])
+    return summed.rename_columns([*keys, "weight"])
+
+
+def _shares_in_range(shingles: np.ndarray, run_of: np.ndarray, runs: np.ndarray) -> pa.Table:
+    group, first_row, holders, _ = runs.T
     order = np.argsort(shingles)
-    run_of = np.repeat(np.arange(len(length), dtype=np.int32), length)[order]
+    run_of = run_of[order]
     starts = run_starts(shingles[order])
     totals = np.add.reduceat(holders[run_of], starts)
     counts = np.diff(starts, append=len(order))

@@ -33,11 +33,15 @@ _TO_BYTES = {symbol: byte for byte, symbol in _TO_SYMBOLS.items()}
 _IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 _IS_STOP = np.isin(np.arange(256), list(b".,;:!?"))
 
+# The tokenizer, the id of each byte, the pairs in order of rank and the id that each merges to.
+# A plain tuple, which broadcasts without any class of this library.
+MergeTables = tuple[Tokenizer, np.ndarray, pd.Index, np.ndarray]
+
 
 def read_definition(path: str | None = None) -> str:
     """The text of a ``tokenizers`` JSON file, by default ``byte_bpe_50k.json`` in the folder ``TOKENIZER_DIR``.
 
-    It is sent along with the tasks, so executors need no copy. Raises ``ValueError`` unless it is a plain
+    Spark sends the executors what they need of it, so they need no copy. Raises ``ValueError`` unless it is a plain
     byte-level BPE, because only for those do the pieces of a text determine the ids of the whole.
     """
     definition = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)).read_text(encoding="utf-8")
@@ -70,19 +74,25 @@ def _word_starts(data: np.ndarray) -> np.ndarray:
     return starts
 
 
+def merge_tables(definition: str) -> MergeTables:
+    """Parse a definition. This is the costly part of making a ``Vocabulary``, so many tasks should share the result."""
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    model = json.loads(definition)["model"]
+    numbers = model["vocab"]
+    merges = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
+    byte_ids = np.array([numbers[chr(_TO_SYMBOLS.get(byte, byte))] for byte in range(256)])
+    pairs = pd.Index([numbers[left] << 32 | numbers[right] for left, right in merges])
+    return tokenizer, byte_ids, pairs, np.array([numbers[left + right] for left, right in merges])
+
+
 class Vocabulary:
     """Gives the ids of the ``tokenizers`` library, many times faster because a repeated word is merged once."""
 
-    def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        model = json.loads(definition)["model"]
-        numbers = model["vocab"]
-        merges = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
-        self._byte_ids = np.array([numbers[chr(_TO_SYMBOLS.get(byte, byte))] for byte in range(256)])
-        self._pairs = pd.Index([numbers[left] << 32 | numbers[right] for left, right in merges])
-        self._merged = np.array([numbers[left + right] for left, right in merges])
+    def __init__(self, definition: str | MergeTables):
+        tables = merge_tables(definition) if isinstance(definition, str) else definition
+        self._tokenizer, self._byte_ids, self._pairs, self._merged = tables
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The packed ids of each text, without added special tokens. Null counts as empty."""
