@@ -26,6 +26,13 @@ def _convert(records: DataFrame, names: Iterable[str], conversion: Callable[[Col
     return records.withColumns(changed) if changed else records
 
 
+def _read_numbers(records: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Make the named columns finite doubles or null, without a detour through text for those that are doubles."""
+    doubles = [name for name, kind in records.dtypes if name in names and kind == "double"]
+    parsed = _convert(records, [name for name in names if name not in doubles], numbers.parse_number)
+    return _convert(parsed, doubles, numbers.finite)
+
+
 def require_fields(records: DataFrame) -> DataFrame:
     """Make the source fields text under lower-case names, and fail unless key, date and time are among them."""
     names = [name.lower() if name.lower() in SOURCE_FIELDS else name for name in records.columns]
@@ -36,7 +43,9 @@ def require_fields(records: DataFrame) -> DataFrame:
 
 
 def read_dates(records: DataFrame) -> DataFrame:
-    """Make ``occur_date`` a date, or null when it is unreadable."""
+    """Make ``occur_date`` a date, or null when it is unreadable. A date that has been read already stays as it is."""
+    if ("occur_date", "date") in records.dtypes:
+        return records
     return _convert(records, ["occur_date"], dates.parse_date)
 
 
@@ -68,7 +77,7 @@ def split_by_key(records: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def read_coordinates(records: DataFrame) -> DataFrame:
     """Make the four coordinate fields doubles, or null for junk. Ranges are not checked."""
-    return _convert(records, COORDINATE_FIELDS, numbers.parse_number)
+    return _read_numbers(records, COORDINATE_FIELDS)
 
 
 def read_precinct(records: DataFrame, strict: bool = False) -> DataFrame:
@@ -80,7 +89,15 @@ def read_precinct(records: DataFrame, strict: bool = False) -> DataFrame:
         failure = F.raise_error(F.concat(F.lit("fractional precinct: "), number.cast("string")))
         return F.when(numbers.is_fractional(number), failure).otherwise(numbers.whole_number(number))
 
-    return _convert(_convert(records, ["precinct"], numbers.parse_number), ["precinct"], whole)
+    return _convert(_read_numbers(records, ["precinct"]), ["precinct"], whole)
+
+
+def read_dates_and_numbers(records: DataFrame) -> DataFrame:
+    """Read the fields whose values take less room in a shuffle than their text.
+
+    ``precinct`` keeps any fraction, so that ``read_precinct`` can still reject it in the records that are kept.
+    """
+    return _read_numbers(read_coordinates(read_dates(records)), ["precinct"])
 
 
 def recode_borough(records: DataFrame) -> DataFrame:
@@ -112,7 +129,7 @@ def clean_keyed(records: DataFrame) -> DataFrame:
 
 
 def first_arrivals(records: DataFrame, arrival: Sequence[str], copies: str | None = None) -> DataFrame:
-    """The first record to arrive for each cleaned key, with its other fields still raw."""
+    """The first record to arrive for each cleaned key, with its other fields unchanged."""
     return keep_first(clean_key(records), ["incident_key"], arrival, copies)
 
 
@@ -138,4 +155,5 @@ def clean_incidents(
     ``arrival`` names the columns that give the records' unique arrival order. Records without a key
     count as one incident. Absent optional fields stay absent and extra columns are carried along.
     """
-    return finish_cleaning(first_arrivals(require_fields(records), arrival, copies), arrival, strict)
+    typed = read_dates_and_numbers(require_fields(records))
+    return finish_cleaning(first_arrivals(typed, arrival, copies), arrival, strict)

@@ -56,3 +56,14 @@ def plan_of(frame: DataFrame, mode: str = "formatted") -> str:
     with redirect_stdout(io.StringIO()) as text:
         frame.explain(mode)
     return text.getvalue()
+
+
+def shuffled_schemas(frame: DataFrame) -> list[str]:
+    """The names and types that each shuffle of the physical plan carries. Needs adaptive execution turned off."""
+    schemas, nodes = [], [frame._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "Exchange":
+            schemas.append(node.schema().catalogString())
+        nodes += [node.children().apply(place) for place in range(node.children().size())]
+    return schemas

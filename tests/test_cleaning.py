@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException
 
-from blotter.operators.cleaning import clean_incidents, split_by_key
+from blotter.operators.cleaning import clean_incidents, read_coordinates, split_by_key
 from blotter.operators.quality import duplicate_conflicts
 from blotter.plans.transform import quarantine_records, write_clean_table
 from blotter.schema import CALENDAR_FIELDS
@@ -55,6 +55,35 @@ def test_a_fractional_precinct_fails_only_in_strict_mode(spark):
         clean_incidents(records, strict=True).collect()
 
 
+def test_strict_mode_ignores_a_fractional_precinct_in_a_later_copy(spark):
+    records = raw_records(spark, [*plain_records(1), *plain_records(1, precinct="75.5")])
+    assert rows_of(clean_incidents(records, strict=True), "precinct") == [(103,)]
+
+
+def test_coordinates_that_are_doubles_already_lose_only_nan_and_infinities(spark):
+    read = read_coordinates(frame(spark, latitude=[40.7, 1e-300, None, math.nan, math.inf, -math.inf]))
+    assert rows_of(read) == [*[(None,)] * 4, (1e-300,), (40.7,)]
+
+
+def test_odd_records_that_arrive_twice_are_stored_once(spark, tmp_path):
+    # The junk values are made up for the test.
+    odd = [
+        {"incident_key": "1", "occur_date": "2/30/2020", "precinct": "12D", "latitude": "1e999"},
+        {"incident_key": "1", "occur_date": "2020-01-01", "precinct": "5", "latitude": "40.7"},
+        {"incident_key": "2", "occur_date": "1582-10-10", "precinct": " 7.0 ", "latitude": ".1"},
+        {},
+        {"incident_key": "", "occur_date": "2020-01-01"},
+    ]
+    records = raw_records(spark, odd)
+    cleaning = write_clean_table(records.union(records), str(tmp_path))
+    assert (cleaning.raw_rows, cleaning.clean_rows) == (10, 3)
+    assert rows_of(cleaning.clean, "seq", "incident_key", "occur_date", "precinct", "latitude") == [
+        (0, "1", None, None, None),
+        (2, "2", day("1582-10-10"), 7, 0.1),
+        (3, None, None, None, None),
+    ]
+
+
 def test_the_clean_table_is_stored_in_date_order_and_its_totals_are_reported(spark, tmp_path):
     records = [{"incident_key": "undated"}, *plain_records(30), *plain_records(5)]
     cleaning = write_clean_table(raw_records(spark, records).repartition(5), str(tmp_path))

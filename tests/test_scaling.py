@@ -13,11 +13,11 @@ from blotter.operators.numbering import number_rows
 from blotter.operators.selection import Selection, analysis_view, select_incidents
 from blotter.queries.catalog import QUERIES
 from blotter.runtime import CHECKPOINT_SETTING, materialize, shared_folder, spread
-from blotter.schema import Tables
+from blotter.schema import COORDINATE_FIELDS, Tables
 from blotter.sources import csv_files
 from blotter.sources.tables import read_stored, read_table
 from blotter.sources.warehouse import Warehouse
-from tests.compare import plan_of, rows_of
+from tests.compare import plan_of, rows_of, shuffled_schemas
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -84,6 +84,13 @@ def test_copies_of_a_key_are_reduced_before_the_only_shuffle(spark, sample_dir):
     assert plan.index("partial_min_by") < plan.index("hashpartitioning")
 
 
+def test_cleaning_shuffles_dates_and_numbers_instead_of_their_text(spark, configure, awkward_dir):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    by_date, by_key = shuffled_schemas(cleaning.clean_incidents(read_table(spark, awkward_dir, "raw_incidents")))
+    for column in ("occur_date:date", "precinct:double", *[f"{name}:double" for name in COORDINATE_FIELDS]):
+        assert column in by_key and column in by_date
+
+
 def test_a_location_shared_by_a_third_of_the_incidents_is_split(spark, configure, sample_dir):
     limits = ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes")
     configure(NO_BROADCAST | {"spark.sql.shuffle.partitions": "50"} | {f"spark.sql.adaptive.{n}": "8k" for n in limits})
