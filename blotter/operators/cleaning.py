@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from blotter.functions import dates, numbers, text
 from blotter.functions.columns import named
 from blotter.operators.dedup import keep_first
+from blotter.runtime import Steps
 from blotter.schema import COORDINATE_FIELDS, PARSED_FIELDS, REQUIRED_FIELDS, SOURCE_FIELDS
 
 # Borough names that are published in more than one spelling.
@@ -148,12 +149,19 @@ def finish_cleaning(survivors: DataFrame, arrival: Sequence[str], strict: bool =
 
 
 def clean_incidents(
-    records: DataFrame, arrival: Sequence[str] = ("seq",), strict: bool = False, copies: str | None = None
+    records: DataFrame,
+    arrival: Sequence[str] = ("seq",),
+    strict: bool = False,
+    copies: str | None = None,
+    steps: Steps | None = None,
 ) -> DataFrame:
     """One typed row per incident key, in date order: the whole record that arrived first.
 
     ``arrival`` names the columns that give the records' unique arrival order. Records without a key
     count as one incident. Absent optional fields stay absent and extra columns are carried along.
+
+    The sort reads its input twice, first to sample it. With ``steps`` it reads a stored copy of the first
+    arrivals, so that their shuffle is fetched and reduced only once.
     """
-    typed = read_dates_and_numbers(require_fields(records))
-    return finish_cleaning(first_arrivals(typed, arrival, copies), arrival, strict)
+    survivors = first_arrivals(read_dates_and_numbers(require_fields(records)), arrival, copies)
+    return finish_cleaning(steps.store(survivors) if steps else survivors, arrival, strict)

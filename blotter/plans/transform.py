@@ -48,8 +48,9 @@ def clean_and_store(
     The totals are observed during that write and cost no pass of their own.
     """
     totals = Observation()
-    clean = clean_incidents(records, arrival, strict, copies="_raw_rows")
-    stored = store(clean.observe(totals, *cleaning_totals("_raw_rows")).drop("_raw_rows"))
+    with Steps(records.sparkSession) as steps:
+        clean = clean_incidents(records, arrival, strict, copies="_raw_rows", steps=steps)
+        stored = store(clean.observe(totals, *cleaning_totals("_raw_rows")).drop("_raw_rows"))
     log.info("cleaned: %s", totals.get)
     return Cleaning(stored, **totals.get)
 

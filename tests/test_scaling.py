@@ -11,13 +11,15 @@ from pyspark.sql import functions as F
 from blotter.operators import charts, cleaning, joins, quality
 from blotter.operators.numbering import number_rows
 from blotter.operators.selection import Selection, analysis_view, select_incidents
+from blotter.plans.transform import clean_and_store
 from blotter.queries.catalog import QUERIES
-from blotter.runtime import CHECKPOINT_SETTING, materialize, shared_folder, spread
+from blotter.runtime import CHECKPOINT_SETTING, materialize, pin, shared_folder, spread
 from blotter.schema import COORDINATE_FIELDS, Tables
 from blotter.sources import csv_files
+from blotter.sources.folders import Folder
 from blotter.sources.tables import read_stored, read_table
 from blotter.sources.warehouse import Warehouse
-from tests.compare import plan_of, rows_of, shuffled_schemas
+from tests.compare import assert_same_rows, plan_of, rows_of, shuffled_schemas
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -91,6 +93,20 @@ def test_cleaning_shuffles_dates_and_numbers_instead_of_their_text(spark, config
         assert column in by_key and column in by_date
 
 
+def test_sampling_for_the_date_sort_does_not_repeat_deduplication(spark, data_dir):
+    records, shared = read_table(spark, data_dir, "raw_incidents"), Folder(spark, shared_folder(spark))
+    plans, earlier_steps = [], set(shared.paths("step-*"))
+
+    def store(clean):
+        plans.append(plan_of(clean))
+        return pin(clean)
+
+    stored = clean_and_store(records.union(records), ["seq"], store).clean
+    assert "rangepartitioning" in plans[0] and "hashpartitioning" not in plans[0]
+    assert set(shared.paths("step-*")) == earlier_steps
+    assert_same_rows(stored.toArrow(), cleaning.clean_incidents(records).toArrow())
+
+
 def test_a_location_shared_by_a_third_of_the_incidents_is_split(spark, configure, sample_dir):
     limits = ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes")
     configure(NO_BROADCAST | {"spark.sql.shuffle.partitions": "50"} | {f"spark.sql.adaptive.{n}": "8k" for n in limits})
