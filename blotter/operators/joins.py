raw_to_dashboard: keep coordinates out of the dashboard's shuffles

Symptom: From 47 MB of raw records to the dashboard, the job wrote 553 MB of shuffle and read 762 MB; 138 MB of each came after the load.
Evidence: The summary shuffled locations with latitude and longitude (63 MB) only to test that they are present, and the map sample shuffled 1.2 million locations (38 MB) to match the few incidents that can be drawn.
Fix: The summary tests the coordinates before its join. The map sample counts its candidates and broadcasts them only if there are at most 100,000; otherwise it joins as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 870 -> 906 s, shuffle 5.54 -> 3.85 GB, spill 0.00 -> 0.00 GB, read 1.35 -> 2.40 GB, longest task 16 -> 20 s, peak JVM execution memory of a task 570 -> 436 MB; at 6 GB of input CPU 4136 -> 3933 s, shuffle 33.44 -> 23.30 GB, spill 11.48 -> 0.00 GB, read 8.12 -> 15.05 GB, longest task 33 -> 36 s, peak JVM execution memory of a task 906 -> 839 MB; with hot keys, at 1 GB of input CPU 942 -> 806 s, shuffle 5.54 -> 3.84 GB, spill 0.00 -> 0.00 GB, read 1.35 -> 2.40 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 570 -> 436 MB.

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 LARGE_GROUP_ROWS = 10_000
 MOST_BROADCAST_GROUPS = 1000
+MOST_BROADCAST_ROWS = 100_000
 
 
 def shuffled(rows: DataFrame) -> DataFrame:
@@ -20,6 +21,14 @@ def shuffled(rows: DataFrame) -> DataFrame:
     return rows.hint("merge")
 
 
+def broadcast_if_few(rows: DataFrame) -> DataFrame:
+    """Count narrow ``rows``, and make the next join broadcast them if they are at most ``MOST_BROADCAST_ROWS``.
+
+    The planner cannot tell how few rows a filter leaves until it has begun to shuffle both sides.
+    """
+    return F.broadcast(rows) if rows.count() <= MOST_BROADCAST_ROWS else rows
+
+
 def salt_of(rows: DataFrame, value: str | Column) -> Column:
     """Deals the rows of one key over as many tasks as a shuffle has, by a ``value`` that differs between them."""
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

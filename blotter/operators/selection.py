@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.dates import month_name, weekday_name
-from blotter.operators.joins import left_join_nullable
+from blotter.operators.joins import broadcast_if_few, left_join_nullable
 from blotter.schema import YEAR_PARTITION, Tables
 
 ALL = "All"
@@ -41,8 +42,8 @@ MAP_SAMPLE_SIZE = 5000
 MAP_SAMPLE_SEED = 42
 
 
-def analysis_view(tables: Tables) -> DataFrame:
-    """Every incident with its location, if it has one.
+def analysis_view(tables: Tables, carry: Sequence[str] = ()) -> DataFrame:
+    """Every incident with its location, if it has one, followed by the ``carry`` columns of either table.
 
     Year, month name and weekday are recomputed from the date, because stored ones may be stale; month
     and hour stay as stored. Neither side is small, so the join is left to the planner. It becomes an
@@ -56,7 +57,7 @@ def analysis_view(tables: Tables) -> DataFrame:
         "day_of_week": weekday_name(date),
     }
     joined = left_join_nullable(*tables, "location_id")
-    return joined.withColumns(calendar).select(*VIEW_INCIDENT_COLUMNS, *VIEW_LOCATION_COLUMNS)
+    return joined.withColumns(calendar).select(*VIEW_INCIDENT_COLUMNS, *VIEW_LOCATION_COLUMNS, *carry)
 
 
 def in_years(first: int | None = None, last: int | None = None) -> Column:
@@ -129,11 +130,15 @@ def map_sample(
     The points with the lowest seeded hash of their key are drawn, so row order and retries play no part. If the
     selection is known to have ``at_least`` so many points, only the incidents with a hash low enough to be drawn
     are joined. That cut expects twice the size and 100 more, and falls short less than once in 10^30 samples.
+    If it leaves few incidents, as it does unless the selection is narrow, the locations are not shuffled.
     """
     draw = F.xxhash64(F.lit(seed), "incident_key")
     expected = 2 * size + 100
     cut = 2**64 * expected // max(at_least, expected) - 2**63 - 1
-    points = map_points(select_incidents(Tables(tables.incidents.where(draw <= cut), tables.locations), selection))
+    candidates = tables.incidents.where(draw <= cut)
+    if at_least > expected:
+        candidates = broadcast_if_few(candidates)
+    points = map_points(select_incidents(Tables(candidates, tables.locations), selection))
     return points.orderBy(draw, "incident_key").limit(size)
 
 

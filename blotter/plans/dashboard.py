@@ -43,7 +43,9 @@ class Dashboard:
 
 def summarize(tables: Tables) -> DataFrame:
     """Every panel's counts per year, borough and location type: a small table that answers any selection."""
-    view = analysis_view(tables).withColumn("geocoded", is_geocoded())
+    # Tested before the join, the coordinates stay out of its shuffle.
+    locations = tables.locations.withColumn("geocoded", is_geocoded())
+    view = analysis_view(Tables(tables.incidents, locations), carry=["geocoded"]).fillna(False, ["geocoded"])
     return panels.tally(view, by=[*panels.FILTER_COLUMNS, "geocoded"])
 
 

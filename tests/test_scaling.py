@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from blotter.operators import charts, cleaning, joins, quality
 from blotter.operators.numbering import number_rows
-from blotter.operators.selection import Selection, analysis_view, select_incidents
+from blotter.operators.selection import Selection, analysis_view, map_sample, select_incidents
+from blotter.plans.dashboard import summarize
 from blotter.plans.transform import clean_and_store
 from blotter.queries.catalog import QUERIES
 from blotter.runtime import CHECKPOINT_SETTING, materialize, pin, shared_folder, spread
@@ -19,6 +20,7 @@ from blotter.sources import csv_files
 from blotter.sources.folders import Folder
 from blotter.sources.tables import read_stored, read_table
 from blotter.sources.warehouse import Warehouse
+from tests.builders import day, stored
 from tests.compare import assert_same_rows, plan_of, rows_of, shuffled_schemas
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -101,10 +103,34 @@ def test_sampling_for_the_date_sort_does_not_repeat_deduplication(spark, data_di
         plans.append(plan_of(clean))
         return pin(clean)
 
-    stored = clean_and_store(records.union(records), ["seq"], store).clean
+    pinned = clean_and_store(records.union(records), ["seq"], store).clean
     assert "rangepartitioning" in plans[0] and "hashpartitioning" not in plans[0]
     assert set(shared.paths("step-*")) == earlier_steps
-    assert_same_rows(stored.toArrow(), cleaning.clean_incidents(records).toArrow())
+    assert_same_rows(pinned.toArrow(), cleaning.clean_incidents(records).toArrow())
+
+
+def test_the_summary_shuffles_no_coordinates(spark, configure):
+    configure(NO_BROADCAST | {"spark.sql.adaptive.enabled": "false"})
+    points = [{"latitude": latitude, "longitude": -73.9} for latitude in (40.7, None, float("nan"), 40.7)]
+    incidents, locations = stored(spark, [*points, points[0] | {"location_id": None}])
+    summary = summarize(Tables(incidents.union(incidents), locations.where("location_id IS DISTINCT FROM 4")))
+    assert not re.search("latitude|longitude", " ".join(shuffled_schemas(summary)))
+    assert rows_of(summary.where("panel = 'year'"), "geocoded", "incident_count") == [(False, 8), (True, 2)]
+
+
+@pytest.mark.parametrize("copies", [1, joins.MOST_BROADCAST_ROWS])
+def test_the_map_sample_broadcasts_its_candidates_only_while_they_are_few(spark, configure, copies):
+    configure(NO_BROADCAST | {"spark.sql.adaptive.enabled": "false"})
+    place = {"boro": "Queens", "loc_of_occur_desc": "Inside", "latitude": 40.7, "longitude": -73.9}
+    incidents, locations = stored(spark, [place | {"occur_date": day("2020-01-01")}] * 500)
+    expected = rows_of(map_sample(Tables(incidents, locations), size=10))
+    # Copies of a drawn key are all candidates, but without a date or a location none of them is selected.
+    repeats = spark.range(copies).select(F.lit(expected[0][0]).alias("incident_key"))
+    crowded = materialize(incidents.unionByName(repeats, allowMissingColumns=True))
+    sample = map_sample(Tables(crowded, locations), size=10, at_least=500)
+    assert rows_of(sample) == expected
+    assert ("Broadcast" in plan_of(sample)) == (copies == 1)
+    assert (shuffled_schemas(sample) == []) == (copies == 1)
 
 
 def test_a_location_shared_by_a_third_of_the_incidents_is_split(spark, configure, sample_dir):
